@@ -1,3 +1 @@
 """Crisper: inventory analytics for retailers of perishable goods, on PySpark."""
-
-__version__ = "0.1.0"

@@ -92,7 +92,7 @@ def inventory_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting_gaps(Inputs(spark, data_dir).lines)
 
 
-def outlying_sales(lines: DataFrame, deviations: float = 5) -> DataFrame:
+def outlying_sales(lines: DataFrame, deviations: float = 5.0) -> DataFrame:
     """Daily rows further than so many median deviations from their product's median sales.
 
     Both medians are exact. They come from a count per distinct sales figure, so even the largest
@@ -112,7 +112,7 @@ def outlying_sales(lines: DataFrame, deviations: float = 5) -> DataFrame:
     return flagged.select(*sales.columns, "median_units", "median_deviation")
 
 
-def demand_outliers(spark: SparkSession, data_dir: str, deviations: float = 5) -> DataFrame:
+def demand_outliers(spark: SparkSession, data_dir: str, deviations: float = 5.0) -> DataFrame:
     """Sales figures so far from their product's usual level that they would distort reorders."""
     return outlying_sales(Inputs(spark, data_dir).lines, deviations)
 

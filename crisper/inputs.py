@@ -14,10 +14,13 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._opened: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:
         """A table as delivered, under the standard column names."""
-        return read_raw(self.spark, self.data_dir, table)
+        if table not in self._opened:
+            self._opened[table] = read_raw(self.spark, self.data_dir, table)
+        return self._opened[table]
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -27,7 +30,7 @@ class Inputs:
     @cached_property
     def perishable_lines(self) -> DataFrame:
         """The dated inventory lines of perishable goods, repeats included."""
-        return inventory.perishable_lines(self.lines)
+        return inventory.perishable_lines(self.raw("store_inventory"))
 
     @cached_property
     def daily(self) -> DataFrame:

@@ -20,9 +20,12 @@ def dated_lines(lines: DataFrame) -> DataFrame:
     return evaluated_once(lines, "day", F.col("day")).where(F.col("day").isNotNull())
 
 
-def perishable_lines(lines: DataFrame) -> DataFrame:
-    """The dated lines of perishable goods, repeats and lines without ids included."""
-    return dated_lines(lines.where(is_perishable()))
+def perishable_lines(raw: DataFrame) -> DataFrame:
+    """The dated lines of perishable goods, repeats and lines without ids included.
+
+    The category is tested before any cleaning, so that the test reaches the file scan.
+    """
+    return dated_lines(inventory_lines(raw.where(is_perishable())))
 
 
 def keyed_lines(lines: DataFrame) -> DataFrame:

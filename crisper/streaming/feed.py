@@ -64,7 +64,7 @@ def split_lines(files: DataFrame, lines: Column) -> DataFrame:
 
 
 def judge_lines(envelopes: DataFrame) -> DataFrame:
-    """Every non-empty data line, typed, with the `reason` it cannot be used for, if any."""
+    """Every non-empty data line, typed. One that cannot be used has a `reason` and `raw_text`."""
     text = {name: F.col(f"{name}_text") for name in CHUNK}
     numbers = {name: parse_plain_number(text[name], kind) for name, kind in _NUMBERS.items()}
     values = {**text, **numbers, "day": parse_day(text["day"])}
@@ -76,8 +76,9 @@ def judge_lines(envelopes: DataFrame) -> DataFrame:
         .when(reduce(or_, unreadable), "bad_number")
     )
     lines = split_lines(envelopes.where("usable"), text_lines(F.col("data"))).withColumns(values)
+    rejected_text = F.when(F.col("reason").isNotNull(), F.col("raw_text")).alias("raw_text")
     return evaluated_once(lines, "reason", reason).select(
-        *VERSION, "file_name", "enqueued_at", *CHUNK, "reason", "raw_text"
+        *VERSION, "file_name", "enqueued_at", *CHUNK, "reason", rejected_text
     )
 
 

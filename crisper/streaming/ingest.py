@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crisper.schemas import CHUNK
-from crisper.session import run_together
+from crisper.session import materialize, run_together
 from crisper.sources.store import LOAD_ID, Store
 from crisper.streaming.feed import VERSION, accepted, judge_lines, open_envelopes, rejected
 from crisper.streaming.runner import Pace, consume_feed
@@ -20,18 +20,15 @@ def ingest_batch(store: Store, messages: DataFrame, batch_id: int) -> None:
     """Store the good rows and the rejects of the messages that no other batch has brought."""
     load_id = str(batch_id)
     envelopes = open_envelopes(_unseen(store, messages, load_id))
-    lines = judge_lines(envelopes).persist()
+    lines = materialize(judge_lines(envelopes))
     rows = accepted(lines).select(*VERSION, "file_name", *CHUNK)
-    message_ids = messages.select("message_id").distinct()
-    try:
-        run_together(
-            store.spark,
-            lambda: store.append_once(FEED_INVENTORY, rows, load_id, partition_by="day"),
-            lambda: store.append_once(DEAD_LETTERS, rejected(envelopes, lines), load_id),
-            lambda: store.append_once(SEEN_MESSAGES, message_ids, load_id),
-        )
-    finally:
-        lines.unpersist()
+    run_together(
+        store.spark,
+        lambda: store.append_once(FEED_INVENTORY, rows, load_id, partition_by="day"),
+        lambda: store.append_once(DEAD_LETTERS, rejected(envelopes, lines), load_id),
+    )
+    # Last, because the writes above read the ledger.
+    store.append_once(SEEN_MESSAGES, messages.select("message_id").distinct(), load_id)
 
 
 def stream_ingest_inventory(

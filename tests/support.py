@@ -39,12 +39,28 @@ def write_table(path: Path, table: str, records: list[dict]) -> None:
 
 
 def raw_folder(folder: Path, **tables: list[dict]) -> str:
-    """A raw folder with the given records; the other tables are empty."""
+    """A raw folder with the given records. Other tables are empty, unless they are folders."""
     for table in RAW_TABLES:
-        write_table(folder / f"{table}.parquet", table, tables.get(table, []))
+        if not (path := folder / f"{table}.parquet").is_dir():
+            write_table(path, table, tables.get(table, []))
     return str(folder)
 
 
+def data_files(folder: Path | str) -> dict[str, int]:
+    """The Parquet files below a folder, of which there must be some, and when each was written."""
+    written = {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}
+    assert written
+    return written
+
+
+def grouped(records: list[dict], *keys: str) -> dict[tuple, list[dict]]:
+    """The records by their values in the key columns."""
+    groups = {}
+    for record in records:
+        groups.setdefault(tuple(record[key] for key in keys), []).append(record)
+    return groups
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of SQL on DuckDB, over views of a raw folder's tables."""
     with duckdb.connect() as database:
