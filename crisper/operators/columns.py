@@ -8,9 +8,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType
 
-from crisper.functions.text import blank_to_null
 from crisper.schemas import SYNONYMS, Columns, quoted
 
 # Source headers and the names that they take in files exchanged with other systems.
@@ -71,13 +69,14 @@ def missing_to_null(rows: DataFrame) -> DataFrame:
 
     It matters for NaN, which Spark holds to be greater than any threshold.
     """
-    repairs = {}
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType):
-            repairs[field.name] = blank_to_null(F.col(quoted(field.name)))
-        elif isinstance(field.dataType, DoubleType | FloatType):
-            repairs[field.name] = F.nanvl(quoted(field.name), F.lit(None))
-    return rows.withColumns(repairs)
+    repairs = {"string": "nullif({}, '')", "double": "nanvl({}, null)", "float": "nanvl({}, null)"}
+    return rows.withColumns(
+        {
+            name: F.expr(repairs[kind].format(quoted(name)))
+            for name, kind in rows.dtypes
+            if kind in repairs
+        }
+    )
 
 
 def blank_filled(rows: DataFrame) -> DataFrame:

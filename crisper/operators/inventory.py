@@ -9,6 +9,9 @@ from crisper.operators.columns import evaluated_once, missing_to_null
 from crisper.operators.skew import hot_keys, probe
 from crisper.schemas import LISTING, LISTING_DAY
 
+# How often a probe may meet one listing and day by chance, as a repeat or a correction.
+ORDINARY_PROBE_HITS = 2
+
 
 def inventory_lines(raw: DataFrame) -> DataFrame:
     """Every line of the inventory file, with nulls for missing values and its `day` parsed."""
@@ -51,7 +54,8 @@ def flag_early_copies(lines: DataFrame) -> DataFrame:
     A probe finds such keys, each with one of its late lines. Every line before that one is
     certainly superseded, which is known without a shuffle. Unmarked lines may be superseded too.
     """
-    late_lines = hot_keys(probe(lines), LISTING_DAY, F.max("line_no").alias("late_line"))
+    late_line = F.max("line_no").alias("late_line")
+    late_lines = hot_keys(probe(lines), LISTING_DAY, late_line, more_than=ORDINARY_PROBE_HITS)
     if late_lines is None:
         return lines.withColumn("early_copy", F.lit(False))
     is_early = F.coalesce(F.col("line_no") < F.col("late_line"), F.lit(False))

@@ -5,8 +5,10 @@ into blocks of consecutive sort keys instead. Each block runs its own window, an
 at most two rows per block supplies what the earlier blocks contribute. The rows are shuffled
 once, and a row's block depends on its key alone, so retried tasks agree with each other.
 
-Orders are column names, ascending with nulls first, and must leave no ties within a group. The
-input is scanned more than once; `materialize` it first if it is costly to compute.
+Orders are column names, ascending with nulls first, and must leave no ties within a group.
+
+The input is probed and may be scanned twice. If it is costly to compute, pass as `like` a cheaper
+table whose groups are at least as large. The input is then stored first, but only if it must be cut.
 """
 
 import math
@@ -15,11 +17,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from crisper.operators.columns import evaluated_once
+from crisper.operators.skew import frequent_keys, probe
+from crisper.session import materialize, shuffle_partitions
 
-from crisper.session import shuffle_partitions
+# Each block's bounds rest on about so many probed keys, so a block has at least some 5,000 rows.
+PROBED_KEYS_PER_BLOCK = 50
 
-MIN_BLOCK_ROWS = 5_000
-SAMPLED_KEYS_PER_BLOCK = 100
+_BLOCK = 100
 
 _BLOCK = "_block"
 
@@ -51,17 +58,25 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str = "row_id") ->
 
 
 def running_sums(
-    rows: DataFrame, order: Sequence[str], sums: Mapping[str, Column], by: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[str],
+    sums: Mapping[str, Column],
+    by: Sequence[str] = (),
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add, under each name, the sum of a value over this and all earlier rows of the group."""
-    return _accumulate(rows, order, by, sums, _SUM)
+    return _accumulate(rows, order, by, like, sums, _SUM)
 
 
 def forward_fill(
-    rows: DataFrame, order: Sequence[str], columns: Sequence[str], by: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[str],
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Replace each null by the nearest earlier value in its group; leading nulls stay."""
-    return _accumulate(rows, order, by, {name: F.col(name) for name in columns}, _LAST_KNOWN)
+    return _accumulate(rows, order, by, like, {name: F.col(name) for name in columns}, _LAST_KNOWN)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -78,26 +93,29 @@ def _accumulate(
     rows: DataFrame,
     order: Sequence[str],
     by: Sequence[str],
+    like: DataFrame | None,
     outputs: Mapping[str, Column],
     carry: _Carry,
 ) -> DataFrame:
-    key = F.struct(*by, *order)
-    bounds, bound_count = _block_bounds(rows, key)
-    blocked = rows.withColumn(_BLOCK, _bounds_below(key, bounds, bound_count))
-    so_far = (
-        Window.partitionBy(_BLOCK, *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    )
-    within_blocks = blocked.repartitionById(bound_count + 1, F.col(_BLOCK)).withColumns(
-        {name: carry.running(value).over(so_far) for name, value in outputs.items()}
-    )
-    if not bound_count:
+    def within(*group: str) -> dict[str, Column]:
+        so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return {name: carry.running(value).over(so_far) for name, value in outputs.items()}
+
+    if by and not frequent_keys(probe(rows if like is None else like), by).count():
+        return rows.withColumns(within(*by))
+
+    rows = rows if like is None else materialize(rows)
+    bounds = _Bounds(rows, [*by, *order])
+    blocked = bounds.assign_blocks(rows)
+    within_blocks = blocked.repartitionById(bounds.blocks, _BLOCK).withColumns(within(_BLOCK, *by))
+    if bounds.blocks == 1:
         return within_blocks.drop(_BLOCK)
 
     # Only a group that a bound cuts through has rows in more than one block.
-    crossing = blocked.where(_touches_bound(bounds, by)) if by else blocked
+    crossing = blocked.where(bounds.cut_through(by)) if by else blocked
     place = F.struct(*order) if len(order) > 1 else F.col(order[0])
     earlier = Window.partitionBy(*by).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    stretch = F.struct(_BLOCK, *by)
+    stretch = F.struct(_BLOCK, *by) if by else F.col(_BLOCK)
     carried = (
         crossing.groupBy(_BLOCK, *by)
         .agg(*[carry.whole_block(value, place).alias(name) for name, value in outputs.items()])
@@ -113,44 +131,44 @@ def _accumulate(
     )
 
 
-def _block_bounds(rows: DataFrame, key: Column) -> tuple[Column, int]:
-    """Ascending keys that cut the rows into about equal blocks: a constant array and its size."""
-    keys = rows.select(key.alias("key"))
-    array_type = f"array<{keys.schema['key'].dataType.simpleString()}>"
-    row_count = rows.count()
-    blocks = min(shuffle_partitions(rows.sparkSession), math.ceil(row_count / MIN_BLOCK_ROWS))
-    if blocks <= 1:
-        return F.from_json(F.lit("[]"), array_type), 0
-
-    share = min(1.0, blocks * SAMPLED_KEYS_PER_BLOCK / row_count)
-    sampled = keys.sample(share, seed=1).agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    evenly_spaced = F.transform(
-        F.sequence(F.lit(1), F.lit(blocks - 1)),
-        lambda cut: F.get("keys", (cut / blocks * F.size("keys")).cast("int")),
-    )
-    bounds = F.array_compact(evenly_spaced)
-    text, bound_count = sampled.select(F.to_json(bounds), F.size(bounds)).first()
-    return F.from_json(F.lit(text), array_type), bound_count
-
-
-def _bounds_below(key: Column, bounds: Column, bound_count: int) -> Column:
-    """How many bounds lie below the key, by binary search."""
-    steps = [1 << power for power in reversed(range(max(bound_count.bit_length(), 1)))]
-
-    def search(wanted: Column) -> Column:
-        def advance(passed: Column, step: Column) -> Column:
-            return passed + F.when(F.get(bounds, passed + step - 1) < wanted, step).otherwise(0)
-
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
-
-    # Passing the key through `transform` computes it once instead of at every step.
-    return F.transform(F.array(key), search)[0]
-
+class _Bounds:
+    """Ascending sort keys that cut rows into about equal blocks, one per task at most."""
+
+    def __init__(self, rows: DataFrame, key_columns: Sequence[str]):
+        self.key = F.struct(*key_columns)
+        probed = probe(rows).select(self.key.alias("key"))
+        self.key_type = probed.schema["key"].dataType
+        size = probed.count()
+        blocks = min(shuffle_partitions(rows.sparkSession), math.ceil(size / PROBED_KEYS_PER_BLOCK))
+        self.as_json = []
+        if blocks > 1:
+            sample = probed.sample(min(1.0, blocks * PROBED_KEYS_PER_BLOCK / size), seed=1)
+            keys = F.sort_array(F.collect_list("key")).alias("keys")
+            evenly_spaced = F.transform(
+                F.sequence(F.lit(1), F.lit(blocks - 1)),
+                lambda cut: F.to_json(F.get("keys", (cut / blocks * F.size("keys")).cast("int"))),
+            )
+            self.as_json = sample.agg(keys).select(F.array_compact(evenly_spaced)).first()[0]
+        self.blocks = len(self.as_json) + 1
+
+    def assign_blocks(self, rows: DataFrame) -> DataFrame:
+        """Add each row's block, the number of bounds below its key, by binary search."""
+        block = F.col(_BLOCK)
+        rows = rows.withColumns({"_key": self.key, _BLOCK: F.lit(0)})
+        for power in reversed(range(len(self.as_json).bit_length())):
+            pivots = self._array(self.as_json[2**power - 1 :: 2 ** (power + 1)])
+            is_above = F.when(F.get(pivots, block) < F.col("_key"), 1).otherwise(0)
+            rows = rows.withColumn(_BLOCK, block * 2 + is_above)
+        return evaluated_once(rows.drop("_key"), _BLOCK, block)
+
+    def cut_through(self, by: Sequence[str]) -> Column:
+        """Whether the row's group is that of the bound before or after its block."""
+        bounds, block = self._array(self.as_json), F.col(_BLOCK)
+        before, after = (
+            F.struct([F.get(bounds, at)[name].alias(name) for name in by]) == F.struct(*by)
+            for at in (block - 1, block)
+        )
+        return before | after
 
-def _touches_bound(bounds: Column, by: Sequence[str]) -> Column:
-    """Whether the row's group is that of the bound before or after its block."""
-    neighbours = F.array(F.get(bounds, F.col(_BLOCK) - 1), F.get(bounds, F.col(_BLOCK)))
-    return F.exists(
-        neighbours,
-        lambda bound: F.struct(*[bound[name].alias(name) for name in by]) == F.struct(*by),
-    )
+    def _array(self, keys: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(self.key_type))

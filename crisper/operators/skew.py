@@ -11,35 +11,41 @@ from pyspark.sql import functions as F
 from crisper.operators.columns import union_tables
 from crisper.session import shuffle_partitions
 
-PROBE_SHARE = 0.001
+PROBE_SHARE = 0.01
 # A key seen this often in the probe has some 10,000 rows, enough to be worth a task of its own.
-PROBE_HITS_PER_TASK = 10
+PROBE_HITS_PER_TASK = 100
 # Bounds the broadcast list. A key that misses it holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 
-_HITS = "_hits"
-
 
 def probe(rows: DataFrame) -> DataFrame:
-    """A thin random sample in which hot keys stand out."""
+    """A thin sample in which hot keys stand out.
+
+    Where rows have a line number, its hash picks them. Spark moves that test ahead of any parsing,
+    which it cannot do with `sample`.
+    """
+    if "line_no" in rows.columns:
+        return rows.where(F.hash("line_no") < int((PROBE_SHARE - 0.5) * 2**32))
     return rows.sample(PROBE_SHARE, seed=1)
 
 
-def hot_keys(probed: DataFrame, keys: Sequence[str], *facts: Column) -> DataFrame | None:
-    """The most frequent keys of a probe with the given aggregates, or None if no key is hot.
+def frequent_keys(
+    probed: DataFrame, keys: Sequence[str], *facts: Column, more_than: int | None = None
+) -> DataFrame:
+    """The keys, null among them, that a probe holds often, with their `_hits` and aggregates."""
+    counted = probed.groupBy(*keys).agg(F.count("*").alias("_hits"), *facts)
+    return counted.where(F.col("_hits") > (more_than or PROBE_HITS_PER_TASK))
+
+
+def hot_keys(
+    probed: DataFrame, keys: Sequence[str], *facts: Column, more_than: int | None = None
+) -> DataFrame | None:
+    """The most frequent non-null keys of a probe, ready to broadcast, or None if there is none.
 
     The list is fixed here, so that every task and every retry works from the same one.
     """
-    found = (
-        probed.dropna(subset=list(keys))
-        .groupBy(*keys)
-        .agg(F.count("*").alias(_HITS), *facts)
-        .where(F.col(_HITS) > PROBE_HITS_PER_TASK)
-        .orderBy(F.desc(_HITS))
-        .limit(MAX_HOT_KEYS)
-        .drop(_HITS)
-        .toArrow()
-    )
+    frequent = frequent_keys(probed.dropna(subset=list(keys)), keys, *facts, more_than=more_than)
+    found = frequent.orderBy(F.desc("_hits")).limit(MAX_HOT_KEYS).drop("_hits").toArrow()
     return F.broadcast(probed.sparkSession.createDataFrame(found)) if found.num_rows else None
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crisper.inputs import Inputs
 from crisper.operators.alignment import zip_rows
-from crisper.operators.columns import blank_filled, empty_table, union_tables
+from crisper.operators.columns import blank_filled, empty_table, select_available, union_tables
 from crisper.operators.facts import (
     as_fact_groups,
     build_facts,
@@ -30,6 +30,7 @@ from crisper.operators.quality import (
 )
 from crisper.operators.reorders import REORDER_COLUMNS, recommend_reorders
 from crisper.plans.preprocess import write_transform_inputs
+from crisper.schemas import LISTING
 from crisper.session import materialize, run_together
 from crisper.sources.processed import ProcessedFolder
 from crisper.sources.store import Store
@@ -50,12 +51,10 @@ FACT_CHECKS = (expect_column_exists("product_id"), expect_not_null("stock_quanti
 def store_star_schema(
     store: Store, facts: DataFrame, sales: DataFrame, mode: str = "replace"
 ) -> None:
-    """Write the facts and both dimensions."""
+    """Write the facts and both dimensions. The dates are read from the facts just written."""
 
     def write_facts_and_dates() -> None:
-        store.write(FACTS, facts, mode)
-        written = store.read(FACTS) if mode == "replace" else facts
-        store.write(DATES, date_dimension(written), mode)
+        store.write(DATES, date_dimension(store.publish(FACTS, facts, mode)), mode)
 
     run_together(
         store.spark,
@@ -65,7 +64,7 @@ def store_star_schema(
 
 
 def store_reorders(store: Store, mode: str = "replace") -> DataFrame:
-    """Recommend reorders from all stored facts, and return the stored recommendations."""
+    """Recommend reorders from all stored facts, and return them as written."""
     return store.publish(REORDERS, recommend_reorders(as_fact_groups(store.read(FACTS))), mode)
 
 
@@ -92,11 +91,14 @@ def store_quality_report(store: Store, strict: bool = False) -> DataFrame:
 def read_transform_inputs(
     processed: ProcessedFolder,
 ) -> tuple[DataFrame, DataFrame, DataFrame | None]:
-    """The processed sales, inventory and, if the folder has any, weather."""
+    """The processed sales, inventory and, if the folder has any, weather.
+
+    The chunks are by far the largest input, so their text is parsed only once.
+    """
     weather = "weather_daily_clean"
     return (
         processed.read("sales_perishables"),
-        processed.read_chunks(),
+        materialize(select_available(processed.read_chunks(), [*LISTING, "units_sold"])),
         processed.read(weather) if processed.has(weather) else None,
     )
 
@@ -153,9 +155,10 @@ def append_star_schema_run(
     and that a replacing load puts it right.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
+    facts = Store(spark).publish(FACTS, inputs.facts)
     sizes = []
     for run_no, mode in enumerate(modes, 1):
-        store_star_schema(store, inputs.facts, inputs.sales, mode)
+        store_star_schema(store, facts, inputs.sales, mode)
         run_together(spark, partial(store_reorders, store, mode), partial(store_alerts, store))
         counts = table_counts({table: store.read(table) for table in STAR_TABLES})
         numbered = counts.select(F.lit(run_no).alias("run_no"), "table_name", "row_count")

@@ -8,7 +8,6 @@ from crisper.functions.risk import is_perishable
 from crisper.inputs import Inputs
 from crisper.operators.inventory import closing_stock, has_plausible_sales
 from crisper.operators.ordering import forward_fill, running_sums
-from crisper.session import materialize
 
 # Stores trade within one pool: the same evening, region and product.
 POOL = ["product_id", "day", "store_region"]
@@ -25,19 +24,21 @@ def evening_balances(daily: DataFrame) -> DataFrame:
     )
 
 
-def match_balances(balances: DataFrame) -> DataFrame:
+def match_balances(balances: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Give each pool's nth spare unit to its nth missing unit, with the largest balances first.
 
     Running sums lay givers and receivers out as stretches on one line of units. Every transfer
     begins where a stretch begins, so a sweep over those points that remembers the current giver
     and receiver finds them all, without forming pairs of stores or holding a pool in one task.
+    `like` is a cheaper table in which to look for very large pools.
     """
     gives, size = F.col("balance") > 0, F.abs("balance")
     queued = running_sums(
-        materialize(balances.withColumn("largest_first", -size)),
+        balances.withColumn("largest_first", -size),
         ["largest_first", "store_id"],
         {"given": F.when(gives, size), "received": F.when(~gives, size)},
         by=POOL,
+        like=like,
     )
     end = F.when(gives, F.col("given")).otherwise(F.col("received"))
     stretch = F.struct("store_id", end.alias("end"))
@@ -48,7 +49,7 @@ def match_balances(balances: DataFrame) -> DataFrame:
         F.when(gives, stretch).alias("giver"),
         F.when(~gives, stretch).alias("receiver"),
     )
-    swept = forward_fill(materialize(points), ["start", "gives"], ["giver", "receiver"], by=POOL)
+    swept = forward_fill(points, ["start", "gives"], ["giver", "receiver"], by=POOL, like=like)
     return (
         swept.dropna(subset=["giver", "receiver"])
         .select(
@@ -65,4 +66,5 @@ def match_balances(balances: DataFrame) -> DataFrame:
 
 def store_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each evening's transfers from stores with spare stock to short stores of the same region."""
-    return match_balances(evening_balances(Inputs(spark, data_dir).daily))
+    inputs = Inputs(spark, data_dir)
+    return match_balances(evening_balances(inputs.daily), like=inputs.lines)

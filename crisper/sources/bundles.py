@@ -45,7 +45,7 @@ SECOND_KEYS = {"Units_Sold": "Units Sold"}
 LOADED_SECTIONS = ("fact", "dim_products", "dim_dates")
 
 _PARSERS = {
-    "string": lambda text: text,
+    "string": blank_to_null,
     "date": parse_iso_day,
     "bigint": parse_count,
     "double": parse_measure,
@@ -109,15 +109,21 @@ def is_entry(item: Column) -> Column:
 
 def section_entries(payloads: DataFrame, section: str) -> DataFrame:
     """One typed row per object in a section. An unreadable value is null; its entry stays."""
+    fields = SECTIONS[section]
+    keys = [key for key, _ in fields.values()] + list(SECOND_KEYS.values())
+    as_text = F.from_json("text", ddl(dict.fromkeys(keys, "string")))
 
     def value(key: str, kind: str) -> Column:
-        keys = [key, SECOND_KEYS[key]] if key in SECOND_KEYS else [key]
-        return F.coalesce(*[_PARSERS[kind](blank_to_null(F.col("entry")[name])) for name in keys])
-
-    listed = payloads.select("bundle_id", F.posexplode(section).alias("position", "text"))
-    objects = listed.where(is_entry(F.col("text")))
-    return objects.withColumn("entry", F.from_json("text", "map<string,string>")).select(
-        "bundle_id",
-        (F.col("position") + 1).alias("entry_no"),
-        *[value(key, kind).alias(name) for name, (key, kind) in SECTIONS[section].items()],
+        parsed = _PARSERS[kind](F.col(key))
+        return F.coalesce(parsed, value(SECOND_KEYS[key], kind)) if key in SECOND_KEYS else parsed
+
+    return (
+        payloads.select("bundle_id", F.posexplode(section).alias("position", "text"))
+        .where(is_entry(F.col("text")))
+        .select("bundle_id", "position", F.inline(F.array(as_text)))
+        .select(
+            "bundle_id",
+            (F.col("position") + 1).alias("entry_no"),
+            *[value(key, kind).alias(name) for name, (key, kind) in fields.items()],
+        )
     )

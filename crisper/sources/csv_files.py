@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crisper.functions.dates import parse_day, parse_iso_day
 from crisper.functions.numbers import ANY_NUMBER, WHOLE_NUMBER, parse_count
-from crisper.operators.columns import empty_table, match_headers
+from crisper.operators.columns import empty_table, match_headers, union_tables
 from crisper.schemas import Columns, ddl, quoted
 
 DIALECT = {
@@ -73,25 +73,39 @@ def infer_kinds(text_rows: DataFrame) -> DataFrame:
 
     Spark's own inference is looser: it takes `1d` for a number and `2024-1-5` for a timestamp.
     """
-
-    def describe(position: int, name: str) -> Column:
-        text = F.col(quoted(name))
-        kind = (
-            F.when(F.every(text.rlike(WHOLE_NUMBER)), "integer")
-            .when(F.every(text.rlike(ANY_NUMBER) | text.isin("Infinity", "-Infinity")), "float")
-            .when(F.every(F.when(text.isNotNull(), parse_iso_day(text).isNotNull())), "date")
-            .otherwise("text")
+    whole, fraction, day, other = 1, 2, 4, 8
+
+    def form(text: Column) -> Column:
+        return (
+            F.when(text.isNull(), 0)
+            .when(text.isin("Infinity", "-Infinity"), fraction)
+            .when(text >= "A", other)
+            .when(text.rlike(WHOLE_NUMBER), whole)
+            .when(text.rlike(ANY_NUMBER), fraction)
+            .when(parse_iso_day(text).isNotNull(), day)
+            .otherwise(other)
         )
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(position).alias("column_no"),
+
+    forms = F.bit_or(form(F.col("text")))
+    kind = (
+        F.when(forms == whole, "integer")
+        .when(forms.isin(fraction, whole | fraction), "float")
+        .when(forms == day, "date")
+        .otherwise("text")
+    )
+    names = text_rows.columns
+    fields = text_rows.select(F.posexplode(F.array(*map(quoted, names))).alias("position", "text"))
+    headers = text_rows.sparkSession.tvf.posexplode(F.lit(names)).toDF("position", "name")
+    return (
+        union_tables(fields, headers)
+        .groupBy((F.col("position") + 1).alias("column_no"))
+        .agg(
             kind.alias("kind"),
-            F.count(text).alias("filled_rows"),
-            F.count("*").alias("row_count"),
+            F.count("text").alias("filled_rows"),
+            F.count_if(F.isnull("name")).alias("row_count"),
         )
-
-    described = [describe(position, name) for position, name in enumerate(text_rows.columns, 1)]
-    return text_rows.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
+        .select(F.element_at(F.lit(names), F.col("column_no")).alias("column_name"), "*")
+    )
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

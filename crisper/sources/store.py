@@ -9,12 +9,14 @@ One job writes to a table at a time.
 
 from collections.abc import Callable, Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crisper.session import work_folder
+from crisper.operators.columns import union_tables
+from crisper.session import materialize, work_folder
 from crisper.sources import files
 
 SAVE_MODES = {"replace": "overwrite", "append": "append"}
@@ -49,8 +51,13 @@ class Store:
         return rows.select(schema.names) if schema else rows
 
     def read_partitions(self, table: str, column: str, values: Sequence[Any]) -> DataFrame:
-        """The rows of some partitions; the files of the others are not opened."""
-        return self.read(table).where(F.col(column).isin(list(values)))
+        """The rows of some partitions. The files of the others are not even listed."""
+        schema, layout = self._description(table)
+        if layout != [column]:
+            raise ValueError(f"{table} is partitioned by {layout}, not by {[column]}")
+        folders = [f"{self.path(table)}/{column}={value}" for value in values]
+        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        return self._read_paths(table, present, schema)
 
     def write(
         self, table: str, rows: DataFrame, mode: str = "replace", partition_by: str | None = None
@@ -74,9 +81,14 @@ class Store:
         )
 
     def publish(self, table: str, rows: DataFrame, mode: str = "replace") -> DataFrame:
-        """Write a table and return it as stored."""
+        """Write rows and return them as stored, without any that the table held before."""
+        older = set(self.read(table).inputFiles()) if mode == "append" and self.has(table) else None
         self.write(table, rows, mode)
-        return self.read(table)
+        stored = self.read(table)
+        if not older:
+            return stored
+        added = [unquote(path) for path in stored.inputFiles() if path not in older]
+        return self._read_paths(table, added, stored.schema)
 
     def append_once(
         self, table: str, rows: DataFrame, load_id: str, partition_by: str | None = None
@@ -123,15 +135,11 @@ class Store:
         if not self.has(table):
             self.replace_partitions(table, combine(changes), column, [])
             return distinct_values(self.read(table), column)
-        changes.persist()
-        try:
-            touched = distinct_values(changes, column)
-            stored = self.read_partitions(table, column, touched)
-            together = stored.unionByName(changes, allowMissingColumns=True)
-            self.replace_partitions(table, combine(together), column, touched)
-            return touched
-        finally:
-            changes.unpersist()
+        changes = materialize(changes)
+        touched = distinct_values(changes, column)
+        together = union_tables(self.read_partitions(table, column, touched), changes)
+        self.replace_partitions(table, combine(together), column, touched)
+        return touched
 
     def recover(self, table: str) -> None:
         """Complete the table's staged partition swap, if one is open."""
@@ -148,6 +156,10 @@ class Store:
                 )
         files.write_note(self.spark, self._swap_note(table), [])
 
+    def _read_paths(self, table: str, paths: list[str], schema: StructType) -> DataFrame:
+        rows = self.spark.read.load(paths, self.file_format, schema, basePath=self.path(table))
+        return rows.select(schema.names)
+
     def _overwrite_partitions(self, table: str, rows: DataFrame, layout: list[str]) -> None:
         rows.write.save(
             self.path(table),

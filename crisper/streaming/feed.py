@@ -11,7 +11,7 @@ from crisper.functions.numbers import parse_plain_number
 from crisper.functions.text import blank_to_null, csv_fields, json_object, json_string, text_lines
 from crisper.operators.columns import evaluated_once
 from crisper.operators.ordering import latest
-from crisper.schemas import CHUNK, LISTING_DAY, SYNONYMS
+from crisper.schemas import CHUNK, CHUNK_HEADERS, LISTING_DAY, SYNONYMS
 
 # Of two feed rows for one listing and day, the one that is greater in these columns is current.
 VERSION = ["message_id", "line_pos"]
@@ -27,39 +27,27 @@ def open_envelopes(messages: DataFrame) -> DataFrame:
         json_string(F.col("parsed.data")).alias("data"),
     )
     opened = evaluated_once(messages.dropDuplicates(["message_id"]), "parsed", parsed)
-    return (
-        opened.select("message_id", "enqueued_at", "body", F.inline(F.array(content)))
-        .withColumn("usable", F.col("file_name").isNotNull() & F.col("data").isNotNull())
-    )
+    usable = F.col("file_name").isNotNull() & F.col("data").isNotNull()
+    return opened.select(*messages.columns, F.inline(F.array(content))).withColumn("usable", usable)
 
 
 def split_lines(files: DataFrame, lines: Column) -> DataFrame:
-    """One row per line after the header, with the text that the header assigns to each column.
+    """One row per non-empty line after the header, with the text that it has for each column.
 
-    Adds `line_pos`, `raw_text`, `fits_header` and each `<column>_text`. The header is matched once
-    per file: case is ignored, spaces and slashes count as underscores, the leftmost match wins.
+    Adds `line_pos`, `raw_text`, `fits_header` and one `<column>_text` per inventory column.
     """
-    header = csv_fields(F.translate(F.lower(F.get("lines", 0)), " /", "__"))
-
-    def position(name: str) -> Column:
-        spellings = dict.fromkeys([name, SYNONYMS.get(name, name)])
-        found = [F.nullifzero(F.array_position("header", spelling)) for spelling in spellings]
-        return (F.array_min(F.array(found)) - 1).cast("int").alias(f"{name}_at")
-
-    layout = F.struct(F.size("header").alias("width"), *map(position, CHUNK))
-    headed = evaluated_once(evaluated_once(files, "lines", lines), "header", header)
-    exploded = (
-        headed.select("*", F.inline(F.array(layout)))
-        .select("*", F.posexplode("lines").alias("line_pos", "raw_text"))
-        .where((F.col("line_pos") > 0) & (F.col("raw_text") != ""))
+    headed = evaluated_once(files, "lines", lines).select(
+        "*", F.inline(F.array(_layout(F.get("lines", 0))))
+    )
+    exploded = headed.select("*", F.posexplode("lines").alias("line_pos", "raw_text")).where(
+        (F.col("line_pos") > 0) & (F.col("raw_text") != "")
     )
-    texts = [blank_to_null(F.get("fields", f"{name}_at")).alias(f"{name}_text") for name in CHUNK]
-    return evaluated_once(exploded, "fields", csv_fields(F.col("raw_text"))).select(
-        *files.columns,
-        "line_pos",
-        "raw_text",
-        (F.size("fields") == F.col("width")).alias("fits_header"),
-        *texts,
+    texts = [
+        f"nullif(get(fields, get(positions, {number})), '') AS {name}_text"
+        for number, name in enumerate(CHUNK)
+    ]
+    return exploded.withColumn("fields", csv_fields(F.col("raw_text"))).selectExpr(
+        *files.columns, "line_pos", "raw_text", "size(fields) = width AS fits_header", *texts
     )
 
 
@@ -106,3 +94,24 @@ def feed_rows(messages: DataFrame) -> DataFrame:
 def current_versions(rows: DataFrame) -> DataFrame:
     """The last feed row of each listing and day."""
     return latest(rows, LISTING_DAY, VERSION)
+
+
+def _layout(header: Column) -> Column:
+    """A header's `width`, and the `positions` of the inventory columns in it, null if absent.
+
+    Case is ignored, spaces and slashes count as underscores, and the leftmost match wins. Nearly
+    every file has the standard header, which needs no matching.
+    """
+    names = csv_fields(F.translate(F.lower(header), " /", "__"))
+    spellings = F.split(F.lit(",".join(CHUNK)), ",")
+    synonyms = F.split(F.lit(",".join(SYNONYMS.get(name, name) for name in CHUNK)), ",")
+
+    def leftmost(spelling: Column, synonym: Column) -> Column:
+        found = [F.nullifzero(F.array_position(names, name)) for name in (spelling, synonym)]
+        return (F.least(*found) - 1).cast("int")
+
+    standard = F.struct(F.lit(len(CHUNK)), F.sequence(F.lit(0), F.lit(len(CHUNK) - 1)))
+    matched = F.struct(F.size(names), F.zip_with(spellings, synonyms, leftmost))
+    layout = "struct<width int, positions array<int>>"
+    is_standard = header == ",".join(CHUNK_HEADERS.values())
+    return F.when(is_standard, standard.cast(layout)).otherwise(matched.cast(layout))

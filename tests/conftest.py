@@ -33,7 +33,7 @@ def odd_folder(tmp_path_factory):
 @pytest.fixture
 def as_if_large(monkeypatch):
     """Make a few rows take the paths that large data takes: many blocks and split hot keys."""
-    monkeypatch.setattr(ordering, "MIN_BLOCK_ROWS", 3)
+    monkeypatch.setattr(ordering, "PROBED_KEYS_PER_BLOCK", 2)
     monkeypatch.setattr(skew, "PROBE_SHARE", 0.5)
     monkeypatch.setattr(skew, "PROBE_HITS_PER_TASK", 1)
 
