@@ -1,4 +1,4 @@
-"""Where two inputs fail to meet: products without partners, days without weather, feed and batch."""
+"""Where two inputs fail to meet: sales and inventory, receipts and weather, feed and batch."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +37,8 @@ def join_sizes(sales: DataFrame, inventory: DataFrame) -> DataFrame:
             total("lines").alias("inventory_rows"),
             F.count("receipts").alias("dim_rows"),
         )
-        .withColumns({"joined_rows": F.when(no_id, 0).otherwise(receipts * lines), "status": status})
+        .withColumn("joined_rows", F.when(no_id, 0).otherwise(receipts * lines))
+        .withColumn("status", status)
     )
 
 

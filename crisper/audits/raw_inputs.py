@@ -1,14 +1,13 @@
-"""Checks and profiles of the raw files, before anything is loaded."""
+"""Checks of the raw files, before anything is loaded."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crisper.functions.dates import date_form, format_day, parse_day
 from crisper.inputs import Inputs
-from crisper.operators.columns import missing_to_null, small_table, union_tables
+from crisper.operators.columns import small_table, union_tables
 from crisper.operators.quality import Check, expect_none, require_passed, run_checks
-from crisper.reports.estimates import QUANTILE_ACCURACY, SKETCH_BITS
-from crisper.schemas import RAW_TABLES, quoted
+from crisper.schemas import RAW_TABLES
 from crisper.session import run_together
 from crisper.sources.store import Store
 
@@ -118,40 +117,3 @@ def audit_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
         for table in DATASET_TABLES[dataset]
     ]
     return date_forms(union_tables(*texts))
-
-
-def column_profile(rows: DataFrame) -> DataFrame:
-    """Missing values, variety and range of every text and number column, in one pass.
-
-    Distinct counts and medians are estimates; the other figures are exact.
-    """
-
-    def profile(name: str, kind: str) -> Column:
-        value = F.col(quoted(name))
-        is_text = kind == "string"
-        fingerprint = F.when(value.isNotNull(), F.xxhash64(value))
-        ranges = {
-            "min_value": F.min(value),
-            "max_value": F.max(value),
-            "median_value": F.percentile_approx(value, 0.5, QUANTILE_ACCURACY),
-        }
-        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, SKETCH_BITS))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(value)).alias("null_rows"),
-            distinct.alias("distinct_values"),
-            *[
-                (F.lit(None) if is_text else figure).cast("double").alias(title)
-                for title, figure in ranges.items()
-            ],
-            (F.max(F.length(value)) if is_text else F.lit(None)).cast("int").alias("max_length"),
-        )
-
-    profiles = F.array([profile(name, kind) for name, kind in rows.dtypes]).alias("profiles")
-    return missing_to_null(rows).agg(profiles).select(F.inline("profiles"))
-
-
-def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of the raw inventory file's columns, as a basis for quality checks."""
-    return column_profile(Inputs(spark, data_dir).raw("store_inventory").drop("line_no"))

@@ -11,7 +11,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from crisper.audits import coverage, headers, inventory_faults, raw_inputs, repairs
+from crisper.audits import (
+    categories,
+    coverage,
+    headers,
+    inventory_faults,
+    profile,
+    raw_inputs,
+    repairs,
+)
 from crisper.models import (
     demand_forecast,
     demand_index,
@@ -37,7 +45,7 @@ JOB_MODULES = (
     *(preprocess, lake, star_schema, handover, daily, incremental, upserts),
     *(chunks, ingest, live_tables, live_figures, monitors),
     *(dashboard, risk, sales, demand, estimates),
-    *(raw_inputs, inventory_faults, coverage, headers, repairs),
+    *(raw_inputs, profile, categories, inventory_faults, coverage, headers, repairs),
     *(orders, shelf, transfers, joint_plan),
     *(demand_forecast, smoothing, demand_index, stockout, weekly_rhythm),
     *(spoilage, pricing, promo_response),
@@ -99,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=about)
         _, folder, *parameters = inspect.signature(job).parameters.values()
         command.add_argument("folder", help=FOLDER_HELP[folder.name])
-        command.add_argument("--output", help="a new Parquet folder for the result; else it is shown")
+        command.add_argument("--output", help="a new Parquet folder for the whole result")
         for parameter in parameters:
             _add_option(command, parameter)
     return parser

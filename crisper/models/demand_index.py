@@ -43,7 +43,8 @@ def demand_index(daily: DataFrame) -> DataFrame:
         return days.withColumn("demand_index", F.lit(1.0))
 
     def slot(day: Column) -> Column:
-        return (F.array_position(_constant(calendar[:, 0], "int"), F.unix_date(day)) - 1).cast("int")
+        position = F.array_position(_constant(calendar[:, 0], "int"), F.unix_date(day))
+        return (position - 1).cast("int")
 
     # Listings that report on the same days act as one, so each pass reads them as one row.
     patterns = materialize(

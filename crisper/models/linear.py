@@ -65,8 +65,10 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1.0).otherwise(0.0)
 
 
-def fit_least_squares(rows: DataFrame, features: Sequence[str], label: Column, weight: Column) -> LinearModel:
-    """Weighted least squares in one pass. There must be at least one row."""
+def fit_least_squares(
+    rows: DataFrame, features: Sequence[str], label: Column, weight: Column
+) -> LinearModel:
+    """Weighted least squares by the normal equations. There must be at least one row."""
     training = rows.select(_vector(features), label.alias("label"), weight.alias("weight"))
     fitted = LinearRegression(solver="normal", regParam=RIDGE, weightCol="weight").fit(training)
     return _from_mllib(fitted, features)
@@ -87,9 +89,7 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], label: str) -> Linear
     return _from_mllib(LogisticRegression(regParam=RIDGE, tol=1e-3).fit(training), features)
 
 
-def cross_fit(
-    rows: DataFrame, features: Sequence[str], label: str
-) -> tuple[Column, LinearModel]:
+def cross_fit(rows: DataFrame, features: Sequence[str], label: str) -> tuple[Column, LinearModel]:
     """A held-out probability for every row, and a model for rows that are still to come.
 
     Each row is scored by a model of the other folds. Folds follow from the features, so copies of
@@ -110,7 +110,8 @@ def _vector(features: Sequence[str]) -> Column:
 
 
 def _from_mllib(fitted, features: Sequence[str]) -> LinearModel:
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    weights = fitted.coefficients.toArray().tolist()
+    return LinearModel(fitted.intercept, dict(zip(features, weights)))
 
 
 def _location(store: Store, name: str) -> str:

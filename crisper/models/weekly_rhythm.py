@@ -15,12 +15,13 @@ def weekday_profiles(daily: DataFrame) -> DataFrame:
     """Each product's seven weekday means as shares, Monday first, if it has all seven."""
     sold = F.col("units_sold")
     means = [F.avg(F.when(F.weekday("day") == weekday, sold)) for weekday in range(7)]
+    shares = F.transform("means", lambda mean: mean / F.col("week"))
     return (
         daily.where(sold >= 0)
         .groupBy("product_id")
         .agg(F.array(means).alias("means"), sum(means).alias("week"))
         .where(F.col("week") > 0)
-        .select("product_id", F.transform("means", lambda mean: mean / F.col("week")).alias("profile"))
+        .select("product_id", shares.alias("profile"))
     )
 
 

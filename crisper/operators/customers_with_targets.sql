@@ -1,7 +1,8 @@
 -- Promoted customers beside the next campaign's targets.
 SELECT
     customer_id,
-    CASE WHEN c.here AND t.here THEN 'both' WHEN c.here THEN 'promoted' ELSE 'target' END AS found_in,
+    CASE WHEN c.here AND t.here THEN 'both' WHEN c.here THEN 'promoted' ELSE 'target' END
+        AS found_in,
     resp,
     if(isnan(c.card_tenure), NULL, c.card_tenure) AS card_tenure,
     c.num_promoted,

@@ -43,9 +43,7 @@ def build_facts(
 
 def pair_facts(lots: DataFrame, inventory: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One fact per lot and inventory line of the same product, with the lot's `carry` columns."""
-    # The extra column only tells a hot product's lines apart, so that they spread over tasks.
-    origin = "line_no" if "line_no" in inventory.columns else "store_id"
-    lines = select_available(inventory, ["product_id", "units_sold", origin])
+    lines = select_available(inventory, ["product_id", "units_sold", "line_no"])
     return select_available(inner_join(lines, lots, ["product_id"]), [*FACT_COLUMNS, *carry])
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crisper.functions.dates import parse_day
 from crisper.functions.risk import is_perishable
 from crisper.operators.columns import evaluated_once, missing_to_null
-from crisper.operators.skew import hot_keys, probe
+from crisper.operators.skew import frequent_keys, hottest, probe
 from crisper.schemas import LISTING, LISTING_DAY
 
 # How often a probe may meet one listing and day by chance, as a repeat or a correction.
@@ -55,12 +55,14 @@ def flag_early_copies(lines: DataFrame) -> DataFrame:
     certainly superseded, which is known without a shuffle. Unmarked lines may be superseded too.
     """
     late_line = F.max("line_no").alias("late_line")
-    late_lines = hot_keys(probe(lines), LISTING_DAY, late_line, more_than=ORDINARY_PROBE_HITS)
-    if late_lines is None:
+    probed = probe(lines).dropna(subset=LISTING_DAY)
+    hot = hottest(frequent_keys(probed, LISTING_DAY, late_line, more_than=ORDINARY_PROBE_HITS))
+    if not hot.num_rows:
         return lines.withColumn("early_copy", F.lit(False))
+    late_lines = lines.sparkSession.createDataFrame(hot.select([*LISTING_DAY, "late_line"]))
     is_early = F.coalesce(F.col("line_no") < F.col("late_line"), F.lit(False))
-    flagged = lines.join(late_lines, LISTING_DAY, "left").withColumn("early_copy", is_early)
-    return flagged.drop("late_line")
+    flagged = lines.join(F.broadcast(late_lines), LISTING_DAY, "left")
+    return flagged.withColumn("early_copy", is_early).drop("late_line")
 
 
 def listing_timeline() -> WindowSpec:
@@ -73,6 +75,20 @@ def listing_calendar() -> WindowSpec:
     return Window.partitionBy(*LISTING).orderBy(F.unix_date("day"))
 
 
+def counted_nights(daily: DataFrame) -> DataFrame:
+    """The daily rows that the next calendar day follows, with that day's stock as `next_level`.
+
+    Both levels, the sales and the order must be known and not negative.
+    """
+    following = {"next_day": "day", "next_level": "inventory_level"}
+    nights = daily.withColumns(
+        {name: F.lead(column).over(listing_timeline()) for name, column in following.items()}
+    )
+    for count in ("inventory_level", "units_sold", "units_ordered", "next_level"):
+        nights = nights.where(F.col(count) >= 0)
+    return nights.where(F.datediff("next_day", "day") == 1).drop("next_day")
+
+
 def has_plausible_sales() -> Column:
     """Whether the row sold between nothing and all of its stock."""
     return F.col("units_sold").between(0, F.col("inventory_level"))

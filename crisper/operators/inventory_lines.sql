@@ -12,7 +12,8 @@ SELECT
         nullif(seasonality, '') AS seasonality
     ),
     CASE
-        WHEN regexp_full_match(inventory_date, '\d{4}-\d\d-\d\d') THEN try_cast(inventory_date AS DATE)
+        WHEN regexp_full_match(inventory_date, '\d{4}-\d\d-\d\d')
+            THEN try_cast(inventory_date AS DATE)
         WHEN regexp_full_match(inventory_date, '\d\d?/\d\d?/\d{4}')
             THEN try_strptime(inventory_date, '%m/%d/%Y')::DATE
     END AS day,

@@ -8,7 +8,7 @@ once, and a row's block depends on its key alone, so retried tasks agree with ea
 Orders are column names, ascending with nulls first, and must leave no ties within a group.
 
 The input is probed and may be scanned twice. If it is costly to compute, pass as `like` a cheaper
-table whose groups are at least as large. The input is then stored first, but only if it must be cut.
+table whose groups are at least as large. The input is then stored first if it has to be cut.
 """
 
 import math
@@ -98,7 +98,8 @@ def _accumulate(
     carry: _Carry,
 ) -> DataFrame:
     def within(*group: str) -> dict[str, Column]:
-        so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        ordered = Window.partitionBy(*group).orderBy(*order)
+        so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return {name: carry.running(value).over(so_far) for name, value in outputs.items()}
 
     if by and not frequent_keys(probe(rows if like is None else like), by).count():

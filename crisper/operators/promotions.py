@@ -24,8 +24,10 @@ def equal_width_bins(rows: DataFrame, column: str, name: str, bins: int = 10) ->
 
 
 def weekly_promotions(customers: DataFrame, weeks: int = 10) -> DataFrame:
-    """Responses, offers and mean balance per week. The records carry no date, so bins of card
-    tenure stand in for weeks."""
+    """Responses, offers and mean balance per week.
+
+    The records carry no date, so bins of card tenure stand in for weeks.
+    """
     binned = equal_width_bins(missing_to_null(customers), "card_tenure", "synthetic_week", weeks)
     return binned.groupBy("synthetic_week").agg(
         total("resp").alias("resp"),
@@ -40,9 +42,10 @@ def customers_with_targets(customers: DataFrame, targets: DataFrame) -> DataFram
     Nothing is deduplicated, and every input row appears at least once.
     """
     target_names = {name: f"target_{name}" for name in CARD_HOLDER}
+    targets = targets.withColumnsRenamed(target_names)
     merged = full_join(
         missing_to_null(customers).withColumn("_promoted", F.lit(True)),
-        missing_to_null(targets).withColumnsRenamed(target_names).withColumn("_target", F.lit(True)),
+        missing_to_null(targets).withColumn("_target", F.lit(True)),
         "customer_id",
     )
     found_in = (

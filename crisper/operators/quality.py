@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crisper.functions.numbers import total
-from crisper.operators.columns import missing_to_null, union_tables
+from crisper.operators.columns import missing_to_null, select_available, union_tables
 
 
 class DataQualityError(ValueError):
@@ -71,8 +71,8 @@ def run_checks(rows: DataFrame, checks: Sequence[Check], suite: str | None = Non
 
 def failed_checks(report: DataFrame) -> list[str]:
     """The names of the checks in a report that did not pass."""
-    title = F.concat_ws(".", *[name for name in ("dataset", "check_name") if name in report.columns])
-    return sorted(row[0] for row in report.where(~F.col("passed")).select(title).collect())
+    failed = select_available(report.where(~F.col("passed")), ["dataset", "check_name"])
+    return sorted(".".join(names) for names in failed.collect())
 
 
 def require_passed(report: DataFrame) -> None:

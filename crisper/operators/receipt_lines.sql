@@ -8,7 +8,8 @@ SELECT
     stock_quantity,
     nullif(date_received, '') AS date_text,
     CASE
-        WHEN regexp_full_match(date_received, '\d{4}-\d\d-\d\d') THEN try_cast(date_received AS DATE)
+        WHEN regexp_full_match(date_received, '\d{4}-\d\d-\d\d')
+            THEN try_cast(date_received AS DATE)
         WHEN regexp_full_match(date_received, '\d\d?/\d\d?/\d{4}')
             THEN try_strptime(date_received, '%m/%d/%Y')::DATE
     END AS date_received

@@ -5,7 +5,8 @@ A sample only ever decides how work is divided. Results are exact whatever it fi
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crisper.operators.columns import union_tables
@@ -37,16 +38,9 @@ def frequent_keys(
     return counted.where(F.col("_hits") > (more_than or PROBE_HITS_PER_TASK))
 
 
-def hot_keys(
-    probed: DataFrame, keys: Sequence[str], *facts: Column, more_than: int | None = None
-) -> DataFrame | None:
-    """The most frequent non-null keys of a probe, ready to broadcast, or None if there is none.
-
-    The list is fixed here, so that every task and every retry works from the same one.
-    """
-    frequent = frequent_keys(probed.dropna(subset=list(keys)), keys, *facts, more_than=more_than)
-    found = frequent.orderBy(F.desc("_hits")).limit(MAX_HOT_KEYS).drop("_hits").toArrow()
-    return F.broadcast(probed.sparkSession.createDataFrame(found)) if found.num_rows else None
+def hottest(frequent: DataFrame) -> pa.Table:
+    """The most frequent of the `frequent_keys`, fixed so that every task and retry agrees."""
+    return frequent.orderBy(F.desc("_hits")).limit(MAX_HOT_KEYS).toArrow()
 
 
 def lookup_join(
@@ -62,8 +56,7 @@ def lookup_join(
     `how` is inner, left, left_semi or left_anti, and `condition` narrows the matches further.
     If `rows` is costly to compute, pass as `like` a cheaper table with similar key frequencies.
     """
-    probed = probe(rows if like is None else like)
-    hot = hot_keys(probed, keys, _tasks(probed, F.count("*")).alias("_cell"))
+    hot = _cells(probe(rows if like is None else like), keys, _cell=F.count("*"))
     on = list(keys)
     if hot is not None:
         rows = _spread(rows, hot, keys, split="_cell")
@@ -101,9 +94,23 @@ def full_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _tasks(probed: DataFrame, hits: Column) -> Column:
-    wanted = F.greatest(F.ceil(hits / PROBE_HITS_PER_TASK), F.lit(1))
-    return F.least(wanted, F.lit(2 * shuffle_partitions(probed.sparkSession)))
+def _cells(probed: DataFrame, keys: Sequence[str], **hits: Column) -> DataFrame | None:
+    """Each hot key with the cells that each count of its `hits` calls for; None if no key is hot.
+
+    Hot keys divide a fixed number of cells among themselves, which bounds the repeated rows.
+    """
+    counts = [count.alias(name) for name, count in hits.items()]
+    found = hottest(frequent_keys(probed, keys, *counts))
+    if not found.num_rows:
+        return None
+    spark = probed.sparkSession
+    per_cell = max(PROBE_HITS_PER_TASK, sum(found["_hits"].to_pylist()) / _all_cells(spark))
+    cells = [F.greatest(F.ceil(F.col(name) / per_cell), F.lit(1)).alias(name) for name in hits]
+    return F.broadcast(spark.createDataFrame(found).select(*keys, *cells))
+
+
+def _all_cells(spark: SparkSession) -> int:
+    return 2 * shuffle_partitions(spark)
 
 
 def _grid(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -112,11 +119,9 @@ def _grid(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame |
         probe(left).select(*keys, F.lit(True).alias("_left")),
         probe(right).select(*keys, F.lit(False).alias("_left")),
     )
-    return hot_keys(
-        probed,
-        keys,
-        _tasks(probed, F.count_if("_left")).alias("_left_cell"),
-        _tasks(probed, F.count_if(~F.col("_left"))).alias("_right_cell"),
+    is_left = F.col("_left")
+    return _cells(
+        probed.dropna(), keys, _left_cell=F.count_if(is_left), _right_cell=F.count_if(~is_left)
     )
 
 
@@ -139,12 +144,15 @@ def _spread(
 ) -> DataFrame:
     """Send each row to one of its key's `split` cells and to all of its `repeat` cells.
 
-    The cell is a hash of the row, not a random number, so a retried task chooses the same one.
+    The cell is no random number, so a retried task chooses the same one. It is a hash of the row
+    and of its input partition, which parts even exact copies. Rows without a key may go anywhere.
     """
     spread = rows.join(hot, list(keys), "left")
     if split:
-        pieces = F.coalesce(split, F.lit(1))
-        spread = spread.withColumn(split, F.pmod(F.xxhash64(*rows.columns), pieces))
+        keyless = [F.when(F.isnull(key), _all_cells(rows.sparkSession)) for key in keys]
+        pieces = F.coalesce(split, *keyless, F.lit(1))
+        fingerprint = F.xxhash64(*rows.columns, F.spark_partition_id())
+        spread = spread.withColumn(split, F.pmod(fingerprint, pieces))
     if repeat:
         pieces = F.coalesce(repeat, F.lit(1))
         spread = spread.withColumn(repeat, F.explode(F.sequence(F.lit(0), pieces - 1)))

@@ -9,7 +9,7 @@ from crisper.functions.numbers import total
 from crisper.functions.risk import RISK
 from crisper.inputs import Inputs
 from crisper.operators.columns import union_tables
-from crisper.operators.facts import as_fact_groups, build_facts, build_lots, pair_facts
+from crisper.operators.facts import as_fact_groups, build_facts, pair_facts
 from crisper.operators.reorders import product_means, product_sums, with_recommendation
 from crisper.plans.star_schema import FACTS, REORDERS, store_alerts
 from crisper.session import materialize, run_together

@@ -193,8 +193,12 @@ def star_schema_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perishable receipts and inventory lines side by side in file order."""
     inputs = Inputs(spark, data_dir)
-    receipts = inputs.sales.selectExpr("line_no receipt_line_no", "product_name", "stock_quantity")
-    lines = inputs.perishable_lines.selectExpr("line_no inventory_line_no", "store_id", "units_sold")
+    receipts = inputs.sales.select(
+        F.col("line_no").alias("receipt_line_no"), "product_name", "stock_quantity"
+    )
+    lines = inputs.perishable_lines.select(
+        F.col("line_no").alias("inventory_line_no"), "store_id", "units_sold"
+    )
     return zip_rows(receipts, ["receipt_line_no"], lines, ["inventory_line_no"])
 
 

@@ -78,7 +78,7 @@ def upsert_product_dimension(
 
 
 def attribute_versions(receipts: DataFrame) -> DataFrame:
-    """Each product's names, categories and prices as versions that neither overlap nor leave gaps."""
+    """Each product's names, categories and prices as versions without overlaps or gaps."""
     timeline = Window.partitionBy("product_id").orderBy("date_received")
     attributes = F.struct(*PRODUCT_ATTRIBUTES)
     changed = ~attributes.eqNullSafe(F.lag(attributes).over(timeline))

@@ -36,6 +36,10 @@ DELISTED_AFTER_DAYS = 7
 # The search stops when no more than this share of the offered units finds no room.
 TOLERANCE = 0.01
 
+_SHELF_DAY = (
+    "struct<day date, spoils double, order_units bigint, opening_stock double, unsold double>"
+)
+
 
 def plan_deliveries(
     daily: DataFrame,
@@ -183,10 +187,9 @@ def _simulate(order: Callable[[Column, Column], Column]) -> Column:
         units = order(carried, ahead["day"]).cast("bigint")
         opening = carried + units
         today = F.struct(ahead["day"], ahead["spoils"], units, opening, _expected_unsold(opening))
-        return F.array_append(days, today.cast(day_type))
+        return F.array_append(days, today.cast(_SHELF_DAY))
 
-    day_type = "struct<day date, spoils double, order_units long, opening_stock double, unsold double>"
-    return F.aggregate("outlook", F.array().cast(f"array<{day_type}>"), next_day)
+    return F.aggregate("outlook", F.array().cast(f"array<{_SHELF_DAY}>"), next_day)
 
 
 def _expected_unsold(stock: Column) -> Column:

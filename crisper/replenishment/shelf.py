@@ -1,4 +1,4 @@
-"""The state of each store's shelf over time: cover, stockouts and expiry.
+"""The state of each store's shelf over time: cover, stockouts, deliveries and expiry.
 
 Everything here works per listing on daily rows, so a group is never longer than the calendar.
 """
@@ -6,10 +6,17 @@ Everything here works per listing on daily rows, so a group is never longer than
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crisper.functions.dates import month_start
 from crisper.functions.numbers import positive_part, total
 from crisper.functions.risk import is_perishable
 from crisper.inputs import Inputs
-from crisper.operators.inventory import listing_calendar, listing_timeline
+from crisper.operators.inventory import (
+    closing_stock,
+    counted_nights,
+    has_plausible_sales,
+    listing_calendar,
+    listing_timeline,
+)
 from crisper.schemas import LISTING, LISTING_DAY
 
 # A lot sells on the day that it arrives and on the two following days.
@@ -35,20 +42,11 @@ def days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sold_out_runs(daily: DataFrame) -> DataFrame:
     """Each unbroken run of sold-out days, with the sales that the forecast says were lost."""
-    run = F.date_sub("day", F.row_number().over(listing_timeline()))
     unmet = positive_part(F.col("demand_forecast") - F.col("units_sold"))
-    return (
-        daily.where(F.col("units_sold") >= F.col("inventory_level"))
-        .withColumn("run", run)
-        .groupBy(*LISTING, "run")
-        .agg(
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-            F.count("*").cast("int").alias("episode_days"),
-            F.sum("units_sold").alias("units_sold"),
-            total(unmet).alias("lost_units"),
-        )
-        .drop("run")
+    return _episodes(
+        daily.where(F.col("units_sold") >= F.col("inventory_level")),
+        F.sum("units_sold").alias("units_sold"),
+        total(unmet).alias("lost_units"),
     )
 
 
@@ -57,6 +55,45 @@ def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sold_out_runs(Inputs(spark, data_dir).daily)
 
 
+def idle_runs(daily: DataFrame, min_days: int = SHELF_LIFE_DAYS) -> DataFrame:
+    """Each long run of days with perishable stock but no sales, and what was ordered meanwhile."""
+    idle = is_perishable() & (F.col("inventory_level") > 0) & (F.col("units_sold") == 0)
+    episodes = _episodes(
+        daily.where(idle),
+        F.min("inventory_level").alias("idle_units"),
+        total(positive_part(F.col("units_ordered"))).alias("units_ordered"),
+    )
+    return episodes.where(F.col("episode_days") >= min_days)
+
+
+def idle_stock_episodes(
+    spark: SparkSession, data_dir: str, min_days: int = SHELF_LIFE_DAYS
+) -> DataFrame:
+    """Where a perishable lay unsold for its whole shelf life: candidates for delisting."""
+    return idle_runs(Inputs(spark, data_dir).daily, min_days)
+
+
+def delivery_reliability(daily: DataFrame) -> DataFrame:
+    """Per store and month, the orders that can be checked and those that did not raise stock."""
+    missed = F.col("next_level") <= closing_stock()
+    return (
+        counted_nights(daily)
+        .where((F.col("units_ordered") > 0) & has_plausible_sales())
+        .groupBy("store_id", month_start("day"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(missed).alias("missed_orders"),
+            F.sum("units_ordered").alias("units_ordered"),
+            total(F.when(missed, F.col("units_ordered"))).alias("missed_units"),
+        )
+    )
+
+
+def missed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each store's orders evidently never came, which no reorder rule allows for."""
+    return delivery_reliability(Inputs(spark, data_dir).daily)
+
+
 def expiry_ledger(daily: DataFrame, shelf_life_days: int = SHELF_LIFE_DAYS) -> DataFrame:
     """Per perishable listing, what became of its deliveries when sales take the oldest first.
 
@@ -111,3 +148,18 @@ def expiry_ledger(daily: DataFrame, shelf_life_days: int = SHELF_LIFE_DAYS) -> D
 def fifo_expiry_waste(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units of each store's perishable deliveries that expired unsold."""
     return expiry_ledger(Inputs(spark, data_dir).daily)
+
+
+def _episodes(days: DataFrame, *figures: Column) -> DataFrame:
+    """Each listing's runs of consecutive calendar days among the given rows, with aggregates."""
+    return (
+        days.withColumn("run", F.date_sub("day", F.row_number().over(listing_timeline())))
+        .groupBy(*LISTING, "run")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count("*").cast("int").alias("episode_days"),
+            *figures,
+        )
+        .drop("run")
+    )

@@ -83,7 +83,7 @@ def dashboard_reorder_preview(spark: SparkSession, data_dir: str, bars: int = 10
 
 
 def lot_weights(lots: DataFrame, products: DataFrame) -> DataFrame:
-    """Per product and risk, the rows and the stock that one inventory line adds to the dashboard."""
+    """Per product and risk, the rows and stock that one inventory line adds to the dashboard."""
     listed = products.groupBy("product_id").agg(F.count("*").alias("names"))
     return (
         lots.groupBy("product_id", RISK)

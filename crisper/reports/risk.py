@@ -10,7 +10,7 @@ from crisper.functions.dates import month_start
 from crisper.functions.numbers import parse_price, positive_part, total
 from crisper.functions.risk import HIGH_RISK_WEATHER, RISK, is_perishable, weather_exceeds
 from crisper.inputs import Inputs
-from crisper.operators.inventory import closing_stock, daily_rows, listing_timeline
+from crisper.operators.inventory import closing_stock, counted_nights, daily_rows
 from crisper.operators.receipts import last_receipt_per_day
 from crisper.operators.skew import lookup_join
 from crisper.operators.weather import with_day_weather
@@ -148,33 +148,22 @@ def risk_spell_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure_by_spell(daily_rows(lines), inputs.weather_by_day)
 
 
-def overnight_losses(daily: DataFrame) -> DataFrame:
-    """Daily rows with the `loss` by the next morning: expected stock minus counted stock.
-
-    A row needs a row on the next calendar day, and none of the four counts may be negative.
-    """
-    timeline = listing_timeline()
-    nights = daily.withColumns(
-        {
-            "next_day": F.lead("day").over(timeline),
-            "next_level": F.lead("inventory_level").over(timeline),
-        }
-    ).where(F.datediff("next_day", "day") == 1)
-    for count in ("inventory_level", "units_sold", "units_ordered", "next_level"):
-        nights = nights.where(F.col(count) >= 0)
-    return nights.withColumn("loss", closing_stock() + F.col("units_ordered") - F.col("next_level"))
-
-
-def stock_loss_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock that vanishes overnight per category and risk, as a test of the risk rule."""
-    inputs = Inputs(spark, data_dir)
+def losses_by_risk(daily: DataFrame, weather_by_day: DataFrame) -> DataFrame:
+    """Per category and risk, how far the next morning's stock fell short of, or beat, the books."""
+    loss = closing_stock() + F.col("units_ordered") - F.col("next_level")
     return (
-        with_day_weather(overnight_losses(inputs.daily), inputs.weather_by_day)
+        with_day_weather(counted_nights(daily), weather_by_day)
         .groupBy("category", RISK)
         .agg(
             F.count("*").alias("nights"),
-            F.sum(positive_part(F.col("loss"))).alias("units_lost"),
-            F.sum(positive_part(-F.col("loss"))).alias("units_found"),
+            F.sum(positive_part(loss)).alias("units_lost"),
+            F.sum(positive_part(-loss)).alias("units_found"),
             F.sum("inventory_level").alias("opening_units"),
         )
     )
+
+
+def stock_loss_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock that vanishes overnight per category and risk, as a test of the risk rule."""
+    inputs = Inputs(spark, data_dir)
+    return losses_by_risk(inputs.daily, inputs.weather_by_day)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from crisper.functions.dates import parse_day, parse_iso_day
-from crisper.functions.numbers import ANY_NUMBER, WHOLE_NUMBER, parse_count
+from crisper.functions.numbers import ANY_NUMBER, WHOLE_NUMBER
 from crisper.operators.columns import empty_table, match_headers, union_tables
 from crisper.schemas import Columns, ddl, quoted
 
@@ -31,7 +31,7 @@ def write_csv(
 ) -> None:
     """Write a folder of header CSV files, replacing what the folder held."""
     writer = rows.write.options(header=True, maxRecordsPerFile=max_rows_per_file, **DIALECT)
-    writer.save(path, format="csv", mode="overwrite", partitionBy=partition_by)
+    writer.save(path, "csv", "overwrite", partition_by, partitionOverwriteMode="static")
 
 
 def read_csv(
@@ -59,7 +59,8 @@ def typed(field: Column, kind: str) -> Column:
     if kind == "date":
         return parse_day(field)
     if kind in ("int", "bigint"):
-        return F.coalesce(field.try_cast(kind), parse_count(field).try_cast(kind))
+        without_fraction = F.regexp_replace(field, r"\.0*\z", "")
+        return F.coalesce(field.try_cast(kind), without_fraction.try_cast(kind))
     return field.try_cast(kind)
 
 

@@ -61,11 +61,8 @@ class ProcessedFolder:
         """The glob that matches every chunk and nothing else."""
         return f"{self.path}/{{{CHUNK_PREFIX}*,inventory/chunk={CHUNK_PREFIX}*}}"
 
-    def has_chunks(self) -> bool:
-        return files.first_match(self.spark, self.chunk_pattern) is not None
-
     def read_chunks(self) -> DataFrame:
-        """All chunks as one table with each row's `chunk_name`; typed and empty if there is none."""
+        """All chunks as one table with each row's `chunk_name`; typed and empty without any."""
         first = files.first_match(self.spark, self.chunk_pattern)
         if first is None:
             return empty_table(self.spark, {"chunk_name": "string", **CHUNK})
@@ -81,6 +78,8 @@ class ProcessedFolder:
         The numbering sees one row per calendar day. Rebalancing gives a small day one file and
         spreads a large day over several tasks.
         """
+        if foreign := files.first_match(self.spark, f"{self.path}/{CHUNK_PREFIX}*"):
+            raise FileExistsError(f"{foreign} would be read along with the new chunks")
         first_lines = lines.groupBy("day").agg(F.min("line_no").alias("first_line"))
         number = F.row_number().over(Window.orderBy("first_line")) - 1
         name = F.concat(F.lit(CHUNK_PREFIX), number, F.lit("_"), "day", F.lit(".csv"))

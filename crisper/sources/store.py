@@ -7,6 +7,7 @@
 One job writes to a table at a time.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from typing import Any
 from urllib.parse import unquote
@@ -55,7 +56,7 @@ class Store:
         schema, layout = self._description(table)
         if layout != [column]:
             raise ValueError(f"{table} is partitioned by {layout}, not by {[column]}")
-        folders = [f"{self.path(table)}/{column}={value}" for value in values]
+        folders = [self._partition_path(table, column, value) for value in values]
         present = [folder for folder in folders if files.exists(self.spark, folder)]
         return self._read_paths(table, present, schema)
 
@@ -65,6 +66,7 @@ class Store:
         """Replace a table, even by no rows, or append to it. A missing table is created."""
         if mode not in SAVE_MODES:
             raise ValueError(f"mode must be one of {sorted(SAVE_MODES)}, not {mode!r}")
+        self.recover(table)
         layout = [partition_by] if partition_by else []
         if mode == "append":
             layout = layout or [name for name in self._description(table)[1] if name != LOAD_ID]
@@ -93,7 +95,7 @@ class Store:
     def append_once(
         self, table: str, rows: DataFrame, load_id: str, partition_by: str | None = None
     ) -> None:
-        """Append the rows of one load. Repeating the load overwrites them instead of adding more."""
+        """Append the rows of one load. Repeating the load overwrites them and adds nothing."""
         layout = [partition_by] if partition_by else []
         tagged = _clustered(rows, layout).withColumn(LOAD_ID, F.lit(load_id))
         self._extend_description(table, tagged.schema, [*layout, LOAD_ID])
@@ -114,9 +116,10 @@ class Store:
         if is_new:
             self._overwrite_partitions(table, rows, [column])
         elif values:
+            names = [_folder_name(value) for value in values]
             staged = rows.sortWithinPartitions(column)
             staged.write.save(self._staging(table), self.file_format, "overwrite")
-            files.write_note(self.spark, self._swap_note(table), [str(value) for value in values])
+            files.write_note(self.spark, self._swap_note(table), names)
             self.recover(table)
 
     def merge(
@@ -150,7 +153,7 @@ class Store:
         staged = self.spark.read.load(self._staging(table), self.file_format, schema)
         self._overwrite_partitions(table, staged, [column])
         for value in set(values) - {str(value) for value in distinct_values(staged, column)}:
-            if files.exists(self.spark, folder := f"{self.path(table)}/{column}={value}"):
+            if files.exists(self.spark, folder := self._partition_path(table, column, value)):
                 staged.drop(column).where(F.lit(False)).write.save(
                     folder, self.file_format, "overwrite"
                 )
@@ -189,6 +192,9 @@ class Store:
         if added := [field for field in schema if field.name not in known.names]:
             self._describe(table, StructType([*known, *added]), layout)
 
+    def _partition_path(self, table: str, column: str, value: Any) -> str:
+        return f"{self.path(table)}/{column}={_folder_name(value)}"
+
     def _staging(self, table: str) -> str:
         return f"{self.root}/_staging/{table}"
 
@@ -206,6 +212,13 @@ def with_bucket(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn(BUCKET, F.pmod(F.hash(key), F.lit(BUCKETS)))
 
 
+def _folder_name(value: Any) -> str:
+    """A partition value as Spark spells it in a path. Values that it would escape are refused."""
+    if value is None or not re.fullmatch("[A-Za-z0-9_-]+", str(value)):
+        raise ValueError(f"partitions to replace must be days, numbers or plain words: {value!r}")
+    return str(value)
+
+
 def _clustered(rows: DataFrame, layout: Sequence[str]) -> DataFrame:
     """Bring each partition's rows together, splitting large partitions over several tasks."""
     return rows.hint("rebalance", *layout) if layout else rows

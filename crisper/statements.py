@@ -24,4 +24,5 @@ def _sources() -> dict[str, str]:
 def _in_order_of_use(name: str) -> list[str]:
     uses = re.search(r"^-- uses: (.+)$", _sources()[name], re.MULTILINE)
     direct = uses[1].split(", ") if uses else []
-    return list(dict.fromkeys([*(part for used in direct for part in _in_order_of_use(used)), name]))
+    needed = [part for used in direct for part in _in_order_of_use(used)]
+    return list(dict.fromkeys([*needed, name]))

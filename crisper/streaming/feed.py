@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crisper.functions.dates import parse_day
 from crisper.functions.numbers import parse_plain_number
-from crisper.functions.text import blank_to_null, csv_fields, json_object, json_string, text_lines
+from crisper.functions.text import csv_fields, json_object, json_string, text_lines
 from crisper.operators.columns import evaluated_once
 from crisper.operators.ordering import latest
 from crisper.schemas import CHUNK, CHUNK_HEADERS, LISTING_DAY, SYNONYMS

@@ -14,7 +14,7 @@ from crisper.reports.dashboard import kpi_figures, kpi_sums, lot_weights
 from crisper.schemas import LISTING_DAY
 from crisper.session import materialize
 from crisper.sources.store import Store
-from crisper.streaming.live_tables import follow_current_lines
+from crisper.streaming.live_tables import LinesOf, follow_current_lines
 from crisper.streaming.runner import Pace
 
 LIVE_ALERTS = "live_alerts"
@@ -40,10 +40,8 @@ def stream_low_stock_alerts(
     store = Store(spark, store_dir)
     weather = Inputs(spark, data_dir).weather_by_day
 
-    def refresh(lines: DataFrame, days: list[date]) -> None:
-        low = lines.where(
-            F.col("day").isin(days) & is_perishable() & (F.col("inventory_level") < LOW_STOCK)
-        )
+    def refresh(days: list[date], lines_of: LinesOf) -> None:
+        low = lines_of(days).where(is_perishable() & (F.col("inventory_level") < LOW_STOCK))
         alerts = with_day_weather(low, weather).where(F.col(RISK) == "High")
         columns = [*LISTING_DAY, "inventory_level", *READING_NAMES.values()]
         store.replace_partitions(LIVE_ALERTS, alerts.select(columns), "day", days)
@@ -67,9 +65,10 @@ def stream_dashboard_kpis(
     inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
     weights = materialize(lot_weights(inputs.lots, inputs.products))
 
-    def refresh(lines: DataFrame, days: list[date]) -> None:
+    def refresh(days: list[date], lines_of: LinesOf) -> None:
         sales = (
-            lines.where(F.col("day").isin(days) & is_perishable())
+            lines_of(days)
+            .where(is_perishable())
             .groupBy("product_id", "day")
             .agg(*sales_figures())
         )
@@ -101,9 +100,9 @@ def stream_rolling_sales(
     """Keep each product's sales over every seven-day period current."""
     store = Store(spark, store_dir)
 
-    def refresh(lines: DataFrame, days: list[date]) -> None:
+    def refresh(days: list[date], lines_of: LinesOf) -> None:
         starts = _shifted(days, range(1 - PERIOD_DAYS, 1))
-        covered = lines.where(F.col("day").isin(_shifted(starts, range(PERIOD_DAYS))))
+        covered = lines_of(_shifted(starts, range(PERIOD_DAYS)))
         periods = rolling_periods(covered).where(F.col("period_start").isin(starts))
         store.replace_partitions(ROLLING_SALES, periods, "period_start", starts)
 

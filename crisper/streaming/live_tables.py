@@ -27,31 +27,34 @@ LATEST_STOCK = "latest_stock"
 
 STOCK_COUNTS = ["inventory_level", "units_sold"]
 
+LinesOf = Callable[[list[date]], DataFrame]
+
 
 def follow_current_lines(
     store: Store,
     job: str,
     data_dir: str,
     columns: Sequence[str],
-    refresh: Callable[[DataFrame, list[date]], object] | None = None,
+    refresh: Callable[[list[date], LinesOf], object] | None = None,
     pace: Pace = Pace(),
     restate: bool = False,
 ) -> DataFrame:
     """Keep the table `<job>_lines` at the current line of each listing and day, and return it.
 
-    After each batch, `refresh` gets that table and the days that the batch touched. `restate`
-    first refreshes all stored days, for when something other than the feed has changed.
+    After each batch, `refresh` gets the days that the batch touched and a way to read the lines of
+    any days. `restate` first refreshes all stored days, for when more than the feed has changed.
     """
     table = f"{job}_lines"
+    lines_of = partial(store.read_partitions, table, "day")
 
     def handle(messages: DataFrame, _: int) -> None:
         changes = feed_rows(messages).select(*LISTING_DAY, *VERSION, *columns)
         days = store.merge(table, changes, "day", current_versions)
         if refresh:
-            refresh(store.read(table), days)
+            refresh(days, lines_of)
 
     if refresh and restate and store.has(table):
-        refresh(store.read(table), distinct_values(store.read(table), "day"))
+        refresh(distinct_values(store.read(table), "day"), lines_of)
     consume_feed(store, job, data_dir, handle, pace)
     return store.read(table)
 
@@ -87,7 +90,7 @@ def stream_replace_resent_chunks(
 ) -> DataFrame:
     """Keep the stored inventory at the latest version of each daily file."""
     store = Store(spark, store_dir)
-    consume_feed(store, "files", data_dir, lambda batch, _: replace_resent_files(store, batch), pace)
+    consume_feed(store, "files", data_dir, lambda sent, _: replace_resent_files(store, sent), pace)
     return store.read(CURRENT_FILES).select(
         "file_name", "line_pos", "message_id", "versions", "day", *LISTING, *STOCK_COUNTS
     )

@@ -13,7 +13,10 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # Small inputs spend their time on start-up costs, which these keep down.
         "spark.buffer.pageSize": "1m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         # Far from UTC and with summer time, so that any reliance on the zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -18,14 +18,17 @@ BAD_DATES = [
     *(None, "", "n/a", "2024-02-30", "31/12/2023", "2024-1-5", "2/29/2023", "1/5/24"),
     *(" 2024-02-01", "2024-02-01\n", "2024-02-01T00:00", "2024-02-1 ", "2024-02", "٢٠٢٤-٠٢-٠١"),
 ]
-ODD_TEXTS = ['say "hi"', "a,b", "two\nlines", "crlf\r\nend", "back\\", " padded ", "豆腐", "NaN", ""]
+ODD_TEXTS = ['say "hi"', "a,b", "two\nlines", "cr\r\nlf", "back\\", " padded ", "豆腐", "NaN", ""]
 HEADER = list(CHUNK_HEADERS.values())
 
 
 def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     """Records for every raw table."""
     dice = _Dice(seed)
-    receipts = dice.numbered([dice.receipt() for _ in range(70)])
+    hot_day = {"weather_date": str(FIRST_DAY), "meantemp": 26.0, "humidity": 81.0}
+    hot_lot = {"product_id": "P2", "category": "Dairy", "date_received": str(FIRST_DAY)}
+    around_the_limit = [{**hot_lot, "stock_quantity": stock} for stock in (-3, 49, 49, 50, None)]
+    receipts = dice.numbered([dice.receipt() for _ in range(70)] + around_the_limit)
     return {
         "store_inventory": dice.numbered(dice.inventory()),
         "product_receipts": receipts,
@@ -33,7 +36,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             {"receipt_line_no": receipt["line_no"], "spoiled": dice.choice([0, 0, 1, 1, 7])}
             for receipt in receipts[:50]
         ],
-        "weather_history": dice.numbered([{}, *dice.weather(DAYS[:17])]),
+        "weather_history": dice.numbered([{}, hot_day, *dice.weather(DAYS[:17])]),
         "weather_recent": dice.numbered([{}, *dice.weather(DAYS[15:], wind_speed=4.5)]),
         "promo_customers": [
             dice.card_holder(resp=dice.mostly(dice.randint(0, 1), None, 9)) for _ in range(90)
@@ -96,6 +99,9 @@ class _Dice(random.Random):
         ]
         hot_key = {"inventory_date": "2024-03-01", "store_id": "S1", "product_id": "P1"}
         lines += [{**self.report("S1"), **hot_key} for _ in range(450)]
+        for day in DAYS:
+            unsold = {"inventory_date": str(day), "product_id": "P2", "units_sold": 0}
+            lines.append({**self.report("S5"), **unsold})
         return [{}, *self.sample(lines, len(lines))]
 
     def receipt(self) -> dict:
@@ -157,7 +163,8 @@ class _Dice(random.Random):
             content = {"file": name, "data": self.feed_file(store, day)}
             body = json.dumps(content)
             broken = [None, "", "ping", "null", body[:-9], f"{body} x", body * 2, f"[{body}]"]
-            broken += [json.dumps({**content, key: bad}) for key in content for bad in (7, "", None)]
+            for bad in (7, "", None):
+                broken += [json.dumps({**content, key: bad}) for key in content]
             sent = datetime.fromordinal(day.toordinal()) + timedelta(hours=self.randint(-2, 12) * 8)
             message = {"message_id": message_id, "enqueued_at": sent}
             messages += [{**message, "body": self.mostly(body, *broken)}] * self.mostly(1, 2, 3)

@@ -67,7 +67,9 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         for table in RAW_TABLES:
             path = Path(folder, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+            # Parquet statistics leave NaN out, and DuckDB would otherwise trust them.
+            rows = f"read_parquet('{files}', can_have_nan = true)"
+            database.execute(f"CREATE VIEW {table} AS SELECT * FROM {rows}")
         return database.sql(sql).to_arrow_table()
 
 

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from crisper.audits.raw_inputs import approx_column_profile
+from crisper.audits.profile import approx_column_profile
 from crisper.reports import estimates
 from tests.support import grouped, run_sql, sample_folder, stated
 

@@ -84,8 +84,8 @@ def test_plain_numbers_must_fit_their_type(spark):
 
 
 def test_fields_split_as_the_csv_module_splits_them(spark):
-    lines = ["a,,b,", '"a,b","say ""hi""",""', 'in"side,x', '"open,ended', '"a"b,c', '"""', ",", " a "]
-    lines.append('x,"' + 'very ""long"", ' * 20_000 + '",y')
+    lines = ["a,,b,", '"a,b","say ""hi""",""', 'in"side,x', '"open,ended', '"a"b,c', '"""', ","]
+    lines += [" a ", 'x,"' + 'very ""long"", ' * 20_000 + '",y']
     check(spark, text.csv_fields(F.col("value")), {line: _csv_row(line) for line in lines})
 
 

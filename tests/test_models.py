@@ -102,7 +102,7 @@ def test_few_distinct_profiles_give_as_many_clusters(spark):
         "never sold": [0] * 7,
         "no sunday": [4, 4, 4, 4, 4, 4, -1],
     }
-    rows = [("S", name, day(n), sold) for name, week in weeks.items() for n, sold in enumerate(week)]
+    rows = [("S", name, day(n), week[n]) for name, week in weeks.items() for n in range(7)]
     profiles = weekly_rhythm.weekday_profiles(spark.createDataFrame(rows, DAILY))
     also_flat, flat, mondays = rows_of(weekly_rhythm.cluster_profiles(profiles))
     assert mondays[1] == [1, 0, 0, 0, 0, 0, 0]
@@ -195,7 +195,11 @@ def test_no_row_is_scored_by_a_model_that_saw_it_or_its_copies(spark):
 
 @pytest.mark.parametrize(
     "job",
-    [spoilage.learn_spoilage_risk, promo_response.learn_promo_response, stockout.learn_stockout_risk],
+    [
+        spoilage.learn_spoilage_risk,
+        promo_response.learn_promo_response,
+        stockout.learn_stockout_risk,
+    ],
 )
 def test_probabilities_exist_for_odd_rows_and_without_labels(spark, odd_folder, tmp_path, job):
     line = {"inventory_date": "1/1/2024", "store_id": "S", "product_id": "P"}

@@ -52,17 +52,19 @@ def test_lookups_with_split_keys_equal_plain_joins(spark, series, as_if_large, h
 
 
 def test_joins_with_hot_keys_on_both_sides_equal_plain_joins(series, as_if_large):
-    left = series.where(~F.col("g").eqNullSafe("a"))
-    right = series.where(~F.col("g").eqNullSafe("z") & (F.col("position") < 900)).toDF("g", "p", "w")
+    left = series.where("g IS DISTINCT FROM 'a'")
+    right = series.where("g IS DISTINCT FROM 'z' AND position < 900").toDF("g", "p", "w")
     assert_same(skew.inner_join(left, right, ["g"]), left.join(right, "g"))
     assert_same(skew.full_join(left, right, "g"), left.join(right, "g", "full"))
 
 
-def test_a_hot_join_key_is_spread_over_tasks(spark, settings):
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_copies_of_a_hot_join_key_are_spread_over_tasks(spark, settings, hot_key):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
-    rows = spark.range(400_000).withColumn("key", F.greatest("id", F.lit(200_000)))
+    key = F.when(F.col("id") < 200_000, hot_key).otherwise(F.col("id"))
+    rows = spark.range(400_000, numPartitions=100).select(key.alias("key"))
     lookup = spark.range(400_000).toDF("key")
-    assert _largest_task_share(rows.join(lookup, "key")) > 0.5
+    assert _largest_task_share(rows.join(lookup, "key", "left")) > 0.5
     assert _largest_task_share(skew.lookup_join(rows, lookup, ["key"])) < 0.25
 
 
@@ -107,7 +109,8 @@ def test_facts_multiply_receipts_lines_and_weather_rows(spark):
     )
     built = facts.build_facts(sales, lines, weather)
     assert rows_of(built.groupBy("predicted_waste_risk").count()) == [("High", 6), ("Low", 6)]
-    assert [facts.filter_risk(built, levels).count() for levels in (None, ["Low"], [])] == [12, 6, 0]
+    kept = [facts.filter_risk(built, levels).count() for levels in (None, ["Low"], [])]
+    assert kept == [12, 6, 0]
 
 
 def test_reorders_are_the_cheapest_quantities_that_cover_demand(spark):

@@ -99,7 +99,7 @@ def test_scarce_supply_goes_where_it_earns_most(spark, tmp_path):
         for product in ("scarce", "plenty", "never received")
     ]
     lots = [
-        {"product_id": product, "category": "Dairy", "stock_quantity": stock, "date_received": "6/1/2024"}
+        dict(product_id=product, category="Dairy", stock_quantity=stock, date_received="6/1/2024")
         for product, stock in {"scarce": 80, "plenty": 9000}.items()
     ]
     folder = raw_folder(tmp_path, store_inventory=lines, product_receipts=lots)

@@ -193,7 +193,10 @@ def test_older_receipts_and_replays_overwrite_no_product(spark, odd_folder, stor
 
 
 def test_increments_add_up_to_a_rebuild_despite_stops(spark, odd_folder, store, stop_once):
-    stop_once(Store, "append_once", lambda _, table, __, load: (table, load) == ("fact_inventory", "recent"))
+    def adds_the_recent_facts(_store, table, _rows, load_id):
+        return (table, load_id) == (star_schema.FACTS, "recent")
+
+    stop_once(Store, "append_once", adds_the_recent_facts)
     with pytest.raises(InterruptedError):
         incremental.incremental_fact_refresh(spark, odd_folder, store.root)
     for _ in range(2):

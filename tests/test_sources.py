@@ -56,7 +56,8 @@ def test_types_are_inferred_from_every_row(spark, tmp_path):
 
 
 def test_a_rerun_replaces_the_chunks_and_large_days_split(spark, odd_folder, tmp_path):
-    processed, lines = ProcessedFolder(spark, str(tmp_path)), Inputs(spark, odd_folder).perishable_lines
+    processed = ProcessedFolder(spark, str(tmp_path))
+    lines = Inputs(spark, odd_folder).perishable_lines
     processed.write_chunks(lines)
     one_day = lines.where("day = '2024-03-01'")
     processed.write_chunks(one_day, max_rows_per_file=100)
@@ -75,6 +76,8 @@ def test_only_files_named_like_chunks_are_chunks(spark, tmp_path):
     assert processed.read_chunks().isEmpty()
     (tmp_path / "inventory_chunk_5.csv").write_text("Product_ID,Date\nP1,2024-01-06\n")
     assert rows_of(processed.read_chunks()) == [("inventory_chunk_5.csv", date(2024, 1, 6), "P1")]
+    with pytest.raises(FileExistsError):
+        processed.write_chunks(processed.read_chunks())
 
 
 @pytest.fixture

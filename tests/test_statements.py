@@ -2,13 +2,13 @@
 
 import pytest
 
-from crisper.audits import coverage, headers, inventory_faults, raw_inputs, repairs
+from crisper.audits import categories, coverage, headers, inventory_faults, raw_inputs, repairs
 from crisper.models import pricing
 from crisper.plans import daily, handover, incremental, preprocess, star_schema, upserts
 from crisper.replenishment import orders, shelf, transfers
 from crisper.reports import dashboard, demand, risk, sales
 from crisper.streaming import chunks, ingest, live_figures, live_tables, monitors
-from tests.support import assert_as_stated, raw_folder, sample_folder
+from tests.support import assert_as_stated, raw_folder, sample_folder, stated
 
 STATEMENTS = {
     daily.daily_full_run: "daily_run_totals",
@@ -66,6 +66,7 @@ STATEMENTS = {
     sales.sales_rollup: "totals_with_subtotals",
     sales.top_products_by_region: "weekly_best_sellers",
     sales.product_abc_classes: "abc_classes",
+    categories.audit_category_spellings: "misspelled_categories",
     coverage.product_join_audit: "join_sizes",
     coverage.weather_coverage_audit: "weather_coverage",
     coverage.reconcile_feed_with_batch: "feed_against_batch",
@@ -82,6 +83,8 @@ STATEMENTS = {
     orders.reorder_backtest: "monthly_backtest",
     shelf.days_of_cover: "cover_by_day",
     shelf.stockout_episodes: "sold_out_runs",
+    shelf.idle_stock_episodes: "idle_runs",
+    shelf.missed_deliveries: "delivery_reliability",
     transfers.store_transfer_plan: "store_transfers",
     pricing.fit_price_elasticity: "price_elasticities",
 }
@@ -93,6 +96,7 @@ def for_jobs(*jobs):
 
 @for_jobs(*STATEMENTS)
 def test_on_odd_rows(spark, odd_folder, job):
+    assert stated(STATEMENTS[job], odd_folder), "the odd rows give this job nothing to find"
     assert_as_stated(job(spark, odd_folder), STATEMENTS[job], odd_folder)
 
 

@@ -84,8 +84,9 @@ def test_late_weather_raises_alerts_when_restated(spark, tmp_path, deliver):
 
 def test_an_empty_resend_wins_over_older_versions_that_arrive_later(spark, tmp_path, deliver):
     raw = raw_folder(tmp_path / "raw")
-    for sent in (message(1, "6/3/2024,S,P,Dairy,1"), message(3), message(2, "6/3/2024,S,P,Dairy,2")):
-        deliver([sent])
+    deliver([message(1, "6/3/2024,S,P,Dairy,1")])
+    deliver([message(3)])
+    deliver([message(2, "6/3/2024,S,P,Dairy,2")])
     assert live_tables.stream_replace_resent_chunks(spark, raw, pace=Pace(max_files=1)).isEmpty()
 
 
