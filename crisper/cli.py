@@ -36,6 +36,7 @@ from crisper.replenishment import joint_plan, orders, shelf, transfers
 from crisper.reports import dashboard, demand, estimates, risk, sales
 from crisper.session import build_session
 from crisper.sources import files
+from crisper.sources.store import SAVE_MODES
 from crisper.streaming import chunks, ingest, live_figures, live_tables, monitors
 from crisper.streaming.runner import Pace
 
@@ -117,7 +118,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
     if isinstance(default, Pace):
         about = 'keep running, with a batch every so often, such as "1 minute"'
-        command.add_argument("--every", dest=parameter.name, type=Pace, default=default, help=about)
+        command.add_argument(
+            "--every", dest=parameter.name, metavar="TIME", type=Pace, default=default, help=about
+        )
+    elif parameter.name == "mode":
+        command.add_argument(flag, choices=SAVE_MODES, default=default)
     elif isinstance(default, bool):
         command.add_argument(flag, action="store_true")
     elif "Sequence" in str(parameter.annotation):

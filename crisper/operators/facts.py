@@ -20,6 +20,7 @@ from crisper.operators.columns import select_available
 from crisper.operators.receipts import PRODUCT_ATTRIBUTES, with_parsed_date
 from crisper.operators.skew import inner_join, lookup_join
 from crisper.operators.weather import READING_NAMES
+from crisper.session import materialize
 
 LOT_COLUMNS = ["category", "date_received", "stock_quantity"]
 FACT_COLUMNS = ["product_id", *LOT_COLUMNS, "units_sold", *READING_NAMES.values(), RISK]
@@ -52,9 +53,8 @@ def build_lots(sales: DataFrame, weather: DataFrame | None = None) -> DataFrame:
     lots = select_available(with_parsed_date(sales), ["line_no", "product_id", *LOT_COLUMNS])
     lots = lots.withColumnRenamed("line_no", "receipt_line_no")
     if _has_readings(weather) and "date_received" in lots.columns:
-        readings = weather.select("day", *READING_NAMES).withColumnsRenamed(
-            {"day": "date_received", **READING_NAMES}
-        )
+        names = {"day": "date_received", **READING_NAMES}
+        readings = materialize(weather.select(*names).withColumnsRenamed(names))
         if readings.count() <= MAX_BROADCAST_WEATHER_ROWS:
             lots = lots.join(F.broadcast(readings), "date_received", "left")
         else:

@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crisper.functions.numbers import total
 from crisper.operators.columns import union_tables
-from crisper.session import shuffle_partitions
+from crisper.session import broadcast_limit, shuffle_partitions
 
 PROBE_SHARE = 0.01
 # A key seen this often in the probe has some 10,000 rows, enough to be worth a task of its own.
@@ -71,7 +72,12 @@ def lookup_join(
 
 
 def inner_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A many-to-many inner join in which either side, or both, may have hot keys."""
+    """A many-to-many inner join in which either side, or both, may have hot keys.
+
+    `right` is measured first. If it fits the session's broadcast limit, `left` is not shuffled.
+    """
+    if _bytes_in_memory(right) <= broadcast_limit(right.sparkSession):
+        return left.join(F.broadcast(right), list(keys))
     grid = _grid(left, right, keys)
     return left.join(right, list(keys)) if grid is None else _join_on_grid(left, right, grid, keys)
 
@@ -94,6 +100,13 @@ def full_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _bytes_in_memory(rows: DataFrame) -> int:
+    """The size of a table of text and fixed-width columns, as Spark's rows."""
+    fixed = F.lit(8 * (len(rows.columns) + 1))
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    return rows.agg(total(sum(texts, fixed))).first()[0]
+
+
 def _cells(probed: DataFrame, keys: Sequence[str], **hits: Column) -> DataFrame | None:
     """Each hot key with the cells that each count of its `hits` calls for; None if no key is hot.
 

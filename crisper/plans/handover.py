@@ -66,8 +66,8 @@ def export_processed(
 ) -> DataFrame:
     """Export a processed folder's star schema as a bundle, and sum the bundle up per product.
 
-    A folder without sales gives an empty bundle with status fallback. With `store_dir`, the facts
-    are also appended to that store; the bundle is what counts, so a failure there is only logged.
+    If an input is absent the status is fallback, and without sales the bundle is empty. With
+    `store_dir`, the facts are also appended to that store; a failure there is only logged.
     """
     if not files.exists(spark, processed_dir):
         raise FileNotFoundError(f"there is no folder {processed_dir}")
@@ -79,7 +79,8 @@ def export_processed(
         return _bundle_summary(spark, bundle_dir)
 
     sections = _bundle_sections(*read_transform_inputs(processed))
-    write_bundle(spark, bundle_dir, "ok", sections)
+    complete = processed.has("weather_daily_clean") and processed.chunk_paths()
+    write_bundle(spark, bundle_dir, "ok" if complete else "fallback", sections)
     if store_dir:
         try:
             Store(spark, store_dir).write(FACTS, sections["fact"], "append")
@@ -91,7 +92,7 @@ def export_processed(
 def export_result_bundle(
     spark: SparkSession, data_dir: str, bundle_dir: str | None = None, store_dir: str | None = None
 ) -> DataFrame:
-    """Preprocess the raw inputs and export their star schema as a JSON bundle."""
+    """Preprocess the raw inputs, then export them as a JSON bundle with `export_processed`."""
     processed = ProcessedFolder(spark)
     write_transform_inputs(Inputs(spark, data_dir), processed)
     return export_processed(spark, processed.path, bundle_dir, store_dir)

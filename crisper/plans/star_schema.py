@@ -79,7 +79,7 @@ def store_quality_report(store: Store, strict: bool = False) -> DataFrame:
     """Check the stored facts and save the verdicts. Only `strict` turns a failure into an error."""
     try:
         report = store.publish(QUALITY_REPORT, run_checks(store.read(FACTS), FACT_CHECKS, "suite"))
-    except (AnalysisException, Py4JJavaError):
+    except (AnalysisException, FileNotFoundError, Py4JJavaError):
         log.exception("%s is unreadable, so every check fails", store.path(FACTS))
         no_columns = empty_table(store.spark, {})
         report = store.publish(QUALITY_REPORT, run_checks(no_columns, FACT_CHECKS, "suite"))

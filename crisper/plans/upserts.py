@@ -41,7 +41,9 @@ def merge_corrections(store: Store, changes: DataFrame) -> None:
         judged = rows.withColumns({"outcome": outcome, "_newest": is_newest})
         return judged.where("_newest").drop("_newest")
 
-    store.merge(DAILY_INVENTORY, changes.select("day", *STOCK_REPORT, *VERSION), "day", newest)
+    undecided = F.lit(None).cast("string").alias("outcome")
+    incoming = changes.select("day", *STOCK_REPORT, *VERSION, undecided)
+    store.merge(DAILY_INVENTORY, incoming, "day", newest)
 
 
 def upsert_inventory_corrections(

@@ -7,7 +7,8 @@ tie the plan together: a product's central supply, shared by all stores and days
 room on each morning, shared by all its products.
 
 The tables state neither limit, so supply is the stock of the lots received so far, and room is
-the most perishable stock that the store has ever opened with.
+the most perishable stock that the store has ever opened with. The plan's first day takes the place
+of whatever the stores ordered themselves.
 """
 
 import math

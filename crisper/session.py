@@ -1,5 +1,6 @@
 """Spark session set-up, and the shared folder that holds intermediate results."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -40,6 +41,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if turned off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    amount, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
+    return int(amount) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 

@@ -82,9 +82,9 @@ def read_bundle_section(spark: SparkSession, path: str, section: str) -> DataFra
 
 def read_bundle_files(spark: SparkSession, pattern: str) -> DataFrame:
     """Single-object bundle files as rows of `handover_bundles`, each identified by its path."""
-    if files.first_match(spark, pattern) is None:
+    if not (paths := files.matches(spark, pattern)):
         return empty_table(spark, RAW_TABLES["handover_bundles"])
-    return spark.read.text(pattern, wholetext=True).select(
+    return spark.read.text(paths, wholetext=True).select(
         F.xxhash64("_metadata.file_path").alias("bundle_id"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
         F.col("value").alias("payload"),

@@ -34,15 +34,13 @@ def write_csv(
     writer.save(path, "csv", "overwrite", partition_by, partitionOverwriteMode="static")
 
 
-def read_csv(
-    spark: SparkSession, path: str, columns: Columns, header_from: str | None = None
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], columns: Columns) -> DataFrame:
     """Those of the declared columns that the files have, matched by header and typed.
 
     Unreadable values become null. All files must share one header; one that does not fails the
-    read instead of shifting its columns. `header_from` names one file or folder among many.
+    read instead of shifting its columns.
     """
-    headers = read_text_columns(spark, header_from or path).columns
+    headers = read_text_columns(spark, path if isinstance(path, str) else path[0]).columns
     if not headers:
         return empty_table(spark, columns)
     found = match_headers(headers, columns)

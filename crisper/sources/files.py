@@ -12,11 +12,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def first_match(spark: SparkSession, pattern: str) -> str | None:
-    """One path that matches a glob pattern, or None."""
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
     system, location = _resolve(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[0].getPath().toString() if matches else None
+    return [found.getPath().toString() for found in system.globStatus(location) or []]
 
 
 def write_note(spark: SparkSession, path: str, value: Any) -> None:

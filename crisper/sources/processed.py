@@ -56,17 +56,24 @@ class ProcessedFolder:
         """Replace a dataset."""
         write_csv(select_available(rows, DATASETS[dataset]), self.location(dataset))
 
+    @property
+    def chunk_folder(self) -> str:
+        return f"{self.path}/inventory"
+
     @property
     def chunk_pattern(self) -> str:
         """The glob that matches every chunk and nothing else."""
         return f"{self.path}/{{{CHUNK_PREFIX}*,inventory/chunk={CHUNK_PREFIX}*}}"
 
+    def chunk_paths(self) -> list[str]:
+        """The path of each chunk."""
+        return files.matches(self.spark, self.chunk_pattern)
+
     def read_chunks(self) -> DataFrame:
         """All chunks as one table with each row's `chunk_name`; typed and empty without any."""
-        first = files.first_match(self.spark, self.chunk_pattern)
-        if first is None:
+        if not (paths := self.chunk_paths()):
             return empty_table(self.spark, {"chunk_name": "string", **CHUNK})
-        rows = read_csv(self.spark, self.chunk_pattern, CHUNK, header_from=first)
+        rows = read_csv(self.spark, paths, CHUNK)
         chunk_name = F.substring_index(chunk_file_name(), "/", 1)
         return missing_to_null(rows.select(chunk_name.alias("chunk_name"), "*"))
 
@@ -78,16 +85,15 @@ class ProcessedFolder:
         The numbering sees one row per calendar day. Rebalancing gives a small day one file and
         spreads a large day over several tasks.
         """
-        if foreign := files.first_match(self.spark, f"{self.path}/{CHUNK_PREFIX}*"):
-            raise FileExistsError(f"{foreign} would be read along with the new chunks")
+        if foreign := files.matches(self.spark, f"{self.path}/{CHUNK_PREFIX}*"):
+            raise FileExistsError(f"{foreign[0]} would be read along with the new chunks")
         first_lines = lines.groupBy("day").agg(F.min("line_no").alias("first_line"))
         number = F.row_number().over(Window.orderBy("first_line")) - 1
         name = F.concat(F.lit(CHUNK_PREFIX), number, F.lit("_"), "day", F.lit(".csv"))
-        named = lines.join(F.broadcast(first_lines.select("day", name.alias("chunk"))), "day")
-        rows = select_available(named, [*CHUNK, "chunk"]).withColumnsRenamed(CHUNK_HEADERS)
-        write_csv(
-            rows.hint("rebalance", "chunk"), f"{self.path}/inventory", "chunk", max_rows_per_file
-        )
+        names = F.broadcast(first_lines.select("day", name.alias("chunk")))
+        by_day = select_available(lines, CHUNK).hint("rebalance", "day")
+        rows = by_day.join(names, "day").withColumnsRenamed(CHUNK_HEADERS)
+        write_csv(rows, self.chunk_folder, "chunk", max_rows_per_file)
 
 
 def chunk_file_name() -> Column:

@@ -26,6 +26,8 @@ BUCKET = "bucket"
 # Part of the stored layout: tables must be rebuilt if it changes.
 BUCKETS = 16
 
+_BEING_REPLACED = "being replaced"
+
 
 class Store:
     """Tables under one root on any Hadoop file system; without a root, a fresh, empty store."""
@@ -39,7 +41,8 @@ class Store:
         return f"{self.root}/{table}"
 
     def has(self, table: str) -> bool:
-        return files.exists(self.spark, self.path(table))
+        """Whether the table exists. One whose replacement was stopped halfway does not."""
+        return files.exists(self.spark, self.path(table)) and self._note(table) != _BEING_REPLACED
 
     def read(self, table: str) -> DataFrame:
         """All rows of a table."""
@@ -72,15 +75,16 @@ class Store:
             layout = layout or [name for name in self._description(table)[1] if name != LOAD_ID]
             self._extend_description(table, rows.schema, layout)
         else:
-            self._describe(table, rows.schema, layout)
-        writer = _clustered(rows, layout).write
-        writer.save(
+            files.write_note(self.spark, self._note_path(table), _BEING_REPLACED)
+        _clustered(rows, layout).write.save(
             self.path(table),
             self.file_format,
             SAVE_MODES[mode],
             layout,
             partitionOverwriteMode="static",
         )
+        if mode == "replace":
+            self._describe(table, rows.schema, layout)
 
     def publish(self, table: str, rows: DataFrame, mode: str = "replace") -> DataFrame:
         """Write rows and return them as stored, without any that the table held before."""
@@ -119,7 +123,7 @@ class Store:
             names = [_folder_name(value) for value in values]
             staged = rows.sortWithinPartitions(column)
             staged.write.save(self._staging(table), self.file_format, "overwrite")
-            files.write_note(self.spark, self._swap_note(table), names)
+            files.write_note(self.spark, self._swap_path(table), names)
             self.recover(table)
 
     def merge(
@@ -146,7 +150,7 @@ class Store:
 
     def recover(self, table: str) -> None:
         """Complete the table's staged partition swap, if one is open."""
-        values = files.read_note(self.spark, self._swap_note(table))
+        values = files.read_note(self.spark, self._swap_path(table))
         if not values:
             return
         schema, [column] = self._description(table)
@@ -157,7 +161,7 @@ class Store:
                 staged.drop(column).where(F.lit(False)).write.save(
                     folder, self.file_format, "overwrite"
                 )
-        files.write_note(self.spark, self._swap_note(table), [])
+        files.write_note(self.spark, self._swap_path(table), [])
 
     def _read_paths(self, table: str, paths: list[str], schema: StructType) -> DataFrame:
         rows = self.spark.read.load(paths, self.file_format, schema, basePath=self.path(table))
@@ -173,12 +177,13 @@ class Store:
         )
 
     def _description(self, table: str) -> tuple[StructType | None, list[str]]:
-        note = files.read_note(self.spark, f"{self.root}/_tables/{table}.json")
+        if (note := self._note(table)) == _BEING_REPLACED:
+            raise FileNotFoundError(f"{self.path(table)} is not completely written")
         return (StructType.fromJson(note["schema"]), note["layout"]) if note else (None, [])
 
     def _describe(self, table: str, schema: StructType, layout: list[str]) -> None:
         note = {"schema": schema.jsonValue(), "layout": layout}
-        files.write_note(self.spark, f"{self.root}/_tables/{table}.json", note)
+        files.write_note(self.spark, self._note_path(table), note)
 
     def _extend_description(self, table: str, schema: StructType, layout: list[str]) -> None:
         """Record a new table, or the columns that a known table gains."""
@@ -192,13 +197,19 @@ class Store:
         if added := [field for field in schema if field.name not in known.names]:
             self._describe(table, StructType([*known, *added]), layout)
 
+    def _note(self, table: str) -> Any:
+        return files.read_note(self.spark, self._note_path(table))
+
+    def _note_path(self, table: str) -> str:
+        return f"{self.root}/_tables/{table}.json"
+
     def _partition_path(self, table: str, column: str, value: Any) -> str:
         return f"{self.path(table)}/{column}={_folder_name(value)}"
 
     def _staging(self, table: str) -> str:
         return f"{self.root}/_staging/{table}"
 
-    def _swap_note(self, table: str) -> str:
+    def _swap_path(self, table: str) -> str:
         return f"{self.root}/_tables/{table}.swap.json"
 
 

@@ -67,25 +67,15 @@ def ingest_chunk_events(
     pace.run(stream.writeStream.foreachBatch(append), checkpoint)
 
 
-def stream_publish_chunks(
-    spark: SparkSession,
-    data_dir: str,
-    work_dir: str | None = None,
-    sink_dir: str | None = None,
-    pace: Pace = Pace(),
+def publish_processed(
+    spark: SparkSession, processed_dir: str, sink_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Split the inventory into chunks, publish them, and sum up the sink's events per day.
+    """Watch a processed folder, publish its chunks, and sum up the sink's events per day.
 
-    `work_dir` holds the chunks and the checkpoint; run again with it, the job sends only what it
-    has not sent yet.
+    The checkpoint lies in the sink, so a restart with the same sink sends only what it lacks.
     """
-    work_dir = work_dir or work_folder(spark, "publish")
-    sink_dir = sink_dir or f"{work_dir}/events"
-    processed = ProcessedFolder(spark, f"{work_dir}/processed")
-    if not files.exists(spark, written := f"{work_dir}/chunks.done"):
-        processed.write_chunks(Inputs(spark, data_dir).perishable_lines)
-        files.write_note(spark, written, True)
-    publish_chunks(processed, sink_dir, f"{work_dir}/checkpoint", pace)
+    sink_dir = sink_dir or work_folder(spark, "events")
+    publish_chunks(ProcessedFolder(spark, processed_dir), sink_dir, f"{sink_dir}/_checkpoint", pace)
     return (
         decode_chunk_events(spark.read.text(sink_dir))
         .groupBy("day")
@@ -95,3 +85,20 @@ def stream_publish_chunks(
             F.count_distinct("file").alias("event_count"),
         )
     )
+
+
+def stream_publish_chunks(
+    spark: SparkSession,
+    data_dir: str,
+    processed_dir: str | None = None,
+    sink_dir: str | None = None,
+) -> DataFrame:
+    """Split the inventory into daily chunks and publish each file as one event, exactly once.
+
+    A restart keeps the chunks that it finds complete, since rewritten files would count as new.
+    """
+    processed = ProcessedFolder(spark, processed_dir)
+    if not files.exists(spark, complete := f"{processed.chunk_folder}/_COMPLETE"):
+        processed.write_chunks(Inputs(spark, data_dir).perishable_lines)
+        files.write_note(spark, complete, True)
+    return publish_processed(spark, processed.path, sink_dir)

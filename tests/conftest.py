@@ -34,8 +34,9 @@ def odd_folder(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(monkeypatch):
+def as_if_large(monkeypatch, settings):
     """Make a few rows take the paths that large data takes: many blocks and split hot keys."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(ordering, "PROBED_KEYS_PER_BLOCK", 2)
     monkeypatch.setattr(skew, "PROBE_SHARE", 0.5)
     monkeypatch.setattr(skew, "PROBE_HITS_PER_TASK", 1)

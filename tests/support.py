@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from crisper.schemas import RAW_TABLES
@@ -21,6 +22,11 @@ ARROW_TYPES = {
 }
 
 
+def for_jobs(*jobs):
+    """Run a test once for each job, which it takes as `job`."""
+    return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
+
+
 def sample_folder(scale: str) -> str:
     """The folder of sample tables at that scale."""
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"

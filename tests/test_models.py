@@ -19,7 +19,7 @@ from crisper.models import (
     weekly_rhythm,
 )
 from crisper.models.linear import LinearModel, cross_fit, saved_quality
-from crisper.schemas import LISTING_DAY
+from crisper.schemas import LISTING, LISTING_DAY
 from crisper.sources.store import Store
 from tests.odd_rows import DAYS, odd_tables
 from tests.support import assert_same, grouped, raw_folder, rows_of, sample_folder, stated
@@ -214,6 +214,25 @@ def test_probabilities_exist_for_odd_rows_and_without_labels(spark, odd_folder,
         assert probabilities and all(0 <= probability <= 1 for probability in probabilities)
 
 
+def test_learned_responses_foresee_later_markdown_days(spark):
+    daily, is_later = Inputs(spark, sample_folder("sf0.01")).daily, F.col("day") >= "2024-05-01"
+    evidence = pricing.markdown_evidence(daily.where(~is_later))
+    learned = evidence.join(pricing.markdown_responses(evidence), "product_id")
+    marked_down = daily.where(is_later).where(
+        "discount IN (15, 20) AND holiday_promotion = 0 AND units_sold <= inventory_level"
+    )
+    sold, usual, foreseen = (
+        marked_down.join(learned, LISTING)
+        .selectExpr(
+            "sum(units_sold)",
+            "sum(mean_sales)",
+            "sum(mean_sales * exp(response * (-ln(1 - discount / 100) - mean_depth)))",
+        )
+        .first()
+    )
+    assert abs(foreseen - sold) < 0.25 * abs(usual - sold)
+
+
 def test_markdowns_go_only_as_deep_as_they_pay(spark, tmp_path):
     responses = {"clears": 3.0, "glut": 3.0, "rigid": 0.0, "sells anyway": 3.0}
     tonight = {"clears": 3900, "glut": 50_000, "rigid": 3900, "sells anyway": 2000}

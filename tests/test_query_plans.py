@@ -7,8 +7,7 @@ import pytest
 from crisper.models import smoothing
 from crisper.replenishment import orders, shelf
 from crisper.reports import dashboard, sales
-from tests.support import sample_folder
-from tests.test_statements import for_jobs
+from tests.support import for_jobs, sample_folder
 
 
 @pytest.fixture

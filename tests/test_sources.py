@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 
 from crisper.inputs import Inputs
 from crisper.operators.columns import missing_to_null
@@ -95,6 +96,24 @@ def test_tables_append_and_replace(spark, tmp_path, table, file_format):
     assert_same(store.read("t"), table())
 
 
+def test_a_half_replaced_table_counts_as_absent(spark, tmp_path, table, stop_once):
+    store = Store(spark, str(tmp_path))
+    stop_once(DataFrameWriter, "save")
+    with pytest.raises(InterruptedError):
+        store.write("t", table((1, "a", 1)))
+    assert not store.has("t")
+    with pytest.raises(FileNotFoundError):
+        store.read("t")
+    assert rows_of(store.publish("t", table((1, "a", 2)))) == [(1, "a", 2)]
+
+
+def test_publishing_an_append_returns_only_its_own_rows(spark, tmp_path, table):
+    store = Store(spark, str(tmp_path / "with space"))
+    store.write("t", table((1, "a", 1)), partition_by="part")
+    assert rows_of(store.publish("t", table((1, "b", 1)), "append")) == [(1, "b", 1)]
+    assert store.publish("t", table(), "append").isEmpty()
+
+
 def test_a_repeated_load_adds_nothing(spark, tmp_path, table):
     store = Store(spark, str(tmp_path))
     for load_id in ("1", "2", "2"):

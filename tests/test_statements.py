@@ -1,14 +1,12 @@
 """Every job whose result SQL can state returns what DuckDB makes of that statement."""
 
-import pytest
-
 from crisper.audits import categories, coverage, headers, inventory_faults, raw_inputs, repairs
 from crisper.models import pricing
 from crisper.plans import daily, handover, incremental, preprocess, star_schema, upserts
 from crisper.replenishment import orders, shelf, transfers
 from crisper.reports import dashboard, demand, risk, sales
 from crisper.streaming import chunks, ingest, live_figures, live_tables, monitors
-from tests.support import assert_as_stated, raw_folder, sample_folder, stated
+from tests.support import assert_as_stated, for_jobs, raw_folder, sample_folder, stated
 
 STATEMENTS = {
     daily.daily_full_run: "daily_run_totals",
@@ -90,10 +88,6 @@ STATEMENTS = {
 }
 
 
-def for_jobs(*jobs):
-    return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
-
-
 @for_jobs(*STATEMENTS)
 def test_on_odd_rows(spark, odd_folder, job):
     assert stated(STATEMENTS[job], odd_folder), "the odd rows give this job nothing to find"

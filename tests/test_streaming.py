@@ -12,8 +12,8 @@ from crisper.sources.store import Store
 from crisper.streaming import chunks, ingest, live_figures, live_tables, monitors
 from crisper.streaming.runner import Pace
 from tests.odd_rows import odd_tables
-from tests.support import assert_as_stated, assert_same, raw_folder, rows_of, write_table
-from tests.test_statements import STATEMENTS, for_jobs
+from tests.support import assert_as_stated, assert_same, for_jobs, raw_folder, rows_of, write_table
+from tests.test_statements import STATEMENTS
 
 HOT_DAY = {"weather_date": "2024-06-03", "meantemp": 30.0, "humidity": 90.0}
 
@@ -123,3 +123,9 @@ def test_each_chunk_file_is_published_once_and_unchanged(spark, odd_folder, tmp_
     events = [json.loads(row.value) for row in spark.read.text(sink).collect()]
     assert sorted(event["data"] for event in events) == sorted([*texts, late])
     assert len({event["file"] for event in events}) == len(events)
+
+
+def test_restarting_the_publisher_sends_nothing_again(spark, odd_folder, tmp_path):
+    for _ in range(2):
+        sent = chunks.stream_publish_chunks(spark, odd_folder, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert_as_stated(sent, "published_days", odd_folder)
