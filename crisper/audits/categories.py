@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crisper.functions.numbers import total
+from crisper.functions.text import ascii_lower
 from crisper.inputs import Inputs
 from crisper.operators.columns import evaluated_once, union_tables
 from crisper.schemas import PERISHABLE_CATEGORIES
@@ -16,7 +17,7 @@ def misspelled_categories(rows: DataFrame) -> DataFrame:
     """
 
     def loosely(text: Column) -> Column:
-        return F.regexp_replace(F.replace(F.lower(text), F.lit("&"), F.lit("and")), r"\s", "")
+        return F.regexp_replace(F.replace(ascii_lower(text), F.lit("&"), F.lit("and")), r"\s", "")
 
     spelling = loosely(F.col("category"))
     meant = [F.when(spelling == loosely(F.lit(name)), name) for name in PERISHABLE_CATEGORIES]

@@ -33,8 +33,8 @@ def positive_part(value: Column) -> Column:
 
 
 def clamp(value: Column, low: float, high: float) -> Column:
-    """The value, moved into [low, high]; null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+    """The value, moved into [low, high]. Null becomes `low`."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
 def units_to_cover(shortfall: Column) -> Column:

@@ -1,5 +1,8 @@
 """Taking apart CSV and JSON text that arrives inside a column."""
 
+from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,11 +14,21 @@ _UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def with_value(parsed: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(parsed)`, with the parsing done once however often `use` mentions its argument."""
+    return F.transform(F.array(parsed), use)[0]
+
+
 def blank_to_null(text: Column) -> Column:
     """Null for empty text; any other text as it stands."""
     return F.nullif(text, F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """A to Z in lower case. Spark's `lower` first spends seconds per executor on Unicode tables."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def text_lines(text: Column, limit: int = -1) -> Column:
     """The lines of a text, empty ones included. LF or CRLF always ends a line."""
     return F.split(text, r"\r?\n", limit)
@@ -56,13 +69,11 @@ def json_object(text: Column, fields: str) -> Column:
         f"array<struct<{fields}, end_of_text boolean>>",
         _STRICT_JSON,
     )
-    heads = F.transform(
-        F.array(items),
-        lambda parsed: F.when(
-            (F.size(parsed) == 2) & F.get(parsed, 1)["end_of_text"], F.get(parsed, 0)
-        ),
-    )
-    return heads[0]
+
+    def only_head(parsed: Column) -> Column:
+        return F.when((F.size(parsed) == 2) & F.get(parsed, 1)["end_of_text"], F.get(parsed, 0))
+
+    return with_value(items, only_head)
 
 
 def json_string(value: Column) -> Column:

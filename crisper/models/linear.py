@@ -13,15 +13,18 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crisper.functions.numbers import clamp, finite_or_null
+from crisper.functions.numbers import clamp
 from crisper.session import run_together
 from crisper.sources import files
 from crisper.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-# Just enough shrinkage to keep collinear features and separable labels from diverging.
+# Just enough shrinkage to keep collinear features from making least squares singular.
 RIDGE = 1e-4
+# The expected size of a logistic weight per standard deviation of its feature. As a prior, it
+# steadies a fit on few labels and fades as labels grow in number.
+WEIGHT_SPREAD = 0.5
 FOLDS = 3
 
 
@@ -57,7 +60,7 @@ def saved_quality(store: Store, name: str) -> dict:
 
 def feature(value: Column, limit: float) -> Column:
     """A value as a model input: within ±`limit`, and 0 where it is missing."""
-    return F.coalesce(clamp(finite_or_null(value.cast("double")), -limit, limit), F.lit(0.0))
+    return clamp(F.nanvl(F.coalesce(value.cast("double"), F.lit(0.0)), F.lit(0.0)), -limit, limit)
 
 
 def flag(condition: Column) -> Column:
@@ -86,7 +89,8 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], label: str) -> Linear
     if positives in (0, count):
         log_odds = math.log((positives + 1) / (count - positives + 1))
         return LinearModel(log_odds, dict.fromkeys(features, 0.0))
-    return _from_mllib(LogisticRegression(regParam=RIDGE, tol=1e-3).fit(training), features)
+    regression = LogisticRegression(regParam=WEIGHT_SPREAD**-2 / count, tol=1e-3)
+    return _from_mllib(regression.fit(training), features)
 
 
 def cross_fit(rows: DataFrame, features: Sequence[str], label: str) -> tuple[Column, LinearModel]:

@@ -71,7 +71,7 @@ def correlation_with_weather(daily: DataFrame, weather_by_day: DataFrame) -> Dat
         # Unlike `corr`, this form cannot fail on a division by zero in ANSI mode.
         spread = F.stddev_pop("units_sold") * F.stddev_pop(reading)
         pearson = F.try_divide(F.covar_pop("units_sold", reading), spread)
-        return F.when(defined, clamp(pearson, -1, 1))
+        return F.when(defined & pearson.isNotNull(), clamp(pearson, -1, 1))
 
     return (
         with_day_weather(daily.dropna(subset="units_sold"), weather_by_day)

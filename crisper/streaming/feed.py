@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from crisper.functions.dates import parse_day
 from crisper.functions.numbers import parse_plain_number
-from crisper.functions.text import csv_fields, json_object, json_string, text_lines
+from crisper.functions.text import (
+    ascii_lower,
+    csv_fields,
+    json_object,
+    json_string,
+    text_lines,
+    with_value,
+)
 from crisper.operators.columns import evaluated_once
 from crisper.operators.ordering import latest
 from crisper.schemas import CHUNK, CHUNK_HEADERS, LISTING_DAY, SYNONYMS
@@ -102,16 +109,19 @@ def _layout(header: Column) -> Column:
     Case is ignored, spaces and slashes count as underscores, and the leftmost match wins. Nearly
     every file has the standard header, which needs no matching.
     """
-    names = csv_fields(F.translate(F.lower(header), " /", "__"))
     spellings = F.split(F.lit(",".join(CHUNK)), ",")
     synonyms = F.split(F.lit(",".join(SYNONYMS.get(name, name) for name in CHUNK)), ",")
 
-    def leftmost(spelling: Column, synonym: Column) -> Column:
-        found = [F.nullifzero(F.array_position(names, name)) for name in (spelling, synonym)]
-        return (F.least(*found) - 1).cast("int")
+    def layout(width: Column, positions: Column) -> Column:
+        return F.struct(width.alias("width"), positions.alias("positions"))
 
-    standard = F.struct(F.lit(len(CHUNK)), F.sequence(F.lit(0), F.lit(len(CHUNK) - 1)))
-    matched = F.struct(F.size(names), F.zip_with(spellings, synonyms, leftmost))
-    layout = "struct<width int, positions array<int>>"
-    is_standard = header == ",".join(CHUNK_HEADERS.values())
-    return F.when(is_standard, standard.cast(layout)).otherwise(matched.cast(layout))
+    def match(names: Column) -> Column:
+        def leftmost(spelling: Column, synonym: Column) -> Column:
+            found = [F.nullifzero(F.array_position(names, name)) for name in (spelling, synonym)]
+            return (F.least(*found) - 1).cast("int")
+
+        return layout(F.size(names), F.zip_with(spellings, synonyms, leftmost))
+
+    standard = layout(F.lit(len(CHUNK)), F.sequence(F.lit(0), F.lit(len(CHUNK) - 1)))
+    matched = with_value(csv_fields(F.translate(ascii_lower(header), " /", "__")), match)
+    return F.when(header == ",".join(CHUNK_HEADERS.values()), standard).otherwise(matched)
