@@ -1,6 +1,6 @@
 -- Each faulty inventory line with all its faults.
 -- uses: keyed_lines, daily_rows
-WITH judged AS (
+WITH screened AS (
     SELECT line_no, concat_ws(
         ',',
         CASE WHEN day IS NULL THEN 'bad_date' END,
@@ -16,4 +16,4 @@ WITH judged AS (
     ) AS reasons
     FROM inventory_lines
 )
-SELECT * FROM judged WHERE reasons <> ''
+SELECT * FROM screened WHERE reasons <> ''

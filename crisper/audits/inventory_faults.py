@@ -48,12 +48,12 @@ def quarantine_inventory_rows(
     Returns each quarantined line's number and all that is wrong with it.
     """
     store = Store(spark, store_dir)
-    judged = materialize(with_faults(Inputs(spark, data_dir).raw("store_inventory")))
+    screened = materialize(with_faults(Inputs(spark, data_dir).raw("store_inventory")))
     is_clean = F.col("reasons") == ""
     run_together(
         spark,
-        lambda: store.write(CLEAN_INVENTORY, judged.where(is_clean).drop("reasons")),
-        lambda: store.write(QUARANTINE, judged.where(~is_clean)),
+        lambda: store.write(CLEAN_INVENTORY, screened.where(is_clean).drop("reasons")),
+        lambda: store.write(QUARANTINE, screened.where(~is_clean)),
     )
     return store.read(QUARANTINE).select("line_no", "reasons")
 

@@ -34,7 +34,7 @@ def build_facts(
 ) -> DataFrame:
     """The fact table, in the best form that the inputs' columns allow.
 
-    Without weather readings, risk is judged by stock alone. Without a product key on both sides,
+    Without weather readings, risk is rated by stock alone. Without a product key on both sides,
     the inputs are aligned by sorted row number, and `row_id` takes the place of `product_id`.
     """
     if "product_id" in sales.columns and "product_id" in inventory.columns:

@@ -26,8 +26,6 @@ from crisper.session import materialize, shuffle_partitions
 # Each block's bounds rest on about so many probed keys, so a block has at least some 5,000 rows.
 PROBED_KEYS_PER_BLOCK = 50
 
-_BLOCK = 100
-
 _BLOCK = "_block"
 
 

@@ -27,7 +27,9 @@ def probe(rows: DataFrame) -> DataFrame:
     which it cannot do with `sample`.
     """
     if "line_no" in rows.columns:
-        return rows.where(F.hash("line_no") < int((PROBE_SHARE - 0.5) * 2**32))
+        # Salted, so that it is unrelated to any other use of the same hash, as in a sort key.
+        draw = F.hash(F.lit("probe"), "line_no")
+        return rows.where(draw < int((PROBE_SHARE - 0.5) * 2**32))
     return rows.sample(PROBE_SHARE, seed=1)
 
 

@@ -1,4 +1,4 @@
--- The facts with risk judged by stock alone.
+-- The facts with risk rated by stock alone.
 -- uses: perishable_receipts, perishable_lines
 SELECT
     product_id, r.category, date_received, stock_quantity, units_sold,

@@ -101,7 +101,7 @@ def export_result_bundle(
 def load_bundles(store: Store, bundles: DataFrame) -> dict[str, int]:
     """Append the bundles' entries to the star schema, and return the rows added to each table.
 
-    Ids of bundles that are not one complete JSON object go to `unusable_bundles`. Risk is judged
+    Ids of bundles that are not one complete JSON object go to `unusable_bundles`. Risk is rated
     anew from each fact's weather. Without any bundle, the store is not touched.
     """
     payloads = materialize(split_payloads(bundles))

@@ -1,6 +1,8 @@
 """Keeping the stored facts right as new data arrives, without rebuilding them."""
 
+import logging
 from datetime import date
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from crisper.session import materialize, run_together
 from crisper.sources import files
 from crisper.sources.store import LOAD_ID, Store, distinct_values
 
+log = logging.getLogger(__name__)
+
 LOADED_LOTS = "loaded_lots"
 LOADED_LINES = "loaded_lines"
 PRODUCT_SUMS = "product_sums"
@@ -25,14 +29,19 @@ def apply_increment(store: Store, load_id: str, lots: DataFrame, lines: DataFram
     """Add the facts that new lots and inventory lines give, and return the updated reorders.
 
     New lots pair with all lines, and old lots with the new lines, which together equals a full
-    rebuild. A finished increment is skipped, and a stopped one overwrites its own rows when it is
-    applied again. Reorders come from per-load sums, so old facts are never read.
+    rebuild. A finished increment is skipped. A stopped one must be applied again before any other,
+    and then overwrites its own rows. Reorders come from per-load sums; old facts are never read.
     """
     lines = lines.select("product_id", "units_sold", "line_no")
     this_load = F.col(LOAD_ID) == load_id
-    applied = f"{store.root}/_increments/{load_id}.done"
-    if files.exists(store.spark, applied):
+    marks = f"{store.root}/_increments"
+    if files.exists(store.spark, f"{marks}/{load_id}.done"):
+        log.info("increment %s is applied already", load_id)
         return store.read(REORDERS)
+    started = files.read_note(store.spark, f"{marks}/started")
+    if started not in (None, load_id) and not files.exists(store.spark, f"{marks}/{started}.done"):
+        raise RuntimeError(f"increment {started} was stopped; apply it again before {load_id}")
+    files.write_note(store.spark, f"{marks}/started", load_id)
 
     run_together(
         store.spark,
@@ -48,14 +57,28 @@ def apply_increment(store: Store, load_id: str, lots: DataFrame, lines: DataFram
     added = as_fact_groups(store.read_loads(FACTS).where(this_load))
     store.append_once(PRODUCT_SUMS, product_sums(added), load_id)
     store.write(REORDERS, with_recommendation(product_means(store.read(PRODUCT_SUMS))))
-    files.write_note(store.spark, applied, True)
+    files.write_note(store.spark, f"{marks}/{load_id}.done", True)
     return store.read(REORDERS)
 
 
+def load_increment(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, load_id: str = ""
+) -> DataFrame:
+    """Add a folder of newly arrived receipts and inventory lines to the stored facts.
+
+    The increment is named after its folder unless `load_id` is given.
+    """
+    inputs, name = Inputs(spark, data_dir), load_id or PurePosixPath(data_dir).name
+    return apply_increment(Store(spark, store_dir), name, inputs.lots, inputs.perishable_lines)
+
+
 def incremental_fact_refresh(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, recent_days: int = 28
 ) -> DataFrame:
-    """Load the history, then the recent days as an increment, and show how the reorders move."""
+    """Start a store from the history, add the recent days, and show how they move the reorders.
+
+    Data that arrives after that is added with `load_increment`.
+    """
     inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
     latest_day = inputs.lines.agg(F.max("day")).first()[0]
     cutoff = F.date_sub(F.lit(latest_day).cast("date"), recent_days)

@@ -178,7 +178,7 @@ def dim_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_schema_without_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts as they are built when no weather is at hand, with risk judged by stock."""
+    """The facts as they are built when no weather is at hand, with risk rated by stock."""
     inputs = Inputs(spark, data_dir)
     return build_facts(inputs.receipts, inputs.perishable_lines)
 

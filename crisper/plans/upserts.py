@@ -38,8 +38,8 @@ def merge_corrections(store: Store, changes: DataFrame) -> None:
 
     def newest(rows: DataFrame) -> DataFrame:
         is_newest = F.lead(F.lit(True)).over(versions).isNull()
-        judged = rows.withColumns({"outcome": outcome, "_newest": is_newest})
-        return judged.where("_newest").drop("_newest")
+        compared = rows.withColumns({"outcome": outcome, "_newest": is_newest})
+        return compared.where("_newest").drop("_newest")
 
     undecided = F.lit(None).cast("string").alias("outcome")
     incoming = changes.select("day", *STOCK_REPORT, *VERSION, undecided)

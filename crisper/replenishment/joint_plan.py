@@ -63,22 +63,9 @@ def plan_deliveries(
     finally:
         history.unpersist()
 
-    bids = materialize(_bids(shelves))
-    # Room is counted after the stock that would be left if every bid were granted.
-    rooms = (
-        _project(shelves, bids, "units")
-        .groupBy("store_id", "day")
-        .agg(F.sum(F.col("opening_stock") - F.col("order_units")).alias("carried"))
-        .join(capacities, "store_id")
-        .select("store_id", "day", F.floor(F.col("capacity") - F.col("carried")).alias("room"))
-    )
-    supplies = (
-        receipts.where((F.col("date_received") <= today) & (F.col("stock_quantity") > 0))
-        .groupBy("product_id")
-        .agg(F.sum("stock_quantity").alias("supply"))
-    )
-    supplied = lookup_join(bids, supplies, ["product_id"], "inner")
-    limited = lookup_join(supplied, rooms, ["store_id", "day"], "inner", like=bids)
+    supplies = _supplies(receipts, today)
+    bids = materialize(lookup_join(_bids(shelves), supplies, ["product_id"], "inner", like=shelves))
+    limited = lookup_join(bids, _rooms(shelves, bids, capacities), ["store_id", "day"], "inner")
     priority = F.struct((-F.col("worth")).alias("most_first"), "day", "tier", *LISTING)
     grants = allocate(
         limited.withColumn("priority", priority),
@@ -130,6 +117,22 @@ def _capacities(history: DataFrame) -> DataFrame:
     return mornings.groupBy("store_id").agg(F.max("units").alias("capacity"))
 
 
+def _supplies(receipts: DataFrame, today: Column) -> DataFrame:
+    received = receipts.where((F.col("date_received") <= today) & (F.col("stock_quantity") > 0))
+    return received.groupBy("product_id").agg(F.sum("stock_quantity").alias("supply"))
+
+
+def _rooms(shelves: DataFrame, bids: DataFrame, capacities: DataFrame) -> DataFrame:
+    """Each store's free room per morning, even if every earlier bid has been granted."""
+    return (
+        _project(shelves, bids, "units")
+        .groupBy("store_id", "day")
+        .agg(F.sum(F.col("opening_stock") - F.col("order_units")).alias("carried"))
+        .join(capacities, "store_id")
+        .select("store_id", "day", F.floor(F.col("capacity") - F.col("carried")).alias("room"))
+    )
+
+
 def _bids(shelves: DataFrame) -> DataFrame:
     """Per listing, day and tier, the units that the tier needs beyond the tier below."""
     tiers = [

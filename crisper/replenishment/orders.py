@@ -1,4 +1,4 @@
-"""Reorders per store, under a budget, and judged in hindsight."""
+"""Reorders per store, under a budget, and rated in hindsight."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -127,6 +127,6 @@ def monthly_backtest(lots: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def reorder_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reorder rule judged month by month against the sales that followed."""
+    """The reorder rule rated month by month against the sales that followed."""
     inputs = Inputs(spark, data_dir)
     return monthly_backtest(inputs.lots, inputs.perishable_lines)

@@ -58,7 +58,7 @@ def split_lines(files: DataFrame, lines: Column) -> DataFrame:
     )
 
 
-def judge_lines(envelopes: DataFrame) -> DataFrame:
+def screen_lines(envelopes: DataFrame) -> DataFrame:
     """Every non-empty data line, typed. One that cannot be used has a `reason` and `raw_text`."""
     text = {name: F.col(f"{name}_text") for name in CHUNK}
     numbers = {name: parse_plain_number(text[name], kind) for name, kind in _NUMBERS.items()}
@@ -78,7 +78,7 @@ def judge_lines(envelopes: DataFrame) -> DataFrame:
 
 
 def accepted(lines: DataFrame) -> DataFrame:
-    """The judged lines that are inventory rows."""
+    """The screened lines that are inventory rows."""
     return lines.where(F.col("reason").isNull()).drop("reason", "raw_text")
 
 
@@ -95,7 +95,7 @@ def rejected(envelopes: DataFrame, lines: DataFrame) -> DataFrame:
 
 def feed_rows(messages: DataFrame) -> DataFrame:
     """The inventory rows that the messages carry. A resent file gives its rows again."""
-    return accepted(judge_lines(open_envelopes(messages)))
+    return accepted(screen_lines(open_envelopes(messages)))
 
 
 def current_versions(rows: DataFrame) -> DataFrame:
@@ -109,8 +109,8 @@ def _layout(header: Column) -> Column:
     Case is ignored, spaces and slashes count as underscores, and the leftmost match wins. Nearly
     every file has the standard header, which needs no matching.
     """
-    spellings = F.split(F.lit(",".join(CHUNK)), ",")
-    synonyms = F.split(F.lit(",".join(SYNONYMS.get(name, name) for name in CHUNK)), ",")
+    spellings = F.lit(list(CHUNK))
+    synonyms = F.lit([SYNONYMS.get(name, name) for name in CHUNK])
 
     def layout(width: Column, positions: Column) -> Column:
         return F.struct(width.alias("width"), positions.alias("positions"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crisper.schemas import CHUNK
 from crisper.session import materialize, run_together
 from crisper.sources.store import LOAD_ID, Store
-from crisper.streaming.feed import VERSION, accepted, judge_lines, open_envelopes, rejected
+from crisper.streaming.feed import VERSION, accepted, open_envelopes, rejected, screen_lines
 from crisper.streaming.runner import Pace, consume_feed
 
 FEED_INVENTORY = "feed_inventory"
@@ -20,7 +20,7 @@ def ingest_batch(store: Store, messages: DataFrame, batch_id: int) -> None:
     """Store the good rows and the rejects of the messages that no other batch has brought."""
     load_id = str(batch_id)
     envelopes = open_envelopes(_unseen(store, messages, load_id))
-    lines = materialize(judge_lines(envelopes))
+    lines = materialize(screen_lines(envelopes))
     rows = accepted(lines).select(*VERSION, "file_name", *CHUNK)
     run_together(
         store.spark,

@@ -16,8 +16,8 @@ from crisper.streaming.feed import (
     accepted,
     current_versions,
     feed_rows,
-    judge_lines,
     open_envelopes,
+    screen_lines,
 )
 from crisper.streaming.runner import Pace, consume_feed
 
@@ -77,7 +77,7 @@ def replace_resent_files(store: Store, messages: DataFrame) -> None:
         .drop("file_name")
     )
 
-    rows = accepted(judge_lines(envelopes)).select(*VERSION, "file_name", *CHUNK, file_day)
+    rows = accepted(screen_lines(envelopes)).select(*VERSION, "file_name", *CHUNK, file_day)
     if store.has(CURRENT_FILES):
         store.recover(CURRENT_FILES)
         stored = store.read_partitions(CURRENT_FILES, "file_day", touched).drop("versions")

@@ -45,6 +45,11 @@ def test_no_task_sorts_a_hot_group_alone(spark):
     assert _largest_task_share(summed) < 0.2
 
 
+def test_blocks_stay_even_when_rows_are_ordered_by_a_hash(spark):
+    rows = spark.range(90_000).selectExpr("id AS line_no", "hash(id) AS shuffled")
+    assert _largest_task_share(ordering.number_rows(rows, ["shuffled", "line_no"])) < 0.2
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookups_with_split_keys_equal_plain_joins(spark, series, as_if_large, how):
     lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "g string, w int")

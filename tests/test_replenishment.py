@@ -3,12 +3,16 @@
 import random
 from collections import Counter, deque
 from datetime import date, timedelta
+from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
+from crisper.inputs import Inputs
 from crisper.replenishment import joint_plan, orders, shelf
 from crisper.replenishment.allocation import Limit, allocate
-from tests.support import grouped, raw_folder, rows_of, stated
+from crisper.schemas import LISTING, LISTING_DAY
+from tests.support import grouped, raw_folder, rows_of, sample_folder, stated
 
 
 def test_expiry_equals_a_day_by_day_simulation(spark, odd_folder):
@@ -114,6 +118,31 @@ def test_scarce_supply_goes_where_it_earns_most(spark, tmp_path):
     ]
 
 
+def test_the_joint_plan_beats_even_rations_on_a_held_out_week(spark):
+    inputs, today = Inputs(spark, sample_folder("sf0.01")), date(2024, 6, 9)
+    past = inputs.daily.where(F.col("day") <= today)
+    plan = joint_plan.plan_deliveries(past, inputs.receipts, inputs.weather_by_day)
+    outcome = inputs.daily.where("units_sold BETWEEN 0 AND inventory_level")
+    days = plan.join(outcome.select(*LISTING_DAY, "units_sold"), LISTING_DAY, "left").orderBy("day")
+    days = days.toArrow().to_pylist()
+    for rows in grouped(days, "product_id").values():
+        ration = fmean(row["order_units"] for row in rows)
+        for row in rows:
+            row["even_ration"] = ration
+
+    def short_and_wasted(deliveries):
+        lost = 0
+        for week in grouped(days, *LISTING).values():
+            stock = week[0]["opening_stock"] - week[0]["order_units"]
+            for row in week:
+                stock += row[deliveries] - (row["units_sold"] or 0)
+                lost += -stock if stock < 0 else 0.1 * stock
+                stock = 0.9 * max(stock, 0)
+        return lost
+
+    assert short_and_wasted("order_units") < short_and_wasted("even_ration")
+
+
 def _age_unit_by_unit(rows):
     """Received, used, expired, left and unmatched, from a queue of each unit's arrival day."""
     by_day = {row["day"]: row for row in rows}

@@ -199,11 +199,16 @@ def test_increments_add_up_to_a_rebuild_despite_stops(spark, odd_folder, store,
     stop_once(Store, "append_once", adds_the_recent_facts)
     with pytest.raises(InterruptedError):
         incremental.incremental_fact_refresh(spark, odd_folder, store.root)
+    with pytest.raises(RuntimeError, match="recent was stopped"):
+        incremental.load_increment(spark, odd_folder, store.root)
     for _ in range(2):
         moved = incremental.incremental_fact_refresh(spark, odd_folder, store.root)
     assert_as_stated(moved, "reorder_movements", odd_folder)
     assert_as_stated(store.read(star_schema.FACTS), "facts", odd_folder)
 
+    incremental.load_increment(spark, odd_folder, store.root)
+    assert store.read(star_schema.FACTS).count() == 4 * len(stated("facts", odd_folder))
+
 
 def test_restated_facts_equal_a_rebuild_and_other_days_stay(spark, odd_folder, store, stop_once):
     stop_once(Store, "write")

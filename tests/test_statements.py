@@ -1,5 +1,9 @@
 """Every job whose result SQL can state returns what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
 from crisper.audits import categories, coverage, headers, inventory_faults, raw_inputs, repairs
 from crisper.models import pricing
 from crisper.plans import daily, handover, incremental, preprocess, star_schema, upserts
@@ -88,10 +92,23 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def odd_results(spark, odd_folder, request):
+    """The outcome of each selected job. A small job leaves most cores idle, so they overlap."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    jobs = [test.callspec.params["job"] for test in tests]
+
+    def run(job):
+        return job(spark, odd_folder).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(run, job) for job in jobs}
+
+
 @for_jobs(*STATEMENTS)
-def test_on_odd_rows(spark, odd_folder, job):
+def test_on_odd_rows(odd_results, odd_folder, job):
     assert stated(STATEMENTS[job], odd_folder), "the odd rows give this job nothing to find"
-    assert_as_stated(job(spark, odd_folder), STATEMENTS[job], odd_folder)
+    assert_as_stated(odd_results[job].result(), STATEMENTS[job], odd_folder)
 
 
 @for_jobs(

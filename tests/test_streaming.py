@@ -1,6 +1,8 @@
 """Streams give the same tables however messages are batched and wherever a job is stopped."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 import pytest
@@ -25,7 +27,8 @@ def deliver(tmp_path):
     inbox.mkdir(parents=True)
 
     def add(messages):
-        write_table(inbox / f"{len(list(inbox.iterdir()))}.parquet", "chunk_messages", messages)
+        write_table(arriving := tmp_path / "arriving.parquet", "chunk_messages", messages)
+        arriving.rename(inbox / f"{len(list(inbox.iterdir()))}.parquet")
 
     return add
 
@@ -101,6 +104,22 @@ def test_a_silence_is_strictly_longer_than_two_days(spark, tmp_path, deliver):
     ]
 
 
+def test_with_an_interval_a_job_keeps_taking_new_files(spark, tmp_path, deliver):
+    raw, store_dir = raw_folder(tmp_path / "raw"), tmp_path / "store"
+    commits = store_dir / "_checkpoints" / "stock" / "commits"
+    with ThreadPoolExecutor(1) as pool:
+        arguments = (spark, raw, str(store_dir), Pace("1 second"))
+        running = pool.submit(live_tables.stream_latest_stock, *arguments)
+        deadline = time.monotonic() + 120
+        for batch in range(2):
+            deliver([message(batch, f"2024-06-03,S,P,Dairy,{batch}")])
+            while not (commits / str(batch)).exists() and time.monotonic() < deadline:
+                time.sleep(0.1)
+        for query in spark.streams.active:
+            query.stop()
+    assert rows_of(running.result().select("inventory_level")) == [(1,)]
+
+
 def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path, deliver):
     assert live_tables.stream_latest_stock(spark, raw_folder(tmp_path / "raw")).isEmpty()
 
