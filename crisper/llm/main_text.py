@@ -71,8 +71,8 @@ def two_means_threshold(values: np.ndarray) -> float:
 
     Holding it there keeps a page that is all article from being split in two.
     """
-    threshold = 0.0
-    while (moved := values[values >= threshold].mean() / 2) > threshold:
+    threshold = values.max() / 2
+    while (moved := values[values >= threshold].mean() / 2) < threshold:
         threshold = moved
     return threshold
 

@@ -41,6 +41,7 @@ FURNITURE_WORDS = ADVERT_WORDS | frozenset(
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
 _SPACING = re.compile(r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]")
 
 
@@ -70,7 +71,9 @@ def read_page(html: str) -> tuple[list[Element], list[Line]]:
     """A page's block elements, each after its parent, and its non-empty lines in page order."""
     reader = _LineReader()
     reader.feed(html)
-    reader.close()
+    # Closing would turn a tag that the end of the page cuts off into text.
+    if not _TAG_START.match(reader.rawdata):
+        reader.close()
     reader.end_line()
     return reader.elements, reader.lines
 
