@@ -82,7 +82,8 @@ def _furniture(elements: list[Element], lines: list[Line]) -> set[Element]:
 
     Class names mislead: `<div class="with-sidebar">` or a `<form>` may wrap a whole page. So they
     do not count for an element that holds `<main>`, or the title and most of the text. A header
-    inside an article is the article's own, and its headings stay.
+    inside an article is the article's own, and its headings stay. An untitled `<article>` inside
+    the titled one is a comment on it.
     """
     chars, titled, has_main = Counter(), set(), set()
     for line in lines:
@@ -93,13 +94,17 @@ def _furniture(elements: list[Element], lines: list[Line]) -> set[Element]:
             if element.tag == tag or element in holders:
                 holders.update((element, element.parent))
 
-    furniture, in_article, in_own_header = set(), set(), set()
+    furniture, in_article, in_story, in_own_header = set(), set(), set(), set()
     for element in elements[1:]:
+        is_story = element.tag == "article" and element in titled
+        if is_story or element.parent in in_story:
+            in_story.add(element)
         if element.tag in ("article", "main") or element.parent in in_article:
             in_article.add(element)
         wraps_page = (
             element.tag in ("html", "body")
             or element in has_main
+            or is_story
             or (element in titled and 2 * chars[element] > chars[elements[0]])
         )
         is_header = element.tag == "header" or (element.is_header and not wraps_page)
@@ -108,6 +113,7 @@ def _furniture(elements: list[Element], lines: list[Line]) -> set[Element]:
             or element.marked
             or (element.named and not wraps_page)
             or (is_header and element not in in_article)
+            or (element.tag == "article" and element in in_story and not is_story)
         ):
             furniture.add(element)
         elif is_header or element.parent in in_own_header:

@@ -67,7 +67,8 @@ def nearest_neighbours(
 
     sample = _matrix(bounded_sample(vectors, F.xxhash64("vec_id"), search.sample_rows).toArrow())
     leaf_size = max(math.ceil(len(sample) / math.sqrt(count)), 8)
-    tree = spark.sparkContext.broadcast(KMeansTree.fit(sample, leaf_size, search.branching).__dict__)
+    # Only the fields are broadcast, since unpickling a class would need this package installed.
+    tree = spark.sparkContext.broadcast(vars(KMeansTree.fit(sample, leaf_size, search.branching)))
     filed = stored(_file_under_leaves(vectors, tree), "leaves")
 
     trial = bounded_sample(queries, F.xxhash64("vec_id"), search.calibration_queries).toArrow()

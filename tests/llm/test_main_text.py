@@ -29,6 +29,8 @@ PAGES = {
         <div class="d">{f'<div class="e"><a href="/u">name</a><p>{OTHER}</p></div>' * 3}</div>""",
     "split article": f"""{TITLE}<div class="x">{OPENING}</div><div class="y">Buy now</div>
         <div class="x">{CLOSING}</div>""",
+    "nested comments": f"""<article class="has-comments">{TITLE}{BODY}
+        <article><p>{OTHER}</article></article><aside>{OTHER * 50}</aside>""",
     "page in a form": f"<form><div>{LINKS}</div><div id='c' class='c'>{TITLE}{BODY}</div></form>",
 }
 
