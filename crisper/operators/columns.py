@@ -64,6 +64,13 @@ def small_table(spark: SparkSession, records: list[dict[str, Any]]) -> DataFrame
     return spark.createDataFrame(pa.Table.from_pylist(records)).coalesce(1)
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """The size of each row of text and fixed-width columns, as Spark holds it in memory."""
+    fixed = F.lit(8 * (len(rows.columns) + 1)).cast("bigint")
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    return sum(texts, fixed)
+
+
 def missing_to_null(rows: DataFrame) -> DataFrame:
     """Turn empty text and NaN into null, the one form of "missing" that the operators know.
 

@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crisper.functions.numbers import total
-from crisper.operators.columns import missing_to_null, select_available, union_tables
+from crisper.operators.columns import missing_to_null, select_available
 
 
 class DataQualityError(ValueError):
@@ -85,13 +86,17 @@ def table_counts(
     tables: Mapping[str, DataFrame], control_columns: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Each table's row count and, where a control column is named, that column's total."""
-
-    def summary(name: str, rows: DataFrame) -> DataFrame:
-        column = (control_columns or {}).get(name)
-        return rows.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            (total(column) if column else F.lit(None)).cast("bigint").alias("control_total"),
-        )
-
-    return union_tables(*[summary(name, rows) for name, rows in tables.items()])
+    controlled = control_columns or {}
+
+    def figures(name: str, rows: DataFrame) -> DataFrame:
+        value = F.col(controlled[name]) if name in controlled else F.lit(None)
+        return rows.select(F.lit(name), F.lit(True), value.cast("bigint"))
+
+    # One row per name, which is not counted, stands in for a table without any.
+    names = next(iter(tables.values())).sparkSession.tvf.explode(F.lit(list(tables)))
+    rows = names.selectExpr("col AS table_name", "false AS counts", "bigint(null) AS value")
+    rows = reduce(DataFrame.union, map(figures, tables, tables.values()), rows)
+    control_total = F.when(F.col("table_name").isin(list(controlled)), total("value"))
+    return rows.groupBy("table_name").agg(
+        F.count_if("counts").alias("row_count"), control_total.alias("control_total")
+    )

@@ -3,14 +3,16 @@
 A sample only ever decides how work is divided. Results are exact whatever it finds.
 """
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crisper.functions.numbers import total
-from crisper.operators.columns import union_tables
+from crisper.operators.columns import row_bytes, union_tables
 from crisper.session import broadcast_limit, shuffle_partitions
 
 PROBE_SHARE = 0.01
@@ -18,6 +20,8 @@ PROBE_SHARE = 0.01
 PROBE_HITS_PER_TASK = 100
 # Bounds the broadcast list. A key that misses it holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
+# A join's output is spread further only where a task would otherwise emit more rows than this.
+MIN_PAIRS_PER_TASK = 100_000
 
 
 def probe(rows: DataFrame) -> DataFrame:
@@ -76,12 +80,14 @@ def lookup_join(
 def inner_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A many-to-many inner join in which either side, or both, may have hot keys.
 
-    `right` is measured first. If it fits the session's broadcast limit, `left` is not shuffled.
+    The work is divided by the pairs that each key gives. If `right` fits the session's broadcast
+    limit, `left` is shuffled only where some key multiplies it greatly.
     """
-    if _bytes_in_memory(right) <= broadcast_limit(right.sparkSession):
-        return left.join(F.broadcast(right), list(keys))
-    grid = _grid(left, right, keys)
-    return left.join(right, list(keys)) if grid is None else _join_on_grid(left, right, grid, keys)
+    sizes = _PairCounts(left, right, keys)
+    if sizes.right_bytes <= broadcast_limit(right.sparkSession):
+        spread = left.repartition(sizes.tasks) if sizes.multiplies else left
+        return spread.join(F.broadcast(right), list(keys))
+    return sizes.join_on_grid() if sizes.has_hot_keys else left.join(right, list(keys))
 
 
 def full_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -91,22 +97,62 @@ def full_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """
     keyless = [side.where(F.col(key).isNull()) for side in (left, right)]
     left, right = left.dropna(subset=key), right.dropna(subset=key)
-    grid = _grid(left, right, [key])
-    if grid is None:
+    sizes = _PairCounts(left, right, [key])
+    if not sizes.has_hot_keys:
         return union_tables(left.join(right, key, "full"), *keyless)
     return union_tables(
-        _join_on_grid(left, right, grid, [key]),
+        sizes.join_on_grid(),
         lookup_join(left, right.select(key).distinct(), [key], "left_anti"),
         lookup_join(right, left.select(key).distinct(), [key], "left_anti"),
         *keyless,
     )
 
 
-def _bytes_in_memory(rows: DataFrame) -> int:
-    """The size of a table of text and fixed-width columns, as Spark's rows."""
-    fixed = F.lit(8 * (len(rows.columns) + 1))
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    return rows.agg(total(sum(texts, fixed))).first()[0]
+class _PairCounts:
+    """How much work each key of a join makes, from one exact count of both sides."""
+
+    def __init__(self, left: DataFrame, right: DataFrame, keys: Sequence[str]):
+        self.left, self.right, self.keys = left, right, keys
+        measured = right.select(*keys, row_bytes(right).alias("_bytes"))
+        both = union_tables(left.select(*keys), measured)
+        lefts, rights = F.count_if(F.isnull("_bytes")).cast("double"), F.count("_bytes")
+        counted = both.groupBy(*keys).agg(
+            lefts.alias("_lefts"),
+            rights.alias("_rights"),
+            (lefts * rights + lefts + rights).alias("_hits"),
+            F.sum("_bytes").alias("_bytes"),
+        )
+        totals = Observation()
+        counted = counted.dropna(subset=keys).observe(
+            totals, total("_hits").alias("work"), total("_bytes").alias("bytes")
+        )
+        heaviest = hottest(counted)
+        self.right_bytes, work = totals.get["bytes"], totals.get["work"]
+        self.per_task = max(MIN_PAIRS_PER_TASK, work / _all_cells(left.sparkSession))
+        self.tasks = max(math.ceil(work / self.per_task), 1)
+        self.hot = heaviest.filter(pc.field("_hits") > self.per_task)
+        self.has_hot_keys = self.hot.num_rows > 0
+        self.multiplies = any(count > 1 for count in self.hot["_rights"].to_pylist())
+
+    def join_on_grid(self) -> DataFrame:
+        """Cut a hot key's rows into pieces on both sides, each two of which meet in one cell.
+
+        Square cells repeat the fewest rows. The number of tasks is fixed, because Spark would put
+        cells together by the size of their input.
+        """
+        cells = F.ceil(F.col("_hits") / self.per_task)
+        square = F.ceil(F.sqrt(cells * F.col("_lefts") / F.greatest("_rights", F.lit(1))))
+        left_pieces = F.greatest(F.least(square, cells), F.lit(1))
+        grid = self.left.sparkSession.createDataFrame(self.hot).select(
+            *self.keys,
+            left_pieces.alias("_left_cell"),
+            F.ceil(cells / left_pieces).alias("_right_cell"),
+        )
+        grid, on = F.broadcast(grid), [*self.keys, "_left_cell", "_right_cell"]
+        left = _spread(self.left, grid, self.keys, split="_left_cell", repeat="_right_cell")
+        right = _spread(self.right, grid, self.keys, split="_right_cell", repeat="_left_cell")
+        joined = left.repartition(self.tasks, *on).join(right.repartition(self.tasks, *on), on)
+        return joined.drop("_left_cell", "_right_cell")
 
 
 def _cells(probed: DataFrame, keys: Sequence[str], **hits: Column) -> DataFrame | None:
@@ -128,28 +174,6 @@ def _all_cells(spark: SparkSession) -> int:
     return 2 * shuffle_partitions(spark)
 
 
-def _grid(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """For each hot key, the number of pieces to cut its left and its right rows into."""
-    probed = union_tables(
-        probe(left).select(*keys, F.lit(True).alias("_left")),
-        probe(right).select(*keys, F.lit(False).alias("_left")),
-    )
-    is_left = F.col("_left")
-    return _cells(
-        probed.dropna(), keys, _left_cell=F.count_if(is_left), _right_cell=F.count_if(~is_left)
-    )
-
-
-def _join_on_grid(
-    left: DataFrame, right: DataFrame, grid: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """Each left piece of a key meets each right piece in exactly one cell."""
-    cells = ["_left_cell", "_right_cell"]
-    left = _spread(left, grid, keys, split="_left_cell", repeat="_right_cell")
-    right = _spread(right, grid, keys, split="_right_cell", repeat="_left_cell")
-    return left.join(right, [*keys, *cells]).drop(*cells)
-
-
 def _spread(
     rows: DataFrame,
     hot: DataFrame,

@@ -40,6 +40,7 @@ def as_if_large(monkeypatch, settings):
     monkeypatch.setattr(ordering, "PROBED_KEYS_PER_BLOCK", 2)
     monkeypatch.setattr(skew, "PROBE_SHARE", 0.5)
     monkeypatch.setattr(skew, "PROBE_HITS_PER_TASK", 1)
+    monkeypatch.setattr(skew, "MIN_PAIRS_PER_TASK", 1)
 
 
 @pytest.fixture

@@ -73,6 +73,16 @@ def test_copies_of_a_hot_join_key_are_spread_over_tasks(spark, settings, hot_key
     assert _largest_task_share(skew.lookup_join(rows, lookup, ["key"])) < 0.25
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_key_heavy_on_both_sides_is_spread_by_its_output(spark, settings, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    left = spark.range(0, 2000, 1, 1).selectExpr("id div 2000 AS key", "id AS a")
+    right = left.toDF("key", "b")
+    assert _largest_task_share(left.join(right, "key")) == 1
+    for joined in (skew.inner_join(left, right, ["key"]), skew.full_join(left, right, "key")):
+        assert joined.count() == 2000**2 and _largest_task_share(joined) < 0.3
+
+
 def test_masses_of_copies_are_thinned_before_the_shuffle(spark):
     lines = spark.range(200_000).selectExpr(
         "id line_no", "'S' store_id", "'P' product_id", "date'2024-01-01' day"
