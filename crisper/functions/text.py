@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 _CSV_RECORD = r'(?:[^"\r\n]++|"[^"]*+")++'
 _CSV_FIELD = r',((?:"[^"]*+(?:""[^"]*+)*+"?+)?+[^,]*+)'
 _UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
+# Group 1 is the start of a JSON string, long enough to hold any key that is looked up.
+_JSON_STRING = r'"((?:[^"\\]|\\u....|\\.){0,32}+)(?:[^"\\]++|\\.)*+"'
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# By default, Spark's JSON parser takes a string of over 20 million characters for malformed.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY_LENGTH}
 
 
 def with_value(parsed: Column, use: Callable[[Column], Column]) -> Column:
@@ -76,6 +80,15 @@ def json_object(text: Column, fields: str) -> Column:
     return with_value(items, only_head)
 
 
-def json_string(value: Column) -> Column:
-    """A variant's text if it is a non-empty JSON string; numbers and the like give null."""
-    return F.when(F.schema_of_variant(value) == "STRING", blank_to_null(value.cast("string")))
+def json_outline(text: Column, fields: str) -> Column:
+    """Fields of a JSON object as variants with shortened strings, to be tested with `is_string`.
+
+    A field that is read as a string may have been a number or an object. A variant knows which,
+    but has a size limit.
+    """
+    return F.from_json(F.regexp_replace(text, _JSON_STRING, '"$1"'), fields, _STRICT_JSON)
+
+
+def is_string(value: Column) -> Column:
+    """Whether a variant is a JSON string."""
+    return F.schema_of_variant(value).eqNullSafe("STRING")

@@ -5,7 +5,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from crisper.operators import facts, inventory, receipts, weather
-from crisper.sources.raw import read_raw
+from crisper.operators.columns import empty_table
+from crisper.schemas import RAW_TABLES
+from crisper.sources import files
+from crisper.sources.raw import has_raw, read_raw
+
+WEATHER_FILES = ("weather_history", "weather_recent")
+COMBINED_WEATHER_FILE = "weather_daily"
 
 
 class Inputs:
@@ -22,6 +28,24 @@ class Inputs:
             self._opened[table] = read_raw(self.spark, self.data_dir, table)
         return self._opened[table]
 
+    def has(self, table: str) -> bool:
+        """Whether the folder holds the table."""
+        return has_raw(self.spark, self.data_dir, table)
+
+    def optional(self, table: str) -> DataFrame:
+        """Like `raw`, with an absent table as an empty one."""
+        return self.raw(table) if self.has(table) else empty_table(self.spark, RAW_TABLES[table])
+
+    def fingerprint(self) -> str:
+        """A value that differs between folders, and changes with any file of a table."""
+        tables = ",".join([*RAW_TABLES, COMBINED_WEATHER_FILE])
+        return files.fingerprint(self.spark, f"{self.data_dir}/{{{tables}}}.{{parquet,csv}}")
+
+    @property
+    def has_weather(self) -> bool:
+        """Whether there are weather files, separate or combined."""
+        return self.has(WEATHER_FILES[0]) or self.has(COMBINED_WEATHER_FILE)
+
     @cached_property
     def lines(self) -> DataFrame:
         """Every inventory line, with its parsed `day`."""
@@ -49,8 +73,12 @@ class Inputs:
 
     @cached_property
     def weather_lines(self) -> DataFrame:
-        """Both weather files end to end, unfilled."""
-        return weather.stack_files(self.raw("weather_history"), self.raw("weather_recent"))
+        """Both weather files end to end, unfilled; without them, the file that combines them."""
+        if not self.has(WEATHER_FILES[0]) and self.has(COMBINED_WEATHER_FILE):
+            columns = RAW_TABLES[WEATHER_FILES[1]]
+            combined = read_raw(self.spark, self.data_dir, COMBINED_WEATHER_FILE, columns)
+            return weather.stack_files(combined)
+        return weather.stack_files(*map(self.raw, WEATHER_FILES))
 
     @cached_property
     def weather(self) -> DataFrame:

@@ -1,17 +1,16 @@
 """Tables with one current row per key, and the dated history of a product's attributes."""
 
 from collections.abc import Iterable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crisper.inputs import Inputs
-from crisper.operators.ordering import latest
 from crisper.operators.promotions import customers_with_targets
 from crisper.operators.receipts import PRODUCT_ATTRIBUTES, last_receipt_per_day
 from crisper.schemas import LISTING_DAY, STOCK_REPORT
-from crisper.sources.store import BUCKET, Store, with_bucket
+from crisper.sources.latest_rows import LatestRows
+from crisper.sources.store import Store
 from crisper.streaming.feed import VERSION, current_versions, feed_rows
 
 DAILY_INVENTORY = "daily_inventory"
@@ -64,12 +63,11 @@ def upsert_products(store: Store, batches: Iterable[DataFrame]) -> DataFrame:
     The latest receipt wins whenever it arrives, so the order of batches and replays don't matter.
     """
     recency = ["date_received", "line_no"]
-    keep_latest = partial(latest, keys=["product_id"], order=recency)
+    products = LatestRows(store, CURRENT_PRODUCTS, ["product_id"], recency)
     for receipts in batches:
         changes = receipts.select("product_id", *PRODUCT_ATTRIBUTES, *recency)
-        changes = with_bucket(changes.dropna(subset="product_id"), "product_id")
-        store.merge(CURRENT_PRODUCTS, changes, BUCKET, keep_latest)
-    return store.read(CURRENT_PRODUCTS).drop(BUCKET)
+        products.upsert(changes.dropna(subset="product_id"))
+    return products.read()
 
 
 def upsert_product_dimension(

@@ -73,6 +73,20 @@ RAW_TABLES = {
         "received_at": "timestamp_ntz",
         "payload": "string",
     },
+    "product_terms": {
+        "line_no": "bigint",
+        "product_id": "string",
+        "shelf_life_days": "int",
+        "purchase_cents": "bigint",
+        "sale_cents": "bigint",
+    },
+    "store_capacity": {"line_no": "bigint", "store_id": "string", "capacity_units": "bigint"},
+    "central_supply": {
+        "line_no": "bigint",
+        "product_id": "string",
+        "day_no": "int",
+        "units": "bigint",
+    },
 }
 
 # The header that the stores' systems put on each column of a daily inventory file.
@@ -101,6 +115,7 @@ SYNONYMS = {
     "day": "date",
     "inventory_date": "date",
     "weather_date": "date",
+    "line_no": "row_no",
 }
 
 

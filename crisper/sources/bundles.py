@@ -5,15 +5,25 @@ can be of any size, so it is a folder with one subfolder of JSON lines per secti
 """
 
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crisper.functions.dates import parse_iso_day
 from crisper.functions.numbers import parse_count, parse_measure
-from crisper.functions.text import bare_nan_to_null, blank_to_null, json_object
+from crisper.functions.text import (
+    ANY_LENGTH,
+    bare_nan_to_null,
+    blank_to_null,
+    is_string,
+    json_object,
+    json_outline,
+)
 from crisper.operators.columns import empty_table, evaluated_once
+from crisper.operators.quality import DataQualityError, table_counts
 from crisper.schemas import RAW_TABLES, ddl
+from crisper.session import run_together
 from crisper.sources import files
 
 # Each section's columns, with the JSON key and the type of each.
@@ -44,6 +54,8 @@ SECTIONS = {
 SECOND_KEYS = {"Units_Sold": "Units Sold"}
 LOADED_SECTIONS = ("fact", "dim_products", "dim_dates")
 
+# A JSON string that begins with a brace, and so would pass for an object once it is unquoted.
+_BRACE_IN_QUOTES = r'"(?:\{|\\u007[bB])'
 _PARSERS = {
     "string": blank_to_null,
     "date": parse_iso_day,
@@ -57,16 +69,46 @@ def write_bundle(
 ) -> None:
     """Replace the bundle at `path`. Sections that are not given are written empty.
 
-    The status reads "incomplete" until every section is in place.
+    The status reads "incomplete" until every section is in place, and then lists their rows.
     """
-    files.write_note(spark, f"{path}/status.json", {"status": "incomplete"})
-    for section, fields in SECTIONS.items():
-        rows = sections.get(section)
+
+    def write(section: str) -> int:
+        fields, rows, seen = SECTIONS[section], sections.get(section), Observation()
         if rows is None:
             rows = empty_table(spark, {name: kind for name, (_, kind) in fields.items()})
         keyed = [F.col(name).alias(fields[name][0]) for name in rows.columns if name in fields]
-        rows.select(keyed).write.json(f"{path}/{section}", "overwrite", ignoreNullFields=False)
-    files.write_note(spark, f"{path}/status.json", {"status": status})
+        counted = rows.select(keyed).observe(seen, F.count("*").alias("rows"))
+        counted.write.json(f"{path}/{section}", "overwrite", ignoreNullFields=False)
+        return seen.get["rows"]
+
+    files.write_note(spark, f"{path}/status.json", {"status": "incomplete"})
+    counts = run_together(spark, *[partial(write, section) for section in SECTIONS])
+    note = {"status": status, "rows": dict(zip(SECTIONS, counts))}
+    files.write_note(spark, f"{path}/status.json", note)
+
+
+def find_exports(spark: SparkSession, folder: str) -> list[str]:
+    """The exported bundles at a path: the folder itself, or else those of its subfolders."""
+    if files.exists(spark, f"{folder}/status.json"):
+        return [folder]
+    notes = files.matches(spark, f"{folder}/*/status.json")
+    return [note.removesuffix("/status.json") for note in notes]
+
+
+def read_export(spark: SparkSession, path: str) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """The `LOADED_SECTIONS` of an exported bundle and their row counts.
+
+    An export that was not finished, or whose sections have since lost or gained rows, is refused.
+    """
+    note = files.read_note(spark, f"{path}/status.json") or {}
+    if note.get("status") not in ("ok", "fallback"):
+        raise DataQualityError(f"the export to {path} is incomplete")
+    sections = {name: read_bundle_section(spark, path, name) for name in LOADED_SECTIONS}
+    found = dict(table_counts(sections).select("table_name", "row_count").collect())
+    exported = {name: note.get("rows", found)[name] for name in sections}
+    if found != exported:
+        raise DataQualityError(f"{path} holds the rows {found}, but {exported} were exported")
+    return sections, found
 
 
 def read_bundle_status(spark: SparkSession, path: str) -> str | None:
@@ -77,7 +119,8 @@ def read_bundle_status(spark: SparkSession, path: str) -> str | None:
 def read_bundle_section(spark: SparkSession, path: str, section: str) -> DataFrame:
     """One section of an exported bundle, under the standard column names."""
     fields = SECTIONS[section]
-    return spark.read.json(f"{path}/{section}", ddl(dict(fields.values()))).toDF(*fields)
+    reader = spark.read.options(mode="FAILFAST", **ANY_LENGTH)
+    return reader.json(f"{path}/{section}", ddl(dict(fields.values()))).toDF(*fields)
 
 
 def read_bundle_files(spark: SparkSession, pattern: str) -> DataFrame:
@@ -93,12 +136,19 @@ def read_bundle_files(spark: SparkSession, pattern: str) -> DataFrame:
 
 def split_payloads(bundles: DataFrame) -> DataFrame:
     """Per bundle, whether it is `usable` and the JSON text of each section's entries."""
+    text = bare_nan_to_null(F.col("payload"))
+
+    def without_strings(section: str) -> Column:
+        items = F.col("parsed")[section]
+        kinds = json_outline(text, f"{section} array<variant>")[section]
+        sifted = F.zip_with(items, kinds, lambda item, kind: F.when(~is_string(kind), item))
+        return F.coalesce(F.when(F.col("payload").rlike(_BRACE_IN_QUOTES), sifted), items)
+
     fields = ", ".join(f"{section} array<string>" for section in LOADED_SECTIONS)
-    parsed = json_object(bare_nan_to_null(F.col("payload")), fields)
-    return evaluated_once(bundles, "parsed", parsed).select(
+    return evaluated_once(bundles, "parsed", json_object(text, fields)).select(
         "bundle_id",
         F.col("parsed").isNotNull().alias("usable"),
-        *[F.col("parsed")[section].alias(section) for section in LOADED_SECTIONS],
+        *[without_strings(section).alias(section) for section in LOADED_SECTIONS],
     )
 
 
@@ -111,7 +161,7 @@ def section_entries(payloads: DataFrame, section: str) -> DataFrame:
     """One typed row per object in a section. An unreadable value is null; its entry stays."""
     fields = SECTIONS[section]
     keys = [key for key, _ in fields.values()] + list(SECOND_KEYS.values())
-    as_text = F.from_json("text", ddl(dict.fromkeys(keys, "string")))
+    as_text = F.from_json("text", ddl(dict.fromkeys(keys, "string")), ANY_LENGTH)
 
     def value(key: str, kind: str) -> Column:
         parsed = _PARSERS[kind](F.col(key))

@@ -1,9 +1,13 @@
 """Header CSV in which any text survives: commas, quotes, line breaks and outer spaces.
 
 A quoted line break means that a file can only be read from its start, by one task. Large inputs
-should therefore be folders of files, as the outputs written here are.
+should therefore be folders of files, as the outputs written here are. Where raw files are known to
+have no such breaks, `splittable` lets many tasks share one.
 """
 
+import csv
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +15,8 @@ from crisper.functions.dates import parse_day, parse_iso_day
 from crisper.functions.numbers import ANY_NUMBER, WHOLE_NUMBER
 from crisper.operators.columns import empty_table, match_headers, union_tables
 from crisper.schemas import Columns, ddl, quoted
+from crisper.session import materialize
+from crisper.sources import files
 
 DIALECT = {
     "escape": '"',
@@ -18,6 +24,7 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 MAX_ROWS_PER_FILE = 1_000_000
+HEADER_NOTE = "_header.json"
 
 # The Spark type that holds each kind of column that `infer_kinds` can find.
 KIND_TYPES = {"integer": "bigint", "float": "double", "date": "date", "text": "string"}
@@ -32,24 +39,43 @@ def write_csv(
     """Write a folder of header CSV files, replacing what the folder held."""
     writer = rows.write.options(header=True, maxRecordsPerFile=max_rows_per_file, **DIALECT)
     writer.save(path, "csv", "overwrite", partition_by, partitionOverwriteMode="static")
+    header = [name for name in rows.columns if name != partition_by]
+    files.write_note(rows.sparkSession, f"{path}/{HEADER_NOTE}", header)
+
+
+def written_header(spark: SparkSession, path: str) -> list[str] | None:
+    """The header of a folder that `write_csv` made; None for anything else."""
+    return files.read_note(spark, f"{path}/{HEADER_NOTE}")
 
 
-def read_csv(spark: SparkSession, path: str | list[str], columns: Columns) -> DataFrame:
-    """Those of the declared columns that the files have, matched by header and typed.
+def read_csv(
+    spark: SparkSession,
+    path: str | list[str],
+    columns: Columns,
+    from_scan: Mapping[str, Column] | None = None,
+    header: Sequence[str] | None = None,
+    splittable: bool = False,
+) -> DataFrame:
+    """Those of the declared columns that any of the files has, matched by header and typed.
 
-    Unreadable values become null. All files must share one header; one that does not fails the
-    read instead of shifting its columns.
+    Each file's own header names its columns. One that it lacks is null, as is an unreadable value,
+    and an empty file has no rows. `from_scan` adds columns that may use `_metadata`. A `header`
+    that all files are known to have spares the search for theirs; it is still checked.
     """
-    headers = read_text_columns(spark, path if isinstance(path, str) else path[0]).columns
-    if not headers:
-        return empty_table(spark, columns)
-    found = match_headers(headers, columns)
-    doubles = {header for name, header in found.items() if columns[name] == "double"}
-    schema = {header: "double" if header in doubles else "string" for header in headers}
-    rows = _reader(spark).option("enforceSchema", False).schema(ddl(schema)).csv(path)
-    return rows.select(
-        [typed(F.col(quoted(header)), columns[name]).alias(name) for name, header in found.items()]
-    )
+    paths = [path] if isinstance(path, str) else path
+    added = [column.alias(name) for name, column in (from_scan or {}).items()]
+    reader = _reader(spark).option("multiLine", not splittable)
+    if header is None and len(paths) == 1:
+        header = written_header(spark, paths[0])
+    if header is None:
+        return _read_any_layouts(spark, reader, paths, columns, added)
+
+    found = match_headers(header, columns)
+    doubles = {title for name, title in found.items() if columns[name] == "double"}
+    schema = {title: "double" if title in doubles else "string" for title in header}
+    rows = reader.option("enforceSchema", False).schema(ddl(schema)).csv(paths)
+    values = [typed(F.col(quoted(found[name])), columns[name]).alias(name) for name in found]
+    return rows.select(*added, *values)
 
 
 def typed(field: Column, kind: str) -> Column:
@@ -108,12 +134,67 @@ def infer_kinds(text_rows: DataFrame) -> DataFrame:
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Files that come without a schema, typed by what all their rows hold."""
+    """Files that come without a schema, typed by what all their rows hold.
+
+    Whole numbers that a bigint cannot hold become decimals or, beyond 38 digits, stay text.
+    """
     text_rows = read_text_columns(spark, path)
-    kinds = dict(infer_kinds(text_rows).select("column_name", "kind").collect())
-    values = [F.col(quoted(name)).cast(KIND_TYPES[kinds[name]]) for name in text_rows.columns]
-    return text_rows.select(values)
+    kinds = infer_kinds(text_rows).select("column_name", "kind").collect()
+    types = {name: KIND_TYPES[kind] for name, kind in kinds}
+
+    def narrowest(name: str) -> Column:
+        text = F.col(quoted(name))
+        fitting = [
+            F.when(F.count(text.try_cast(kind)) == F.count(text), kind)
+            for kind in ("bigint", "decimal(38,0)", "string")
+        ]
+        return F.coalesce(*fitting)
+
+    if whole := [name for name, kind in kinds if kind == "integer"]:
+        types.update(zip(whole, text_rows.agg(*map(narrowest, whole)).first()))
+    return text_rows.select([F.col(quoted(name)).cast(types[name]) for name in text_rows.columns])
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(header=True, multiLine=True, **DIALECT)
+
+
+def _read_any_layouts(
+    spark: SparkSession,
+    reader: DataFrameReader,
+    paths: list[str],
+    columns: Columns,
+    added: list[Column],
+) -> DataFrame:
+    """Read all files by position, and let each file's header say which position is which column."""
+    lines = spark.read.text(paths).where(F.trim("value") != "")
+    numbered = lines.select(
+        F.col("_metadata.file_path").alias("_path"),
+        "value",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+    )
+    headers = materialize(numbered.groupBy("_path").agg(F.min_by("value", "place").alias("header")))
+    texts = sorted(row.header for row in headers.select("header").distinct().collect())
+    if not texts:
+        nothing = reader.schema("unused string").csv([]).select(*added)
+        return union_tables(nothing, empty_table(spark, columns))
+    layouts = [next(csv.reader([text], strict=True)) for text in texts]
+    matches = [match_headers(layout, columns) for layout in layouts]
+    fields = [f"_field_{position}" for position in range(max(map(len, layouts)))]
+
+    def value(name: str) -> Column:
+        choices = [
+            F.when(F.col("_layout") == number, F.col(fields[layout.index(found[name])]))
+            for number, (layout, found) in enumerate(zip(layouts, matches), 1)
+            if name in found
+        ]
+        return typed(F.coalesce(*choices), columns[name]).alias(name)
+
+    rows = reader.schema(ddl(dict.fromkeys(fields, "string"))).csv(paths)
+    rows = rows.select(*added, *fields, F.col("_metadata.file_path").alias("_path"))
+    layout_no = F.array_position(F.lit(texts), F.col("header"))
+    layout_of = headers.select("_path", layout_no.alias("_layout"))
+    present = [name for name in columns if any(name in found for found in matches)]
+    # One row per file, fewer than the listing that Spark holds for the scan.
+    joined = rows.join(F.broadcast(layout_of), "_path")
+    return joined.select(*rows.columns[: len(added)], *map(value, present))

@@ -3,7 +3,8 @@
 import json
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -18,6 +19,26 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [found.getPath().toString() for found in system.globStatus(location) or []]
 
 
+def listing(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The `path`, `length` and `modificationTime` of all data files at or below the paths."""
+    return spark.read.load(paths, "binaryFile", recursiveFileLookup=True).drop("content")
+
+
+def fingerprint(spark: SparkSession, pattern: str) -> str:
+    """A value that changes when a file at or below the matching paths is added or rewritten."""
+    entry = F.xxhash64("path", "length", "modificationTime")
+    return str(listing(spark, matches(spark, pattern)).agg(F.bit_xor(entry)).first()[0])
+
+
+def usage(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files below a path, and their bytes."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return 0, 0
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def write_note(spark: SparkSession, path: str, value: Any) -> None:
     """Store a small JSON value, such as the progress of a run."""
     system, location = _resolve(spark, path)

@@ -5,14 +5,25 @@
     promotions_weekly.csv
     inventory/chunk=inventory_chunk_<n>_<yyyy-MM-dd>.csv
 
-Each is written as a folder of files. Single files of these names are read as well, and so are
-chunks that another tool put straight into the folder as `inventory_chunk_*`.
+Each is written as a folder of files. Single files are read as well. So is what other tools put
+straight into the folder: `inventory_chunk_*` as chunks and, for the star schema, every
+`sales*.csv`, `inventory*.csv` and `weather*.csv`.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+from collections.abc import Mapping
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crisper.operators.columns import empty_table, missing_to_null, select_available
+from crisper.operators.columns import (
+    empty_table,
+    missing_to_null,
+    row_bytes,
+    select_available,
+    union_tables,
+)
 from crisper.schemas import (
     CHUNK,
     CHUNK_HEADERS,
@@ -21,7 +32,7 @@ from crisper.schemas import (
     SALES,
     WEEKLY_PROMOTIONS,
 )
-from crisper.session import work_folder
+from crisper.session import materialize, work_folder
 from crisper.sources import files
 from crisper.sources.csv_files import read_csv, write_csv
 
@@ -32,8 +43,8 @@ DATASETS = {
     "promotions_weekly": WEEKLY_PROMOTIONS,
 }
 CHUNK_PREFIX = "inventory_chunk_"
-# A chunk file travels as one event, so it is kept to about 10 MB.
-MAX_ROWS_PER_CHUNK_FILE = 100_000
+# A chunk file travels as one event, so it is kept to about this size.
+CHUNK_FILE_BYTES = 10 * 2**20
 
 
 class ProcessedFolder:
@@ -56,6 +67,30 @@ class ProcessedFolder:
         """Replace a dataset."""
         write_csv(select_available(rows, DATASETS[dataset]), self.location(dataset))
 
+    def find(self, kind: str) -> list[str]:
+        """The paths of the sales, inventory or weather. `x_clean.csv` supersedes `x.csv`."""
+        found = files.matches(self.spark, f"{self.path}/{kind}*.csv")
+        if kind == "inventory":
+            return sorted({*found, *self.chunk_paths()})
+        return [path for path in found if f"{path.removesuffix('.csv')}_clean.csv" not in found]
+
+    def read_sales(self) -> DataFrame:
+        """All sales files as one table."""
+        return missing_to_null(read_csv(self.spark, self.find("sales"), SALES))
+
+    def read_inventory(self) -> DataFrame:
+        """The chunks and all other inventory files as one table."""
+        return self._read_lines(self.find("inventory"))
+
+    def read_weather(self) -> DataFrame | None:
+        """All weather files as one table, or None if there are none."""
+        if not (paths := self.find("weather")):
+            return None
+        rows = read_csv(self.spark, paths, {**CLEAN_WEATHER, "weather_date": "date"})
+        if dates := select_available(rows, ["day", "weather_date"]).columns:
+            rows = rows.withColumn("day", F.coalesce(*dates)).drop("weather_date")
+        return missing_to_null(rows)
+
     @property
     def chunk_folder(self) -> str:
         return f"{self.path}/inventory"
@@ -63,7 +98,8 @@ class ProcessedFolder:
     @property
     def chunk_pattern(self) -> str:
         """The glob that matches every chunk and nothing else."""
-        return f"{self.path}/{{{CHUNK_PREFIX}*,inventory/chunk={CHUNK_PREFIX}*}}"
+        own = f"inventory/chunk={CHUNK_PREFIX}*,inventory/delivery_*/chunk={CHUNK_PREFIX}*"
+        return f"{self.path}/{{{CHUNK_PREFIX}*,{own}}}"
 
     def chunk_paths(self) -> list[str]:
         """The path of each chunk."""
@@ -71,32 +107,95 @@ class ProcessedFolder:
 
     def read_chunks(self) -> DataFrame:
         """All chunks as one table with each row's `chunk_name`; typed and empty without any."""
-        if not (paths := self.chunk_paths()):
-            return empty_table(self.spark, {"chunk_name": "string", **CHUNK})
-        rows = read_csv(self.spark, paths, CHUNK)
         chunk_name = F.substring_index(chunk_file_name(), "/", 1)
-        return missing_to_null(rows.select(chunk_name.alias("chunk_name"), "*"))
-
-    def write_chunks(
-        self, lines: DataFrame, max_rows_per_file: int = MAX_ROWS_PER_CHUNK_FILE
-    ) -> None:
-        """Replace the chunks by one per day of the dated lines, numbered by first appearance.
+        return self._read_lines(self.chunk_paths(), chunk_name=chunk_name)
 
-        The numbering sees one row per calendar day. Rebalancing gives a small day one file and
-        spreads a large day over several tasks.
-        """
+    def write_chunks(self, lines: DataFrame, file_bytes: int = CHUNK_FILE_BYTES) -> None:
+        """Replace the chunks by one per day of the dated lines, numbered by first appearance."""
         if foreign := files.matches(self.spark, f"{self.path}/{CHUNK_PREFIX}*"):
             raise FileExistsError(f"{foreign[0]} would be read along with the new chunks")
-        first_lines = lines.groupBy("day").agg(F.min("line_no").alias("first_line"))
-        number = F.row_number().over(Window.orderBy("first_line")) - 1
-        name = F.concat(F.lit(CHUNK_PREFIX), number, F.lit("_"), "day", F.lit(".csv"))
-        names = F.broadcast(first_lines.select("day", name.alias("chunk")))
-        by_day = select_available(lines, CHUNK).hint("rebalance", "day")
-        rows = by_day.join(names, "day").withColumnsRenamed(CHUNK_HEADERS)
-        write_csv(rows, self.chunk_folder, "chunk", max_rows_per_file)
+        self._deliver(lines, {"names": {}, "rows": 0, "deliveries": 0}, file_bytes)
+
+    def add_chunks(self, lines: DataFrame, file_bytes: int = CHUNK_FILE_BYTES) -> None:
+        """Write, as further files, those of the dated lines that the chunks do not hold yet.
+
+        Repeats count: of three equal lines, one is added if the chunks have two. No finished file
+        is rewritten, and a call that was stopped is simply made again.
+        """
+        written = files.read_note(self.spark, self._chunk_note)
+        if written is None:
+            self.write_chunks(lines, file_bytes)
+            return
+        days = {row[0] for row in lines.select(F.col("day").cast("string")).distinct().collect()}
+        unfinished = f"/delivery_{written['deliveries']}/"
+        paths = [
+            path
+            for path in self.chunk_paths()
+            if unfinished not in path and path.removesuffix(".csv").rpartition("_")[2] in days
+        ]
+        offered = _standard(lines)
+        unseen = offered.exceptAll(_standard(self._read_lines(paths)))
+        self._deliver(materialize(unseen).withColumn("line_no", F.lit(0)), written, file_bytes)
+
+    def chunk_rows(self) -> int:
+        """How many lines were written into the chunks."""
+        return files.read_note(self.spark, self._chunk_note)["rows"]
+
+    @property
+    def _chunk_note(self) -> str:
+        return f"{self.chunk_folder}/_chunks.json"
+
+    def _read_lines(self, paths: list[str], **from_scan: Column) -> DataFrame:
+        own = [path for path in paths if f"/chunk={CHUNK_PREFIX}" in path]
+        layouts = ((own, list(CHUNK_HEADERS.values())), (sorted({*paths} - {*own}), None))
+        tables = [
+            read_csv(self.spark, some, CHUNK, from_scan, header) for some, header in layouts if some
+        ]
+        if not tables:
+            return empty_table(self.spark, {**dict.fromkeys(from_scan, "string"), **CHUNK})
+        return missing_to_null(union_tables(*tables))
+
+    def _deliver(self, lines: DataFrame, written: Mapping, file_bytes: int) -> None:
+        """Write lines as the next delivery, and then note that it is complete.
+
+        One row per calendar day is collected. Rebalancing gives a small day one file and spreads a
+        large day over several tasks.
+        """
+        rows = _standard(lines)
+        sizes = lines.groupBy(F.col("day").cast("string").alias("day")).agg(
+            F.min("line_no").alias("first_line"),
+            F.count("*").alias("lines"),
+            F.sum(row_bytes(select_available(lines, CHUNK))).alias("size"),
+        )
+        days = sorted(sizes.collect(), key=lambda day: (day.first_line or 0, day.day))
+        names = dict(written["names"])
+        for day in days:
+            names.setdefault(day.day, f"{CHUNK_PREFIX}{len(names)}_{day.day}.csv")
+        chunks = pa.table({"day": [*names], "chunk": [*names.values()]})
+        named = self.spark.createDataFrame(chunks, "day string, chunk string")
+        rows = rows.hint("rebalance", "day").withColumn("day", F.col("day").cast("string"))
+        rows = rows.join(F.broadcast(named), "day")
+        # Files are cut by their number of rows: with room to spare, and with long rows mixed in.
+        widest = max((day.size / day.lines for day in days), default=1)
+        per_file = math.ceil(0.8 * file_bytes / widest)
+        if any(day.lines > per_file for day in days):
+            rows = rows.sortWithinPartitions("chunk", F.hash(F.monotonically_increasing_id()))
+        number = written["deliveries"]
+        folder = f"{self.chunk_folder}/delivery_{number}" if number else self.chunk_folder
+        write_csv(rows.withColumnsRenamed(CHUNK_HEADERS), folder, "chunk", per_file)
+        total = written["rows"] + sum(day.lines for day in days)
+        note = {"names": names, "rows": total, "deliveries": number + 1}
+        files.write_note(self.spark, self._chunk_note, note)
 
 
 def chunk_file_name() -> Column:
     """In a scan of chunk files, the file's path from its chunk's name on."""
     rest = F.substring_index("_metadata.file_path", CHUNK_PREFIX, -1)
     return F.concat(F.lit(CHUNK_PREFIX), rest)
+
+
+def _standard(lines: DataFrame) -> DataFrame:
+    """Exactly the columns of a chunk; those that the lines lack are null."""
+    absent = {name: kind for name, kind in CHUNK.items() if name not in lines.columns}
+    nulls = {name: F.lit(None).cast(kind) for name, kind in absent.items()}
+    return lines.withColumns(nulls).select(*CHUNK)

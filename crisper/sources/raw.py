@@ -3,36 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crisper.operators.columns import match_headers
+from crisper.operators.columns import match_headers, select_available
 from crisper.operators.ordering import number_rows
-from crisper.schemas import RAW_TABLES, quoted
+from crisper.schemas import RAW_TABLES, Columns, quoted
 from crisper.session import materialize
 from crisper.sources import files
 from crisper.sources.csv_files import read_csv
 
+# Set this to true if no raw CSV file has a line break inside quotes, to read each with many tasks.
+SPLITTABLE_SETTING = "spark.crisper.splittableCsv"
 
-def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A raw table under the standard column names. A column that it lacks is left out."""
-    columns = RAW_TABLES[table]
+
+def has_raw(spark: SparkSession, folder: str, table: str) -> bool:
+    """Whether the folder holds the table in either format."""
+    return any(files.exists(spark, f"{folder}/{table}.{kind}") for kind in ("parquet", "csv"))
+
+
+def read_raw(
+    spark: SparkSession, folder: str, table: str, columns: Columns | None = None
+) -> DataFrame:
+    """A raw table under the standard column names. A column that it lacks is left out.
+
+    CSV without line numbers is numbered by file name, and then by place in the file.
+    """
+    columns = columns or RAW_TABLES[table]
     if files.exists(spark, path := f"{folder}/{table}.parquet"):
         rows = spark.read.parquet(path)
         found = match_headers(rows.columns, columns)
         return rows.selectExpr(
             *[f"cast({quoted(header)} as {columns[name]}) {name}" for name, header in found.items()]
         )
-    if files.exists(spark, path := f"{folder}/{table}.csv"):
-        rows = read_csv(spark, path, columns)
-        unnumbered = "line_no" in columns and "line_no" not in rows.columns
-        return _number_lines(rows) if unnumbered else rows
-    raise FileNotFoundError(f"{folder} holds neither {table}.parquet nor {table}.csv")
-
-
-def _number_lines(rows: DataFrame) -> DataFrame:
-    """Number records by file name, then place in the file. One task reads each file in order."""
-    placed = rows.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.monotonically_increasing_id().alias("_place"),
-    )
-    numbered = number_rows(materialize(placed), ["_file", "_place"], "line_no")
-    return numbered.select("line_no", *rows.columns)
+    if not files.exists(spark, path := f"{folder}/{table}.csv"):
+        raise FileNotFoundError(f"{folder} holds neither {table}.parquet nor {table}.csv")
+    place = {
+        "_file": F.col("_metadata.file_path"),
+        "_block_start": F.col("_metadata.file_block_start"),
+        "_place": F.monotonically_increasing_id(),
+    }
+    splittable = spark.conf.get(SPLITTABLE_SETTING, "false").lower() == "true"
+    rows = read_csv(spark, path, columns, place, splittable=splittable)
+    if "line_no" in columns and "line_no" not in rows.columns:
+        rows = number_rows(materialize(rows), list(place), "line_no")
+    return select_available(rows, columns)

@@ -10,7 +10,6 @@ One job writes to a table at a time.
 import re
 from collections.abc import Callable, Sequence
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +21,12 @@ from crisper.sources import files
 
 SAVE_MODES = {"replace": "overwrite", "append": "append"}
 LOAD_ID = "load_id"
-BUCKET = "bucket"
-# Part of the stored layout: tables must be rebuilt if it changes.
-BUCKETS = 16
+MONTH = "month_no"
 
 _BEING_REPLACED = "being replaced"
 
+Reshape = Callable[[DataFrame], DataFrame]
+
 
 class Store:
     """Tables under one root on any Hadoop file system; without a root, a fresh, empty store."""
@@ -45,11 +44,11 @@ class Store:
         return files.exists(self.spark, self.path(table)) and self._note(table) != _BEING_REPLACED
 
     def read(self, table: str) -> DataFrame:
-        """All rows of a table."""
-        return self.read_loads(table).drop(LOAD_ID)
+        """All rows of a table, without the columns that only serve its layout."""
+        return self.read_loads(table).drop(LOAD_ID, MONTH)
 
     def read_loads(self, table: str) -> DataFrame:
-        """Like `read`, keeping the `load_id` of rows that were written by `append_once`."""
+        """Like `read`, keeping `load_id` and `month_no` where the table has them."""
         schema, _ = self._description(table)
         rows = self.spark.read.load(self.path(table), self.file_format, schema)
         return rows.select(schema.names) if schema else rows
@@ -57,26 +56,35 @@ class Store:
     def read_partitions(self, table: str, column: str, values: Sequence[Any]) -> DataFrame:
         """The rows of some partitions. The files of the others are not even listed."""
         schema, layout = self._description(table)
-        if layout != [column]:
+        if layout[:1] != [column]:
             raise ValueError(f"{table} is partitioned by {layout}, not by {[column]}")
         folders = [self._partition_path(table, column, value) for value in values]
         present = [folder for folder in folders if files.exists(self.spark, folder)]
         return self._read_paths(table, present, schema)
 
+    def layout(self, table: str) -> list[str]:
+        """The columns that the table's folders are named after."""
+        return self._description(table)[1]
+
     def write(
         self, table: str, rows: DataFrame, mode: str = "replace", partition_by: str | None = None
     ) -> None:
         """Replace a table, even by no rows, or append to it. A missing table is created."""
+        layout = [partition_by] if partition_by else []
+        if mode == "append" and not layout:
+            layout = [name for name in self.layout(table) if name != LOAD_ID]
+        self.write_unshuffled(table, _clustered(rows, layout), mode, layout)
+
+    def write_unshuffled(self, table: str, rows: DataFrame, mode: str, layout: list[str]) -> None:
+        """Like `write`, for layouts of so few partitions that every task may write to each."""
         if mode not in SAVE_MODES:
             raise ValueError(f"mode must be one of {sorted(SAVE_MODES)}, not {mode!r}")
         self.recover(table)
-        layout = [partition_by] if partition_by else []
         if mode == "append":
-            layout = layout or [name for name in self._description(table)[1] if name != LOAD_ID]
             self._extend_description(table, rows.schema, layout)
         else:
             files.write_note(self.spark, self._note_path(table), _BEING_REPLACED)
-        _clustered(rows, layout).write.save(
+        rows.write.save(
             self.path(table),
             self.file_format,
             SAVE_MODES[mode],
@@ -87,23 +95,23 @@ class Store:
             self._describe(table, rows.schema, layout)
 
     def publish(self, table: str, rows: DataFrame, mode: str = "replace") -> DataFrame:
-        """Write rows and return them as stored, without any that the table held before."""
-        older = set(self.read(table).inputFiles()) if mode == "append" and self.has(table) else None
+        """Write rows and return them as written, without any that the table held before."""
+        if mode == "replace":
+            self.write(table, rows)
+            return self.read(table)
+        rows = materialize(rows)
         self.write(table, rows, mode)
-        stored = self.read(table)
-        if not older:
-            return stored
-        added = [unquote(path) for path in stored.inputFiles() if path not in older]
-        return self._read_paths(table, added, stored.schema)
+        return rows
 
     def append_once(
-        self, table: str, rows: DataFrame, load_id: str, partition_by: str | None = None
+        self, table: str, rows: DataFrame, load_id: int | str, partition_by: str | None = None
     ) -> None:
         """Append the rows of one load. Repeating the load overwrites them and adds nothing."""
-        layout = [partition_by] if partition_by else []
-        tagged = _clustered(rows, layout).withColumn(LOAD_ID, F.lit(load_id))
-        self._extend_description(table, tagged.schema, [*layout, LOAD_ID])
-        self._overwrite_partitions(table, tagged, [*layout, LOAD_ID])
+        layout = [partition_by, LOAD_ID] if partition_by else [LOAD_ID]
+        tagged = rows.withColumn(LOAD_ID, F.lit(load_id))
+        self.recover(table)
+        self._extend_description(table, tagged.schema, layout)
+        self._overwrite_partitions(table, tagged, layout)
 
     def replace_partitions(
         self, table: str, rows: DataFrame, column: str, values: Sequence[Any]
@@ -111,28 +119,31 @@ class Store:
         """Make `rows` the whole content of the given partitions, leaving all others untouched.
 
         The rows may derive from the table itself. They are staged before any file is replaced,
-        so a swap that is stopped halfway is completed by the next change to the table.
+        so a swap that is stopped halfway is completed by the next change to the table. In a table
+        of loads, a partition that keeps any rows must keep some of each of its loads.
         """
         self.recover(table)
         is_new = not self.has(table)
-        self._extend_description(table, rows.schema, [column])
-        rows = _clustered(rows, [column])
+        layout = [column, LOAD_ID] if LOAD_ID in rows.columns else [column]
+        self._extend_description(table, rows.schema, layout)
         if is_new:
-            self._overwrite_partitions(table, rows, [column])
+            self._overwrite_partitions(table, _clustered(rows, [column]), layout)
         elif values:
-            names = [_folder_name(value) for value in values]
-            staged = rows.sortWithinPartitions(column)
-            staged.write.save(self._staging(table), self.file_format, "overwrite")
-            files.write_note(self.spark, self._swap_path(table), names)
-            self.recover(table)
-
-    def merge(
-        self,
-        table: str,
-        changes: DataFrame,
-        column: str,
-        combine: Callable[[DataFrame], DataFrame],
-    ) -> list[Any]:
+            self.stage(table, _clustered(rows, [column]).sortWithinPartitions(column))
+            self.swap(table, values)
+
+    def stage(self, table: str, rows: DataFrame) -> DataFrame:
+        """Set rows aside for `swap`, and return them as read back."""
+        self.recover(table)
+        rows.write.save(self._staging(table), self.file_format, "overwrite")
+        return self.spark.read.load(self._staging(table), self.file_format, rows.schema)
+
+    def swap(self, table: str, values: Sequence[Any], arrange: Reshape | None = None) -> None:
+        """Put the staged rows in place of the given partitions; `arrange` deals them into tasks."""
+        files.write_note(self.spark, self._swap_path(table), list(map(_folder_name, values)))
+        self.recover(table, arrange)
+
+    def merge(self, table: str, changes: DataFrame, column: str, combine: Reshape) -> list[Any]:
         """Fold changes into the partitions that they touch, and return those partitions' values.
 
         `combine` gets the stored rows and the changes together and returns the rows to keep. It
@@ -148,15 +159,17 @@ class Store:
         self.replace_partitions(table, combine(together), column, touched)
         return touched
 
-    def recover(self, table: str) -> None:
+    def recover(self, table: str, arrange: Reshape | None = None) -> None:
         """Complete the table's staged partition swap, if one is open."""
         values = files.read_note(self.spark, self._swap_path(table))
         if not values:
             return
-        schema, [column] = self._description(table)
+        schema, layout = self._description(table)
+        column = layout[0]
         staged = self.spark.read.load(self._staging(table), self.file_format, schema)
-        self._overwrite_partitions(table, staged, [column])
-        for value in set(values) - {str(value) for value in distinct_values(staged, column)}:
+        self._overwrite_partitions(table, arrange(staged) if arrange else staged, layout)
+        filled = distinct_values(staged.select(F.col(column).cast("string")), column)
+        for value in set(values) - set(filled):
             if files.exists(self.spark, folder := self._partition_path(table, column, value)):
                 staged.drop(column).where(F.lit(False)).write.save(
                     folder, self.file_format, "overwrite"
@@ -218,11 +231,6 @@ def distinct_values(rows: DataFrame, partition_column: str) -> list[Any]:
     return [row[0] for row in rows.select(partition_column).distinct().collect()]
 
 
-def with_bucket(rows: DataFrame, key: str) -> DataFrame:
-    """Add the partition column of a table that has no date to be laid out by."""
-    return rows.withColumn(BUCKET, F.pmod(F.hash(key), F.lit(BUCKETS)))
-
-
 def _folder_name(value: Any) -> str:
     """A partition value as Spark spells it in a path. Values that it would escape are refused."""
     if value is None or not re.fullmatch("[A-Za-z0-9_-]+", str(value)):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crisper.functions.numbers import total
-from crisper.functions.text import csv_records
+from crisper.functions.text import ANY_LENGTH, csv_records
 from crisper.inputs import Inputs
 from crisper.operators.columns import empty_table
 from crisper.schemas import CHUNK
@@ -27,11 +27,13 @@ def decode_chunk_events(events: DataFrame) -> DataFrame:
     """Every record of the published files, typed, with its `file`.
 
     Unlike the stores' feed these files are well-formed, so quoted line breaks are honoured and no
-    record is rejected, not even one without ids.
+    record is rejected, not even one without ids. An event that cannot be decoded fails the job.
     """
-    opened = events.select(F.inline(F.array(F.from_json("value", "file string, data string"))))
+    content = F.from_json("value", "file string, data string", {**ANY_LENGTH, "mode": "FAILFAST"})
+    data = F.coalesce("data", F.raise_error("a published event holds no data"))
+    records = split_lines(events.select(F.inline_outer(F.array(content))), csv_records(data))
     values = [typed(F.col(f"{name}_text"), kind).alias(name) for name, kind in CHUNK.items()]
-    return split_lines(opened, csv_records(F.col("data"))).select("file", *values)
+    return records.dropna(subset="line_pos").select("file", *values)
 
 
 def publish_chunks(
@@ -95,10 +97,8 @@ def stream_publish_chunks(
 ) -> DataFrame:
     """Split the inventory into daily chunks and publish each file as one event, exactly once.
 
-    A restart keeps the chunks that it finds complete, since rewritten files would count as new.
+    A later call keeps the files that it finds, and sends only the lines that are new since.
     """
     processed = ProcessedFolder(spark, processed_dir)
-    if not files.exists(spark, complete := f"{processed.chunk_folder}/_COMPLETE"):
-        processed.write_chunks(Inputs(spark, data_dir).perishable_lines)
-        files.write_note(spark, complete, True)
+    processed.add_chunks(Inputs(spark, data_dir).perishable_lines)
     return publish_processed(spark, processed.path, sink_dir)

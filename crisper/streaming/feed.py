@@ -10,9 +10,11 @@ from crisper.functions.dates import parse_day
 from crisper.functions.numbers import parse_plain_number
 from crisper.functions.text import (
     ascii_lower,
+    blank_to_null,
     csv_fields,
+    is_string,
     json_object,
-    json_string,
+    json_outline,
     text_lines,
     with_value,
 )
@@ -24,14 +26,22 @@ from crisper.schemas import CHUNK, CHUNK_HEADERS, LISTING_DAY, SYNONYMS
 VERSION = ["message_id", "line_pos"]
 
 _NUMBERS = {name: kind for name, kind in CHUNK.items() if kind not in ("string", "date")}
+# How the text of a JSON value begins if that is no string.
+_MAYBE_NO_STRING = r"\A(?:[-0-9\[{]|true|false)"
 
 
 def open_envelopes(messages: DataFrame) -> DataFrame:
     """Each message once, with its `file_name` and `data`, and whether it has both (`usable`)."""
-    parsed = json_object(F.col("body"), "file variant, data variant")
+
+    def text_of(key: str) -> Column:
+        text = F.col("parsed")[key]
+        was_string = is_string(json_outline(F.col("body"), f"{key} variant")[key])
+        return F.when(~F.left(text, F.lit(5)).rlike(_MAYBE_NO_STRING) | was_string, text)
+
+    parsed = json_object(F.col("body"), "file string, data string")
     content = F.struct(
-        json_string(F.col("parsed.file")).alias("file_name"),
-        json_string(F.col("parsed.data")).alias("data"),
+        blank_to_null(text_of("file")).alias("file_name"),
+        blank_to_null(text_of("data")).alias("data"),
     )
     opened = evaluated_once(messages.dropDuplicates(["message_id"]), "parsed", parsed)
     usable = F.col("file_name").isNotNull() & F.col("data").isNotNull()
@@ -41,13 +51,14 @@ def open_envelopes(messages: DataFrame) -> DataFrame:
 def split_lines(files: DataFrame, lines: Column) -> DataFrame:
     """One row per non-empty line after the header, with the text that it has for each column.
 
-    Adds `line_pos`, `raw_text`, `fits_header` and one `<column>_text` per inventory column.
+    Adds `line_pos`, `raw_text`, `fits_header` and one `<column>_text` per inventory column. A
+    file without any lines gives one row in which all of these are null.
     """
     headed = evaluated_once(files, "lines", lines).select(
         "*", F.inline(F.array(_layout(F.get("lines", 0))))
     )
-    exploded = headed.select("*", F.posexplode("lines").alias("line_pos", "raw_text")).where(
-        (F.col("line_pos") > 0) & (F.col("raw_text") != "")
+    exploded = headed.select("*", F.posexplode_outer("lines").alias("line_pos", "raw_text")).where(
+        F.isnull("line_pos") | ((F.col("line_pos") > 0) & (F.col("raw_text") != ""))
     )
     texts = [
         f"nullif(get(fields, get(positions, {number})), '') AS {name}_text"
@@ -59,21 +70,27 @@ def split_lines(files: DataFrame, lines: Column) -> DataFrame:
 
 
 def screen_lines(envelopes: DataFrame) -> DataFrame:
-    """Every non-empty data line, typed. One that cannot be used has a `reason` and `raw_text`."""
+    """Every non-empty data line, typed. One that cannot be used has a `reason` and `raw_text`.
+
+    An unusable body counts as a bad line 0.
+    """
     text = {name: F.col(f"{name}_text") for name in CHUNK}
     numbers = {name: parse_plain_number(text[name], kind) for name, kind in _NUMBERS.items()}
     values = {**text, **numbers, "day": parse_day(text["day"])}
     unreadable = [text[name].isNotNull() & F.col(name).isNull() for name in _NUMBERS]
     reason = (
-        F.when(~F.col("fits_header"), "field_count")
+        F.when(~F.col("usable"), "bad_body")
+        .when(~F.col("fits_header"), "field_count")
         .when(F.col("day").isNull(), "bad_date")
         .when(F.col("store_id").isNull() | F.col("product_id").isNull(), "missing_id")
         .when(reduce(or_, unreadable), "bad_number")
     )
-    lines = split_lines(envelopes.where("usable"), text_lines(F.col("data"))).withColumns(values)
-    rejected_text = F.when(F.col("reason").isNotNull(), F.col("raw_text")).alias("raw_text")
+    envelopes = evaluated_once(envelopes, "bad_body", F.when(~F.col("usable"), F.col("body")))
+    lines = split_lines(envelopes, F.when(F.col("usable"), text_lines(F.col("data"))))
+    lines = lines.withColumns({**values, "line_pos": F.coalesce("line_pos", F.lit(0))})
+    rejected_text = F.when(F.isnotnull("reason"), F.coalesce("raw_text", "bad_body"))
     return evaluated_once(lines, "reason", reason).select(
-        *VERSION, "file_name", "enqueued_at", *CHUNK, "reason", rejected_text
+        *VERSION, "file_name", "enqueued_at", *CHUNK, "reason", rejected_text.alias("raw_text")
     )
 
 
@@ -82,15 +99,9 @@ def accepted(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("reason").isNull()).drop("reason", "raw_text")
 
 
-def rejected(envelopes: DataFrame, lines: DataFrame) -> DataFrame:
-    """The unusable bodies, as line 0, and the bad lines, each with its reason and text."""
-    bodies = envelopes.where(~F.col("usable")).select(
-        "message_id",
-        F.lit(0).alias("line_pos"),
-        F.lit("bad_body").alias("reason"),
-        F.col("body").alias("raw_text"),
-    )
-    return bodies.union(lines.where(F.col("reason").isNotNull()).select(bodies.columns))
+def rejected(lines: DataFrame, *keep: str) -> DataFrame:
+    """The screened lines that cannot be used, each with its reason, its text and `keep`."""
+    return lines.where(F.col("reason").isNotNull()).select(*VERSION, "reason", "raw_text", *keep)
 
 
 def feed_rows(messages: DataFrame) -> DataFrame:

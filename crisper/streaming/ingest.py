@@ -5,30 +5,50 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crisper.functions.numbers import total
 from crisper.schemas import CHUNK
 from crisper.session import materialize, run_together
-from crisper.sources.store import LOAD_ID, Store
+from crisper.sources import files
+from crisper.sources.compaction import compact, partition_files
+from crisper.sources.store import Store, distinct_values
 from crisper.streaming.feed import VERSION, accepted, open_envelopes, rejected, screen_lines
 from crisper.streaming.runner import Pace, consume_feed
 
 FEED_INVENTORY = "feed_inventory"
 DEAD_LETTERS = "dead_letters"
 SEEN_MESSAGES = "seen_messages"
+# A redelivery equals its original, so it is looked for only among the messages of this day.
+ENQUEUED_ON = "enqueued_on"
 
 
-def ingest_batch(store: Store, messages: DataFrame, batch_id: int) -> None:
-    """Store the good rows and the rejects of the messages that no other batch has brought."""
-    load_id = str(batch_id)
-    envelopes = open_envelopes(_unseen(store, messages, load_id))
-    lines = materialize(screen_lines(envelopes))
-    rows = accepted(lines).select(*VERSION, "file_name", *CHUNK)
+def ingest_batch(store: Store, messages: DataFrame) -> None:
+    """Store the good rows and the rejects of the messages that no earlier batch has brought.
+
+    If the batch before was stopped halfway, rows that are stored already are not stored again.
+    """
+    mark = f"{store.root}/_checkpoints/ingest.finished"
+    may_repeat = not files.read_note(store.spark, mark)
+    files.write_note(store.spark, mark, False)
+
+    enqueued_on = F.col("enqueued_at").cast("date")
+    messages = messages.withColumn(ENQUEUED_ON, enqueued_on)
+    unseen = _not_stored(store, SEEN_MESSAGES, messages, ENQUEUED_ON, ["message_id"])
+    lines = materialize(screen_lines(open_envelopes(unseen))).withColumn(ENQUEUED_ON, enqueued_on)
+
+    def append(table: str, rows: DataFrame, column: str) -> None:
+        fresh = _not_stored(store, table, rows, column, VERSION) if may_repeat else rows
+        store.write(table, fresh, "append", column)
+
+    inventory_rows = accepted(lines).select(*VERSION, "file_name", *CHUNK)
     run_together(
         store.spark,
-        lambda: store.append_once(FEED_INVENTORY, rows, load_id, partition_by="day"),
-        lambda: store.append_once(DEAD_LETTERS, rejected(envelopes, lines), load_id),
+        lambda: append(FEED_INVENTORY, inventory_rows, "day"),
+        lambda: append(DEAD_LETTERS, rejected(lines, ENQUEUED_ON), ENQUEUED_ON),
     )
-    # Last, because the writes above read the ledger.
-    store.append_once(SEEN_MESSAGES, messages.select("message_id").distinct(), load_id)
+    # Last, because a message that is in the ledger is never looked at again.
+    ids = unseen.select("message_id", ENQUEUED_ON)
+    store.write(SEEN_MESSAGES, ids, "append", ENQUEUED_ON)
+    files.write_note(store.spark, mark, True)
 
 
 def stream_ingest_inventory(
@@ -42,20 +62,56 @@ def stream_dead_letters(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Ingest the feed and return all that could not be used, so that stores can resend it."""
-    return _ingest(Store(spark, store_dir), data_dir, pace).read(DEAD_LETTERS)
+    return _ingest(Store(spark, store_dir), data_dir, pace).read(DEAD_LETTERS).drop(ENQUEUED_ON)
+
+
+def compact_feed_store(
+    spark: SparkSession, store_dir: str, file_bytes: int = 32 * 2**20
+) -> DataFrame:
+    """Merge the small files that batches left in a store, and sum up its feed inventory per day.
+
+    Afterwards, each day has at most one file under `file_bytes`. The dead letters and the ledger of
+    messages are compacted too. Stop the ingestion meanwhile; it resumes where it was.
+    """
+    store = Store(spark, store_dir)
+    if not store.has(FEED_INVENTORY):
+        raise FileNotFoundError(f"{store_dir} holds no {FEED_INVENTORY}")
+
+    def file_counts(name: str) -> DataFrame:
+        counts = partition_files(store, FEED_INVENTORY, file_bytes)
+        return materialize(counts.selectExpr("date(value) AS day", f"files AS {name}"))
+
+    store.recover(FEED_INVENTORY)
+    before = file_counts("files_before")
+    tables = filter(store.has, (FEED_INVENTORY, DEAD_LETTERS, SEEN_MESSAGES))
+    run_together(spark, *[partial(compact, store, table, file_bytes) for table in tables])
+    return feed_totals(store).join(before, "day").join(file_counts("files_after"), "day")
+
+
+def feed_totals(store: Store) -> DataFrame:
+    """The rows, messages and sales that the stored feed inventory holds for each day."""
+    return (
+        store.read(FEED_INVENTORY)
+        .groupBy("day")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("message_id").alias("messages"),
+            total("units_sold").alias("units_sold"),
+        )
+    )
 
 
 def _ingest(store: Store, data_dir: str, pace: Pace) -> Store:
-    consume_feed(store, "ingest", data_dir, partial(ingest_batch, store), pace)
+    consume_feed(store, "ingest", data_dir, lambda batch, _: ingest_batch(store, batch), pace)
     return store
 
 
-def _unseen(store: Store, messages: DataFrame, load_id: str) -> DataFrame:
-    """Drop redeliveries. Ids mostly rise, so the id range skips nearly all of the ledger's data."""
-    if not store.has(SEEN_MESSAGES):
-        return messages
-    lowest, highest = messages.agg(F.min("message_id"), F.max("message_id")).first()
-    seen = store.read_loads(SEEN_MESSAGES).where(
-        (F.col(LOAD_ID) != load_id) & F.col("message_id").between(lowest, highest)
-    )
-    return messages.dropDuplicates(["message_id"]).join(seen, "message_id", "left_anti")
+def _not_stored(
+    store: Store, table: str, rows: DataFrame, column: str, keys: list[str]
+) -> DataFrame:
+    """The rows whose keys the table lacks. Only the partitions that they fall into are read."""
+    if not store.has(table):
+        return rows
+    store.recover(table)
+    stored = store.read_partitions(table, column, distinct_values(rows, column))
+    return rows.join(stored, keys, "left_anti")

@@ -1,7 +1,9 @@
 """Alerts and figures that follow the feed. A batch recomputes only the days that it touches."""
 
+from collections.abc import Sequence
 from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,13 +105,13 @@ def stream_rolling_sales(
     def refresh(days: list[date], lines_of: LinesOf) -> None:
         starts = _shifted(days, range(1 - PERIOD_DAYS, 1))
         covered = lines_of(_shifted(starts, range(PERIOD_DAYS)))
-        periods = rolling_periods(covered).where(F.col("period_start").isin(starts))
+        periods = rolling_periods(covered).where(F.col("period_start").cast("string").isin(starts))
         store.replace_partitions(ROLLING_SALES, periods, "period_start", starts)
 
     follow_current_lines(store, "rolling", data_dir, ["units_sold"], refresh, pace)
     return store.read(ROLLING_SALES)
 
 
-def _shifted(days: list[date], offsets: range) -> list[date]:
-    ordinals = {day.toordinal() + offset for day in days for offset in offsets}
-    return [date.fromordinal(n) for n in sorted(ordinals) if 1 <= n <= date.max.toordinal()]
+def _shifted(days: Sequence[date | str], offsets: range) -> list[str]:
+    """The days moved by each offset, as text, since a period may start before Python's year 1."""
+    return sorted({str(np.datetime64(day) + offset) for day in days for offset in offsets})

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crisper.operators.inventory import closing_stock
-from crisper.operators.ordering import latest
 from crisper.schemas import CHUNK, LISTING, LISTING_DAY
-from crisper.sources.store import BUCKET, Store, distinct_values, with_bucket
+from crisper.sources.latest_rows import LatestRows
+from crisper.sources.store import Store, distinct_values
 from crisper.streaming.feed import (
     VERSION,
     accepted,
@@ -101,13 +101,12 @@ def stream_latest_stock(
 ) -> DataFrame:
     """Keep the latest known stock of every listing; a late file never overwrites a newer day."""
     store = Store(spark, store_dir)
-    keep_latest = partial(latest, keys=LISTING, order=["day", *VERSION])
+    stock = LatestRows(store, LATEST_STOCK, LISTING, ["day", *VERSION])
 
     def upsert(messages: DataFrame, _: int) -> None:
-        changes = feed_rows(messages).select(*LISTING_DAY, *VERSION, *STOCK_COUNTS)
-        store.merge(LATEST_STOCK, with_bucket(changes, "store_id"), BUCKET, keep_latest)
+        stock.upsert(feed_rows(messages).select(*LISTING_DAY, *VERSION, *STOCK_COUNTS))
 
     consume_feed(store, "stock", data_dir, upsert, pace)
-    return store.read(LATEST_STOCK).select(
+    return stock.read().select(
         *LISTING_DAY, "message_id", *STOCK_COUNTS, closing_stock().alias("closing_stock")
     )

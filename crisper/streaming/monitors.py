@@ -9,7 +9,9 @@ from crisper.streaming.feed import feed_rows
 from crisper.streaming.runner import Pace, consume_feed
 
 REPORT_ARRIVALS = "report_arrivals"
+LATE_REPORTS = "late_reports"
 STORE_ACTIVITY = "store_activity"
+STORE_SILENCES = "store_silences"
 
 # A day's file is due on the next day.
 NORMAL_DELAY_DAYS = 1
@@ -19,7 +21,7 @@ SILENCE_HOURS = 48
 def stream_late_chunks(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Per business day, how many stores reported, how many were late and how many resent."""
+    """Keep, per business day, how many stores reported, were late and resent."""
     store = Store(spark, store_dir)
 
     def per_report(rows: DataFrame) -> DataFrame:
@@ -37,26 +39,18 @@ def stream_late_chunks(
             F.col("message_id").alias("first_message"),
             F.col("message_id").alias("last_message"),
         )
-        store.merge(REPORT_ARRIVALS, per_report(sightings), "day", per_report)
+        days = store.merge(REPORT_ARRIVALS, per_report(sightings), "day", per_report)
+        arrivals = store.read_partitions(REPORT_ARRIVALS, "day", days)
+        store.replace_partitions(LATE_REPORTS, _lateness(arrivals), "day", days)
 
     consume_feed(store, "arrivals", data_dir, record, pace)
-    delay = F.datediff(F.col("arrived_at").cast("date"), "day")
-    return (
-        store.read(REPORT_ARRIVALS)
-        .groupBy("day")
-        .agg(
-            F.count("*").alias("reports"),
-            F.count_if(delay > NORMAL_DELAY_DAYS).alias("late_reports"),
-            F.count_if(F.col("first_message") < F.col("last_message")).alias("resent_reports"),
-            F.max(delay).alias("max_delay_days"),
-        )
-    )
+    return store.read(LATE_REPORTS)
 
 
 def stream_silent_stores(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Every stretch of more than 48 hours in which a store was not heard.
+    """Keep a table of every stretch of more than 48 hours in which a store was not heard.
 
     No such stretch fits within a day, so a store's first and last time per day is all that is kept.
     """
@@ -78,9 +72,20 @@ def stream_silent_stores(
             F.col("enqueued_at").alias("last_heard"),
         )
         store.merge(STORE_ACTIVITY, per_day(heard), "heard_on", per_day)
+        store.write(STORE_SILENCES, _silences(store.read(STORE_ACTIVITY)))
 
     consume_feed(store, "activity", data_dir, record, pace)
-    return _silences(store.read(STORE_ACTIVITY))
+    return store.read(STORE_SILENCES)
+
+
+def _lateness(arrivals: DataFrame) -> DataFrame:
+    delay = F.datediff(F.col("arrived_at").cast("date"), "day")
+    return arrivals.groupBy("day").agg(
+        F.count("*").alias("reports"),
+        F.count_if(delay > NORMAL_DELAY_DAYS).alias("late_reports"),
+        F.count_if(F.col("first_message") < F.col("last_message")).alias("resent_reports"),
+        F.max(delay).alias("max_delay_days"),
+    )
 
 
 def _silences(activity: DataFrame) -> DataFrame:

@@ -47,6 +47,11 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             {"bundle_id": number, "received_at": datetime(2024, 1, 1), "payload": payload}
             for number, payload in enumerate(dice.payloads())
         ],
+        "product_terms": dice.master_file(
+            "product_id", PRODUCTS, 14, shelf_life_days=8, purchase_cents=90, sale_cents=200
+        ),
+        "store_capacity": dice.master_file("store_id", STORES, 7, capacity_units=400),
+        "central_supply": dice.master_file("product_id", PRODUCTS, 70, day_no=7, units=90),
     }
 
 
@@ -66,6 +71,16 @@ class _Dice(random.Random):
         lines = [{**record, "line_no": n**3 - 50} for n, record in enumerate(records)]
         return self.sample(lines, len(lines))
 
+    def master_file(self, key: str, ids: list[str], lines: int, **highest: int) -> list[dict]:
+        def line() -> dict:
+            numbers = {
+                name: self.mostly(self.randint(1, top), None, 0, -2)
+                for name, top in highest.items()
+            }
+            return {key: self.mostly(self.choice(ids), None, ""), **numbers}
+
+        return self.numbered([line() for _ in range(lines)])
+
     def spelled(self, day: date) -> str | None:
         spellings = [day.isoformat(), f"{day.month}/{day.day}/{day.year}", f"{day:%m/%d/%Y}"]
         return self.mostly(self.choice(spellings), *BAD_DATES)

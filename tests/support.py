@@ -29,6 +29,8 @@ def for_jobs(*jobs):
 
 def sample_folder(scale: str) -> str:
     """The folder of sample tables at that scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -52,6 +54,18 @@ def raw_folder(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def report(day: object, store: str = "S", product: str = "P", **values) -> dict:
+    """An inventory line of a perishable product."""
+    named = {"inventory_date": str(day), "store_id": store, "product_id": product}
+    return {**named, "category": "Dairy", **values}
+
+
+def receipt(day: object, product: str = "P", stock: int | None = 10, **values) -> dict:
+    """A receipt of a perishable product."""
+    named = {"date_received": str(day), "product_id": product, "stock_quantity": stock}
+    return {**named, "category": "Dairy", **values}
+
+
 def data_files(folder: Path | str) -> dict[str, int]:
     """The Parquet files below a folder, of which there must be some, and when each was written."""
     written = {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}

@@ -1,20 +1,28 @@
 """Round trips through CSV, the processed folder and the store."""
 
 from datetime import date
+from decimal import Decimal
 from functools import partial
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from crisper.inputs import Inputs
 from crisper.operators.columns import missing_to_null
 from crisper.operators.ordering import latest
 from crisper.schemas import CHUNK
-from crisper.sources.csv_files import read_csv, read_csv_inferred, write_csv
+from crisper.sources.compaction import compact
+from crisper.sources.csv_files import (
+    infer_kinds,
+    read_csv,
+    read_csv_inferred,
+    read_text_columns,
+    write_csv,
+)
+from crisper.sources.latest_rows import LatestRows
 from crisper.sources.processed import ProcessedFolder
-from crisper.sources.raw import read_raw
+from crisper.sources.raw import SPLITTABLE_SETTING, read_raw
 from crisper.sources.store import Store
 from tests.odd_rows import HEADER
 from tests.support import assert_same, data_files, rows_of
@@ -42,11 +50,35 @@ def test_csv_without_line_numbers_is_numbered_in_file_order(spark, tmp_path, as_
     assert rows_of(rows) == [(number, "1/2/2024", number) for number in range(1, 40)]
 
 
-def test_files_with_different_headers_fail_instead_of_shifting(spark, tmp_path):
-    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "two.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Py4JJavaError, match="header"):
-        read_csv(spark, str(tmp_path), {"a": "int", "b": "int"}).collect()
+def test_a_file_without_quoted_line_breaks_can_be_split(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "1k"})
+    lines = ["Units Sold", *map(str, range(1, 2000))]
+    (tmp_path / "store_inventory.csv").write_text("\n".join(lines))
+    spark.conf.set(SPLITTABLE_SETTING, "true")
+    try:
+        rows = read_raw(spark, str(tmp_path), "store_inventory")
+    finally:
+        spark.conf.unset(SPLITTABLE_SETTING)
+    assert rows_of(rows) == [(number, number) for number in range(1, 2000)]
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, step):
+    texts = ["", "a,b\n1,2\n", '\ufeffB,"x,y",A\r\n4,"\r\n",3\r\n', "\nb\n6\n", "a,b\n"]
+    for number, text in enumerate(texts[::step]):
+        (tmp_path / f"file {number}.csv").write_bytes(text.encode())
+    rows = read_csv(spark, str(tmp_path), {"a": "int", "b": "int", "c": "int"})
+    assert rows_of(rows) == [(None, 6), (1, 2), (3, 4)]
+
+
+def test_kinds_come_with_their_counts_and_huge_numbers_are_widened(spark, tmp_path):
+    (tmp_path / "data.csv").write_text(f"small,big,huge\n1,{10**23},{10**40}\n,2,3\n,,4\n")
+    assert rows_of(infer_kinds(read_text_columns(spark, str(tmp_path)))) == [
+        ("big", 2, "integer", 2, 3),
+        ("huge", 3, "integer", 3, 3),
+        ("small", 1, "integer", 1, 3),
+    ]
+    assert rows_of(read_csv_inferred(spark, str(tmp_path)))[-1] == (1, Decimal(10**23), str(10**40))
 
 
 def test_types_are_inferred_from_every_row(spark, tmp_path):
@@ -61,7 +93,7 @@ def test_a_rerun_replaces_the_chunks_and_large_days_split(spark, odd_folder, tmp
     lines = Inputs(spark, odd_folder).perishable_lines
     processed.write_chunks(lines)
     one_day = lines.where("day = '2024-03-01'")
-    processed.write_chunks(one_day, max_rows_per_file=100)
+    processed.write_chunks(one_day, file_bytes=20_000)
     written = list(tmp_path.rglob("part-*.csv"))
     assert len(written) > 1
     assert {path.read_text().splitlines()[0] for path in written} == {",".join(HEADER)}
@@ -70,6 +102,16 @@ def test_a_rerun_replaces_the_chunks_and_large_days_split(spark, odd_folder, tmp
     ]
 
 
+def test_chunk_files_are_cut_by_bytes_where_long_rows_come_together(spark, tmp_path):
+    lines = spark.range(0, 20_000, 1, 1).selectExpr(
+        "id line_no",
+        "date'2024-01-01' day",
+        "if(id < 1000, repeat('x', 5000), '') weather_condition",
+    )
+    ProcessedFolder(spark, str(tmp_path)).write_chunks(lines, file_bytes=1_000_000)
+    assert max(path.stat().st_size for path in tmp_path.rglob("part-*.csv")) < 1_000_000
+
+
 def test_only_files_named_like_chunks_are_chunks(spark, tmp_path):
     processed = ProcessedFolder(spark, str(tmp_path))
     (tmp_path / "inventory_notes.csv").write_text("Date,Product_ID\n2024-01-01,other\n")
@@ -153,3 +195,30 @@ def test_a_swap_that_lost_a_partition_is_completed(spark, tmp_path, table, monke
         store.merge("t", table((1, "b", 2)), "part", keep_latest)
     store.merge("t", table((1, "b", 2)), "part", keep_latest)
     assert rows_of(store.read("t")) == [(1, "a", 1), (1, "b", 2)]
+
+
+def test_a_batch_of_latest_rows_rewrites_nothing_until_compaction_is_due(spark, tmp_path, table):
+    current = LatestRows(Store(spark, str(tmp_path)), "t", ["key"], ["version"], max_recent_files=2)
+    current.upsert(table(*[(1, f"{number**7}", 1) for number in range(2000)]))
+    first_batch = data_files(tmp_path / "t")
+    current.upsert(table((2, "0", 3)))
+    assert first_batch.items() < data_files(tmp_path / "t").items()
+
+    current.upsert(table((3, "0", 2)))
+    settled = data_files(tmp_path / "t" / "tier=settled")
+    for version in (5, 5, 4):
+        current.upsert(table((version, "1", version)))
+    assert data_files(tmp_path / "t" / "tier=settled") == settled
+    assert len(data_files(tmp_path / "t" / "tier=recent")) <= 2
+    assert rows_of(current.read().where("part > 1")) == [(2, "0", 3), (5, "1", 5)]
+    assert current.read().count() == 2000
+
+
+def test_compaction_leaves_large_partitions_in_several_large_files(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    rows = spark.range(0, 30_000, 1, 30).selectExpr("1 AS part", "xxhash64(id) AS value")
+    store.write_unshuffled("t", rows, "append", ["part"])
+    compact(store, "t", 20_000)
+    sizes = [Path(path).stat().st_size for path in data_files(tmp_path / "t")]
+    assert 1 < len(sizes) < 10 and min(sizes) >= 20_000
+    assert_same(store.read("t"), rows)
