@@ -10,7 +10,7 @@ units_sold) and `sales_units` (the sum of units_sold).
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from crisper.functions.dates import format_day
@@ -37,7 +37,7 @@ def build_facts(
     Without weather readings, risk is rated by stock alone. Without a product key on both sides,
     the inputs are aligned by sorted row number, and `row_id` takes the place of `product_id`.
     """
-    if "product_id" in sales.columns and "product_id" in inventory.columns:
+    if has_product_key(sales, inventory):
         return pair_facts(build_lots(sales, weather), inventory)
     return select_available(_facts_by_rank(sales, inventory, weather), ["row_id", *FACT_COLUMNS])
 
@@ -48,14 +48,18 @@ def pair_facts(lots: DataFrame, inventory: DataFrame, carry: Sequence[str] = ())
     return select_available(inner_join(lines, lots, ["product_id"]), [*FACT_COLUMNS, *carry])
 
 
-def build_lots(sales: DataFrame, weather: DataFrame | None = None) -> DataFrame:
+def build_lots(
+    sales: DataFrame, weather: DataFrame | None = None, carry: Sequence[str] = ()
+) -> DataFrame:
     """Each receipt once per weather row of its day, or once if there is none, with its risk."""
-    lots = select_available(with_parsed_date(sales), ["line_no", "product_id", *LOT_COLUMNS])
+    kept = ["line_no", "product_id", *LOT_COLUMNS, *carry]
+    lots = select_available(with_parsed_date(sales), kept)
     lots = lots.withColumnRenamed("line_no", "receipt_line_no")
-    if _has_readings(weather) and "date_received" in lots.columns:
-        names = {"day": "date_received", **READING_NAMES}
-        readings = materialize(weather.select(*names).withColumnsRenamed(names))
-        if readings.count() <= MAX_BROADCAST_WEATHER_ROWS:
+    if has_readings(weather) and "date_received" in lots.columns:
+        names, seen = {"day": "date_received", **READING_NAMES}, Observation()
+        readings = weather.select(*names).withColumnsRenamed(names)
+        readings = materialize(readings.observe(seen, F.count("*").alias("rows")))
+        if seen.get["rows"] <= MAX_BROADCAST_WEATHER_ROWS:
             lots = lots.join(F.broadcast(readings), "date_received", "left")
         else:
             lots = lookup_join(lots, readings, ["date_received"])
@@ -127,14 +131,20 @@ def with_product_names(rows: DataFrame, products: DataFrame) -> DataFrame:
     return lookup_join(rows, products.select("product_id", "product_name"), ["product_id"])
 
 
-def _has_readings(weather: DataFrame | None) -> bool:
+def has_product_key(sales: DataFrame, inventory: DataFrame) -> bool:
+    """Whether the two inputs can be paired by product."""
+    return "product_id" in sales.columns and "product_id" in inventory.columns
+
+
+def has_readings(weather: DataFrame | None) -> bool:
+    """Whether there is weather with the columns that rate risk."""
     return weather is not None and {"day", *READING_NAMES} <= set(weather.columns)
 
 
 def _facts_by_rank(sales: DataFrame, inventory: DataFrame, weather: DataFrame | None) -> DataFrame:
     lots = rank_rows(sales, "product_name", LOT_COLUMNS)
     facts = with_parsed_date(lots).join(rank_rows(inventory, "store_id", ["units_sold"]), "row_id")
-    if _has_readings(weather):
+    if has_readings(weather):
         readings = rank_rows(weather, "day", list(READING_NAMES)).withColumnsRenamed(READING_NAMES)
         facts = facts.join(readings, "row_id", "left")
     return with_risk(facts)

@@ -2,20 +2,21 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crisper.functions.risk import is_perishable
 from crisper.inputs import Inputs
-from crisper.operators.facts import build_facts, build_lots, fact_groups
-from crisper.operators.quality import failed_checks, require_passed, table_counts
+from crisper.operators.facts import build_lots, fact_groups
+from crisper.operators.quality import DataQualityError, failed_checks, require_passed, table_counts
 from crisper.operators.reorders import recommend_reorders
+from crisper.plans.fact_table import FACTS
 from crisper.plans.lake import BATCH_DATASETS, land_batch_datasets
 from crisper.plans.preprocess import write_batch_datasets, write_everything
 from crisper.plans.star_schema import (
     ALERTS,
-    FACTS,
     QUALITY_REPORT,
     REORDERS,
     STAR_TABLES,
@@ -24,6 +25,7 @@ from crisper.plans.star_schema import (
     store_reorders,
     store_star_schema,
 )
+from crisper.session import run_together
 from crisper.sources import files
 from crisper.sources.processed import ProcessedFolder
 from crisper.sources.store import Store
@@ -45,15 +47,23 @@ CONTROL_COLUMNS = {
 class RunLog:
     """Marks the finished stages of a store's latest run, so that a restart skips them.
 
-    An unfinished run is resumed. After a finished one, the next starts in a folder of its own.
+    An unfinished run is resumed only if its inputs, as told by their `fingerprint`, are the same.
+    Any other run starts in a folder of its own.
     """
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, fingerprint: str):
         self.spark = store.spark
-        run_no = 1
-        while files.exists(self.spark, f"{store.root}/_runs/{run_no}/run.done"):
+        run_no = 0
+        while files.exists(self.spark, f"{store.root}/_runs/{run_no + 1}"):
             run_no += 1
         self.folder = f"{store.root}/_runs/{run_no}"
+        if self.is_done("run") or files.read_note(self.spark, self._inputs_note) != fingerprint:
+            self.folder = f"{store.root}/_runs/{run_no + 1}"
+            files.write_note(self.spark, self._inputs_note, fingerprint)
+
+    @property
+    def _inputs_note(self) -> str:
+        return f"{self.folder}/inputs.json"
 
     def is_done(self, stage: str) -> bool:
         return files.exists(self.spark, f"{self.folder}/{stage}.done")
@@ -81,22 +91,36 @@ def daily_full_run(
     raises an error at the very end; nothing that was written is undone.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
-    stages = RunLog(store)
+    stages = RunLog(store, inputs.fingerprint())
     processed = ProcessedFolder(spark, f"{stages.folder}/processed")
     events, offsets = f"{stages.folder}/events", f"{stages.folder}/offsets"
 
+    def ingest() -> None:
+        ingest_chunk_events(store, INVENTORY, events, f"{offsets}/ingest")
+        if (stored := store.read(INVENTORY).count()) != (written := processed.chunk_rows()):
+            raise DataQualityError(f"{written} inventory rows were chunked, but {stored} ingested")
+
+    def stream_inventory() -> None:
+        stages.run("publish", lambda: publish_chunks(processed, events, f"{offsets}/publish"))
+        stages.run("ingest", ingest)
+
     def transform() -> None:
         sales, weather = store.read("sales_perishables"), store.read("weather_daily_clean")
-        store_star_schema(store, build_facts(sales, store.read(INVENTORY), weather), sales)
+        store_star_schema(store, sales, store.read(INVENTORY), weather)
+
+    def after_transform(stage: str, work: Callable[[Store], object]) -> Callable[[], None]:
+        return partial(stages.run, stage, partial(work, store), needs="transform")
 
     stages.run("preprocess", lambda: write_everything(inputs, processed))
-    stages.run("land", lambda: land_batch_datasets(processed, store))
-    stages.run("publish", lambda: publish_chunks(processed, events, f"{offsets}/publish"))
-    stages.run("ingest", lambda: ingest_chunk_events(store, INVENTORY, events, f"{offsets}/ingest"))
+    land = partial(stages.run, "land", lambda: land_batch_datasets(processed, store))
+    run_together(spark, land, stream_inventory)
     stages.run("transform", transform, needs="ingest")
-    stages.run("reorders", lambda: store_reorders(store), needs="transform")
-    stages.run("alerts", lambda: store_alerts(store), needs="transform")
-    stages.run("quality", lambda: store_quality_report(store), needs="transform")
+    run_together(
+        spark,
+        after_transform("reorders", store_reorders),
+        after_transform("alerts", store_alerts),
+        after_transform("quality", store_quality_report),
+    )
     stages.mark_done("run")
 
     report = store.read(QUALITY_REPORT)

@@ -1,0 +1,10 @@
+-- The facts and their sales per product and risk.
+-- uses: facts
+SELECT
+    product_id,
+    predicted_waste_risk,
+    count(*) AS fact_rows,
+    count(*) - count(units_sold) AS missing_sales_rows,
+    coalesce(sum(units_sold), 0)::BIGINT AS units_sold
+FROM facts
+GROUP BY ALL

@@ -1,6 +1,8 @@
 """Handing the star schema over as a JSON bundle, and taking in bundles from elsewhere."""
 
 import logging
+from collections import Counter
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,22 +11,25 @@ from pyspark.sql import functions as F
 from crisper.functions.dates import format_day
 from crisper.functions.risk import RISK
 from crisper.inputs import Inputs
-from crisper.operators.columns import empty_table, union_tables
+from crisper.operators.columns import empty_table, select_available, union_tables
 from crisper.operators.facts import (
     build_facts,
     build_lots,
     date_dimension,
     fact_groups,
+    has_product_key,
     product_dimension,
     product_totals,
     with_risk,
 )
 from crisper.operators.quality import failed_checks
+from crisper.plans.fact_table import FACTS, FactTable
 from crisper.plans.preprocess import write_transform_inputs
 from crisper.plans.star_schema import (
+    ALERTS,
     DATES,
-    FACTS,
     PRODUCTS,
+    REORDERS,
     read_transform_inputs,
     store_alerts,
     store_quality_report,
@@ -33,10 +38,13 @@ from crisper.plans.star_schema import (
 from crisper.session import materialize, run_together, work_folder
 from crisper.sources import files
 from crisper.sources.bundles import (
+    SECTIONS,
+    find_exports,
     is_entry,
     read_bundle_files,
     read_bundle_section,
     read_bundle_status,
+    read_export,
     section_entries,
     split_payloads,
     write_bundle,
@@ -56,6 +64,19 @@ CLOSING_SUMMARY = {
     "missing_stock_rows": "bigint",
     "quality_passed": "boolean",
 }
+STAR_ROW = {
+    "table_name": "string",
+    "product_id": "string",
+    "product_name": "string",
+    "category": "string",
+    "unit_price": "string",
+    "date_received": "date",
+    "stock_quantity": "bigint",
+    "units_sold": "bigint",
+    "weather_temp": "double",
+    "weather_humidity": "double",
+    RISK: "string",
+}
 
 
 def export_processed(
@@ -69,21 +90,11 @@ def export_processed(
     If an input is absent the status is fallback, and without sales the bundle is empty. With
     `store_dir`, the facts are also appended to that store; a failure there is only logged.
     """
-    if not files.exists(spark, processed_dir):
-        raise FileNotFoundError(f"there is no folder {processed_dir}")
     bundle_dir = bundle_dir or work_folder(spark, "bundle")
-    processed = ProcessedFolder(spark, processed_dir)
-    if not processed.has("sales_perishables"):
-        log.warning("%s holds no sales; writing an empty bundle", processed_dir)
-        write_bundle(spark, bundle_dir, "fallback", {})
-        return _bundle_summary(spark, bundle_dir)
-
-    sections = _bundle_sections(*read_transform_inputs(processed))
-    complete = processed.has("weather_daily_clean") and processed.chunk_paths()
-    write_bundle(spark, bundle_dir, "ok" if complete else "fallback", sections)
-    if store_dir:
+    sections = _export(ProcessedFolder(spark, processed_dir), bundle_dir)
+    if store_dir and sections:
         try:
-            Store(spark, store_dir).write(FACTS, sections["fact"], "append")
+            FactTable(Store(spark, store_dir)).append(sections["fact"])
         except Exception:
             log.exception("the bundle is complete, but its facts did not reach %s", store_dir)
     return _bundle_summary(spark, bundle_dir)
@@ -116,22 +127,73 @@ def load_bundles(store: Store, bundles: DataFrame) -> dict[str, int]:
     ).first()
     tables = _loaded_tables(payloads)
     if counts["bundles"]:
-        writes = [partial(store.write, table, rows, "append") for table, rows in tables.items()]
-        run_together(store.spark, *writes)
+        _append_tables(store, tables)
     loaded = {table: counts[table] or 0 for table in tables}
     log.info("rows loaded from %d bundles: %s", counts["bundles"], loaded)
     return loaded
 
 
+def load_handed_over(store: Store, folder: str) -> dict[str, int]:
+    """Append every bundle at a path to the star schema, and return the rows added to each table.
+
+    The path is an exported bundle, or a folder of such bundles, of single JSON files or of a
+    `handover_bundles` table. Exports keep their risk labels. All of them are checked before
+    anything is written, so one that is incomplete leaves the store untouched.
+    """
+    exports = {path: read_export(store.spark, path) for path in find_exports(store.spark, folder)}
+    loaded = Counter()
+    if folder not in exports:
+        loaded.update(load_bundles(store, _handed_over(store.spark, folder)))
+    for path, (sections, counts) in exports.items():
+        _append_tables(store, {SECTION_TABLES[name]: rows for name, rows in sections.items()})
+        loaded.update({SECTION_TABLES[name]: count for name, count in counts.items()})
+        log.info("rows loaded from %s: %s", path, counts)
+    return dict(loaded)
+
+
 def load_result_bundles(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Load the handed-over bundles, and return the stored facts with their bundle and position."""
-    store, bundles = Store(spark, store_dir), _handed_over(spark, data_dir)
-    load_bundles(store, bundles)
-    if not store.has(FACTS):
-        return section_entries(split_payloads(bundles), "fact").drop(RISK)
-    return store.read(FACTS).drop(RISK)
+    """Load exported or handed-over bundles, and return the stored facts with their origin."""
+    store = Store(spark, store_dir)
+    load_handed_over(store, data_dir)
+    fields = {name: kind for name, (_, kind) in SECTIONS["fact"].items()}
+    facts = empty_table(spark, {"bundle_id": "bigint", "entry_no": "int", **fields})
+    return (union_tables(facts, store.read(FACTS)) if store.has(FACTS) else facts).drop(RISK)
+
+
+def hand_over_processed(
+    spark: SparkSession,
+    processed_dir: str,
+    bundle_dir: str | None = None,
+    store_dir: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Export a processed folder, load the bundle into a store, and do the closing steps there.
+
+    Returns each distinct row of that store's facts and dimensions with its number of `copies`.
+    """
+    store, bundle_dir = Store(spark, store_dir), bundle_dir or work_folder(spark, "bundle")
+    _export(ProcessedFolder(spark, processed_dir), bundle_dir)
+    load_handed_over(store, bundle_dir)
+    _close(store, strict)
+    tables = [
+        store.read(table)
+        .withColumnRenamed("day", "date_received")
+        .withColumn("table_name", F.lit(table))
+        for table in SECTION_TABLES.values()
+    ]
+    rows = union_tables(empty_table(spark, STAR_ROW), *tables)
+    return rows.groupBy(*STAR_ROW).agg(F.count("*").alias("copies"))
+
+
+def handover_round_trip_run(
+    spark: SparkSession, data_dir: str, bundle_dir: str | None = None, store_dir: str | None = None
+) -> DataFrame:
+    """Preprocess the raw inputs, then take them to another store with `hand_over_processed`."""
+    processed = ProcessedFolder(spark)
+    write_transform_inputs(Inputs(spark, data_dir), processed)
+    return hand_over_processed(spark, processed.path, bundle_dir, store_dir)
 
 
 def bundle_to_alerts_run(
@@ -142,18 +204,14 @@ def bundle_to_alerts_run(
     Returns each product's figures in the stored tables, with the quality verdict.
     """
     store = Store(spark, store_dir)
-    load_bundles(store, _handed_over(spark, data_dir))
+    load_handed_over(store, data_dir)
     if not store.has(FACTS):
         return empty_table(spark, CLOSING_SUMMARY)
-    reorders = store_reorders(store)
-    alerts = store_alerts(store)
-    failed = failed_checks(store_quality_report(store, strict))
-    log.info("quality verdict: %s", f"failed {failed}" if failed else "passed")
-
+    failed = _close(store, strict)
     evidence = union_tables(
         store.read(FACTS).select("product_id", F.isnull("stock_quantity").alias("lacks_stock")),
-        reorders.select("product_id", "recommended_reorder"),
-        alerts.select("product_id", F.lit(True).alias("is_alert")),
+        store.read(REORDERS).select("product_id", "recommended_reorder"),
+        store.read(ALERTS).select("product_id", F.lit(True).alias("is_alert")),
     )
     return evidence.groupBy("product_id").agg(
         F.count("lacks_stock").alias("fact_rows"),
@@ -164,6 +222,37 @@ def bundle_to_alerts_run(
     )
 
 
+def _close(store: Store, strict: bool) -> list[str]:
+    """Store reorders, alerts and the quality verdict, and return the names of the failed checks."""
+    steps = (store_reorders, store_alerts, partial(store_quality_report, strict=strict))
+    *_, report = run_together(store.spark, *[partial(step, store) for step in steps])
+    failed = failed_checks(report)
+    log.info("quality verdict: %s", f"failed {failed}" if failed else "passed")
+    return failed
+
+
+def _export(processed: ProcessedFolder, bundle_dir: str) -> dict[str, DataFrame]:
+    """Write a folder's bundle and return its sections, of which there are none without sales."""
+    if not files.exists(processed.spark, processed.path):
+        raise FileNotFoundError(f"there is no folder {processed.path}")
+    if absent := [kind for kind in ("sales", "inventory", "weather") if not processed.find(kind)]:
+        log.warning("%s holds no %s", processed.path, " and no ".join(absent))
+    sections = {} if "sales" in absent else _bundle_sections(*read_transform_inputs(processed))
+    write_bundle(processed.spark, bundle_dir, "fallback" if absent else "ok", sections)
+    return sections
+
+
+def _append_tables(store: Store, tables: Mapping[str, DataFrame]) -> None:
+    def append(table: str, rows: DataFrame) -> None:
+        if table == FACTS:
+            FactTable(store).append(rows)
+        else:
+            spelled = rows.withColumn("day_text", format_day("day")) if table == DATES else rows
+            store.write(table, spelled, "append")
+
+    run_together(store.spark, *[partial(append, table, rows) for table, rows in tables.items()])
+
+
 def _handed_over(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's `handover_bundles` table or, if it has none, its JSON files."""
     try:
@@ -174,11 +263,10 @@ def _handed_over(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _loaded_tables(payloads: DataFrame) -> dict[str, DataFrame]:
     origin = ["bundle_id", "entry_no"]
-    days = section_entries(payloads, "dim_dates").drop(*origin)
     return {
         FACTS: with_risk(section_entries(payloads, "fact")),
         PRODUCTS: section_entries(payloads, "dim_products").drop(*origin),
-        DATES: days.withColumn("day_text", format_day("day")),
+        DATES: section_entries(payloads, "dim_dates").drop(*origin),
         UNUSABLE_BUNDLES: payloads.where(~F.col("usable")).select("bundle_id"),
     }
 
@@ -186,6 +274,8 @@ def _loaded_tables(payloads: DataFrame) -> dict[str, DataFrame]:
 def _bundle_sections(
     sales: DataFrame, inventory: DataFrame, weather: DataFrame | None
 ) -> dict[str, DataFrame]:
+    key = "product_id" if has_product_key(sales, inventory) else "store_id"
+    inventory = materialize(select_available(inventory, [key, "units_sold"]))
     facts = build_facts(sales, inventory, weather)
     sections = {"fact": facts, "dim_products": product_dimension(sales)}
     if not {"product_id", "units_sold"} <= set(facts.columns):

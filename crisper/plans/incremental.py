@@ -1,75 +1,57 @@
-"""Keeping the stored facts right as new data arrives, without rebuilding them."""
+"""Keeping a store right as new data arrives, without rebuilding its facts."""
 
-import logging
-from datetime import date
-from pathlib import PurePosixPath
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crisper.functions.numbers import total
+from crisper.functions.numbers import BIG_WHOLE, total
 from crisper.functions.risk import RISK
 from crisper.inputs import Inputs
 from crisper.operators.columns import union_tables
-from crisper.operators.facts import as_fact_groups, build_facts, pair_facts
-from crisper.operators.reorders import product_means, product_sums, with_recommendation
-from crisper.plans.star_schema import FACTS, REORDERS, store_alerts
+from crisper.operators.facts import as_fact_groups, product_dimension
+from crisper.operators.reorders import recommend_reorders
+from crisper.plans.fact_table import FACTS, FactTable
+from crisper.plans.star_schema import DATES, PRODUCTS, REORDERS, store_alerts, store_star_schema
 from crisper.session import materialize, run_together
-from crisper.sources import files
-from crisper.sources.store import LOAD_ID, Store, distinct_values
+from crisper.sources.store import LOAD_ID, Store
 
-log = logging.getLogger(__name__)
 
-LOADED_LOTS = "loaded_lots"
-LOADED_LINES = "loaded_lines"
-PRODUCT_SUMS = "product_sums"
+def apply_increment(
+    store: Store, receipts: DataFrame, lines: DataFrame, origin: str, name: str = ""
+) -> int:
+    """Take in new receipts and inventory lines, refresh all tables, and return the load's number.
 
-
-def apply_increment(store: Store, load_id: str, lots: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add the facts that new lots and inventory lines give, and return the updated reorders.
-
-    New lots pair with all lines, and old lots with the new lines, which together equals a full
-    rebuild. A finished increment is skipped. A stopped one must be applied again before any other,
-    and then overwrites its own rows. Reorders come from per-load sums; old facts are never read.
+    Without a `name`, the load is named after its `origin` and its rows. So the same rows from the
+    same place add nothing a second time, and any other rows are never taken for them.
     """
-    lines = lines.select("product_id", "units_sold", "line_no")
-    this_load = F.col(LOAD_ID) == load_id
-    marks = f"{store.root}/_increments"
-    if files.exists(store.spark, f"{marks}/{load_id}.done"):
-        log.info("increment %s is applied already", load_id)
-        return store.read(REORDERS)
-    started = files.read_note(store.spark, f"{marks}/started")
-    if started not in (None, load_id) and not files.exists(store.spark, f"{marks}/{started}.done"):
-        raise RuntimeError(f"increment {started} was stopped; apply it again before {load_id}")
-    files.write_note(store.spark, f"{marks}/started", load_id)
-
+    facts, content = FactTable(store), _digest(receipts, lines)
+    number = facts.add_load(name or f"{origin} {content}", content, receipts, lines)
     run_together(
         store.spark,
-        lambda: store.append_once(LOADED_LOTS, lots, load_id),
-        lambda: store.append_once(LOADED_LINES, lines, load_id),
-    )
-    all_lots, all_lines = store.read_loads(LOADED_LOTS), store.read_loads(LOADED_LINES)
-    new_facts = union_tables(
-        pair_facts(all_lots.where(this_load).drop(LOAD_ID), all_lines),
-        pair_facts(all_lots.where(~this_load).drop(LOAD_ID), all_lines.where(this_load)),
+        partial(_add_missing, store, PRODUCTS, product_dimension(receipts)),
+        partial(_add_missing, store, DATES, facts.paired_dates()),
+        partial(_refresh_reorders_and_alerts, facts),
     )
-    store.append_once(FACTS, new_facts, load_id)
-    added = as_fact_groups(store.read_loads(FACTS).where(this_load))
-    store.append_once(PRODUCT_SUMS, product_sums(added), load_id)
-    store.write(REORDERS, with_recommendation(product_means(store.read(PRODUCT_SUMS))))
-    files.write_note(store.spark, f"{marks}/{load_id}.done", True)
-    return store.read(REORDERS)
+    return number
 
 
 def load_increment(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, load_id: str = ""
 ) -> DataFrame:
-    """Add a folder of newly arrived receipts and inventory lines to the stored facts.
+    """Add a folder of newly arrived receipts and inventory lines, and return the new reorders.
 
-    The increment is named after its folder unless `load_id` is given.
+    The new facts get the weather that the store knows. If the folder has weather files too, these
+    are then taken in as by `relabel_late_weather`.
     """
-    inputs, name = Inputs(spark, data_dir), load_id or PurePosixPath(data_dir).name
-    return apply_increment(Store(spark, store_dir), name, inputs.lots, inputs.perishable_lines)
+    inputs, facts = Inputs(spark, data_dir), FactTable(store := Store(spark, store_dir))
+    weather = inputs.weather if inputs.has_weather else None
+    facts.start_empty(inputs.receipts, inputs.perishable_lines, weather)
+    apply_increment(store, inputs.receipts, inputs.perishable_lines, data_dir.rstrip("/"), load_id)
+    if weather is not None and facts.weather() is not None:
+        facts.restate(weather, facts.days_changed_by(weather))
+        _refresh_reorders_and_alerts(facts)
+    return store.read(REORDERS)
 
 
 def incremental_fact_refresh(
@@ -79,20 +61,22 @@ def incremental_fact_refresh(
 
     Data that arrives after that is added with `load_increment`.
     """
-    inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
-    latest_day = inputs.lines.agg(F.max("day")).first()[0]
-    cutoff = F.date_sub(F.lit(latest_day).cast("date"), recent_days)
+    inputs, facts = Inputs(spark, data_dir), FactTable(store := Store(spark, store_dir))
+    cutoff = history_cutoff(inputs, recent_days)
     recent_lot = F.coalesce(F.col("date_received") > cutoff, F.lit(False))
     recent_line = F.col("day") > cutoff
-    lots, lines = inputs.lots, inputs.perishable_lines
+    receipts, lines = inputs.receipts, inputs.perishable_lines
 
-    apply_increment(store, "history", lots.where(~recent_lot), lines.where(~recent_line))
-    after = apply_increment(store, "recent", lots.where(recent_lot), lines.where(recent_line))
-    history = store.read_loads(PRODUCT_SUMS).where(F.col(LOAD_ID) == "history")
-    before = with_recommendation(product_means(history))
+    facts.start_empty(receipts, lines, inputs.weather)
+    first = apply_increment(
+        store, receipts.where(~recent_lot), lines.where(~recent_line), data_dir, "history"
+    )
+    apply_increment(store, receipts.where(recent_lot), lines.where(recent_line), data_dir, "recent")
+    history = store.read_loads(FACTS).where(F.col(LOAD_ID) <= first)
     return (
-        after.alias("after")
-        .join(before.alias("before"), "product_id", "left")
+        store.read(REORDERS)
+        .alias("after")
+        .join(recommend_reorders(as_fact_groups(history)).alias("before"), "product_id", "left")
         .select(
             "product_id",
             F.coalesce("before.fact_rows", F.lit(0)).alias("facts_before"),
@@ -103,22 +87,34 @@ def incremental_fact_refresh(
     )
 
 
-def restate_days(store: Store, days: list[date], lots: DataFrame, lines: DataFrame) -> DataFrame:
-    """Rebuild the stored facts of the given receipt days and refresh the alerts.
+def history_cutoff(inputs: Inputs, recent_days: int = 28) -> Column:
+    """The last day of the history: so many days before the inventory's latest."""
+    latest_day = inputs.lines.agg(F.max("day")).first()[0]
+    return F.date_sub(F.lit(latest_day).cast("date"), recent_days)
+
+
+def relabel_late_weather(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Restate the facts of the days whose weather has changed, and report the labels that moved.
 
-    The facts must be partitioned by `date_received`. Returns the counts per product, day and risk
-    that changed.
+    A store without facts first gets those that the older weather file alone gives. Reorders and
+    alerts are refreshed too.
     """
-    label = ["product_id", "date_received", RISK]
+    inputs, facts = Inputs(spark, data_dir), FactTable(store := Store(spark, store_dir))
+    weather = materialize(inputs.weather)
+    if not store.has(FACTS):
+        older = weather.where(F.col("file_no") == 0)
+        store_star_schema(store, inputs.sales, inputs.perishable_lines, older)
+
+    label, days = ["product_id", "date_received", RISK], facts.days_changed_by(weather)
 
     def stored_counts(name: str) -> DataFrame:
-        facts = store.read_partitions(FACTS, "date_received", days)
-        return facts.groupBy(label).agg(F.count("*").alias(name))
+        return facts.of_months(days).groupBy(label).agg(F.count("*").alias(name))
 
     before = materialize(stored_counts("rows_before"))
-    restated = pair_facts(lots.where(F.col("date_received").isin(days)), lines)
-    store.replace_partitions(FACTS, restated, "date_received", days)
-    store_alerts(store)
+    facts.restate(weather, days)
+    _refresh_reorders_and_alerts(facts)
     return (
         union_tables(before, stored_counts("rows_after"))
         .groupBy(label)
@@ -127,18 +123,22 @@ def restate_days(store: Store, days: list[date], lots: DataFrame, lines: DataFra
     )
 
 
-def relabel_late_weather(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
-) -> DataFrame:
-    """Restate the facts for the days of the newer weather file, and report the labels that moved.
+def _refresh_reorders_and_alerts(facts: FactTable) -> None:
+    run_together(
+        facts.store.spark,
+        lambda: facts.store.write(REORDERS, recommend_reorders(facts.groups())),
+        partial(store_alerts, facts.store),
+    )
 
-    A store without facts first gets those that the older weather file alone gives.
-    """
-    inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
-    in_newer_file = F.col("file_no") > 0
-    if not store.has(FACTS):
-        older = inputs.weather.where(~in_newer_file)
-        facts = build_facts(inputs.receipts, inputs.perishable_lines, older)
-        store.write(FACTS, facts, partition_by="date_received")
-    days = distinct_values(inputs.weather.where(in_newer_file).dropna(subset="day"), "day")
-    return restate_days(store, days, inputs.lots, inputs.perishable_lines)
+
+def _add_missing(store: Store, table: str, rows: DataFrame) -> None:
+    """Append those distinct rows that a dimension does not have yet."""
+    if store.has(table):
+        rows = rows.subtract(store.read(table).select(rows.columns))
+    store.write(table, rows, "append")
+
+
+def _digest(*tables: DataFrame) -> str:
+    """A value that depends on the rows of the tables, and not on their order."""
+    hashes = union_tables(*[rows.select(F.xxhash64("*").alias("hash")) for rows in tables])
+    return str(hashes.agg(total(F.col("hash").cast(BIG_WHOLE))).first()[0])

@@ -1,23 +1,25 @@
 """Building the star schema, and the jobs that work from its stored fact table."""
 
 import logging
+import re
 from collections.abc import Sequence
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crisper.inputs import Inputs
 from crisper.operators.alignment import zip_rows
-from crisper.operators.columns import blank_filled, empty_table, select_available, union_tables
+from crisper.operators.columns import blank_filled, empty_table, union_tables
 from crisper.operators.facts import (
     as_fact_groups,
     build_facts,
     build_lots,
     date_dimension,
     fact_groups,
+    has_product_key,
     low_stock_alerts,
     product_dimension,
 )
@@ -29,15 +31,14 @@ from crisper.operators.quality import (
     table_counts,
 )
 from crisper.operators.reorders import REORDER_COLUMNS, recommend_reorders
+from crisper.plans.fact_table import FACTS, FactTable, dates_of
 from crisper.plans.preprocess import write_transform_inputs
-from crisper.schemas import LISTING
 from crisper.session import materialize, run_together
 from crisper.sources.processed import ProcessedFolder
-from crisper.sources.store import Store
+from crisper.sources.store import SAVE_MODES, Store
 
 log = logging.getLogger(__name__)
 
-FACTS = "fact_inventory"
 PRODUCTS = "dim_products"
 DATES = "dim_dates"
 REORDERS = "optimized_reorders"
@@ -46,16 +47,30 @@ QUALITY_REPORT = "fact_quality"
 STAR_TABLES = (FACTS, PRODUCTS, DATES, REORDERS, ALERTS)
 
 FACT_CHECKS = (expect_column_exists("product_id"), expect_not_null("stock_quantity"))
+# Spark's error conditions for a damaged file, as opposed to a failure of the cluster.
+_UNREADABLE_FILE = re.compile("FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER")
 
 
 def store_star_schema(
-    store: Store, facts: DataFrame, sales: DataFrame, mode: str = "replace"
+    store: Store,
+    sales: DataFrame,
+    lines: DataFrame,
+    weather: DataFrame | None,
+    mode: str = "replace",
 ) -> None:
-    """Write the facts and both dimensions. The dates are read from the facts just written."""
+    """Write the facts and both dimensions. Appended facts do not pair with earlier inputs."""
+    facts = FactTable(store)
 
     def write_facts_and_dates() -> None:
-        store.write(DATES, date_dimension(store.publish(FACTS, facts, mode)), mode)
-
+        if mode == "append":
+            facts.append(build_facts(sales, lines, weather))
+        else:
+            facts.replace(sales, lines, weather)
+        is_stored = mode == "replace" and has_product_key(sales, lines)
+        store.write(DATES, facts.paired_dates() if is_stored else dates_of(sales, lines), mode)
+
+    if mode not in SAVE_MODES:
+        raise ValueError(f"mode must be one of {sorted(SAVE_MODES)}, not {mode!r}")
     run_together(
         store.spark,
         write_facts_and_dates,
@@ -70,8 +85,10 @@ def store_reorders(store: Store, mode: str = "replace") -> DataFrame:
 
 def store_alerts(store: Store) -> DataFrame:
     """Replace the alerts by those that the stored facts raise, even if there are none."""
-    alerts = store.publish(ALERTS, low_stock_alerts(store.read(FACTS)))
-    log.info("%d low-stock alerts", alerts.count())
+    seen = Observation()
+    raised = low_stock_alerts(store.read(FACTS)).observe(seen, F.count("*").alias("alerts"))
+    alerts = store.publish(ALERTS, raised)
+    log.info("%d low-stock alerts", seen.get["alerts"])
     return alerts
 
 
@@ -79,7 +96,9 @@ def store_quality_report(store: Store, strict: bool = False) -> DataFrame:
     """Check the stored facts and save the verdicts. Only `strict` turns a failure into an error."""
     try:
         report = store.publish(QUALITY_REPORT, run_checks(store.read(FACTS), FACT_CHECKS, "suite"))
-    except (AnalysisException, FileNotFoundError, Py4JJavaError):
+    except (AnalysisException, FileNotFoundError, Py4JJavaError) as error:
+        if isinstance(error, Py4JJavaError) and not _UNREADABLE_FILE.search(str(error)):
+            raise
         log.exception("%s is unreadable, so every check fails", store.path(FACTS))
         no_columns = empty_table(store.spark, {})
         report = store.publish(QUALITY_REPORT, run_checks(no_columns, FACT_CHECKS, "suite"))
@@ -91,16 +110,10 @@ def store_quality_report(store: Store, strict: bool = False) -> DataFrame:
 def read_transform_inputs(
     processed: ProcessedFolder,
 ) -> tuple[DataFrame, DataFrame, DataFrame | None]:
-    """The processed sales, inventory and, if the folder has any, weather.
-
-    The chunks are by far the largest input, so their text is parsed only once.
-    """
-    weather = "weather_daily_clean"
-    return (
-        processed.read("sales_perishables"),
-        materialize(select_available(processed.read_chunks(), [*LISTING, "units_sold"])),
-        processed.read(weather) if processed.has(weather) else None,
-    )
+    """The folder's sales, inventory and, if it has any, weather, all found by name pattern."""
+    if not processed.find("sales"):
+        raise FileNotFoundError(f"{processed.path} holds no sales*.csv")
+    return processed.read_sales(), processed.read_inventory(), processed.read_weather()
 
 
 def transform_processed(
@@ -108,8 +121,7 @@ def transform_processed(
 ) -> DataFrame:
     """Build and store the star schema from a processed folder, and return the stored facts."""
     store = Store(spark, store_dir)
-    sales, inventory, weather = read_transform_inputs(ProcessedFolder(spark, processed_dir))
-    store_star_schema(store, build_facts(sales, inventory, weather), sales, mode)
+    store_star_schema(store, *read_transform_inputs(ProcessedFolder(spark, processed_dir)), mode)
     return store.read(FACTS)
 
 
@@ -123,10 +135,11 @@ def build_star_schema(
 
 
 def optimize_reorders(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, mode: str = "replace"
 ) -> DataFrame:
     """Store, for each product, the least-cost reorder that covers its mean demand."""
-    return store_reorders(_store_with_facts(spark, data_dir, store_dir)).select(REORDER_COLUMNS)
+    store = _store_with_facts(spark, data_dir, store_dir)
+    return store_reorders(store, mode).select(REORDER_COLUMNS)
 
 
 def refresh_low_stock_alerts(
@@ -155,10 +168,10 @@ def append_star_schema_run(
     and that a replacing load puts it right.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
-    facts = Store(spark).publish(FACTS, inputs.facts)
+    lines = materialize(inputs.perishable_lines.select("product_id", "units_sold"))
     sizes = []
     for run_no, mode in enumerate(modes, 1):
-        store_star_schema(store, facts, inputs.sales, mode)
+        store_star_schema(store, inputs.sales, lines, inputs.weather, mode)
         run_together(spark, partial(store_reorders, store, mode), partial(store_alerts, store))
         counts = table_counts({table: store.read(table) for table in STAR_TABLES})
         numbered = counts.select(F.lit(run_no).alias("run_no"), "table_name", "row_count")
@@ -211,5 +224,6 @@ def _store_with_facts(spark: SparkSession, data_dir: str, store_dir: str | None)
     """The store, with a fact table built from the raw folder if it has none yet."""
     store = Store(spark, store_dir)
     if not store.has(FACTS):
-        store.write(FACTS, Inputs(spark, data_dir).facts)
+        inputs = Inputs(spark, data_dir)
+        FactTable(store).replace(inputs.receipts, inputs.perishable_lines, inputs.weather)
     return store

@@ -122,25 +122,31 @@ def kpi_figures() -> list[Column]:
     ]
 
 
-def inventory_kpis(lots: DataFrame, inventory: DataFrame, products: DataFrame) -> DataFrame:
-    """Total stock, average demand and high-risk rows for each subset of the risk levels."""
+def kpis_by_selection(sums: DataFrame, levels: Sequence[str] | None = None) -> DataFrame:
+    """The key figures from `kpi_sums`, for the chosen risk levels or else for each subset."""
     selections = [
         F.struct(F.lit("+".join(chosen) or "none").alias("selection"), F.lit(level).alias(RISK))
         for size in range(len(RISK_LEVELS) + 1)
         for chosen in combinations(RISK_LEVELS, size)
+        if levels is None or set(chosen) == set(levels) & set(RISK_LEVELS)
         for level in chosen or [""]
     ]
-    sales = inventory.groupBy("product_id").agg(*sales_figures())
     high_risk_rows = total(F.when(F.col(RISK) == "High", F.col("shown_rows"))).cast("bigint")
     return (
-        lots.sparkSession.tvf.inline(F.array(selections))
-        .join(kpi_sums(lot_weights(lots, products), sales), RISK, "left")
+        sums.sparkSession.tvf.inline(F.array(selections))
+        .join(sums, RISK, "left")
         .groupBy("selection")
         .agg(*kpi_figures(), high_risk_rows.alias("high_risk_items"))
         .drop("row_count")
     )
 
 
+def inventory_kpis(lots: DataFrame, inventory: DataFrame, products: DataFrame) -> DataFrame:
+    """Total stock, average demand and high-risk rows for each subset of the risk levels."""
+    sales = inventory.groupBy("product_id").agg(*sales_figures())
+    return kpis_by_selection(kpi_sums(lot_weights(lots, products), sales))
+
+
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's key figures for every setting of its risk filter."""
     inputs = Inputs(spark, data_dir)

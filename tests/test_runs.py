@@ -144,7 +144,8 @@ def test_loading_reports_rows_and_unusable_bundles(spark, odd_folder, store):
 def test_bundle_files_load_and_their_absence_leaves_the_store_alone(spark, tmp_path, store):
     assert handover.load_result_bundles(spark, str(tmp_path), store.root).isEmpty()
     assert not list(tmp_path.iterdir())
-    bundle = {"fact": [{"Product_ID": "P1", "Units Sold": 12.0, "meantemp": float("nan")}]}
+    fact = {"Product_ID": "P1", "Units Sold": 12.0, "meantemp": float("nan")}
+    bundle = {"fact": ["{oops}", json.dumps(fact), fact]}
     (tmp_path / "result.json").write_text(json.dumps(bundle, indent=2))
     facts = handover.load_result_bundles(spark, str(tmp_path), store.root)
     assert rows_of(facts.select("product_id", "units_sold", "weather_temp")) == [("P1", 12, None)]
@@ -163,7 +164,9 @@ def test_the_daily_run_survives_a_stop_in_every_stage(spark, odd_folder, store,
             result = daily.daily_full_run(spark, odd_folder, store.root)
         except InterruptedError:
             stops += 1
-    assert stops == len(stages)
+    # Stages that run side by side are stopped in the same attempt: first two, and at last three.
+    assert stops == len(stages) - 3
+    assert all(getattr(daily, work).__name__ == work for work in stages)
     assert_as_stated(result, "daily_run_totals", odd_folder)
     next_run = daily.daily_full_run(spark, odd_folder, store.root)
     assert_as_stated(next_run, "daily_run_totals", odd_folder)
@@ -171,7 +174,7 @@ def test_the_daily_run_survives_a_stop_in_every_stage(spark, odd_folder, store,
 
 def test_a_stage_refuses_to_run_before_the_one_it_needs(store):
     with pytest.raises(RuntimeError, match="transform"):
-        daily.RunLog(store).run("alerts", pytest.fail, needs="transform")
+        daily.RunLog(store, "inputs").run("alerts", pytest.fail, needs="transform")
 
 
 def test_corrections_can_be_merged_again_after_a_stop(spark, odd_folder, store, stop_once):
@@ -193,8 +196,8 @@ def test_older_receipts_and_replays_overwrite_no_product(spark, odd_folder, stor
 
 
 def test_increments_add_up_to_a_rebuild_despite_stops(spark, odd_folder, store, stop_once):
-    def adds_the_recent_facts(_store, table, _rows, load_id):
-        return (table, load_id) == (star_schema.FACTS, "recent")
+    def adds_the_recent_facts(_store, table, _rows, load_id, *_layout):
+        return (table, load_id) == (star_schema.FACTS, 2)
 
     stop_once(Store, "append_once", adds_the_recent_facts)
     with pytest.raises(InterruptedError):
@@ -210,12 +213,12 @@ def test_increments_add_up_to_a_rebuild_despite_stops(spark, odd_folder, store,
     assert store.read(star_schema.FACTS).count() == 4 * len(stated("facts", odd_folder))
 
 
-def test_restated_facts_equal_a_rebuild_and_other_days_stay(spark, odd_folder, store, stop_once):
-    stop_once(Store, "write")
+def test_restated_facts_equal_a_rebuild_and_other_months_stay(spark, odd_folder, store, stop_once):
+    stop_once(Store, "stage")
     with pytest.raises(InterruptedError):
         incremental.relabel_late_weather(spark, odd_folder, store.root)
     facts = store.path(star_schema.FACTS)
-    january = {path: time for path, time in data_files(facts).items() if "=2024-01" in path}
+    january = {path: time for path, time in data_files(facts).items() if "=202401" in path}
     incremental.relabel_late_weather(spark, odd_folder, store.root)
     assert_as_stated(store.read(star_schema.FACTS), "facts", odd_folder)
     assert_as_stated(store.read(star_schema.ALERTS), "low_stock_alerts", odd_folder)
