@@ -25,8 +25,8 @@ PROFILES = "demand_profiles"
 WEEKDAY_PRIOR_DAYS = 4
 # Likewise for the response to temperature, in squared degrees of observed variation.
 TEMPERATURE_PRIOR = 3000
-# No day counts, or is forecast, as more than this multiple of the listing's level.
-MAX_FACTOR = 5
+# By default, no day counts, or is forecast, as more than this multiple of the listing's level.
+MAX_FACTOR = 5.0
 
 
 def day_conditions(daily: DataFrame, weather_by_day: DataFrame) -> DataFrame:
@@ -68,20 +68,24 @@ def listing_profiles(history: DataFrame) -> DataFrame:
     )
 
 
-def fit_factor(history: DataFrame, profiles: DataFrame) -> LinearModel:
+def fit_factor(
+    history: DataFrame, profiles: DataFrame, max_factor: float = MAX_FACTOR
+) -> LinearModel:
     """The regression of sales, as a multiple of the listing's level, on the day's conditions."""
     selling = profiles.where(F.col("level") > 0)
     if selling.isEmpty():
         return LinearModel(1.0, {})
     features = _features(own_day_counted=True)
-    multiple = F.least(F.col("demand") / F.col("level"), F.lit(MAX_FACTOR))
+    multiple = F.least(F.col("demand") / F.col("level"), F.lit(max_factor))
     # Multiples of a small level are mostly counting noise.
     weight = F.col("level") / (F.col("level") + 10)
     training = history.join(selling, LISTING).withColumns(features)
     return fit_least_squares(training, list(features), multiple, weight)
 
 
-def forecast(model: LinearModel, profiles: DataFrame, days: DataFrame) -> DataFrame:
+def forecast(
+    model: LinearModel, profiles: DataFrame, days: DataFrame, max_factor: float = MAX_FACTOR
+) -> DataFrame:
     """Rows of `day_conditions` with a forecast, and the listing's plain mean as a baseline.
 
     A new listing starts from its product's level in other stores, or else from the overall mean.
@@ -95,12 +99,12 @@ def forecast(model: LinearModel, profiles: DataFrame, days: DataFrame) -> DataFr
         *LISTING_DAY,
         "units_sold",
         F.coalesce("mean_sold", overall).alias("baseline_units"),
-        (level * clamp(model.score(), 0, MAX_FACTOR)).alias("predicted_units"),
+        (level * clamp(model.score(), 0, max_factor)).alias("predicted_units"),
     )
 
 
 def learn_demand_forecast(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, max_factor: float = MAX_FACTOR
 ) -> DataFrame:
     """Forecast the last 14 days from the days before, and save the model and the profiles."""
     inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
@@ -111,8 +115,8 @@ def learn_demand_forecast(
         held_out = in_last_days(days)
         history = days.where(~held_out)
         profiles = store.publish(PROFILES, listing_profiles(history))
-        model = fit_factor(history, profiles)
-        scored = materialize(forecast(model, profiles, days.where(held_out)))
+        model = fit_factor(history, profiles, max_factor)
+        scored = materialize(forecast(model, profiles, days.where(held_out), max_factor))
     finally:
         days.unpersist()
     errors = scored.agg(

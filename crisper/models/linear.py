@@ -90,7 +90,10 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], label: str) -> Linear
         log_odds = math.log((positives + 1) / (count - positives + 1))
         return LinearModel(log_odds, dict.fromkeys(features, 0.0))
     regression = LogisticRegression(regParam=WEIGHT_SPREAD**-2 / count, tol=1e-3)
-    return _from_mllib(regression.fit(training), features)
+    fitted = regression.fit(training)
+    if fitted.summary.totalIterations >= regression.getMaxIter():
+        log.warning("the logistic fit ended on its limit of %d steps", regression.getMaxIter())
+    return _from_mllib(fitted, features)
 
 
 def cross_fit(rows: DataFrame, features: Sequence[str], label: str) -> tuple[Column, LinearModel]:

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from crisper.functions.numbers import clamp, is_finite, total
 from crisper.functions.risk import RISK, by_risk, is_perishable
 from crisper.inputs import Inputs
-from crisper.operators.inventory import closing_stock, has_plausible_sales, net_price
+from crisper.operators.inventory import (
+    closing_stock,
+    has_plausible_sales,
+    net_price,
+    planning_day,
+    report_age,
+)
 from crisper.operators.skew import lookup_join
 from crisper.operators.weather import with_day_weather
 from crisper.schemas import LISTING
@@ -30,7 +36,8 @@ SELLING_DAYS = {"Low": 3, "Medium": 2, "High": 1}
 RESPONSE_SPREAD = 0.6
 # Day-to-day variance of demand relative to its squared mean, on top of counting noise.
 DEMAND_NOISE = 0.1
-MAX_RESPONSE = 10
+# By default, a learned response beyond this is put down to noise.
+MAX_RESPONSE = 10.0
 
 
 def price_elasticities(daily: DataFrame) -> DataFrame:
@@ -80,7 +87,7 @@ def markdown_evidence(daily: DataFrame) -> DataFrame:
     )
 
 
-def markdown_responses(evidence: DataFrame) -> DataFrame:
+def markdown_responses(evidence: DataFrame, max_response: float = MAX_RESPONSE) -> DataFrame:
     """Per product, the percent more that sells for each percent off.
 
     A product with little evidence of its own is drawn towards the response of all products.
@@ -88,7 +95,7 @@ def markdown_responses(evidence: DataFrame) -> DataFrame:
     overall = evidence.agg(F.try_divide(F.sum("signal"), F.sum("information"))).first()[0] or 0.0
     prior = RESPONSE_SPREAD**-2
     response = (total("signal") + prior * overall) / (total("information") + prior)
-    return evidence.groupBy("product_id").agg(clamp(response, 0, MAX_RESPONSE).alias("response"))
+    return evidence.groupBy("product_id").agg(clamp(response, 0, max_response).alias("response"))
 
 
 def plan_markdowns(
@@ -97,7 +104,7 @@ def plan_markdowns(
     discounts: Sequence[int] = DISCOUNTS,
     selling_days: Mapping[str, int] = SELLING_DAYS,
 ) -> DataFrame:
-    """Tomorrow's markdown for each shelf that would not sell out in time at full price.
+    """The markdown, after its last report, of each shelf that would not sell out in time.
 
     Of the markdowns that clear the shelf, the one with the most revenue wins. If none clears it,
     revenue alone decides, so nothing is given away on goods whose sales would hardly move.
@@ -136,19 +143,31 @@ def plan_markdowns(
             (stock - F.col("best.units")).alias("expected_waste"),
             F.col("best.revenue").alias("expected_revenue"),
             (F.col("best.revenue") - outcome(0)["revenue"]).alias("revenue_change"),
+            "report_age_days",
+            "stale",
         )
     )
 
 
 def learn_markdown_plan(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    as_of: str = "",
+    max_response: float = MAX_RESPONSE,
 ) -> DataFrame:
-    """Learn and store each product's response to markdowns, and plan those of the next day."""
+    """Learn and store each product's response to markdowns, and plan those of the next day.
+
+    Every listing is planned from its own last report up to the day `as_of`, by default the last on
+    which the stores at large reported. The plan says how old that report is.
+    """
     inputs = Inputs(spark, data_dir)
-    evidence = materialize(markdown_evidence(inputs.daily))
-    responses = Store(spark, store_dir).publish(MARKDOWN_RESPONSE, markdown_responses(evidence))
-    tonight = evidence.where(F.col("last_day") == evidence.agg(F.max("last_day")).scalar())
-    return plan_markdowns(lookup_join(tonight, responses, ["product_id"]), inputs.weather_by_day)
+    today = planning_day(inputs.lines, as_of)
+    evidence = materialize(markdown_evidence(inputs.daily.where(F.col("day") <= today)))
+    responses = markdown_responses(evidence, max_response)
+    responses = Store(spark, store_dir).publish(MARKDOWN_RESPONSE, responses)
+    shelves = lookup_join(evidence, responses, ["product_id"]).withColumns(report_age(today))
+    return plan_markdowns(shelves, inputs.weather_by_day)
 
 
 def _has_price() -> Column:

@@ -1,5 +1,7 @@
 """Grouping products by the weekly rhythm of their sales, so that they can share deliveries."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 from crisper.inputs import Inputs
 from crisper.session import materialize
 
+log = logging.getLogger(__name__)
+
 MAX_STARTS = 20
 
 
@@ -44,6 +48,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
         )
         model = kmeans.fit(points.withColumn("features", features))
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
+            if model.summary.numIter >= kmeans.getMaxIter():
+                log.warning("k-means ended on its limit of %d steps", kmeans.getMaxIter())
             assigned = model.transform(profiles.withColumn("features", features))
             return assigned.select(
                 "product_id", "profile", (F.col("prediction") + 1).alias("cluster_no")

@@ -1,5 +1,8 @@
 """Cleaning the stores' daily stock reports."""
 
+from datetime import date
+from statistics import median_high
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -11,6 +14,10 @@ from crisper.schemas import LISTING, LISTING_DAY
 
 # How often a probe may meet one listing and day by chance, as a repeat or a correction.
 ORDINARY_PROBE_HITS = 2
+# A day with under this share of a typical day's lines holds only strays, such as mistyped dates.
+MIN_DAY_SHARE = 0.1
+# A listing that has not reported for so many days may be out of the range.
+STALE_AFTER_DAYS = 7
 
 
 def inventory_lines(raw: DataFrame) -> DataFrame:
@@ -65,6 +72,26 @@ def flag_early_copies(lines: DataFrame) -> DataFrame:
     return flagged.withColumn("early_copy", is_early).drop("late_line")
 
 
+def planning_day(lines: DataFrame, as_of: str = "") -> Column:
+    """The day `as_of` (yyyy-MM-dd) or, by default, the last on which the stores at large reported.
+
+    A single line is enough only where a typical day has no more.
+    """
+    if as_of:
+        return F.lit(date.fromisoformat(as_of))
+    counts = dict(lines.dropna(subset="day").groupBy("day").count().collect())
+    typical = median_high(counts.values()) if counts else 0
+    enough = max(MIN_DAY_SHARE * typical, min(typical, 2))
+    last_day = max((day for day, count in counts.items() if count >= enough), default=None)
+    return F.lit(last_day).cast("date")
+
+
+def report_age(today: Column, last_day: str = "last_day") -> dict[str, Column]:
+    """Columns that say how old a listing's last report is, and whether that makes it `stale`."""
+    age = F.datediff(today, last_day)
+    return {"report_age_days": age, "stale": age >= STALE_AFTER_DAYS}
+
+
 def listing_timeline() -> WindowSpec:
     """The daily rows of one listing in day order."""
     return Window.partitionBy(*LISTING).orderBy("day")

@@ -3,12 +3,11 @@
 Each listing bids for its deliveries in tiers: first the units that are almost sure to sell, last
 the reserve for an unusually good day. A unit is worth its price if it sells, and costs the share
 of its price that spoils overnight if it does not. Bids are granted by worth under two limits that
-tie the plan together: a product's central supply, shared by all stores and days, and a store's
-room on each morning, shared by all its products.
+tie the plan together: a product's central supply on each morning, shared by all stores, and a
+store's room on each morning, shared by all its products. `limits` says where these come from.
 
-The tables state neither limit, so supply is the stock of the lots received so far, and room is
-the most perishable stock that the store has ever opened with. The plan's first day takes the place
-of whatever the stores ordered themselves.
+The plan's first day takes the place of whatever the stores ordered themselves. A listing whose last
+report is stale stays in the plan, flagged; its old stock is written off and it gets no delivery.
 """
 
 import math
@@ -21,10 +20,11 @@ from pyspark.sql import functions as F
 from crisper.functions.numbers import is_finite, positive_part
 from crisper.functions.risk import by_risk, is_perishable
 from crisper.inputs import Inputs
-from crisper.operators.inventory import closing_stock, has_plausible_sales
+from crisper.operators.inventory import closing_stock, has_plausible_sales, planning_day, report_age
 from crisper.operators.skew import lookup_join
 from crisper.operators.weather import with_day_weather
 from crisper.replenishment.allocation import Limit, allocate
+from crisper.replenishment.limits import morning_supplies, store_capacities
 from crisper.schemas import LISTING, LISTING_DAY
 from crisper.session import materialize
 
@@ -32,10 +32,6 @@ from crisper.session import materialize
 SERVICE_LEVELS = (0.2, 0.5, 0.8, 0.95)
 # The share of unsold stock that spoils overnight; `stock_loss_by_risk` helps to set it.
 OVERNIGHT_SPOILAGE = {"Low": 0.05, "Medium": 0.1, "High": 0.2}
-# A listing that has not reported for so many days is taken to be out of the range.
-DELISTED_AFTER_DAYS = 7
-# The search stops when no more than this share of the offered units finds no room.
-TOLERANCE = 0.01
 
 _SHELF_DAY = (
     "struct<day date, spoils double, order_units bigint, opening_stock double, unsold double>"
@@ -43,46 +39,58 @@ _SHELF_DAY = (
 
 
 def plan_deliveries(
-    daily: DataFrame,
-    receipts: DataFrame,
+    history: DataFrame,
+    supplies: DataFrame,
+    capacities: DataFrame,
     weather_by_day: DataFrame,
+    today: Column,
     horizon_days: int = 7,
     spoilage: Mapping[str, float] = OVERNIGHT_SPOILAGE,
-    tolerance: float = TOLERANCE,
 ) -> DataFrame:
-    """Per listing and coming day, the units to deliver and the expected stock, sales and waste."""
-    history = daily.where(is_perishable() & has_plausible_sales()).select(
-        *LISTING_DAY, "inventory_level", "units_sold", "price"
-    )
-    history.persist()
-    try:
-        today = F.lit(history.agg(F.max("day")).first()[0]).cast("date")
-        outlook = _outlook(weather_by_day, today, horizon_days, spoilage)
-        shelves = materialize(_shelves(history, today).withColumn("outlook", outlook))
-        capacities = materialize(_capacities(history))
-    finally:
-        history.unpersist()
-
-    supplies = _supplies(receipts, today)
-    bids = materialize(lookup_join(_bids(shelves), supplies, ["product_id"], "inner", like=shelves))
-    limited = lookup_join(bids, _rooms(shelves, bids, capacities), ["store_id", "day"], "inner")
+    """Per listing and coming day, the units to deliver and the expected stock, sales and waste.
+
+    `history` has the usable daily rows up to `today`, `supplies` the `supply` per product and day,
+    and `capacities` the `capacity` per store.
+    """
+    outlook = _outlook(weather_by_day, today, horizon_days, spoilage)
+    shelves = materialize(_shelves(history, today).withColumn("outlook", outlook))
+    active = shelves.where(~F.col("stale"))
+    offered = ["product_id", "day"]
+    bids = materialize(lookup_join(materialize(_bids(active)), supplies, offered, "inner"))
+    limited = lookup_join(bids, _rooms(active, bids, capacities), ["store_id", "day"], "inner")
     priority = F.struct((-F.col("worth")).alias("most_first"), "day", "tier", *LISTING)
     grants = allocate(
         limited.withColumn("priority", priority),
         ["priority"],
-        Limit(["product_id"], "supply"),
+        Limit(offered, "supply"),
         Limit(["store_id", "day"], "room"),
-        tolerance,
     )
     return _project(shelves, grants, "granted")
 
 
 def joint_replenishment_plan(
-    spark: SparkSession, data_dir: str, horizon_days: int = 7
+    spark: SparkSession, data_dir: str, horizon_days: int = 7, as_of: str = ""
 ) -> DataFrame:
-    """The coming week's deliveries, planned together under shared supply and storage limits."""
+    """The coming week's deliveries, planned together under shared supply and storage limits.
+
+    The week follows the day `as_of`, by default the last on which the stores at large reported.
+    """
     inputs = Inputs(spark, data_dir)
-    return plan_deliveries(inputs.daily, inputs.receipts, inputs.weather_by_day, horizon_days)
+    today = planning_day(inputs.lines, as_of)
+    usable = is_perishable() & has_plausible_sales() & (F.col("day") <= today)
+    figures = ["inventory_level", "units_sold", "price"]
+    history = inputs.daily.where(usable).select(*LISTING_DAY, *figures)
+    supplies = morning_supplies(
+        inputs.optional("central_supply"), inputs.receipts, inputs.optional("product_terms"), today
+    )
+    # Unlike a checkpoint, the cache keeps the rows partitioned by listing.
+    history.persist()
+    try:
+        capacities = store_capacities(inputs.optional("store_capacity"), history)
+        weather = inputs.weather_by_day
+        return plan_deliveries(history, supplies, capacities, weather, today, horizon_days)
+    finally:
+        history.unpersist()
 
 
 def _outlook(
@@ -96,7 +104,7 @@ def _outlook(
 
 
 def _shelves(history: DataFrame, today: Column) -> DataFrame:
-    """Each active listing's stock, price and demand, the latter as a logistic distribution."""
+    """Each listing's stock, price and demand, the latter as a logistic distribution."""
     priced_day = F.when((F.col("price") > 0) & is_finite("price"), F.col("day"))
     scale = F.stddev_samp("units_sold") * math.sqrt(3) / math.pi
     return (
@@ -108,20 +116,11 @@ def _shelves(history: DataFrame, today: Column) -> DataFrame:
             F.avg("units_sold").alias("demand"),
             F.greatest(scale, F.lit(1e-6)).alias("scale"),
         )
-        .where(F.datediff(today, "last_day") < DELISTED_AFTER_DAYS)
+        .withColumns(report_age(today))
+        .withColumn("stock", F.when(F.col("stale"), 0.0).otherwise(F.col("stock")))
     )
 
 
-def _capacities(history: DataFrame) -> DataFrame:
-    mornings = history.groupBy("store_id", "day").agg(F.sum("inventory_level").alias("units"))
-    return mornings.groupBy("store_id").agg(F.max("units").alias("capacity"))
-
-
-def _supplies(receipts: DataFrame, today: Column) -> DataFrame:
-    received = receipts.where((F.col("date_received") <= today) & (F.col("stock_quantity") > 0))
-    return received.groupBy("product_id").agg(F.sum("stock_quantity").alias("supply"))
-
-
 def _rooms(shelves: DataFrame, bids: DataFrame, capacities: DataFrame) -> DataFrame:
     """Each store's free room per morning, even if every earlier bid has been granted."""
     return (
@@ -168,7 +167,7 @@ def _project(shelves: DataFrame, deliveries: DataFrame, units: str) -> DataFrame
 
     return (
         shelves.join(deliveries.groupBy(LISTING).agg(listed), LISTING, "left")
-        .select(*LISTING, "demand", F.inline(_simulate(delivered)))
+        .select(*LISTING, "demand", "report_age_days", "stale", F.inline(_simulate(delivered)))
         .select(
             *LISTING_DAY,
             "order_units",
@@ -178,6 +177,8 @@ def _project(shelves: DataFrame, deliveries: DataFrame, units: str) -> DataFrame
                 "expected_short"
             ),
             (F.col("unsold") * F.col("spoils")).alias("expected_waste"),
+            "report_age_days",
+            "stale",
         )
     )
 

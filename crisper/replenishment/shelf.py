@@ -17,11 +17,9 @@ from crisper.operators.inventory import (
     listing_calendar,
     listing_timeline,
 )
+from crisper.operators.terms import SHELF_LIFE_DAYS
 from crisper.schemas import LISTING, LISTING_DAY
 
-# A lot sells on the day that it arrives and on the two following days.
-SHELF_LIFE_DAYS = 3
-
 
 def cover_by_day(daily: DataFrame, window_days: int = 7) -> DataFrame:
     """Each daily row's stock divided by the mean sales of the calendar days up to it."""

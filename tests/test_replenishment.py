@@ -9,10 +9,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from crisper.inputs import Inputs
+from crisper.models import pricing
 from crisper.replenishment import joint_plan, orders, shelf
 from crisper.replenishment.allocation import Limit, allocate
 from crisper.schemas import LISTING, LISTING_DAY
-from tests.support import grouped, raw_folder, rows_of, sample_folder, stated
+from tests.odd_rows import odd_tables
+from tests.support import (
+    assert_same,
+    grouped,
+    raw_folder,
+    receipt,
+    report,
+    rows_of,
+    sample_folder,
+    stated,
+)
 
 
 def test_expiry_equals_a_day_by_day_simulation(spark, odd_folder):
@@ -65,52 +76,86 @@ def test_allocation_equals_serving_the_bids_one_by_one(spark):
 
 def test_the_joint_plan_keeps_to_supply_and_room(spark, odd_folder):
     plan = joint_plan.joint_replenishment_plan(spark, odd_folder).toArrow().to_pylist()
-    today = min(row["day"] for row in plan) - timedelta(1)
+    today, tables = min(row["day"] for row in plan) - timedelta(1), odd_tables()
     assert set(Counter((row["store_id"], row["product_id"]) for row in plan).values()) == {7}
     assert sum(row["order_units"] for row in plan) > 0
 
     supply = Counter()
-    for lot in stated("perishable_receipts", odd_folder):
-        if lot["date_received"] and lot["date_received"] <= today:
-            supply[lot["product_id"]] += max(lot["stock_quantity"] or 0, 0)
-    for (product,), rows in grouped(plan, "product_id").items():
-        assert sum(row["order_units"] for row in rows) <= supply[product]
+    for lot in tables["central_supply"]:
+        supply[lot["product_id"], lot["day_no"]] += max(lot["units"] or 0, 0)
+    for (product, day), rows in grouped(plan, "product_id", "day").items():
+        assert sum(row["order_units"] for row in rows) <= supply[product, (day - today).days]
 
-    opened = Counter()
+    opened, capacities = Counter(), Counter()
     for row in stated("daily_rows", odd_folder):
         level, sold = row["inventory_level"], row["units_sold"]
         if row["perishable"] and None not in (level, sold) and 0 <= sold <= level:
             opened[row["store_id"], row["day"]] += level
+    for (store, _), units in opened.items():
+        capacities[store] = max(capacities[store], units)
+    for line in sorted(tables["store_capacity"], key=lambda line: line["line_no"]):
+        if (line["capacity_units"] or 0) > 0:
+            capacities[line["store_id"]] = line["capacity_units"]
     for (store, _), rows in grouped(plan, "store_id", "day").items():
-        capacity = max(units for (other, _), units in opened.items() if other == store)
         if any(row["order_units"] for row in rows):
-            assert sum(row["opening_stock"] for row in rows) <= capacity + 1e-6
+            assert sum(row["opening_stock"] for row in rows) <= capacities[store] + 1e-6
 
 
-def test_scarce_supply_goes_where_it_earns_most(spark, tmp_path):
+def selling_out(prices, products, days=range(1, 8)):
+    """Lines of stores that sell all of their ten units every day of early June."""
+    return [
+        report(date(2024, 6, day), store, product, inventory_level=10, units_sold=10, price=price)
+        for day in days
+        for store, price in prices.items()
+        for product in products
+    ]
+
+
+def test_the_last_unit_that_finds_no_room_goes_to_the_next_store(spark, tmp_path):
+    prices = {"cramped": 9.0, **{f"S{number}": 2.0 for number in range(10)}, "last": 0.01}
+    folder = raw_folder(
+        tmp_path,
+        store_inventory=selling_out(prices, ["P"]),
+        central_supply=[{"product_id": "P", "day_no": 1, "units": 110}],
+        store_capacity=[{"store_id": "cramped", "capacity_units": 9}],
+    )
+    plan = joint_plan.joint_replenishment_plan(spark, folder, horizon_days=1)
+    expected = {**dict.fromkeys(prices, 10), "cramped": 9, "last": 1}
+    assert dict(plan.select("store_id", "order_units").collect()) == expected
+
+
+def test_a_stray_late_line_moves_no_plan_and_stale_listings_stay(spark, tmp_path):
     lines = [
-        {
-            "inventory_date": str(date(2024, 6, day)),
-            "store_id": store,
-            "product_id": product,
-            "category": "Dairy",
-            "inventory_level": 10,
-            "units_sold": 10,
-            "price": price,
-        }
-        for day in range(1, 8)
-        for store, price in {"dear": 3.0, "cheap": 0.1}.items()
-        for product in ("scarce", "plenty", "never received")
+        report(date(2024, 6, day), store, inventory_level=500, units_sold=3, price=2.0, discount=0)
+        for store, last_day in {"A": 20, "B": 20, "lagging": 18, "gone": 5}.items()
+        for day in range(1, last_day + 1)
     ]
-    lots = [
-        dict(product_id=product, category="Dairy", stock_quantity=stock, date_received="6/1/2024")
-        for product, stock in {"scarce": 80, "plenty": 9000}.items()
+    stray = {**lines[0], "inventory_date": "2024-07-20"}
+    for job in (joint_plan.joint_replenishment_plan, pricing.learn_markdown_plan):
+        plain = job(spark, raw_folder(tmp_path / "plain", store_inventory=lines))
+        with_stray = raw_folder(tmp_path / "stray", store_inventory=[*lines, stray])
+        assert_same(job(spark, with_stray), plain)
+        assert rows_of(plain.select("store_id", "report_age_days", "stale").distinct()) == [
+            ("A", 0, False),
+            ("B", 0, False),
+            ("gone", 15, True),
+            ("lagging", 2, False),
+        ]
+
+
+def test_scarce_supply_goes_where_it_earns_most_and_expired_lots_nowhere(spark, tmp_path):
+    lines = selling_out({"dear": 3.0, "cheap": 0.1}, ["scarce", "plenty", "expired"])
+    lots = [receipt("6/7/2024", "scarce", 80), receipt("6/7/2024", "plenty", 9000)]
+    lots.append(receipt("5/31/2024", "expired", 9000))
+    terms = [
+        dict(product_id=lot["product_id"], shelf_life_days=8, purchase_cents=1, sale_cents=2)
+        for lot in lots
     ]
-    folder = raw_folder(tmp_path, store_inventory=lines, product_receipts=lots)
+    folder = raw_folder(tmp_path, store_inventory=lines, product_receipts=lots, product_terms=terms)
     plan = joint_plan.joint_replenishment_plan(spark, folder)
     assert rows_of(plan.groupBy("product_id", "store_id").sum("order_units")) == [
-        ("never received", "cheap", 0),
-        ("never received", "dear", 0),
+        ("expired", "cheap", 0),
+        ("expired", "dear", 0),
         ("plenty", "cheap", 70),
         ("plenty", "dear", 70),
         ("scarce", "cheap", 10),
@@ -119,13 +164,14 @@ def test_scarce_supply_goes_where_it_earns_most(spark, tmp_path):
 
 
 def test_the_joint_plan_beats_even_rations_on_a_held_out_week(spark):
-    inputs, today = Inputs(spark, sample_folder("sf0.01")), date(2024, 6, 9)
-    past = inputs.daily.where(F.col("day") <= today)
-    plan = joint_plan.plan_deliveries(past, inputs.receipts, inputs.weather_by_day)
+    inputs = Inputs(spark, sample_folder("sf0.01"))
+    plan = joint_plan.joint_replenishment_plan(spark, inputs.data_dir, as_of="2024-06-09")
+    plan = plan.where(~F.col("stale"))
     outcome = inputs.daily.where("units_sold BETWEEN 0 AND inventory_level")
     days = plan.join(outcome.select(*LISTING_DAY, "units_sold"), LISTING_DAY, "left").orderBy("day")
     days = days.toArrow().to_pylist()
-    for rows in grouped(days, "product_id").values():
+    # Supply is offered per morning, so only that morning's units can be shared evenly.
+    for rows in grouped(days, "product_id", "day").values():
         ration = fmean(row["order_units"] for row in rows)
         for row in rows:
             row["even_ration"] = ration
