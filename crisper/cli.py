@@ -7,13 +7,15 @@ and its further parameters are that command's options.
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from crisper.audits import (
     categories,
     coverage,
+    drift,
     headers,
     inventory_faults,
     profile,
@@ -31,45 +33,61 @@ from crisper.models import (
     weekly_rhythm,
 )
 from crisper.operators.quality import DataQualityError
-from crisper.plans import daily, handover, incremental, lake, preprocess, star_schema, upserts
+from crisper.plans import (
+    daily,
+    foreign_folder,
+    handover,
+    incremental,
+    lake,
+    preprocess,
+    star_schema,
+    upserts,
+)
 from crisper.replenishment import joint_plan, orders, shelf, transfers
-from crisper.reports import dashboard, demand, estimates, risk, sales
+from crisper.reports import dashboard, demand, estimates, recall, risk, sales, stored_dashboard
 from crisper.session import build_session
 from crisper.sources import files
 from crisper.sources.store import SAVE_MODES
-from crisper.streaming import chunks, ingest, live_figures, live_tables, monitors
+from crisper.streaming import chunks, ingest, live_figures, live_tables, monitors, scoring
 from crisper.streaming.runner import Pace
 
 log = logging.getLogger(__name__)
 
 JOB_MODULES = (
-    *(preprocess, lake, star_schema, handover, daily, incremental, upserts),
-    *(chunks, ingest, live_tables, live_figures, monitors),
-    *(dashboard, risk, sales, demand, estimates),
-    *(raw_inputs, profile, categories, inventory_faults, coverage, headers, repairs),
+    *(preprocess, lake, star_schema, foreign_folder, handover, daily, incremental, upserts),
+    *(chunks, ingest, live_tables, live_figures, monitors, scoring),
+    *(dashboard, stored_dashboard, risk, recall, sales, demand, estimates),
+    *(raw_inputs, profile, drift, categories, inventory_faults, coverage, headers, repairs),
     *(orders, shelf, transfers, joint_plan),
     *(demand_forecast, smoothing, demand_index, stockout, weekly_rhythm),
     *(spoilage, pricing, promo_response),
 )
-FOLDER_HELP = {"data_dir": "the folder of raw tables", "processed_dir": "the processed folder"}
+FOLDER_HELP = {
+    "data_dir": "the folder of raw tables",
+    "processed_dir": "the processed folder",
+    "store_dir": "the store",
+}
 
 EXIT_FAILED_CHECK = 1
 EXIT_MISSING_INPUT = 2
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name."""
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """All jobs of the modules by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if not name.startswith("_") and inspect.getmodule(function) is module and _is_job(function)
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> int:
     """Run one job and return the exit code: 1 for a failed strict check, 2 for missing input."""
-    options = vars(_parser().parse_args(arguments))
+    commands = jobs(modules)
+    options = vars(_parser(commands).parse_args(arguments))
     name, folder, output = options.pop("job"), options.pop("folder"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("crisper").setLevel(logging.INFO)
@@ -78,7 +96,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         if not files.exists(spark, folder):
             raise FileNotFoundError(f"there is no folder {folder}")
-        result = jobs()[name](spark, folder, **options)
+        result = commands[name](spark, folder, **options)
     except FileNotFoundError as error:
         log.error("%s", error)
         return EXIT_MISSING_INPUT
@@ -99,10 +117,10 @@ def _is_job(function: object) -> bool:
     return any(leading == ["spark", folder] for folder in FOLDER_HELP)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(by_name: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("crisper", description="Analytics for perishable inventory.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in by_name.items():
         about = inspect.getdoc(job)
         summary = about.split("\n\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -128,6 +146,6 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif "Sequence" in str(parameter.annotation):
         command.add_argument(flag, nargs="*", default=default)
     elif default is None:
-        command.add_argument(flag, help="any path that Spark can write to")
+        command.add_argument(flag, help="any path that Spark can reach")
     else:
         command.add_argument(flag, type=type(default), default=default, help=f"default: {default}")

@@ -8,10 +8,11 @@ from crisper.inputs import Inputs
 from crisper.models.evaluation import classifier_quality, in_last_days
 from crisper.models.linear import LinearModel, feature, fit_logistic, flag
 from crisper.schemas import LISTING, LISTING_DAY
-from crisper.session import materialize
+from crisper.session import materialize, run_together
 from crisper.sources.store import Store
 
 MODEL = "stockout_risk"
+HISTORIES = "stockout_histories"
 
 
 def morning_features(daily: DataFrame) -> DataFrame:
@@ -19,37 +20,31 @@ def morning_features(daily: DataFrame) -> DataFrame:
 
     The main inputs compare the opening stock with three guesses at the day's demand.
     """
-    level = F.col("inventory_level")
-    sold_out = F.col("units_sold") >= level
-    sales = F.when(sold_out, level).otherwise(F.col("units_sold"))
     earlier, same_weekday = (
         Window.partitionBy(keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
         for keys in (LISTING, [*LISTING, F.weekday("day")])
     )
-    known = daily.withColumns(
-        {
-            "usual": F.avg(sales).over(earlier),
-            "past_days": F.count(sold_out).over(earlier),
-            "past_stockouts": F.count_if(sold_out).over(earlier),
-            "usual_for_weekday": F.avg(sales).over(same_weekday),
-            "forecast": positive_part(finite_or_null(F.col("demand_forecast"))),
-        }
-    )
+    history = {name: figure.over(earlier) for name, figure in _history().items()}
+    known = daily.withColumns({**history, "usual_for_weekday": F.avg(_sales()).over(same_weekday)})
+    features = {"sold_out": _sold_out(), **_features()}
+    return known.withColumns(features).select(*LISTING_DAY, *features)
 
-    def cover(*guesses: str) -> Column:
-        return feature(F.log((level + 0.5) / (F.coalesce(*guesses) + 0.5)), 3)
 
-    features = {
-        "cover_of_usual": cover("usual", "forecast"),
-        "cover_of_weekday": cover("usual_for_weekday", "usual", "forecast"),
-        "cover_of_forecast": cover("forecast", "usual"),
-        "stockout_habit": F.log((F.col("past_stockouts") + 1) / (F.col("past_days") + 10)),
-        "shelf_size": feature(F.log1p(level), 10),
-        "empty_shelf": flag(level == 0),
-        "markdown": feature(F.when(F.col("discount").between(0, 99), F.col("discount") / 100), 1),
-        "promotion": flag(F.col("holiday_promotion") == 1),
-    }
-    return known.withColumns(features).select(*LISTING_DAY, sold_out.alias("sold_out"), *features)
+def listing_histories(daily: DataFrame) -> DataFrame:
+    """Per listing, all that the features need to know of its past."""
+    by_weekday = [F.avg(F.when(F.weekday("day") == weekday, _sales())) for weekday in range(7)]
+    figures = [figure.alias(name) for name, figure in _history().items()]
+    return daily.groupBy(LISTING).agg(*figures, F.array(by_weekday).alias("usual_by_weekday"))
+
+
+def features_from_histories(rows: DataFrame, histories: DataFrame) -> DataFrame:
+    """Like `morning_features` for rows that come after the histories. Their columns stay."""
+    known = (
+        rows.join(histories, LISTING, "left")
+        .fillna({"past_days": 0, "past_stockouts": 0})
+        .withColumn("usual_for_weekday", F.get("usual_by_weekday", F.weekday("day")))
+    )
+    return known.withColumns({"sold_out": _sold_out(), **_features()})
 
 
 def score_mornings(model: LinearModel, mornings: DataFrame) -> DataFrame:
@@ -61,13 +56,57 @@ def score_mornings(model: LinearModel, mornings: DataFrame) -> DataFrame:
 def learn_stockout_risk(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """The probability of selling out on each of the last 14 days, learned from the days before."""
+    """The probability of selling out on each of the last 14 days, learned from the days before.
+
+    The model is saved with each listing's history over those days, for `stream_score_feed`.
+    """
+    store = Store(spark, store_dir)
     counted = (F.col("inventory_level") >= 0) & (F.col("units_sold") >= 0)
-    mornings = materialize(morning_features(Inputs(spark, data_dir).daily.where(counted)))
+    daily = Inputs(spark, data_dir).daily.where(counted)
+    mornings = materialize(morning_features(daily))
     features = mornings.drop(*LISTING_DAY, "sold_out").columns
     held_out = in_last_days(mornings)
-    model = fit_logistic(mornings.where(~held_out), features, "sold_out")
+    model, _ = run_together(
+        spark,
+        lambda: fit_logistic(mornings.where(~held_out), features, "sold_out"),
+        lambda: store.write(HISTORIES, listing_histories(daily.where(~held_out))),
+    )
     scored = score_mornings(model, mornings.where(held_out))
     quality = classifier_quality(scored, F.col("stockout_probability"), "sold_out")
-    model.save(Store(spark, store_dir), MODEL, quality)
+    model.save(store, MODEL, quality)
     return scored
+
+
+def _sold_out() -> Column:
+    return F.col("units_sold") >= F.col("inventory_level")
+
+
+def _sales() -> Column:
+    return F.when(_sold_out(), F.col("inventory_level")).otherwise(F.col("units_sold"))
+
+
+def _history() -> dict[str, Column]:
+    return {
+        "usual": F.avg(_sales()),
+        "past_days": F.count(_sold_out()),
+        "past_stockouts": F.count_if(_sold_out()),
+    }
+
+
+def _features() -> dict[str, Column]:
+    level = F.col("inventory_level")
+    forecast = positive_part(finite_or_null(F.col("demand_forecast")))
+
+    def cover(*guesses: Column | str) -> Column:
+        return feature(F.log((level + 0.5) / (F.coalesce(*guesses) + 0.5)), 3)
+
+    return {
+        "cover_of_usual": cover("usual", forecast),
+        "cover_of_weekday": cover("usual_for_weekday", "usual", forecast),
+        "cover_of_forecast": cover(forecast, "usual"),
+        "stockout_habit": F.log((F.col("past_stockouts") + 1) / (F.col("past_days") + 10)),
+        "shelf_size": feature(F.log1p(level), 10),
+        "empty_shelf": flag(level == 0),
+        "markdown": feature(F.when(F.col("discount").between(0, 99), F.col("discount") / 100), 1),
+        "promotion": flag(F.col("holiday_promotion") == 1),
+    }

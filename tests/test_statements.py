@@ -4,11 +4,19 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from crisper.audits import categories, coverage, headers, inventory_faults, raw_inputs, repairs
+from crisper.audits import (
+    categories,
+    coverage,
+    drift,
+    headers,
+    inventory_faults,
+    raw_inputs,
+    repairs,
+)
 from crisper.models import pricing
 from crisper.plans import daily, handover, incremental, preprocess, star_schema, upserts
 from crisper.replenishment import orders, shelf, transfers
-from crisper.reports import dashboard, demand, risk, sales
+from crisper.reports import dashboard, demand, recall, risk, sales, stored_dashboard
 from crisper.streaming import chunks, ingest, live_figures, live_tables, monitors
 from tests.support import assert_as_stated, for_jobs, raw_folder, sample_folder, stated
 
@@ -18,6 +26,7 @@ STATEMENTS = {
     handover.export_result_bundle: "bundle_totals",
     handover.load_result_bundles: "bundle_facts",
     handover.bundle_to_alerts_run: "closing_summary",
+    handover.handover_round_trip_run: "star_rows_with_copies",
     incremental.incremental_fact_refresh: "reorder_movements",
     incremental.relabel_late_weather: "moved_risk_labels",
     preprocess.combine_weather_files: "combined_weather",
@@ -57,6 +66,8 @@ STATEMENTS = {
     dashboard.dashboard_reorders: "named_reorders",
     dashboard.dashboard_reorder_preview: "reorder_preview",
     dashboard.dashboard_alerts: "named_alerts",
+    stored_dashboard.stored_dashboard_run: "stored_panels",
+    recall.trace_spoiled_lots: "spoiled_lot_exposures",
     demand.forecast_accuracy: "forecast_errors",
     demand.promotion_uplift: "uplift_over_ordinary_days",
     demand.weather_demand_correlation: "correlation_with_weather",
@@ -72,6 +83,7 @@ STATEMENTS = {
     coverage.product_join_audit: "join_sizes",
     coverage.weather_coverage_audit: "weather_coverage",
     coverage.reconcile_feed_with_batch: "feed_against_batch",
+    drift.monitor_input_drift: "weekly_drift",
     headers.normalize_chunk_headers: "header_layouts",
     inventory_faults.quarantine_inventory_rows: "faulty_lines",
     inventory_faults.inventory_reporting_gaps: "reporting_gaps",
@@ -127,6 +139,8 @@ def test_on_odd_rows(odd_results, odd_folder, job):
     repairs.forward_fill_series,
     repairs.forward_fill_file_dates,
     transfers.store_transfer_plan,
+    recall.trace_spoiled_lots,
+    drift.monitor_input_drift,
 )
 def test_with_hot_keys_split(spark, odd_folder, as_if_large, job):
     assert_as_stated(job(spark, odd_folder), STATEMENTS[job], odd_folder)
@@ -151,6 +165,11 @@ def test_on_the_sample_tables(spark, job):
     dashboard.dashboard_kpis,
     risk.risk_threshold_sweep,
     raw_inputs.validate_raw_inputs,
+    handover.handover_round_trip_run,
+    stored_dashboard.stored_dashboard_run,
+    incremental.relabel_late_weather,
+    recall.trace_spoiled_lots,
+    drift.monitor_input_drift,
 )
 def test_on_empty_tables(spark, tmp_path, job):
     folder = raw_folder(tmp_path)

@@ -3,18 +3,31 @@
 import json
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from crisper.inputs import Inputs
+from crisper.models import stockout
+from crisper.models.evaluation import classifier_quality
 from crisper.sources.processed import ProcessedFolder
 from crisper.sources.store import Store
-from crisper.streaming import chunks, ingest, live_figures, live_tables, monitors
+from crisper.streaming import chunks, ingest, live_figures, live_tables, monitors, scoring
 from crisper.streaming.runner import Pace
 from tests.odd_rows import odd_tables
-from tests.support import assert_as_stated, assert_same, for_jobs, raw_folder, rows_of, write_table
+from tests.support import (
+    assert_as_stated,
+    assert_same,
+    data_files,
+    for_jobs,
+    raw_folder,
+    report,
+    rows_of,
+    sample_folder,
+    write_table,
+)
 from tests.test_statements import STATEMENTS
 
 HOT_DAY = {"weather_date": "2024-06-03", "meantemp": 30.0, "humidity": 90.0}
@@ -60,7 +73,8 @@ def test_batches_redeliveries_and_a_stop_change_nothing(spark, tmp_path, deliver
     job(spark, raw, store_dir)
 
     deliver(messages[50:])
-    stop_once(Store, "_overwrite_partitions")
+    only_appends = job in (ingest.stream_ingest_inventory, live_tables.stream_latest_stock)
+    stop_once(*((DataFrameWriter, "save") if only_appends else (Store, "_overwrite_partitions")))
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         job(spark, raw, store_dir)
 
@@ -127,7 +141,7 @@ def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path, deliver):
 def test_each_chunk_file_is_published_once_and_unchanged(spark, odd_folder, tmp_path):
     folder, sink, checkpoint = tmp_path / "processed", f"{tmp_path}/sink", f"{tmp_path}/checkpoint"
     processed = ProcessedFolder(spark, str(folder))
-    processed.write_chunks(Inputs(spark, odd_folder).perishable_lines, max_rows_per_file=100)
+    processed.write_chunks(Inputs(spark, odd_folder).perishable_lines, file_bytes=20_000)
     chunks.publish_chunks(processed, sink, checkpoint, Pace(max_files=20))
     assert_same(
         chunks.decode_chunk_events(spark.read.text(sink)).drop("file"),
@@ -148,3 +162,90 @@ def test_restarting_the_publisher_sends_nothing_again(spark, odd_folder, tmp_pat
     for _ in range(2):
         sent = chunks.stream_publish_chunks(spark, odd_folder, f"{tmp_path}/in", f"{tmp_path}/out")
     assert_as_stated(sent, "published_days", odd_folder)
+
+
+def test_lines_that_arrive_later_are_published_once(spark, tmp_path):
+    first, late = [report("2024-06-01", units_sold=1)] * 2, report("2024-06-02", units_sold=5)
+    for lines in (first, [*first, first[0], late], [late]):
+        raw = raw_folder(tmp_path / "raw", store_inventory=lines)
+        sent = chunks.stream_publish_chunks(spark, raw, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert rows_of(sent) == [(date(2024, 6, 1), 3, 3, 2), (date(2024, 6, 2), 1, 5, 1)]
+
+
+@pytest.mark.parametrize("event", ['{"file": "cut', '{"file": "a.csv"}'])
+def test_a_published_event_that_cannot_be_decoded_fails_the_job(spark, tmp_path, event):
+    (events := tmp_path / "events").mkdir()
+    (events / "0.txt").write_text(event)
+    with pytest.raises(StreamingQueryException):
+        chunks.ingest_chunk_events(Store(spark), "t", str(events), f"{tmp_path}/checkpoint")
+
+
+def test_a_body_of_over_twenty_million_characters_is_usable(spark, tmp_path, deliver):
+    lines = ["1st remark,Date,Store ID,Product ID", *[f"{'x' * 3000},2024-06-03,S,P"] * 7000]
+    body = json.dumps({"file": "7", "data": "\n".join(lines)})
+    deliver([{**message(1), "body": body}])
+    assert ingest.stream_ingest_inventory(spark, raw_folder(tmp_path / "raw")).count() == 7000
+
+
+def test_periods_may_start_before_the_first_year(spark, tmp_path, deliver):
+    for number in (1, 2):
+        deliver([message(number, "0001-01-01,S,P,Dairy,1")])
+    raw = raw_folder(tmp_path / "raw")
+    assert live_figures.stream_rolling_sales(spark, raw, pace=Pace(max_files=1)).count() == 7
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (monitors.stream_late_chunks, monitors.LATE_REPORTS),
+        (monitors.stream_silent_stores, monitors.STORE_SILENCES),
+    ],
+)
+def test_monitors_store_their_result_per_batch(spark, tmp_path, deliver, stop_once, job, table):
+    deliver([message(hour, "2024-06-03,S,P,Dairy,1", hour=hour) for hour in (0, 99)])
+    store = Store(spark, str(tmp_path / "store"))
+    stop_once(Pace, "run")
+    with pytest.raises(InterruptedError):
+        job(spark, raw_folder(tmp_path / "raw"), store.root)
+    assert store.read(table).count() == 1
+
+
+def test_compaction_survives_a_stop_and_ingestion_resumes(spark, tmp_path, deliver, stop_once):
+    messages, raw = odd_tables()["chunk_messages"], raw_folder(tmp_path / "raw")
+    store = Store(spark, str(tmp_path / "store"))
+    for some in (messages[:40], messages[40:90]):
+        deliver(some)
+    ingest.stream_ingest_inventory(spark, raw, store.root, Pace(max_files=1))
+    scattered = len(data_files(store.path(ingest.FEED_INVENTORY)))
+
+    stop_once(Store, "_overwrite_partitions")
+    with pytest.raises(InterruptedError):
+        ingest.compact_feed_store(spark, store.root)
+    days = ingest.compact_feed_store(spark, store.root).collect()
+    assert {day.files_after for day in days} == {1} and len(days) < scattered
+    ledger = store.read(ingest.SEEN_MESSAGES)
+    assert len(ledger.inputFiles()) == ledger.select(ingest.ENQUEUED_ON).distinct().count()
+    compacted = data_files(store.root)
+    ingest.compact_feed_store(spark, store.root)
+    assert data_files(store.root) == compacted
+
+    deliver(messages)
+    assert_as_stated(ingest.stream_ingest_inventory(spark, raw, store.root), "feed_rows", raw)
+
+
+def test_a_saved_model_scores_the_feed_and_corrections_replace_scores(spark, tmp_path, deliver):
+    models, sample = str(tmp_path / "models"), sample_folder("sf0.01")
+    stockout.learn_stockout_risk(spark, sample, models)
+    scores = scoring.stream_score_feed(spark, sample, models)
+    quality = classifier_quality(scores, scores.stockout_probability, "sold_out")
+    assert quality["auc"] >= 0.85
+    assert quality["mean_probability"] == pytest.approx(quality["observed_share"], abs=0.01)
+
+    deliver([message(2, "2024-06-03,new,new,Dairy,0", "2024-06-04,new,new,Dairy,")])
+    deliver([message(1, "2024-06-03,new,new,Dairy,90")])
+    raw, one_by_one = raw_folder(tmp_path / "raw"), Pace(max_files=1)
+    scored = scoring.stream_score_feed(spark, raw, models, pace=one_by_one).collect()
+    assert [(row.message_id, row.sold_out) for row in scored] == [(2, None)] * 2
+    assert all(0 <= row.stockout_probability <= 1 for row in scored)
+    with pytest.raises(FileNotFoundError):
+        scoring.stream_score_feed(spark, raw, str(tmp_path / "no model"))
