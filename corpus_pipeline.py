@@ -17,7 +17,7 @@ from crisper.llm.source_mix import cycled_weights, measure_documents, mix_source
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip boilerplate lines and drop the rejected documents, which include null and empty ones."""
+    """Strip boilerplate lines and drop the rejected documents, null and empty ones among them."""
     judged = apply_quality_rules(set_aside_columns(docs))
     return restore_columns(_with_text(judged.where("kept"), F.col("clean_text")), docs)
 
@@ -55,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, storing each one's input in the shared folder."""
+    """Apply the stages to a folder's `documents`, storing each one's input in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
     for name, stage in cleaning:

@@ -47,7 +47,7 @@ def read_tokenizer(spark: SparkSession, path: str | None = None) -> str:
         with open(path, encoding="utf-8") as file:
             definition = file.read()
     if not _is_plain_byte_bpe(json.loads(definition)):
-        raise ValueError(f"{path} is not a plain byte-level BPE with ids in the order of its merges")
+        raise ValueError(f"{path} is no plain byte-level BPE with ids in the order of its merges")
     return definition
 
 
@@ -104,7 +104,7 @@ class Codec:
         parsed = json.loads(definition)
         special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         # In the vocabulary, visible Latin-1 bytes stand for themselves and the rest follow U+00FF.
-        hidden = [byte for byte in range(256) if byte <= 0x20 or 0x7F <= byte <= 0xA0 or byte == 0xAD]
+        hidden = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
         as_bytes = dict(enumerate(hidden, 256))
         ranks = {
             token.translate(as_bytes).encode("latin-1"): number

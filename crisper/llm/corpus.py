@@ -68,7 +68,7 @@ def annotate(
 
 
 def set_aside_columns(docs: DataFrame) -> DataFrame:
-    """Move all but the `DOCUMENT_COLUMNS` into the struct `others`, where no result replaces them."""
+    """Move all but the `DOCUMENT_COLUMNS` into the struct `others`, safe from being replaced."""
     own = [name for name in docs.columns if name in DOCUMENT_COLUMNS]
     others = [quoted(name) for name in docs.columns if name not in own]
     return docs.select(*own, F.struct(*others).alias("others"))

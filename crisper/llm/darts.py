@@ -4,7 +4,7 @@ Every possible element owns a plane of weight by rank, cut into unit regions. A
 many darts lie in each region, where, and for which coordinate of the signature, so all documents
 see the same darts. A document is hit by those that lie below its weight for the element, and keeps
 the earliest hit per coordinate. Two documents keep the same one with a probability equal to their
-weighted Jaccard similarity. The cost is the total weight plus `size * log(size)`, not their product.
+weighted Jaccard similarity. The cost is the sum of total weight and `size * log(size)`.
 """
 
 import math

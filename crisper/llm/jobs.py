@@ -77,7 +77,9 @@ def texts_without_repeated_units(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def token_report(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+def token_report(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, and digests of the ids and of their decoded text."""
     tokenizer = read_tokenizer(spark, tokenizer_path)
     encoded = encode_texts(read_table(spark, data_dir, "documents"), tokenizer)

@@ -18,7 +18,7 @@ class KMeansTree:
 
     @classmethod
     def fit(cls, sample: np.ndarray, leaf_size: int, branching: int) -> "KMeansTree":
-        """Split the sample until no leaf has over `leaf_size` points, unless these are all equal."""
+        """Split the sample until no leaf has over `leaf_size` points, unless they are equal."""
         random = np.random.default_rng(0)
         clusters, centres, children = [sample], [sample.mean(axis=0)], []
         for points in clusters:

@@ -133,7 +133,8 @@ def _region(
     container, article, in_main = {root: root}, {root: None}, set()
     for element in elements[1:]:
         container[element] = element if element.tag in CONTAINERS else container[element.parent]
-        article[element] = article[element.parent] or (element if element.tag == "article" else None)
+        own = element if element.tag == "article" else None
+        article[element] = article[element.parent] or own
         if element.tag in ("article", "main") or element.parent in in_main:
             in_main.add(element)
 

@@ -90,7 +90,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         (F.col("first") == rank).alias("is_representative"),
     )
     results = ("class_id", "class_size", "is_representative")
-    return annotate(docs, verdicts.distinct(), lambda facts: {name: facts[name] for name in results})
+    return annotate(docs, verdicts.distinct(), lambda row: {name: row[name] for name in results})
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -98,7 +98,7 @@ def _file_under_leaves(vectors: DataFrame, tree: Broadcast) -> DataFrame:
 
 
 def _calibrate(filed: DataFrame, trial: pa.Table, tree: KMeansTree, k: int, recall: float) -> int:
-    """The fewest leaf visits at which the trial queries reach the recall, less two standard errors."""
+    """The fewest leaf visits at which the trial queries pass the recall by two standard errors."""
     shared = filed.sparkSession.sparkContext.broadcast(trial)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +181,8 @@ def _nearest_in_block(queries: pa.Table, block: pa.Table | pa.RecordBatch, k: in
             found.append((query + first, row, score))
     query, row, score = map(np.concatenate, zip(*found))
     leaves = block["leaf"].to_numpy()[row]
-    return pa.table({"query_id": query_ids[query], "vec_id": ids[row], "score": score, "leaf": leaves})
+    names = ["query_id", "vec_id", "score", "leaf"]
+    return pa.table([query_ids[query], ids[row], score, leaves], names)
 
 
 def _nearest(

@@ -41,7 +41,8 @@ def unpack(parcels: pa.Table, record: np.dtype) -> tuple[np.ndarray, np.ndarray]
     for content, count in zip(contents, counts):
         fields = decompressor.decompress(content)
         for name, (kind, offset) in record.fields.items():
-            records[name][filled : filled + count] = np.frombuffer(fields, kind, count, count * offset)
+            values = np.frombuffer(fields, kind, count, count * offset)
+            records[name][filled : filled + count] = values
         filled += count
     return records, np.repeat(parcels["sender"].to_numpy(), counts)
 

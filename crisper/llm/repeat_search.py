@@ -49,7 +49,7 @@ class Block:
 
 @dataclass(frozen=True)
 class RepeatSearch:
-    """One search: its window length, its number of shards, and the count that makes an anchor hot."""
+    """One search: its window length, its shards, and the count that makes an anchor hot."""
 
     window: int
     shards: int
@@ -67,7 +67,8 @@ class RepeatSearch:
         records, senders = unpack(parcels, ANCHOR_COUNT)
         _, which = np.unique(records["anchor"], return_inverse=True)
         totals = np.bincount(which, records["count"])[which]
-        replies = records_of(SHARED_ANCHOR, anchor=records["anchor"], is_hot=totals > self.hot_count)
+        is_hot = totals > self.hot_count
+        replies = records_of(SHARED_ANCHOR, anchor=records["anchor"], is_hot=is_hot)
         return pack(replies[totals > 1], senders[totals > 1], parcels["receiver"][0].as_py())
 
     def send_fragments(self, rows: pa.Table, parcels: pa.Table) -> pa.Table:

@@ -133,7 +133,8 @@ def _targets(sources: DataFrame, budget_share: float, max_epochs: int) -> DataFr
     while True:
         is_full = level * F.col("weight") >= ceiling
         left = budget_share * F.sum("size") - F.sum(F.when(is_full, ceiling).otherwise(0))
-        raised = sources.agg(F.try_divide(left, F.sum(F.when(~is_full, F.col("weight"))))).first()[0]
+        open_weight = F.sum(F.when(~is_full, F.col("weight")))
+        raised = sources.agg(F.try_divide(left, open_weight)).first()[0]
         if raised is None or raised <= level * (1 + 1e-15):
             break
         level = raised

@@ -12,8 +12,8 @@ from crisper.llm import jobs
 from crisper.llm.byte_pairs import ID, Codec, decode_ids, encode_texts, read_tokenizer
 from tests.llm.support import as_folder, documents, numbered, prose, records
 
-PIECES = ["a", "the", " ", "  ", "\n", "\t", "'", "'ll", "'S", "12", "!", "é", "😀", "豆腐", "\xa0", "\0"]
-PIECES += ["<|endoftext|>", "<|", "\x1c", "\x85", "²", "́"]
+PIECES = ["a", "the", " ", "  ", "\n", "\t", "'", "'ll", "'S", "12", "!", "é", "😀", "豆腐"]
+PIECES += ["\xa0", "\0", "<|endoftext|>", "<|", "\x1c", "\x85", "²", "\u0301"]
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +24,11 @@ def definition(spark):
 @pytest.fixture(scope="module")
 def expected_ids(definition):
     library = Tokenizer.from_str(definition)
-    return lambda text: np.array(library.encode(text or "", add_special_tokens=False).ids, ID).tobytes()
+
+    def packed(text):
+        return np.array(library.encode(text or "", add_special_tokens=False).ids, ID).tobytes()
+
+    return packed
 
 
 def test_any_cuts_are_joined_exactly(definition, expected_ids):

@@ -37,7 +37,8 @@ def test_the_measures_agree_with_plain_loops(spark, tmp_path):
     dice = random.Random(5)
     pieces = ["a ", "b ", "c\n", "😀", "#", "<|>", "\n", "\r\n", "\t", "\x0b", "\xa0", " ", "d "]
     texts = ["".join(dice.choices(pieces, k=dice.randint(0, 200))) for _ in range(150)]
-    texts += [None, "", " \n ", "a a a", "a a a a", prose(1, 49), prose(2, 50), prose(3, 30_000) * 2]
+    texts += [None, "", " \n ", "a a a", "a a a a"]
+    texts += [prose(1, 49), prose(2, 50), prose(3, 30_000) * 2]
     report = jobs.quality_report(spark, as_folder(numbered(spark, texts), tmp_path))
     assert_native(report)
     for row, text in zip(records(report), texts, strict=True):

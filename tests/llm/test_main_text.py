@@ -20,7 +20,8 @@ PAGES = {
         </head><body><header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header>{TITLE}
         <p>By someone</p></header>{OPENING}<div class="ad">{OTHER}</div><!-- {OTHER} -->{CLOSING}
         <footer>Tags</footer></article><section id="comments"><article><p>{OTHER * 30}</article>
-        </section></main><aside>{OTHER}</aside><form>{OTHER}<input></form><footer>{OTHER}</footer>""",
+        </section></main><aside>{OTHER}</aside><form>{OTHER}<input></form>
+        <footer>{OTHER}</footer>""",
     "class names": f"""<body class="has-sidebar"><div class="cookieNotice">{OTHER}</div>
         <div class="page with-sidebar"><div class="post">{TITLE}<div class="text">{BODY}</div></div>
         <div class="sidebar"><p>{OTHER}</p></div></div><div id="footer">{OTHER}</div></body>""",

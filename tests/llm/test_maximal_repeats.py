@@ -85,7 +85,7 @@ def test_the_report_on_odd_rows(spark, tmp_path):
 
 
 def test_groups_list_every_occurrence_of_a_whole_repeat(spark):
-    passage, line = (prose(seed, words).encode("ascii", "ignore").decode() for seed, words in ((1, 200), (2, 20)))
+    passage, line = (re.sub("[éö]", "", text) for text in (prose(1, 200), prose(2, 20)))
     texts = [f"A{passage}B", f"CC{passage}D{line}E{line}F", passage, prose(3, 100)]
     groups = repeat_groups(numbered(spark, texts)).collect()
     inner = len(passage) + 3

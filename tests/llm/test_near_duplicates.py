@@ -39,7 +39,8 @@ def test_signatures_agree_as_often_as_the_weighted_jaccard_index_says(scale):
 
 
 def test_contraction_finds_the_components_of_paths_and_stars(spark):
-    links = [(n, n + 1) for n in range(30)] + [(50, n) for n in range(51, 70)] + [(80, 81), (81, 80)]
+    links = [(n, n + 1) for n in range(30)] + [(50, n) for n in range(51, 70)]
+    links += [(80, 81), (81, 80)]
     found = dict(connected_components(spark.createDataFrame(links, LINKS), 12).collect())
     expected = lowest_reachable({node for link in links for node in link}, links)
     assert found.keys() == expected.keys()

@@ -30,7 +30,7 @@ def test_the_traversal_reaches_every_leaf_and_the_near_ones_first():
 def test_recall_scores_and_ties(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(nearest_neighbours, "VECTORS_PER_BLOCK", 100)
     dice = np.random.default_rng(12)
-    points = np.concatenate([clustered(dice, 1500), dice.normal(size=(500, 16)), np.ones((1000, 16))])
+    points = np.vstack([clustered(dice, 1500), dice.normal(size=(500, 16)), np.ones((1000, 16))])
     points = points.astype(np.float32).astype(float)
     vectors = spark.createDataFrame([(n, p, "x") for n, p in enumerate(points.tolist())], SCHEMA)
     found = jobs.embedding_neighbours(spark, as_folder(vectors, tmp_path, "embeddings"), every=10)

@@ -16,7 +16,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     clean = {number: prose(number, 100) for number in range(1, 7)}
     rows = [(n, f"{text}\nAll rights reserved.", "a") for n, text in clean.items()]
     rows += [(7, f"{prose(7, 99)} someone@example.com", None)] * 2
-    rows += [(8, f"{clean[1]} again", "b"), (None, clean[2], "b"), (9, "short"), (10, None), (11, "")]
+    rows += [(8, f"{clean[1]} again", "b"), (None, clean[2], "b")]
+    rows += [(9, "short"), (10, None), (11, "")]
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     docs = docs.withColumns({name: F.lit("mine") for name in RESULT_NAMES})
 

@@ -33,7 +33,8 @@ def test_a_passage_inside_a_line_is_caught_and_nothing_else(spark, tmp_path):
     passages = [prose(f"passage {number}", 50) for number in range(20)]
     parts = [(prose(n, 30 + n), passages[n % 20], prose(-n - 1, 40)) for n in range(60)]
     folder = as_folder(numbered(spark, list(map(" ".join, parts))), tmp_path)
-    for row, (before, _, after) in zip(records(jobs.texts_without_repeated_units(spark, folder)), parts):
+    found = records(jobs.texts_without_repeated_units(spark, folder))
+    for row, (before, _, after) in zip(found, parts, strict=True):
         assert row["text"].startswith(before) and row["text"].endswith(after)
         left = len(row["text"].split()) - len(before.split()) - len(after.split())
         assert left == 50 if row["doc_id"] < 20 else left <= 25
@@ -44,6 +45,7 @@ def test_paragraphs_and_odd_rows(spark):
     rows = [(1, paragraph), (1, paragraph), (2, f"new\n\n{paragraph}"), (3, None), (4, "")]
     rows += [(5, long), (None, long)]
     found = records(remove_repeated_units(documents(spark, rows), Units(PARAGRAPH)))
-    assert [row["clean_text"] for row in found] == [paragraph, paragraph, "new\n\n", None, "", long, ""]
+    expected = [paragraph, paragraph, "new\n\n", None, "", long, ""]
+    assert [row["clean_text"] for row in found] == expected
     assert_extras_kept(found)
     assert remove_repeated_units(numbered(spark, [])).isEmpty()

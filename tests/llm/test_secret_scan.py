@@ -23,7 +23,8 @@ from tests.llm.support import (
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 TOKEN = "q7Zk2Xv9LmP4wRt8Yb3NcJ6h"
 # None of these is among the words that samples are made from.
-UNSEEN_WORDS = "invoice shipment graph warehouse balance planner monthly widget render quota".split()
+UNSEEN_WORDS = ["invoice", "shipment", "graph", "warehouse", "balance"]
+UNSEEN_WORDS += ["planner", "monthly", "widget", "render", "quota"]
 
 
 @pytest.fixture(scope="module")

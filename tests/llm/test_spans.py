@@ -20,13 +20,14 @@ def test_matches_are_placed_in_code_points(spark):
 
 
 def test_overlaps_merging_and_cutting_agree_with_sets(spark):
-    dice, text = random.Random(1), "﻿a😀é" * 10
+    dice, text = random.Random(1), "\ufeffa😀é" * 10
 
     def ranges():
         starts = dice.sample(range(34), dice.randint(0, 6))
         return sorted((start, start + dice.randint(1, 6)) for start in starts)
 
-    rows = spark.createDataFrame([(ranges(), ranges()) for _ in range(80)], f"a {RANGES}, b {RANGES}")
+    pairs = [(ranges(), ranges()) for _ in range(80)]
+    rows = spark.createDataFrame(pairs, f"a {RANGES}, b {RANGES}")
     a, b = F.col("a"), F.col("b")
     cut = spans.replaced(F.lit(text), b, lambda _: F.lit(""))
     for first, second, free, merged, left in rows.select(
