@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crisper.operators import facts, inventory, receipts, weather
 from crisper.operators.columns import empty_table
 from crisper.schemas import RAW_TABLES
+from crisper.session import run_together
 from crisper.sources import files
 from crisper.sources.raw import has_raw, read_raw
 
@@ -95,10 +96,16 @@ class Inputs:
         """The perishable receipts with the weather and risk of their day."""
         return facts.build_lots(self.receipts, self.weather)
 
+    @cached_property
+    def fact_inputs(self) -> list[DataFrame]:
+        """The receipts, lines and weather that facts are made of, opened side by side."""
+        views = (lambda: self.receipts, lambda: self.perishable_lines, lambda: self.weather)
+        return run_together(self.spark, *views)
+
     @cached_property
     def facts(self) -> DataFrame:
         """The fact table, row by row."""
-        return facts.build_facts(self.receipts, self.perishable_lines, self.weather)
+        return facts.build_facts(*self.fact_inputs)
 
     @cached_property
     def fact_groups(self) -> DataFrame:

@@ -63,7 +63,7 @@ def running_sums(
     like: DataFrame | None = None,
 ) -> DataFrame:
     """Add, under each name, the sum of a value over this and all earlier rows of the group."""
-    return _accumulate(rows, order, by, like, sums, _SUM)
+    return _accumulate(rows, order, by, like, {name: (value, _SUM) for name, value in sums.items()})
 
 
 def forward_fill(
@@ -72,9 +72,16 @@ def forward_fill(
     columns: Sequence[str],
     by: Sequence[str] = (),
     like: DataFrame | None = None,
+    number_as: str | None = None,
 ) -> DataFrame:
-    """Replace each null by the nearest earlier value in its group; leading nulls stay."""
-    return _accumulate(rows, order, by, like, {name: F.col(name) for name in columns}, _LAST_KNOWN)
+    """Replace each null by the nearest earlier value in its group; leading nulls stay.
+
+    With `number_as`, the same pass also adds each row's place in its group under that name.
+    """
+    outputs = {name: (F.col(name), _LAST_KNOWN) for name in columns}
+    if number_as:
+        outputs[number_as] = (F.lit(1), _SUM)
+    return _accumulate(rows, order, by, like, outputs)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -92,13 +99,14 @@ def _accumulate(
     order: Sequence[str],
     by: Sequence[str],
     like: DataFrame | None,
-    outputs: Mapping[str, Column],
-    carry: _Carry,
+    outputs: Mapping[str, tuple[Column, _Carry]],
 ) -> DataFrame:
+    steps = [(name, value, carry) for name, (value, carry) in outputs.items()]
+
     def within(*group: str) -> dict[str, Column]:
         ordered = Window.partitionBy(*group).orderBy(*order)
         so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return {name: carry.running(value).over(so_far) for name, value in outputs.items()}
+        return {name: carry.running(value).over(so_far) for name, value, carry in steps}
 
     if by and not frequent_keys(probe(rows if like is None else like), by).count():
         return rows.withColumns(within(*by))
@@ -117,15 +125,19 @@ def _accumulate(
     stretch = F.struct(_BLOCK, *by) if by else F.col(_BLOCK)
     carried = (
         crossing.groupBy(_BLOCK, *by)
-        .agg(*[carry.whole_block(value, place).alias(name) for name, value in outputs.items()])
+        .agg(*[carry.whole_block(value, place).alias(name) for name, value, carry in steps])
         .select(
             stretch.alias("_stretch"),
-            *[carry.running(F.col(name)).over(earlier).alias(f"_to_{name}") for name in outputs],
+            *[
+                carry.running(F.col(name)).over(earlier).alias(f"_to_{name}")
+                for name, _, carry in steps
+            ],
         )
     )
+    whole = {name: carry.continued(F.col(f"_to_{name}"), F.col(name)) for name, _, carry in steps}
     return (
         within_blocks.join(F.broadcast(carried), stretch == F.col("_stretch"), "left")
-        .withColumns({name: carry.continued(F.col(f"_to_{name}"), F.col(name)) for name in outputs})
+        .withColumns(whole)
         .drop(_BLOCK, *carried.columns)
     )
 

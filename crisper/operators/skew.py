@@ -21,7 +21,7 @@ PROBE_HITS_PER_TASK = 100
 # Bounds the broadcast list. A key that misses it holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 # A join's output is spread further only where a task would otherwise emit more rows than this.
-MIN_PAIRS_PER_TASK = 100_000
+MIN_PAIRS_PER_TASK = 250_000
 
 
 def probe(rows: DataFrame) -> DataFrame:

@@ -22,10 +22,10 @@ def stack_files(*files: DataFrame) -> DataFrame:
 
 
 def fill_gaps(stacked: DataFrame) -> DataFrame:
-    """Parse the dates, then fill each missing day or reading from the line above."""
+    """Parse the dates, fill each missing day or reading from the line above, and add `row_no`."""
     dated = stacked.withColumn("day", parse_day(F.col("weather_date")))
     values = select_available(dated, CLEAN_WEATHER).columns
-    return forward_fill(dated.select(*FILE_ORDER, *values), FILE_ORDER, values)
+    return forward_fill(dated.select(*FILE_ORDER, *values), FILE_ORDER, values, number_as="row_no")
 
 
 def with_row_no(weather: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ their inputs; they belong to the load `APPENDED` and stay as they are.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -53,11 +53,22 @@ class FactTable:
         self.store = store
         self._log_path = f"{store.root}/_tables/{FACTS}.loads.json"
 
-    def replace(self, sales: DataFrame, lines: DataFrame, weather: DataFrame | None) -> None:
-        """Make the table hold exactly the facts of these inputs, each of which is read once."""
+    def replace(
+        self,
+        sales: DataFrame,
+        lines: DataFrame,
+        weather: DataFrame | None,
+        meanwhile: Callable[[DataFrame, DataFrame], object] = lambda sales, lines: None,
+    ) -> None:
+        """Make the table hold exactly the facts of these inputs, each of which is read once.
+
+        While the facts are written, `meanwhile` gets the sales and lines in a form that is cheap
+        to read again.
+        """
         files.write_note(self.store.spark, self._log_path, None)
         if not has_product_key(sales, lines):
             self._write(build_facts(sales, lines, weather), APPENDED, "replace")
+            meanwhile(sales, lines)
             return
         inputs = _kept_inputs(sales, lines)
         if has_readings(weather):
@@ -68,7 +79,12 @@ class FactTable:
             self.store.write_unshuffled(table, rows, "replace", [LOAD_ID])
 
         run_together(self.store.spark, *[partial(start_over, table) for table in inputs])
-        self._write(build_facts(*map(self.store.read, inputs)), 0, "replace")
+        kept = [self.store.read(table) for table in inputs]
+        run_together(
+            self.store.spark,
+            lambda: self._write(build_facts(*kept), 0, "replace"),
+            lambda: meanwhile(*kept[:2]),
+        )
         first = {"name": "rebuild", "content": None, "done": True}
         self._save({"loads": [first], "weather_loads": int(has_readings(weather))})
 
@@ -202,8 +218,9 @@ def dates_of(sales: DataFrame, lines: DataFrame) -> DataFrame:
     """The date dimension of the facts of these inputs, without forming their pairs."""
     if not has_product_key(sales, lines):
         return date_dimension(build_facts(sales, lines))
-    days = select_available(with_parsed_date(sales), ["product_id", "date_received"]).distinct()
-    return date_dimension(days.join(lines.select("product_id").distinct(), "product_id"))
+    days = select_available(with_parsed_date(sales), ["product_id", "date_received"])
+    listed = lines.select("product_id").distinct()
+    return date_dimension(days.distinct().join(listed, "product_id", "left_semi"))
 
 
 def _kept_inputs(sales: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:

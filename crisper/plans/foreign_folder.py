@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crisper.functions.numbers import total
 from crisper.functions.risk import RISK, is_perishable
-from crisper.inputs import Inputs
+from crisper.inputs import COMBINED_WEATHER_FILE, Inputs
 from crisper.operators.columns import empty_table, union_tables
 from crisper.operators.quality import table_counts
 from crisper.plans.fact_table import FACTS
@@ -35,7 +35,7 @@ def transform_foreign_folder(
     folder, store = ProcessedFolder(spark, processed_dir), Store(spark, store_dir)
     if not folder.find("sales"):
         raise FileNotFoundError(f"{processed_dir} holds no sales*.csv")
-    if (raw := Inputs(spark, processed_dir)).has_weather:
+    if (raw := Inputs(spark, processed_dir)).has(COMBINED_WEATHER_FILE):
         write_weather(raw, folder)
 
     sales, lines, weather = folder.read_sales(), folder.read_inventory(), folder.read_weather()

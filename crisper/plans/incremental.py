@@ -48,8 +48,9 @@ def load_increment(
     weather = inputs.weather if inputs.has_weather else None
     facts.start_empty(inputs.receipts, inputs.perishable_lines, weather)
     apply_increment(store, inputs.receipts, inputs.perishable_lines, data_dir.rstrip("/"), load_id)
-    if weather is not None and facts.weather() is not None:
-        facts.restate(weather, facts.days_changed_by(weather))
+    uses_weather = weather is not None and facts.weather() is not None
+    if uses_weather and (days := facts.days_changed_by(weather)):
+        facts.restate(weather, days)
         _refresh_reorders_and_alerts(facts)
     return store.read(REORDERS)
 

@@ -143,7 +143,7 @@ def write_promotions(inputs: Inputs, processed: ProcessedFolder) -> None:
 def write_weather(inputs: Inputs, processed: ProcessedFolder, strict: bool = False) -> None:
     if strict:
         _refuse(inputs.weather_lines.where(parse_day(F.col("weather_date")).isNull()), "weather")
-    processed.write("weather_daily_clean", with_row_no(inputs.weather))
+    processed.write("weather_daily_clean", inputs.weather)
 
 
 def write_inventory(inputs: Inputs, processed: ProcessedFolder, strict: bool = False) -> None:

@@ -19,7 +19,6 @@ from crisper.operators.facts import (
     build_lots,
     date_dimension,
     fact_groups,
-    has_product_key,
     low_stock_alerts,
     product_dimension,
 )
@@ -61,13 +60,15 @@ def store_star_schema(
     """Write the facts and both dimensions. Appended facts do not pair with earlier inputs."""
     facts = FactTable(store)
 
+    def write_dates(sales: DataFrame, lines: DataFrame) -> None:
+        store.write(DATES, dates_of(sales, lines), mode)
+
     def write_facts_and_dates() -> None:
-        if mode == "append":
+        if mode == "append" and store.has(FACTS):
             facts.append(build_facts(sales, lines, weather))
+            write_dates(sales, lines)
         else:
-            facts.replace(sales, lines, weather)
-        is_stored = mode == "replace" and has_product_key(sales, lines)
-        store.write(DATES, facts.paired_dates() if is_stored else dates_of(sales, lines), mode)
+            facts.replace(sales, lines, weather, meanwhile=write_dates)
 
     if mode not in SAVE_MODES:
         raise ValueError(f"mode must be one of {sorted(SAVE_MODES)}, not {mode!r}")
@@ -224,6 +225,5 @@ def _store_with_facts(spark: SparkSession, data_dir: str, store_dir: str | None)
     """The store, with a fact table built from the raw folder if it has none yet."""
     store = Store(spark, store_dir)
     if not store.has(FACTS):
-        inputs = Inputs(spark, data_dir)
-        FactTable(store).replace(inputs.receipts, inputs.perishable_lines, inputs.weather)
+        FactTable(store).replace(*Inputs(spark, data_dir).fact_inputs)
     return store

@@ -89,10 +89,10 @@ def write_bundle(
 
 def find_exports(spark: SparkSession, folder: str) -> list[str]:
     """The exported bundles at a path: the folder itself, or else those of its subfolders."""
-    if files.exists(spark, f"{folder}/status.json"):
+    if files.matches(spark, f"{folder}/{{status.json,fact}}"):
         return [folder]
-    notes = files.matches(spark, f"{folder}/*/status.json")
-    return [note.removesuffix("/status.json") for note in notes]
+    parts = files.matches(spark, f"{folder}/*/{{status.json,fact}}")
+    return sorted({part.rpartition("/")[0] for part in parts})
 
 
 def read_export(spark: SparkSession, path: str) -> tuple[dict[str, DataFrame], dict[str, int]]:
