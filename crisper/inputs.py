@@ -10,7 +10,10 @@ from crisper.schemas import RAW_TABLES
 from crisper.session import run_together
 from crisper.sources import files
 from crisper.sources.raw import has_raw, read_raw
+from crisper.sources.store import Store
 
+DAILY_ROWS_SETTING = "spark.crisper.dailyRowsStore"
+DAILY_ROWS = "daily_rows"
 WEATHER_FILES = ("weather_history", "weather_recent")
 COMBINED_WEATHER_FILE = "weather_daily"
 
@@ -59,8 +62,20 @@ class Inputs:
 
     @cached_property
     def daily(self) -> DataFrame:
-        """The last inventory line of each store, product and day."""
-        return inventory.daily_rows(self.lines)
+        """The last inventory line of each store, product and day.
+
+        If the session names a store in `DAILY_ROWS_SETTING`, these rows are kept there, and every
+        job starts from them for as long as the inventory files stay the same.
+        """
+        if not (root := self.spark.conf.get(DAILY_ROWS_SETTING, None)):
+            return inventory.daily_rows(self.lines)
+        store, note = Store(self.spark, root), f"{root}/_tables/{DAILY_ROWS}.source.json"
+        source = files.fingerprint(self.spark, f"{self.data_dir}/store_inventory.{{parquet,csv}}")
+        if files.read_note(self.spark, note) != source:
+            files.write_note(self.spark, note, None)
+            store.write(DAILY_ROWS, inventory.daily_rows(self.lines))
+            files.write_note(self.spark, note, source)
+        return store.read(DAILY_ROWS)
 
     @cached_property
     def sales(self) -> DataFrame:

@@ -4,15 +4,19 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from crisper.functions.numbers import positive_part, total
+from crisper.operators.columns import union_tables
 from crisper.operators.ordering import running_sums
 from crisper.session import materialize
 
 log = logging.getLogger(__name__)
 
+# Bounds the broadcast list of groups to redo. If more have changed, all are redone.
+MAX_CHANGED_GROUPS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -22,33 +26,47 @@ class Limit:
     amount: str
 
 
-def allocate(
-    bids: DataFrame, priority: Sequence[str], first: Limit, second: Limit, tolerance: float = 0.0
-) -> DataFrame:
+def allocate(bids: DataFrame, priority: Sequence[str], first: Limit, second: Limit) -> DataFrame:
     """Add the `granted` part of each bid's `units`, serving bids in order of priority.
 
     The result is that of going through all bids one by one, but it is reached by deferred
     acceptance (Gale and Shapley, 1962), where all limits decide at once. The first limit offers
     its units to its best bids, and the second accepts the best offers that it has room for. Units
-    that are turned down go to other bids in the next pass. Every pass respects both limits, so the
-    search may stop once no more than a `tolerance` share of the offered units is turned down.
+    that are turned down go to other bids in the next pass, until none is turned down. After the
+    first pass, only the groups in which a bid has changed are sorted again.
     """
-    state = materialize(bids.withColumn("open", F.col("units")))
+    state, was_cut = materialize(bids.withColumn("open", F.col("units"))), None
     while True:
-        offered = materialize(_ration(state, priority, first, "open", "offered"))
-        granted = _ration(offered, priority, second, "offered", "granted")
-        was_cut = F.col("granted") < F.col("offered")
+        offered = _ration(state, priority, first, "open", "offered", was_cut)
+        has_moved = None if was_cut is None else F.col("offered") != F.col("answered")
+        granted = _ration(materialize(offered), priority, second, "offered", "granted", has_moved)
+        was_cut, seen = F.col("granted") < F.col("offered"), Observation()
         still_open = F.when(was_cut, F.col("granted")).otherwise(F.col("open"))
-        state = materialize(granted.withColumn("open", still_open))
-        offers, grants = state.agg(total("offered"), total("granted")).first()
-        log.info("%d of %d offered units were accepted", grants, offers)
-        if offers - grants <= tolerance * offers:
-            return state.drop("open", "offered")
+        answered = granted.withColumns({"open": still_open, "answered": F.col("offered")})
+        turned_down = total(F.col("offered") - F.col("granted")).alias("units")
+        state = materialize(answered.observe(seen, turned_down))
+        log.info("%d offered units found no room", seen.get["units"])
+        if not seen.get["units"]:
+            return state.drop("open", "offered", "answered")
 
 
 def _ration(
-    bids: DataFrame, priority: Sequence[str], limit: Limit, asked: str, given: str
+    bids: DataFrame,
+    priority: Sequence[str],
+    limit: Limit,
+    asked: str,
+    given: str,
+    changed: Column | None,
 ) -> DataFrame:
-    queued = running_sums(bids, priority, {"queue": F.col(asked)}, by=limit.keys)
+    """Give each bid what the limit has left for it; with `changed`, only in such bids' groups."""
+    due, settled = bids, []
+    if changed is not None:
+        groups = bids.where(changed).select(*limit.keys).distinct()
+        if len(few := groups.limit(MAX_CHANGED_GROUPS + 1).toArrow()) <= MAX_CHANGED_GROUPS:
+            listed = F.broadcast(bids.sparkSession.createDataFrame(few))
+            due = bids.join(listed, list(limit.keys), "left_semi")
+            settled = [bids.join(listed, list(limit.keys), "left_anti")]
+    queued = running_sums(due, priority, {"queue": F.col(asked)}, by=limit.keys, like=bids)
     excess = positive_part(F.col("queue") - F.col(limit.amount))
-    return queued.withColumn(given, positive_part(F.col(asked) - excess)).drop("queue")
+    served = queued.withColumn(given, positive_part(F.col(asked) - excess)).drop("queue")
+    return union_tables(served, *settled)

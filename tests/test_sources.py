@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from crisper.inputs import Inputs
+from crisper.inputs import DAILY_ROWS_SETTING, Inputs
 from crisper.operators.columns import missing_to_null
 from crisper.operators.ordering import latest
 from crisper.schemas import CHUNK
@@ -25,7 +25,7 @@ from crisper.sources.processed import ProcessedFolder
 from crisper.sources.raw import SPLITTABLE_SETTING, read_raw
 from crisper.sources.store import Store
 from tests.odd_rows import HEADER
-from tests.support import assert_same, data_files, rows_of
+from tests.support import assert_same, data_files, raw_folder, report, rows_of
 
 keep_latest = partial(latest, keys=["key"], order=["version"])
 
@@ -51,17 +51,23 @@ def test_csv_without_line_numbers_is_numbered_in_file_order(spark, tmp_path, as_
 
 
 def test_a_file_without_quoted_line_breaks_can_be_split(spark, tmp_path, settings):
-    settings({"spark.sql.files.maxPartitionBytes": "1k"})
+    settings({"spark.sql.files.maxPartitionBytes": "1k", SPLITTABLE_SETTING: "true"})
     lines = ["Units Sold", *map(str, range(1, 2000))]
     (tmp_path / "store_inventory.csv").write_text("\n".join(lines))
-    spark.conf.set(SPLITTABLE_SETTING, "true")
-    try:
-        rows = read_raw(spark, str(tmp_path), "store_inventory")
-    finally:
-        spark.conf.unset(SPLITTABLE_SETTING)
+    rows = read_raw(spark, str(tmp_path), "store_inventory")
     assert rows_of(rows) == [(number, number) for number in range(1, 2000)]
 
 
+def test_stored_daily_rows_serve_until_the_inventory_changes(spark, tmp_path, settings):
+    settings({DAILY_ROWS_SETTING: str(tmp_path / "kept")})
+    for sold in (1, 2):
+        lines = [report("6/1/2024", units_sold=sold)] * 2
+        raw = raw_folder(tmp_path / "raw", store_inventory=lines)
+        assert rows_of(Inputs(spark, raw).daily.select("units_sold")) == [(sold,)]
+    written = data_files(tmp_path / "kept")
+    assert Inputs(spark, raw).daily.count() == 1 and data_files(tmp_path / "kept") == written
+
+
 @pytest.mark.parametrize("step", [1, -1])
 def test_each_file_is_read_by_its_own_header(spark, tmp_path, step):
     texts = ["", "a,b\n1,2\n", '\ufeffB,"x,y",A\r\n4,"\r\n",3\r\n', "\nb\n6\n", "a,b\n"]
