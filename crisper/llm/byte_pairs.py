@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from crisper.llm.arrays import portions
-from crisper.llm.corpus import identity, stored, whole_text
+from crisper.llm.corpus import stored, whole_text
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 # Token ids are packed as little-endian unsigned 32-bit integers.
@@ -59,13 +59,14 @@ def encode_texts(docs: DataFrame, tokenizer: str, leaf_bytes: int = 32_768) -> D
 
     A null or empty text has no tokens. Every row gives one row, also with a null or repeated
     `doc_id`. Other columns are ignored.
+    Texts of any length are taken whole, and an empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(rows: DataFrame) -> DataFrame:
         return _convert(rows, shared, "text", "ids binary", lambda codec: codec.pack)
 
-    texts = docs.select(*identity(), whole_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     is_long = F.octet_length("text") > leaf_bytes
     # Repeated rows are told apart by a number, which storing them makes safe to rely on.
     numbered = texts.where(is_long).select(

@@ -47,6 +47,7 @@ def apply_quality_rules(
     A null text is measured as empty, is not kept and stays null. Rows without a host form one
     host. Every row comes back, also with a null or repeated `doc_id`, with its other columns;
     those named like a result are replaced.
+    Texts of any length are taken whole, and an empty table gives an empty one.
     """
     text, measures, length = whole_text(), spare_name(), spare_name()
     measured = docs.withColumns({measures: text_measures(text), length: F.length(text)})

@@ -29,6 +29,7 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 
     Null or empty HTML, and a page of furniture only, gives an empty text. Broken markup is read as
     far as it goes. Every row comes back with its other columns; one named `text` is replaced.
+    Pages of any length are taken whole, and an empty table gives an empty one.
     """
 
     @F.arrow_udf("string")

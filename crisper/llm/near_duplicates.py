@@ -61,6 +61,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Null, empty and blank texts form one class. A text shorter than a shingle is one shingle.
     Repeated rows all come back with the same result. Other columns pass through, and those named
     like a result are replaced.
+    Texts of any length are taken whole, and an empty table gives an empty one.
     """
     sketches = stored(with_salt(_sketch(docs, similarity), "doc_id"), "sketches")
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "checksum")

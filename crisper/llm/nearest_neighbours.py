@@ -54,7 +54,8 @@ def nearest_neighbours(
     fewer than `k` rows only if there are fewer candidates.
 
     Rows take no part if their id is null, or their vector is null, zero, not finite throughout, or
-    of another length than most vectors. Of rows with one id, the least vector counts.
+    of another length than most vectors. Of rows with one id, the least vector counts. Without
+    usable queries or candidates, the result is empty.
     """
     spark = vectors.sparkSession
     vectors = stored(_usable(vectors), "vectors")

@@ -84,6 +84,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 
     A null or empty text has no spans and stays as it is. Every row comes back, also with a null or
     repeated `doc_id`, with its other columns; those named like a result are replaced.
+    Texts of any length are taken whole, and an empty table gives an empty one.
     """
     mentions = stored(_mentions(docs), "mentions")
     known = _learn_values(mentions, bootstrap).select(

@@ -51,6 +51,7 @@ def remove_repeated_units(docs: DataFrame, units: Units = Units()) -> DataFrame:
 
     Rows with the same `doc_id` tie and remove nothing from each other. A null or empty text stays
     as it is. Every row comes back with its other columns; those named like a result are replaced.
+    Texts of any length are taken whole, and an empty table gives an empty one.
     """
     rank = F.coalesce("doc_id", F.lit(np.iinfo(np.int64).max))
     found = with_salt(stored(_cut(docs, units), "units"), "doc_id", "checksum")

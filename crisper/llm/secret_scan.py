@@ -124,6 +124,7 @@ def find_secrets(
 
     A null or empty text has no spans. Every row comes back, repeated ones too, with its other
     columns; an input column named `spans` is replaced.
+    Texts of any length are taken whole, and an empty table gives an empty one.
     """
     text = whole_text()
     tokens = matches(text, f"[A-Za-z0-9+/_-]{{{min_length},}}", RANDOM_KIND, len(RULES))

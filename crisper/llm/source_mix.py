@@ -65,6 +65,7 @@ def mix_sources(
     Rows without a source form one source. A source without a positive weight, and a document
     without words, gives nothing. Repeated rows have one key and are taken or left together. Every
     row comes back with its other columns; those named like a result are replaced.
+    Texts of any length are taken whole, and an empty table gives an empty one.
     """
     ranges = RANGES_PER_PARTITION * shuffle_partitions(measured.sparkSession)
     # The keys' spread follows the qualities; this scale suits anything from MIN_QUALITY to 1.

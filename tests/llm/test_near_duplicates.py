@@ -84,3 +84,8 @@ def test_odd_rows_get_a_class(spark):
     found = records(find_near_duplicates(documents(spark, rows)))
     assert [row["class_id"] for row in found] == [1, 1, 1, 4, 4, 6, 7, 7, 7]
     assert_extras_kept(found)
+
+
+def test_a_table_of_only_ids_and_texts_keeps_one_row_per_class(spark):
+    docs = documents(spark, [(2, "same"), (1, "same"), (1, "same")]).select("text", "doc_id")
+    assert near_duplicates.drop_near_duplicates(docs).collect() == [("same", 1)]
