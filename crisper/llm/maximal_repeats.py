@@ -30,6 +30,11 @@ from crisper.session import shuffle_partitions
 BLOCK_BYTES = 8 << 20
 # An anchor is hot if it has more than one fragment per so many bytes of an average block.
 BYTES_PER_HOT_FRAGMENT = 100
+# Texts that open with the same bytes are likely copies, and are kept together in parts of a block.
+OPENING_BYTES = 64
+PARTS_PER_BLOCK = 8
+# Bounds the broadcast list of openings that fill several parts.
+MAX_COMMON_OPENINGS = 1_000_000
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
@@ -89,12 +94,9 @@ def _search(docs: DataFrame, min_bytes: int, finish: Callable, schema: str) -> D
     if not 1 <= min_bytes <= 1000:
         raise ValueError("min_bytes must be from 1 to 1000")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("data"))
-    total = texts.agg(F.sum(F.length("data"))).first()[0] or 0
-    count = max(math.ceil(total / BLOCK_BYTES), shuffle_partitions(docs.sparkSession))
+    blocks, count, total = _deal(texts)
     search = RepeatSearch(min_bytes, count, max(total // count // BYTES_PER_HOT_FRAGMENT, 16))
 
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "data"), F.lit(count)))
-
     def in_shards(parcels: DataFrame, step: Callable) -> DataFrame:
         return parcels.groupBy("receiver").applyInArrow(lambda mail: step(mail), PARCELS)
 
@@ -110,6 +112,27 @@ def _search(docs: DataFrame, min_bytes: int, finish: Callable, schema: str) -> D
     )
 
 
+def _deal(texts: DataFrame) -> tuple[DataFrame, int, int]:
+    """The texts with their `block`, the number of blocks, and the bytes in all of them.
+
+    Copies in one block send their common fragments once, so texts are dealt by their opening. A
+    common opening is split into parts. This only divides the work; any deal gives the same result.
+    """
+    opening = F.xxhash64(F.substring("data", 1, OPENING_BYTES))
+    sizes = texts.groupBy(opening.alias("opening")).agg(F.sum(F.length("data") + 8).alias("size"))
+    sizes = stored(sizes, "openings")
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    count = max(math.ceil(total / BLOCK_BYTES), shuffle_partitions(texts.sparkSession))
+    parts = F.ceil(F.col("size") / max(total / count / PARTS_PER_BLOCK, 1)).alias("parts")
+    common = sizes.select("opening", parts).where("parts > 1")
+
+    place = F.xxhash64("doc_id", "data")
+    if common.count() <= MAX_COMMON_OPENINGS:
+        texts = texts.withColumn("opening", opening).join(F.broadcast(common), "opening", "left")
+        place = F.xxhash64("opening", F.pmod(place, "parts"))
+    return texts.select("doc_id", "data", F.pmod(place, F.lit(count)).alias("block")), count, total
+
+
 def _cut_block(block: Block, occurrences) -> pa.Table:
     size = len(block.data)
     reach = np.zeros(size, np.int32)

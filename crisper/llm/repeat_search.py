@@ -91,7 +91,7 @@ class RepeatSearch:
         records = records_of(
             self._fragment_record,
             fragment=fragment,
-            route=routes & 0xFFFFFFFF,
+            route=routes & 0xFFFF,
             text=texts,
             length=lengths[first],
             first_doc=block.ranks[document],
@@ -147,7 +147,7 @@ class RepeatSearch:
     @property
     def _fragment_record(self) -> np.dtype:
         text = ("text", f"S{self.window + self._most_windows - 1}")
-        return np.dtype([("fragment", "i4"), ("route", "u4"), text, ("length", "i2"), *_ORIGIN])
+        return np.dtype([("fragment", "i4"), ("route", "u2"), text, ("length", "i2"), *_ORIGIN])
 
     def _fragments(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each fragment's start, number of windows, and anchor, whose upper half is its shard.
