@@ -45,7 +45,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     cross documents, and are judged on the input, not on what is left.
 
     A null text is empty, and a null id ranks last. Rows with the same id all come back and remove
-    nothing from each other. Other columns are ignored.
+    nothing from each other. Other columns are ignored. Texts of any length are taken whole, and an
+    empty table gives an empty one.
     """
     schema = "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
     return _search(docs, min_bytes, _cut_block, schema)
@@ -97,6 +98,7 @@ def _search(docs: DataFrame, min_bytes: int, finish: Callable, schema: str) -> D
     blocks, count, total = _deal(texts)
     search = RepeatSearch(min_bytes, count, max(total // count // BYTES_PER_HOT_FRAGMENT, 16))
 
+    # Spark counts a function's parameters to see if it wants the key, and would count `self` too.
     def in_shards(parcels: DataFrame, step: Callable) -> DataFrame:
         return parcels.groupBy("receiver").applyInArrow(lambda mail: step(mail), PARCELS)
 
