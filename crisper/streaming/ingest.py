@@ -24,7 +24,8 @@ ENQUEUED_ON = "enqueued_on"
 def ingest_batch(store: Store, messages: DataFrame) -> None:
     """Store the good rows and the rejects of the messages that no earlier batch has brought.
 
-    If the batch before was stopped halfway, rows that are stored already are not stored again.
+    After a batch that was stopped halfway, the ledger may be ahead of the tables or behind them.
+    Each row is then looked up in its table instead.
     """
     mark = f"{store.root}/_checkpoints/ingest.finished"
     may_repeat = not files.read_note(store.spark, mark)
@@ -32,22 +33,22 @@ def ingest_batch(store: Store, messages: DataFrame) -> None:
 
     enqueued_on = F.col("enqueued_at").cast("date")
     messages = messages.withColumn(ENQUEUED_ON, enqueued_on)
-    unseen = _not_stored(store, SEEN_MESSAGES, messages, ENQUEUED_ON, ["message_id"])
-    lines = materialize(screen_lines(open_envelopes(unseen))).withColumn(ENQUEUED_ON, enqueued_on)
+    if not may_repeat:
+        messages = _not_stored(store, SEEN_MESSAGES, messages, ENQUEUED_ON, ["message_id"])
+    lines = materialize(screen_lines(open_envelopes(messages))).withColumn(ENQUEUED_ON, enqueued_on)
 
     def append(table: str, rows: DataFrame, column: str) -> None:
         fresh = _not_stored(store, table, rows, column, VERSION) if may_repeat else rows
         store.write(table, fresh, "append", column)
 
     inventory_rows = accepted(lines).select(*VERSION, "file_name", *CHUNK)
+    ids = messages.select("message_id", ENQUEUED_ON)
     run_together(
         store.spark,
         lambda: append(FEED_INVENTORY, inventory_rows, "day"),
         lambda: append(DEAD_LETTERS, rejected(lines, ENQUEUED_ON), ENQUEUED_ON),
+        lambda: store.write(SEEN_MESSAGES, ids, "append", ENQUEUED_ON),
     )
-    # Last, because a message that is in the ledger is never looked at again.
-    ids = unseen.select("message_id", ENQUEUED_ON)
-    store.write(SEEN_MESSAGES, ids, "append", ENQUEUED_ON)
     files.write_note(store.spark, mark, True)
 
 
