@@ -63,7 +63,8 @@ def annotate(
     packed = facts.select(
         F.struct("doc_id", "checksum").alias(key), F.struct(*details).alias(found)
     )
-    joined = docs.join(packed, F.struct(*identity(*also)) == F.col(key), "left")
+    # With the key as a column of its own, texts that no result needs stay out of the shuffle.
+    joined = docs.withColumn(key, F.struct(*identity(*also))).join(packed, key, "left")
     return joined.withColumns(dict(results(F.col(found)))).drop(key, found)
 
 

@@ -63,6 +63,24 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     like a result are replaced.
     Texts of any length are taken whole, and an empty table gives an empty one.
     """
+    verdicts = _verdicts(docs, similarity)
+    results = ("class_id", "class_size", "is_representative")
+    return annotate(docs, verdicts.distinct(), lambda row: {name: row[name] for name in results})
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Exactly one row of each class, its representative, with the input's columns."""
+    kept = _verdicts(docs, similarity).where("is_representative")
+    kept = kept.select(F.struct("doc_id", "checksum").alias("key"))
+    rows = set_aside_columns(docs)
+    chosen = rows.withColumn("key", F.struct(*identity())).join(kept, "key", "left_semi")
+    repeats = Window.partitionBy("key").orderBy(F.to_json(F.struct(*rows.drop("text").columns)))
+    numbered = chosen.withColumn("repeat", F.row_number().over(repeats))
+    return restore_columns(numbered.where("repeat = 1"), docs)
+
+
+def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The class of every row, by its `identity`."""
     sketches = stored(with_salt(_sketch(docs, similarity), "doc_id"), "sketches")
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "checksum")
     nodes = sketches.groupBy("digest").agg(
@@ -83,24 +101,13 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     remaining = _links(_open_comparisons(members, classes), texts, similarity)
     classes = connected_components(remaining.union(classes))
 
-    verdicts = join_back(sketches, _class_facts(nodes, classes), ["digest"]).select(
+    return join_back(sketches, _class_facts(nodes, classes), ["digest"]).select(
         "doc_id",
         "checksum",
         F.col("first.doc_id").alias("class_id"),
         "class_size",
         (F.col("first") == rank).alias("is_representative"),
     )
-    results = ("class_id", "class_size", "is_representative")
-    return annotate(docs, verdicts.distinct(), lambda row: {name: row[name] for name in results})
-
-
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row of each class, its representative, with the input's columns."""
-    classed = find_near_duplicates(set_aside_columns(docs), similarity)
-    details = F.to_json(F.struct(*set_aside_columns(docs).drop("text").columns))
-    repeats = Window.partitionBy(F.struct(*identity())).orderBy(details)
-    numbered = classed.withColumn("repeat", F.row_number().over(repeats))
-    return restore_columns(numbered.where("is_representative and repeat = 1"), docs)
 
 
 def _digest() -> Column:
