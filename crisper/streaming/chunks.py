@@ -57,13 +57,16 @@ def publish_chunks(
 def ingest_chunk_events(
     store: Store, table: str, events_dir: str, checkpoint: str, pace: Pace = Pace()
 ) -> None:
-    """Make `table` hold the rows of the events. A new checkpoint starts the table afresh."""
+    """Make `table` hold the rows of the events. A new checkpoint starts the table afresh.
+
+    The table is laid out by day, which takes no shuffle because each event holds one day.
+    """
     if not files.exists(store.spark, checkpoint):
         nothing = empty_table(store.spark, {**CHUNK, LOAD_ID: "string"})
-        store.write(table, nothing, partition_by=LOAD_ID)
+        store.write_unshuffled(table, nothing, "replace", ["day", LOAD_ID])
 
     def append(events: DataFrame, batch_id: int) -> None:
-        store.append_once(table, decode_chunk_events(events).drop("file"), str(batch_id))
+        store.append_once(table, decode_chunk_events(events).drop("file"), str(batch_id), "day")
 
     stream = store.spark.readStream.options(**pace.source_options).text(events_dir)
     pace.run(stream.writeStream.foreachBatch(append), checkpoint)

@@ -172,6 +172,23 @@ def test_lines_that_arrive_later_are_published_once(spark, tmp_path):
     assert rows_of(sent) == [(date(2024, 6, 1), 3, 3, 2), (date(2024, 6, 2), 1, 5, 1)]
 
 
+def test_ingested_events_are_laid_out_by_day_and_survive_a_stop(spark, tmp_path, stop_once):
+    (events := tmp_path / "events").mkdir()
+    for number, day in enumerate(["2024-06-01", "2024-06-02", "2024-06-01", ""]):
+        event = {"file": f"{number}.csv", "data": f"Date,Units Sold\n{day},{number}\n"}
+        (events / f"{number}.txt").write_text(json.dumps(event))
+    store = Store(spark, str(tmp_path / "store"))
+    arguments = (store, "lines", str(events), f"{tmp_path}/checkpoint", Pace(max_files=2))
+    stop_once(Store, "append_once")
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        chunks.ingest_chunk_events(*arguments)
+    chunks.ingest_chunk_events(*arguments)
+
+    assert rows_of(store.read("lines").select("units_sold")) == [(0,), (1,), (2,), (3,)]
+    first_day = store.read_partitions("lines", "day", [date(2024, 6, 1)])
+    assert rows_of(first_day.select("units_sold")) == [(0,), (2,)]
+
+
 @pytest.mark.parametrize("event", ['{"file": "cut', '{"file": "a.csv"}'])
 def test_a_published_event_that_cannot_be_decoded_fails_the_job(spark, tmp_path, event):
     (events := tmp_path / "events").mkdir()
