@@ -258,3 +258,23 @@ def test_markdowns_go_only_as_deep_as_they_pay(spark, tmp_path):
     }
     for row in plan:
         assert row.price_response == pytest.approx(responses[row.product_id], abs=0.15)
+
+
+def test_a_markdown_response_is_held_between_zero_and_its_limit(spark):
+    # With so much information, the prior has no say and a response is signal / information.
+    rows = [("falls", -2e12, 1e12), ("rises", 3e12, 1e12), ("soars", 40e12, 1e12)]
+    evidence = spark.createDataFrame(rows, "product_id string, signal double, information double")
+
+    def responses(**limit):
+        return [response for _, response in rows_of(pricing.markdown_responses(evidence, **limit))]
+
+    assert responses() == pytest.approx([0, 3, 10])
+    assert responses(max_response=50) == pytest.approx([0, 3, 40])
+
+
+def test_a_forecast_follows_its_limit(spark, odd_folder):
+    def greatest(**limit):
+        forecasts = demand_forecast.learn_demand_forecast(spark, odd_folder, **limit)
+        return forecasts.agg(F.max("predicted_units")).first()[0]
+
+    assert 0 < greatest(max_factor=0.01) < greatest() / 10
