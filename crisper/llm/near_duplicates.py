@@ -69,14 +69,20 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row of each class, its representative, with the input's columns."""
+    """Exactly one row of each class, its representative, with the input's columns.
+
+    Rows of one id and text are cut to one per task before they are shuffled, so a much-repeated row
+    is no hot key. Their other columns decide which of them stays.
+    """
     kept = _verdicts(docs, similarity).where("is_representative")
-    kept = kept.select(F.struct("doc_id", "checksum").alias("key"))
+    # A struct key would be cast for the join, which then could not reuse the window's shuffle.
+    kept = kept.select(F.concat_ws(":", "doc_id", "checksum").alias("key")).distinct()
     rows = set_aside_columns(docs)
-    chosen = rows.withColumn("key", F.struct(*identity())).join(kept, "key", "left_semi")
     repeats = Window.partitionBy("key").orderBy(F.to_json(F.struct(*rows.drop("text").columns)))
-    numbered = chosen.withColumn("repeat", F.row_number().over(repeats))
-    return restore_columns(numbered.where("repeat = 1"), docs)
+    keyed = rows.withColumn("key", F.concat_ws(":", *identity()))
+    single = keyed.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
+    # An inner join, because Spark would move a semi join ahead of the window.
+    return restore_columns(single.join(kept, "key"), docs)
 
 
 def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -11,7 +11,7 @@ from crisper.llm import near_duplicates
 from crisper.llm.arrays import scramble
 from crisper.llm.components import LINKS, connected_components
 from crisper.llm.darts import dart_minhash
-from crisper.llm.near_duplicates import Similarity, find_near_duplicates
+from crisper.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from tests.llm.support import assert_extras_kept, documents, numbered, prose, records
 
 
@@ -89,3 +89,19 @@ def test_odd_rows_get_a_class(spark):
 def test_a_table_of_only_ids_and_texts_keeps_one_row_per_class(spark):
     docs = documents(spark, [(2, "same"), (1, "same"), (1, "same")]).select("text", "doc_id")
     assert near_duplicates.drop_near_duplicates(docs).collect() == [("same", 1)]
+
+
+def test_repeated_rows_are_thinned_before_the_one_shuffle_of_the_texts(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(1, prose(1, 60), "b"), (1, prose(1, 60), "a"), *[(None, None)] * 300]
+    kept = drop_near_duplicates(documents(spark, rows))
+
+    def steps_with_text(step):
+        inputs = [step.children().apply(at) for at in range(step.children().size())]
+        carriers = [child for child in inputs if "text" in child.schema().fieldNames()]
+        return [*(steps_with_text(carriers[0]) if carriers else []), step.nodeName()]
+
+    steps = steps_with_text(kept._jdf.queryExecution().executedPlan().initialPlan())
+    assert steps.count("Exchange") == 1
+    assert steps.index("WindowGroupLimit") < steps.index("Exchange")
+    assert [(row["doc_id"], row["source"]) for row in records(kept)] == [(1, "a"), (None, "site")]
