@@ -33,6 +33,11 @@ def unit_columns(elements: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray,
     return scramble(elements[owners] + units.astype(np.uint64) * GOLDEN), weights[owners] - units
 
 
+def shingle_occurrences(text: str, words: int) -> np.ndarray:
+    """A hash per occurrence of a shingle: the plain Jaccard index of these is the weighted one."""
+    return unit_columns(*shingle_counts(text, words))[0]
+
+
 def dart_minhash(elements: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
     """The signature of a weighted set whose weights are not all 0, as `size` 64-bit numbers."""
     columns, reach = unit_columns(elements, weights)

@@ -5,7 +5,8 @@ every bucket is settled without listing its pairs:
 
 1. All members are compared with the bucket's most central one, which settles most buckets.
 2. Where members still lie in different classes, those outside the largest class are compared with
-   all the others.
+   all the others. Where they are many, an exact bound on their overlap first rules out the texts
+   that merely share a template.
 
 Comparisons run in tiles of bounded size that return one link per text, so a bucket of any size is
 spread over the cluster and no similar pair in it is left unconnected.
@@ -29,13 +30,16 @@ from crisper.llm.corpus import (
     stored,
     whole_text,
 )
-from crisper.llm.darts import band_keys, dart_minhash, shingle_counts, unit_columns
+from crisper.llm.darts import band_keys, dart_minhash, shingle_counts, shingle_occurrences
+from crisper.llm.overlap_bound import within_reach
 from crisper.llm.salting import join_back, salted_join, salts, with_salt
 
 # Each side of a tile holds about so many shingles. A text counts as at least `MIN_LOAD` of them.
 TILE_SHINGLES = 250_000
 MIN_LOAD = 250
 SHINGLES_PER_PRODUCT = 2048
+# Unsettled texts with more shingles than this in one group are cheaper to count than to compare.
+CROWD_SHINGLES = 50_000
 
 
 @dataclass(frozen=True)
@@ -103,9 +107,9 @@ def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with_leaders = members.select(
         F.col("leader").alias("group"), "node", "load", F.expr("node != leader").alias("asks")
     )
-    classes = connected_components(_links(with_leaders, texts, similarity))
-    remaining = _links(_open_comparisons(members, classes), texts, similarity)
-    classes = connected_components(remaining.union(classes))
+    classes = connected_components(_links(_comparisons(with_leaders), texts, similarity))
+    unsettled = _thin_crowds(_comparisons(_open_comparisons(members, classes)), texts, similarity)
+    classes = connected_components(_links(unsettled, texts, similarity).union(classes))
 
     return join_back(sketches, _class_facts(nodes, classes), ["digest"]).select(
         "doc_id",
@@ -186,26 +190,51 @@ def _open_comparisons(members: DataFrame, classes: DataFrame) -> DataFrame:
         role("largest", is_stray), role("bucket", F.lit(True)), role("bucket", F.lit(False))
     )
     played = F.slice(roles, 1, F.when(is_stray & (F.col("classes") > 2), 3).otherwise(1))
-    return salted_join(rest, divided, ["bucket"]).select("node", "load", F.inline(played))
+    in_divided = salted_join(rest, divided, ["bucket"])
+    return in_divided.select("node", "component", "load", F.inline(played))
+
+
+def _comparisons(groups: DataFrame) -> DataFrame:
+    """Each node once per `group` and side, salted and stored."""
+    return stored(with_salt(groups.distinct(), "node"), "comparisons")
+
+
+def _side_loads(groups: DataFrame) -> DataFrame:
+    """The groups that have two sides, with the load of the `asking` and of the `asked` one."""
+    asks, load = F.col("asks"), F.least("load", F.lit(TILE_SHINGLES))
+    loads = groups.groupBy("group").agg(
+        F.sum(F.when(asks, load)).alias("asking"),
+        F.sum(F.when(~asks, load)).alias("asked"),
+        salts(),
+    )
+    return loads.dropna()
+
+
+def _thin_crowds(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The comparisons without those members of crowded groups that can gain no link."""
+    crowds = _side_loads(groups).where(F.col("asking") > CROWD_SHINGLES)
+    if crowds.isEmpty():
+        return groups
+    crowded = join_back(groups, crowds, ["group"], "left_semi")
+    hopeful = within_reach(crowded, texts, similarity.shingle_words, similarity.threshold)
+    others = join_back(groups, crowds, ["group"], "left_anti")
+    return stored(others.unionByName(hopeful), "comparisons")
 
 
 def _links(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare, within each `group`, the nodes that `asks` marks with those that it does not."""
-    groups = stored(with_salt(groups.distinct(), "node"), "comparisons")
 
-    def blocks(side: Column) -> Column:
-        return F.ceil(F.sum(F.when(side, F.least("load", F.lit(TILE_SHINGLES)))) / TILE_SHINGLES)
+    def blocks(side: str) -> Column:
+        return F.ceil(F.col(side) / TILE_SHINGLES)
 
     def spread(count: str, side: Column) -> Column:
         own = F.array(F.pmod(F.hash("node"), F.col(count)))
         return F.explode(F.when(side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
     asks = F.col("asks")
-    grids = groups.groupBy("group").agg(
-        blocks(asks).alias("rows"), blocks(~asks).alias("columns"), salts()
-    )
+    grids = _side_loads(groups).withColumns({"rows": blocks("asking"), "columns": blocks("asked")})
     tiles = (
-        join_back(groups, grids.dropna(), ["group"])
+        join_back(groups, grids, ["group"])
         .withColumn("row", spread("rows", asks))
         .withColumn("column", spread("columns", ~asks))
         .select("group", "row", "column", "node", "asks")
@@ -219,9 +248,8 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     nodes, rows, which = np.unique(tile["node"].to_numpy(), return_index=True, return_inverse=True)
     asks = tile["asks"].to_numpy()
     left, right = which[asks], which[~asks]
-    # With one element per occurrence of a shingle, the weighted index is the plain one.
     sets = [
-        unit_columns(*shingle_counts(tile["text"][row].as_py(), similarity.shingle_words))[0]
+        shingle_occurrences(tile["text"][row].as_py(), similarity.shingle_words)
         for row in rows.tolist()
     ]
     sizes = np.array([len(elements) for elements in sets])

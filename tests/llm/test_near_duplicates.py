@@ -12,6 +12,7 @@ from crisper.llm.arrays import scramble
 from crisper.llm.components import LINKS, connected_components
 from crisper.llm.darts import dart_minhash
 from crisper.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
+from crisper.llm.overlap_bound import within_reach
 from tests.llm.support import assert_extras_kept, documents, numbered, prose, records
 
 
@@ -28,6 +29,16 @@ def shingles(text):
     return Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
 
 
+def classes_of_all_pairs(texts):
+    counts = list(map(shingles, texts))
+    links = [
+        (a, b)
+        for a, b in combinations(range(len(texts)), 2)
+        if (counts[a] & counts[b]).total() / (counts[a] | counts[b]).total() >= 0.8
+    ]
+    return lowest_reachable(range(len(texts)), links)
+
+
 @pytest.mark.parametrize("scale", [0.3, 1, 40])
 def test_signatures_agree_as_often_as_the_weighted_jaccard_index_says(scale):
     dice = np.random.default_rng(7)
@@ -51,6 +62,7 @@ def test_contraction_finds_the_components_of_paths_and_stars(spark):
 def test_classes_equal_those_of_all_pairs(spark, monkeypatch, similarity):
     """With bands of one, unrelated texts crowd the buckets and leaders settle few of them."""
     monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 3000)
+    monkeypatch.setattr(near_duplicates, "CROWD_SHINGLES", 6000)
     dice, texts = random.Random(8), []
     for family in range(12):
         kin = [f"{prose('shared passage', 70)} {prose(family, 50)}".split()]
@@ -62,13 +74,7 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, similarity):
     texts += [prose("loop", 9) + f" {prose('loop', 9)}" * turns for turns in (3, 20, 22)]
     dice.shuffle(texts)
 
-    counts = list(map(shingles, texts))
-    links = [
-        (a, b)
-        for a, b in combinations(range(len(texts)), 2)
-        if (counts[a] & counts[b]).total() / (counts[a] | counts[b]).total() >= 0.8
-    ]
-    expected = lowest_reachable(range(len(texts)), links)
+    expected = classes_of_all_pairs(texts)
     sizes = Counter(expected.values())
     for row in records(find_near_duplicates(numbered(spark, texts), similarity)):
         assert row["class_id"] == expected.pop(row["doc_id"])
@@ -77,6 +83,38 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, similarity):
     assert not expected
 
 
+def test_pages_of_one_template_are_not_compared_in_pairs(spark, monkeypatch):
+    template = prose("template", 104)
+    texts = [f"{template} {prose(number, 20 + number % 30)}" for number in range(200)]
+    texts += [f"{text} more" for text in texts[:3]]
+    compared, links = [], near_duplicates._links
+
+    def noting(groups, *others):
+        compared.append(groups.select("node").distinct().count())
+        return links(groups, *others)
+
+    monkeypatch.setattr(near_duplicates, "_links", noting)
+    monkeypatch.setattr(near_duplicates, "CROWD_SHINGLES", 0)
+    found = records(find_near_duplicates(numbered(spark, texts)))
+    assert {row["doc_id"]: row["class_id"] for row in found} == classes_of_all_pairs(texts)
+    with_leaders, with_each_other = compared
+    assert with_leaders > 190 and with_each_other <= 6
+
+
+def test_the_overlap_bound_keeps_a_pair_that_is_just_at_the_threshold(spark):
+    # Of single words, 1 and 2 share 8 of 10. The equal texts 3 and 4 are one class already.
+    endings = {1: "x", 2: "y", 3: "v w", 4: "v w"}
+    texts = [(node, f"a b c d e f g h {ending}") for node, ending in endings.items()]
+    rows = [(0, asks, node, min(node, 3), 0) for node in endings for asks in (True, False)]
+    kept = within_reach(
+        spark.createDataFrame(rows, ["group", "asks", "node", "component", "salt"]),
+        spark.createDataFrame(texts, "node long, text string"),
+        shingle_words=1,
+        threshold=0.8,
+    )
+    assert sorted(row["node"] for row in kept.collect()) == [1, 1, 2, 2]
+
+
 def test_odd_rows_get_a_class(spark):
     long = prose("long", 40_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two  words"), (6, "two")]
