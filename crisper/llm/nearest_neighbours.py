@@ -25,6 +25,8 @@ from crisper.llm.kmeans_tree import KMeansTree, squared_distances
 log = logging.getLogger(__name__)
 
 FOUND = "query_id long, vec_id long, score double, leaf int"
+# What one task compares: a block of a leaf's vectors with a block of the queries that visit it.
+CELL = ("leaf", "block", "query_block")
 VECTORS_PER_BLOCK = 8192
 DISTANCES_AT_ONCE = 1 << 20
 PAIRS_AT_ONCE = 1 << 14
@@ -63,7 +65,7 @@ def nearest_neighbours(
     length, count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
     fits = F.size("embedding") == length
     vectors, queries = vectors.where(fits), stored(_usable(queries).where(fits), "queries")
-    if not (query_count := queries.count()):
+    if queries.isEmpty():
         return _ranked(spark.createDataFrame([], FOUND), k).drop("leaf")
 
     sample = _matrix(bounded_sample(vectors, F.xxhash64("vec_id"), search.sample_rows).toArrow())
@@ -74,8 +76,7 @@ def nearest_neighbours(
 
     trial = bounded_sample(queries, F.xxhash64("vec_id"), search.calibration_queries).toArrow()
     visits = _calibrate(filed, trial, KMeansTree(**tree.value), k, search.recall)
-    query_blocks = math.ceil(query_count / VECTORS_PER_BLOCK)
-    return _ranked(_search(filed, queries, query_blocks, tree, visits, k), k).drop("leaf")
+    return _ranked(_search(filed, queries, tree, visits, k), k).drop("leaf")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -122,12 +123,10 @@ def _calibrate(filed: DataFrame, trial: pa.Table, tree: KMeansTree, k: int, reca
 
 
 def _search(
-    filed: DataFrame, queries: DataFrame, query_blocks: int, tree: Broadcast, visits: int, k: int
+    filed: DataFrame, queries: DataFrame, tree: Broadcast, visits: int, k: int
 ) -> DataFrame:
     """The nearest `k` of each query in each block of the leaves that it visits."""
     sizes = dict(filed.groupBy("leaf").count().collect())
-    block_size = min(2 * sum(sizes.values()) / len(sizes), VECTORS_PER_BLOCK)
-    blocks = {leaf: math.ceil(size / block_size) for leaf, size in sizes.items()}
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         walker = KMeansTree(**tree.value)
@@ -135,25 +134,39 @@ def _search(
             routes = [_leaves_to_visit(walker, query, sizes, visits, k) for query in _matrix(batch)]
             yield batch.append_column("leaves", pa.array(routes, pa.list_(pa.int32())))
 
+    routes = queries.mapInArrow(route, "vec_id long, embedding array<double>, leaves array<int>")
+    visitors = stored(routes, "routes").withColumn("leaf", F.explode("leaves")).drop("leaves")
+    askers, candidates = _deal_into_cells(visitors, filed, sizes)
+    cells = askers.groupBy(*CELL).cogroup(candidates.groupBy(*CELL))
+    return cells.applyInArrow(lambda some, block: _nearest_in_block(some, block, k), FOUND)
+
+
+def _deal_into_cells(
+    visitors: DataFrame, filed: DataFrame, sizes: dict[int, int]
+) -> tuple[DataFrame, DataFrame]:
+    """Queries and vectors, repeated so that each two of one leaf meet in exactly one `CELL`.
+
+    Every leaf has a grid of its own. A vector is thus repeated by the number of queries that come
+    to its leaf, not by the number of all queries, and not at all if none comes.
+    """
+    block_size = min(2 * sum(sizes.values()) / len(sizes), VECTORS_PER_BLOCK)
+    grids = [
+        (leaf, math.ceil(sizes[leaf] / block_size), math.ceil(count / VECTORS_PER_BLOCK))
+        for leaf, count in visitors.groupBy("leaf").count().collect()
+        if leaf in sizes
+    ]
     # One row per leaf, and there are no more leaves than sampled vectors.
-    layout = pa.table({"leaf": pa.array(blocks, pa.int32()), "blocks": list(blocks.values())})
+    layout = pa.table(list(np.array(grids, np.int32).T), ["leaf", "blocks", "query_blocks"])
     layout = F.broadcast(filed.sparkSession.createDataFrame(layout))
-    own_block = F.xxhash64(F.lit("block"), "vec_id")
-    askers = (
-        queries.mapInArrow(route, "vec_id long, embedding array<double>, leaves array<int>")
-        .select("vec_id", "embedding", F.explode("leaves").alias("leaf"))
-        .join(layout, "leaf")
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("query_block", F.pmod(own_block, F.lit(query_blocks)).cast("int"))
-    )
-    candidates = (
-        filed.join(layout, "leaf")
-        .withColumn("block", F.pmod(own_block, "blocks"))
-        .withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-    )
-    cell = ("leaf", "block", "query_block")
-    cells = askers.drop("blocks").groupBy(*cell).cogroup(candidates.drop("blocks").groupBy(*cell))
-    return cells.applyInArrow(lambda some, block: _nearest_in_block(some, block, k), FOUND)
+
+    def dealt(rows: DataFrame, own: str, every: str) -> DataFrame:
+        return rows.join(layout, "leaf").select(
+            *rows.columns,
+            F.pmod(F.hash(F.lit("block"), "vec_id"), f"{own}s").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)).alias(every),
+        )
+
+    return dealt(visitors, "query_block", "block"), dealt(filed, "block", "query_block")
 
 
 def _leaves_to_visit(

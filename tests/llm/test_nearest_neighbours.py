@@ -1,6 +1,7 @@
 """The tree search against brute force."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -48,6 +49,17 @@ def test_recall_scores_and_ties(spark, tmp_path, monkeypatch):
     assert len(recalls) == 300 and np.mean(recalls) >= 0.93
 
 
+def test_a_vector_is_repeated_only_for_the_queries_of_its_own_leaf(spark, monkeypatch):
+    monkeypatch.setattr(nearest_neighbours, "VECTORS_PER_BLOCK", 10)
+    filed = spark.range(60).selectExpr("id vec_id", "int(id % 3) leaf")
+    visitors = spark.range(105).selectExpr("id vec_id", "if(id < 100, 0, 1) leaf")
+    sizes = {0: 20, 1: 20, 2: 20}
+    askers, candidates = nearest_neighbours._deal_into_cells(visitors, filed, sizes)
+    assert Counter(row["leaf"] for row in candidates.collect()) == {0: 200, 1: 20}
+    met = askers.join(candidates, list(nearest_neighbours.CELL)).collect()
+    assert len(met) == len({row[-2:] for row in met}) == 105 * 20
+
+
 def test_odd_vectors_take_no_part(spark, tmp_path):
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, math.inf], [1.0, 0.0, 0.0]]
     rows = [(0, [1.0, 0.0]), (1, [4.0, 4.0]), (1, [4.0, 4.0]), (2, [1.0, 1.0]), (None, [1.0, 0.0])]
