@@ -37,6 +37,8 @@ from crisper.llm.salting import join_back, salted_join, salts, with_salt
 # Each side of a tile holds about so many shingles. A text counts as at least `MIN_LOAD` of them.
 TILE_SHINGLES = 250_000
 MIN_LOAD = 250
+# Nor does it hold over so many times the other side, which is then cheap to repeat in more tiles.
+MAX_SIDE_RATIO = 64
 SHINGLES_PER_PRODUCT = 2048
 # Unsettled texts with more shingles than this in one group are cheaper to count than to compare.
 CROWD_SHINGLES = 50_000
@@ -224,15 +226,17 @@ def _thin_crowds(groups: DataFrame, texts: DataFrame, similarity: Similarity) ->
 def _links(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare, within each `group`, the nodes that `asks` marks with those that it does not."""
 
-    def blocks(side: str) -> Column:
-        return F.ceil(F.col(side) / TILE_SHINGLES)
+    def blocks(side: str, other: str) -> Column:
+        return F.ceil(F.col(side) / F.least(F.lit(TILE_SHINGLES), MAX_SIDE_RATIO * F.col(other)))
 
     def spread(count: str, side: Column) -> Column:
         own = F.array(F.pmod(F.hash("node"), F.col(count)))
         return F.explode(F.when(side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
     asks = F.col("asks")
-    grids = _side_loads(groups).withColumns({"rows": blocks("asking"), "columns": blocks("asked")})
+    grids = _side_loads(groups).withColumns(
+        {"rows": blocks("asking", "asked"), "columns": blocks("asked", "asking")}
+    )
     tiles = (
         join_back(groups, grids, ["group"])
         .withColumn("row", spread("rows", asks))
