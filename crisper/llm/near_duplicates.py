@@ -40,8 +40,8 @@ MIN_LOAD = 250
 # Nor does it hold over so many times the other side, which is then cheap to repeat in more tiles.
 MAX_SIDE_RATIO = 64
 SHINGLES_PER_PRODUCT = 2048
-# Unsettled texts with more shingles than this in one group are cheaper to count than to compare.
-CROWD_SHINGLES = 50_000
+# More unsettled texts than this in one group are cheaper to count than to compare.
+CROWD_TEXTS = 200
 
 
 @dataclass(frozen=True)
@@ -202,9 +202,10 @@ def _comparisons(groups: DataFrame) -> DataFrame:
 
 
 def _side_loads(groups: DataFrame) -> DataFrame:
-    """The groups that have two sides, with the load of the `asking` and of the `asked` one."""
+    """The groups that have two sides, with their `askers` and the `asking` and `asked` loads."""
     asks, load = F.col("asks"), F.least("load", F.lit(TILE_SHINGLES))
     loads = groups.groupBy("group").agg(
+        F.count_if(asks).alias("askers"),
         F.sum(F.when(asks, load)).alias("asking"),
         F.sum(F.when(~asks, load)).alias("asked"),
         salts(),
@@ -214,7 +215,7 @@ def _side_loads(groups: DataFrame) -> DataFrame:
 
 def _thin_crowds(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The comparisons without those members of crowded groups that can gain no link."""
-    crowds = _side_loads(groups).where(F.col("asking") > CROWD_SHINGLES)
+    crowds = _side_loads(groups).where(F.col("askers") > CROWD_TEXTS)
     if crowds.isEmpty():
         return groups
     crowded = join_back(groups, crowds, ["group"], "left_semi")

@@ -16,9 +16,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crisper.llm.corpus import stored
+from crisper.llm.arrays import portions, run_starts, unfold
+from crisper.llm.corpus import WORD, stored
 from crisper.llm.darts import shingle_occurrences
-from crisper.llm.salting import join_back, salts, with_salt
+from crisper.llm.parcels import PARCELS, pack, records_of, unpack
+from crisper.llm.salting import join_back, salts
+
+HOLDING = np.dtype([("shingle", "u8"), ("component", "i8"), ("node", "i8")])
+SHINGLES_PER_SHARD = 1 << 20
+# A shingle that more texts of one batch hold is taken for shared, so that it is no hot key. That
+# can only loosen the bound.
+MAX_HOLDERS = 16
+MANY_CLASSES = -1
 
 
 def within_reach(
@@ -43,23 +52,47 @@ def within_reach(
 
 
 def _private_counts(members: DataFrame, shingle_words: int) -> DataFrame:
-    """Each node's `size` in shingles, and how many of them are `private` to its class."""
+    """Each node's `size` in shingles, and how many of them are surely `private` to its class."""
+    size = F.greatest(F.regexp_count("text", F.lit(WORD)) - shingle_words + 1, F.lit(1))
+    members = stored(members.withColumn("size", size), "crowd-texts")
+    shards = (members.agg(F.sum("size")).first()[0] or 0) // SHINGLES_PER_SHARD + 1
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_occurrences(text.as_py(), shingle_words) for text in batch["text"]]
-            signed = pa.array([some.view(np.int64) for some in sets], pa.list_(pa.int64()))
-            yield batch.drop_columns("text").append_column("shingles", signed)
+            for some in portions(batch["size"].to_numpy(), SHINGLES_PER_SHARD):
+                records = _holdings(batch[some], shingle_words)
+                yield from pack(records, records["shingle"] % np.uint64(shards), 0).to_batches()
 
-    lists = members.select("node", "component", "text").mapInArrow(
-        cut, "node long, component long, shingles array<long>"
-    )
-    lists = stored(with_salt(lists, "node"), "shingles")
-    held = lists.select("node", "component", "salt", F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("shingle").agg(
-        (F.min("component") != F.max("component")).alias("is_shared"), salts()
+    parcels = members.mapInArrow(send, PARCELS).groupBy("receiver")
+    counts = parcels.applyInArrow(_count_private, "node long, private long")
+    totals = counts.groupBy("node").agg(F.sum("private").alias("private"))
+    return members.select("node", "size").join(totals, "node", "left").fillna({"private": 0})
+
+
+def _holdings(texts: pa.RecordBatch, shingle_words: int) -> np.ndarray:
+    """A `HOLDING` per shingle of each text, but just one for a shingle that many of them have."""
+    sets = [shingle_occurrences(text.as_py(), shingle_words) for text in texts["text"]]
+    owners = np.repeat(np.arange(len(sets)), [len(some) for some in sets])
+    records = records_of(
+        HOLDING,
+        shingle=np.concatenate(sets),
+        component=texts["component"].to_numpy()[owners],
+        node=texts["node"].to_numpy()[owners],
     )
-    shared = join_back(held, holders.where("is_shared"), ["shingle"]).groupBy("node").count()
-    sizes = lists.select("node", F.size("shingles").alias("size"))
-    private = (F.col("size") - F.zeroifnull("count")).alias("private")
-    return sizes.join(shared, "node", "left").select("node", "size", private)
+    records = records[np.argsort(records["shingle"])]
+    holders = np.diff(run_starts(records["shingle"]), append=len(records))
+    shingle, nth = unfold(holders)
+    is_common = holders[shingle] > MAX_HOLDERS
+    records["component"][is_common] = MANY_CLASSES
+    return records[~is_common | (nth == 0)]
+
+
+def _count_private(parcels: pa.Table) -> pa.Table:
+    """Per node, the shingles of one shard that only its class holds."""
+    records, _ = unpack(parcels, HOLDING)
+    records = records[np.lexsort((records["component"], records["shingle"]))]
+    starts, classes = run_starts(records["shingle"]), records["component"]
+    holders = np.diff(starts, append=len(records))
+    is_one_class = np.repeat(classes[starts] == classes[starts + holders - 1], holders)
+    owners = records["node"][is_one_class & (classes != MANY_CLASSES)]
+    return pa.table(list(np.unique(owners, return_counts=True)), ["node", "private"])

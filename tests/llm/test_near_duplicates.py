@@ -62,7 +62,7 @@ def test_contraction_finds_the_components_of_paths_and_stars(spark):
 def test_classes_equal_those_of_all_pairs(spark, monkeypatch, similarity):
     """With bands of one, unrelated texts crowd the buckets and leaders settle few of them."""
     monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 3000)
-    monkeypatch.setattr(near_duplicates, "CROWD_SHINGLES", 6000)
+    monkeypatch.setattr(near_duplicates, "CROWD_TEXTS", 24)
     dice, texts = random.Random(8), []
     for family in range(12):
         kin = [f"{prose('shared passage', 70)} {prose(family, 50)}".split()]
@@ -94,7 +94,7 @@ def test_pages_of_one_template_are_not_compared_in_pairs(spark, monkeypatch):
         return links(groups, *others)
 
     monkeypatch.setattr(near_duplicates, "_links", noting)
-    monkeypatch.setattr(near_duplicates, "CROWD_SHINGLES", 0)
+    monkeypatch.setattr(near_duplicates, "CROWD_TEXTS", 0)
     found = records(find_near_duplicates(numbered(spark, texts)))
     assert {row["doc_id"]: row["class_id"] for row in found} == classes_of_all_pairs(texts)
     with_leaders, with_each_other = compared
