@@ -31,13 +31,12 @@ LINE, PARAGRAPH = r"\n", r"\n[\x20\x09\x0D]*\n"
 class Units:
     """How texts are cut.
 
-    `separator` is `LINE` or `PARAGRAPH`. Units under `min_chars` normalised characters repeat by
-    chance and are left alone. Stretches have `stretch_words` words, and any shared passage of twice
-    that length has one in common; 0 turns them off.
+    `separator` is `LINE` or `PARAGRAPH`; each one that has a word is a unit, however short.
+    Stretches have `stretch_words` words, and any shared passage of twice that length has one in
+    common; 0 turns them off.
     """
 
     separator: str = LINE
-    min_chars: int = 50
     stretch_words: int = 25
 
 
@@ -104,14 +103,13 @@ def _units_of(text: str, units: Units) -> np.ndarray:
     is_blank = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
     edges = np.flatnonzero(np.diff(np.concatenate([[True], is_blank, [True]])))
     starts = np.append(edges[::2], len(text))
-    chars_before = np.append(0, np.cumsum(edges[1::2] - edges[::2] + 1))
     words = word_hashes(text)
 
     breaks = [0, *(match.end() for match in re.finditer(units.separator, text)), len(text)]
     bounds = np.searchsorted(starts, breaks).tolist()
     whole, seen = [], set()
     for first, last in zip(bounds, bounds[1:]):
-        if chars_before[last] - chars_before[first] > units.min_chars:
+        if first < last:
             digest = xxhash.xxh3_64_intdigest(words[first:last].tobytes()) - 2**63
             whole.append((digest, starts[first], starts[last], digest in seen))
             seen.add(digest)

@@ -21,7 +21,7 @@ def test_only_the_earliest_occurrence_of_a_line_stays(spark):
         kept = []
         for line in text.splitlines(keepends=True):
             unit = " ".join(line.lower().split())
-            kept += [line] * (len(unit) < 50 or unit not in seen)
+            kept += [line] * (unit not in seen)
             seen.add(unit)
         assert row["clean_text"] == "".join(kept)
         for span in reversed(row["removed"]):
@@ -29,6 +29,12 @@ def test_only_the_earliest_occurrence_of_a_line_stays(spark):
         assert text == row["clean_text"]
 
 
+def test_short_lines_and_short_copies_go_too(spark):
+    texts = ["Hi.\n\nAll rights reserved."] * 2 + ["x\n\nall  rights reserved.\nX\ny", " \n"]
+    found = records(remove_repeated_units(numbered(spark, texts)))
+    assert [row["clean_text"] for row in found] == [texts[0], "", "x\n\ny", " \n"]
+
+
 def test_a_passage_inside_a_line_is_caught_and_nothing_else(spark, tmp_path):
     passages = [prose(f"passage {number}", 50) for number in range(20)]
     parts = [(prose(n, 30 + n), passages[n % 20], prose(-n - 1, 40)) for n in range(60)]
