@@ -3,13 +3,14 @@
 Texts are cut into units, each unit is normalised and hashed, and the digests are grouped over the
 whole corpus. The earliest occurrence stays; the others go, and their offsets are reported.
 
-A passage pasted into the middle of a line leaves no whole line to match. So overlapping stretches
-of words are units too. They start where the text itself says, at the least hash among neighbouring
-starts, so that every copy of a passage is cut alike.
+A passage pasted into the middle of a line leaves no whole line to match. So the stretch of words
+from each word on is a unit too. To save rows, stretches travel in runs: neighbours with the same
+seed, which is the least hash of a few consecutive words inside a stretch. Equal stretches have
+equal seeds, so a run is taken apart only if its seed also stands in a different run.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,8 +33,8 @@ class Units:
     """How texts are cut.
 
     `separator` is `LINE` or `PARAGRAPH`; each one that has a word is a unit, however short.
-    Stretches have `stretch_words` words, and any shared passage of twice that length has one in
-    common; 0 turns them off.
+    Stretches have `stretch_words` words, and any shared passage of at least that length goes from
+    its first word to its last; 0 turns them off.
     """
 
     separator: str = LINE
@@ -52,14 +53,14 @@ def remove_repeated_units(docs: DataFrame, units: Units = Units()) -> DataFrame:
     as it is. Every row comes back with its other columns; those named like a result are replaced.
     Texts of any length are taken whole, and an empty table gives an empty one.
     """
-    rank = F.coalesce("doc_id", F.lit(np.iinfo(np.int64).max))
-    found = with_salt(stored(_cut(docs, units), "units"), "doc_id", "checksum")
-    groups = found.groupBy("digest").agg(
-        F.min(rank).alias("earliest"), F.count("*").alias("occurrences"), salts()
-    )
+    texts = docs.select(*identity(), whole_text().alias("text"))
+    matches = _matches(_cut(texts, lambda text: _units_of(text, units)))
+    if units.stretch_words:
+        unsettled = _with_starts(texts, matches.where("not is_later"))
+        stretches = _cut(unsettled, lambda text, starts: _taken_apart(text, starts, units))
+        matches = matches.union(_matches(stretches))
     later = (
-        join_back(found, groups.where("occurrences > 1"), ["digest"])
-        .where((rank > F.col("earliest")) | F.col("seen_above"))
+        matches.where("is_later")
         .groupBy("doc_id", "checksum")
         .agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
         .withColumn("ranges", merged(F.sort_array("ranges")))
@@ -73,52 +74,105 @@ def remove_repeated_units(docs: DataFrame, units: Units = Units()) -> DataFrame:
     return annotate(docs, later, results)
 
 
-def _cut(docs: DataFrame, units: Units) -> DataFrame:
-    """A row per unit; `seen_above` marks a line or paragraph that its own text had before."""
+def _matches(found: DataFrame) -> DataFrame:
+    """The units that repeat an earlier one, marked `is_later`, and the runs that may match in part.
+
+    The earliest copy of such a run is among them, so that its stretches speak for all its copies.
+    """
+    rank = F.coalesce("doc_id", F.lit(np.iinfo(np.int64).max))
+    found = with_salt(stored(found, "units"), "doc_id", "checksum")
+    groups = found.groupBy("digest").agg(
+        F.min(F.struct(rank.alias("rank"), "variant")).alias("earliest"),
+        (F.min("variant") != F.max("variant")).alias("varies"),
+        F.count("*").alias("occurrences"),
+        salts(),
+    )
+    is_copy = (rank > F.col("earliest.rank")) & (F.col("variant") == F.col("earliest.variant"))
+    matches = (
+        join_back(found, stored(groups.where("occurrences > 1"), "repeats"), ["digest"])
+        .withColumn("is_later", is_copy | F.col("seen_above"))
+        .where("is_later or varies")
+    )
+    return stored(matches.select("doc_id", "checksum", "start", "end", "is_later"), "matches")
+
+
+def _with_starts(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """The texts that have any of the runs, with the `starts` of these."""
+    key = F.struct("doc_id", "checksum")
+    starts = runs.groupBy(key.alias("key")).agg(F.collect_set("start").alias("starts"))
+    return texts.withColumn("key", key).join(starts, "key").drop("key")
+
+
+def _cut(texts: DataFrame, units_of: Callable[..., np.ndarray]) -> DataFrame:
+    """A row per unit that `units_of` finds, given the columns after `doc_id` and `checksum`.
+
+    A run has its seed as `digest` and a hash of all its stretches as `variant`, which is 0 for
+    other units. `seen_above` marks a line or paragraph that its own text had before.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            found = [_units_of(text.as_py(), units) for text in batch["text"]]
-            digest, start, end, seen_above = np.concatenate(found).T
+            found = [units_of(*[cell.as_py() for cell in row]) for row in zip(*batch.columns[2:])]
+            digest, variant, start, end, seen_above = np.concatenate(found).T
             owners = np.repeat(np.arange(len(found)), [len(some) for some in found])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(owners),
                     "checksum": batch["checksum"].take(owners),
                     "digest": digest,
+                    "variant": variant,
                     "start": start.astype(np.int32),
                     "end": end.astype(np.int32),
                     "seen_above": seen_above.astype(bool),
                 }
             )
 
-    return docs.select(*identity(), whole_text().alias("text")).mapInArrow(
-        cut, "doc_id long, checksum long, digest long, start int, end int, seen_above boolean"
-    )
+    places = "start int, end int, seen_above boolean"
+    return texts.mapInArrow(cut, f"doc_id long, checksum long, digest long, variant long, {places}")
 
 
 def _units_of(text: str, units: Units) -> np.ndarray:
-    """The units of one text, as rows of digest, start, end and whether it was seen above."""
-    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    is_blank = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
-    edges = np.flatnonzero(np.diff(np.concatenate([[True], is_blank, [True]])))
-    starts = np.append(edges[::2], len(text))
-    words = word_hashes(text)
-
+    """The lines or paragraphs and the runs of one text, as rows for `_cut`."""
+    words, starts = word_hashes(text), _word_starts(text)
     breaks = [0, *(match.end() for match in re.finditer(units.separator, text)), len(text)]
     bounds = np.searchsorted(starts, breaks).tolist()
     whole, seen = [], set()
     for first, last in zip(bounds, bounds[1:]):
         if first < last:
             digest = xxhash.xxh3_64_intdigest(words[first:last].tobytes()) - 2**63
-            whole.append((digest, starts[first], starts[last], digest in seen))
+            whole.append((digest, 0, starts[first], starts[last], digest in seen))
             seen.add(digest)
-    whole = np.array(whole, np.int64).reshape(-1, 4)
-    if not units.stretch_words:
+    whole = np.array(whole, np.int64).reshape(-1, 5)
+    if not 0 < units.stretch_words <= len(words):
         return whole
 
-    hashes = window_hashes(words, units.stretch_words)
-    minima = window_minima(hashes, units.stretch_words)
-    at = np.flatnonzero(np.isin(hashes, minima[run_starts(minima)]))
-    stretches = hashes[at].view(np.int64), starts[at], starts[at + units.stretch_words], 0 * at
-    return np.concatenate([whole, np.column_stack(stretches)])
+    hashes, seeds = _stretches(words, units.stretch_words)
+    at = run_starts(seeds)
+    ends = starts[np.append(at[1:], len(seeds)) - 1 + units.stretch_words]
+    runs = seeds[at], np.add.reduceat(hashes, at), starts[at], ends, 0 * at
+    return np.concatenate([whole, np.column_stack(runs)])
+
+
+def _taken_apart(text: str, offsets: list[int], units: Units) -> np.ndarray:
+    """Every stretch of the runs that start at the `offsets`, as rows for `_cut`."""
+    starts = _word_starts(text)
+    hashes, seeds = _stretches(word_hashes(text), units.stretch_words)
+    runs = run_starts(seeds)
+    at = np.flatnonzero(np.repeat(np.isin(starts[runs], offsets), np.diff(runs, append=len(seeds))))
+    ends = starts[at + units.stretch_words]
+    return np.column_stack([hashes[at], 0 * at, starts[at], ends, 0 * at])
+
+
+def _stretches(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the seed of every `width` consecutive words. No result depends on seed size."""
+    seed_words = max(width // 3, 1)
+    seeds = window_minima(window_hashes(words, seed_words), width - seed_words + 1)
+    return window_hashes(words, width).view(np.int64), seeds.view(np.int64)
+
+
+def _word_starts(text: str) -> np.ndarray:
+    """The offset of each word, and last the length of the text."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    is_blank = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], is_blank, [True]])))
+    return np.append(edges[::2], len(text))

@@ -43,7 +43,25 @@ def test_a_passage_inside_a_line_is_caught_and_nothing_else(spark, tmp_path):
     for row, (before, _, after) in zip(found, parts, strict=True):
         assert row["text"].startswith(before) and row["text"].endswith(after)
         left = len(row["text"].split()) - len(before.split()) - len(after.split())
-        assert left == 50 if row["doc_id"] < 20 else left <= 25
+        assert left == (50 if row["doc_id"] < 20 else 0)
+
+
+def test_passages_go_from_end_to_end_as_in_a_search_of_all_stretches(spark):
+    dice, texts = random.Random(4), []
+    sources = [prose("source", 400).split(), ["ha", "ho"] * 200]
+    for number in range(80):
+        words = prose(number, 3).split()
+        for _ in range(3):
+            start = dice.randrange(300)
+            words += dice.choice(sources)[start : start + dice.choice([24, 25, 26, 40, 90])]
+        texts += [" ".join(words)] * dice.choice([1, 1, 2])
+    dice.shuffle(texts)
+    found, seen = records(remove_repeated_units(numbered(spark, texts))), set()
+    for row, words in zip(found, map(str.split, texts), strict=True):
+        stretches = [tuple(words[at : at + 25]) for at in range(len(words) - 24)]
+        gone = {at + k for at, some in enumerate(stretches) if some in seen for k in range(25)}
+        assert row["clean_text"].split() == [w for at, w in enumerate(words) if at not in gone]
+        seen.update(stretches)
 
 
 def test_paragraphs_and_odd_rows(spark):
