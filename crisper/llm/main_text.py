@@ -2,7 +2,8 @@
 
 Each line gets its ratio of text to tags. The ratios are smoothed with a Gaussian kernel and split
 into two clusters, and the dense lines elect the region of the page that is the article. That region
-is returned whole, so a short paragraph or heading inside it is not lost for being short.
+and the dense ones beside it are returned whole, so a short paragraph or heading inside them is not
+lost for being short.
 
 Text that the markup itself calls furniture (see `page_lines`), and link text, counts as no text.
 """
@@ -19,6 +20,7 @@ from crisper.llm.page_lines import CONTAINERS, HEADINGS, Element, Line, read_pag
 
 # Dense lines count so many times more in an <article> or <main>, and again right after the title.
 LANDMARK_WEIGHT = 4
+PAGE_TAGS = ("", "html", "body")
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -52,7 +54,9 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     smooth = gaussian_smooth(np.log1p(ratios), sigma)
     is_dense = (smooth >= min(two_means_threshold(smooth), smooth[ratios > 0].max())) & (ratios > 0)
 
-    region, is_marked_off = _region(elements, lines, is_dense, furniture)
+    # Smoothing lends density to a scrap between two paragraphs; this much text is dense by itself.
+    dense_chars = np.expm1(two_means_threshold(np.log1p(ratios)))
+    region, is_marked_off = _region(elements, lines, is_dense, furniture, dense_chars)
     inside = [at for at, line in enumerate(lines) if line.element in region]
     if not is_marked_off:
         inside = _around_dense(inside, lines, is_dense)
@@ -123,12 +127,17 @@ def _furniture(elements: list[Element], lines: list[Line]) -> set[Element]:
 
 
 def _region(
-    elements: list[Element], lines: list[Line], is_dense: np.ndarray, furniture: set[Element]
+    elements: list[Element],
+    lines: list[Line],
+    is_dense: np.ndarray,
+    furniture: set[Element],
+    dense_chars: float,
 ) -> tuple[set[Element], bool]:
     """The elements of the article, and whether the markup bounds it, not just the page's body.
 
     Dense lines vote, by their length, for the `<article>` around them, or else for their nearest
-    container together with its siblings of the same kind. The title before the winner joins it.
+    container together with its siblings of the same kind. Unless an `<article>` wins, the regions
+    with `dense_chars` of dense text `_beside` the winner join it. So does the title before each.
     """
     root = elements[0]
     container, article, in_main = {root: root}, {root: None}, set()
@@ -155,16 +164,69 @@ def _region(
                 title = None
     winner = max(votes, key=lambda key: votes[key] * (LANDMARK_WEIGHT if key in titles else 1))
 
+    parts, loose = {winner}, set()
+    if not isinstance(winner, Element):
+        dense_at = np.flatnonzero(is_dense).tolist()
+        first = next(at for at in dense_at if candidate(lines[at].element) == winner)
+        chars = Counter()
+        for at in _beside(elements, lines, container, first):
+            element = lines[at].element
+            if is_dense[at] and not article[element]:
+                if container[element].tag not in PAGE_TAGS:
+                    chars[candidate(element)] += len(lines[at].text) - lines[at].link_chars
+                elif element.tag not in PAGE_TAGS:
+                    loose.add(element)
+        parts.update(key for key in chars if chars[key] >= dense_chars)
+
     region = set()
     for element in elements:
-        if element.parent in region or candidate(element) == winner:
+        if element.parent in region or candidate(element) in parts:
             region.add(element)
-    is_marked_off = not any(element.tag in ("", "html", "body") for element in region)
-    if winner in titles:
-        region.add(titles[winner])
+    is_marked_off = not any(element.tag in PAGE_TAGS for element in region)
+    region |= loose | {titles[key] for key in parts if key in titles}
     return region - furniture - _link_lists(elements, lines), is_marked_off
 
 
+def _beside(
+    elements: list[Element], lines: list[Line], container: dict[Element, Element], first: int
+) -> list[int]:
+    """The places of the lines that may continue the region whose dense text opens at line `first`.
+
+    They are all lines of its `<main>` and, from its title on, those of its parent, of its siblings
+    and of the smallest box that holds both it and the title.
+    """
+
+    def holders(element: Element | None) -> Iterator[Element]:
+        while element:
+            yield element
+            element = element.parent
+
+    def within(box: Element | None) -> set[Element]:
+        held = set()
+        for element in elements:
+            if element is box or element.parent in held:
+                held.add(element)
+        return held
+
+    own = container[lines[first].element]
+    in_main = within(next((box for box in holders(own) if box.tag == "main"), None))
+    title = next((at for at in range(first, -1, -1) if lines[at].element.tag == "h1"), None)
+    frame = own.parent or own
+    if title is not None:
+        titled = set(holders(lines[title].element))
+        frame = next(box for box in holders(own) if box in titled)
+    framed = set() if frame.tag in PAGE_TAGS else within(frame)
+
+    def is_near(element: Element) -> bool:
+        return element in framed or own.parent in (container[element], container[element].parent)
+
+    return [
+        at
+        for at, line in enumerate(lines)
+        if line.element in in_main or (at >= (title or 0) and is_near(line.element))
+    ]
+
+
 def _link_lists(elements: list[Element], lines: list[Line]) -> set[Element]:
     """Unmarked menus: the lists and boxes whose text is almost all links, and what they hold."""
     chars, linked = Counter(), Counter()

@@ -41,6 +41,25 @@ def test_the_article_comes_whole_and_alone(style):
     assert main_text(PAGES[style]).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("body_words", [90, 900])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '{title}<div class="lead">{lead}</div><div class="body">{body}</div>',
+        '<div class="lead">{title}{lead}</div>{ad}<div class="body">{body}</div>',
+        '<div>{title}<div class="lead">{lead}</div>{ad}<div><section>{body}</section></div></div>',
+        '<main><div class="lead">{title}{lead}</div>{ad}<div><section>{body}</div></main>',
+        '{title}{lead}<div class="body">{body}</div>',
+    ],
+    ids=range(5),
+)
+def test_an_article_in_containers_of_different_kinds_comes_whole(layout, body_words):
+    lead, body, ad = prose(3, 40), prose(4, body_words), f'<div class="ad">{OTHER}</div>'
+    story = layout.format(title=TITLE, lead=f"<p>{lead}</p>", body=f"<p>{body}</p>", ad=ad)
+    page = f"<body><div>{LINKS}</div>{story}<aside>{OTHER}</aside></body>"
+    assert main_text(page).split("\n") == [BLOCKS[0], lead, body]
+
+
 def test_without_containers_the_ratios_bound_the_article():
     clutter = "".join(f"<span><i></i><b>item {number}</b></span><br>" for number in range(9))
     page = f"<body>{clutter}{LINKS}{TITLE}<p>{BLOCKS[1]}</p><p>Short.</p>{LINKS}{clutter}</body>"
