@@ -24,8 +24,11 @@ class LineLimits:
     """When a line is boilerplate, and when its removal leaves a document depleted.
 
     A line may stand in `max_share` of a host's documents, but always in `min_documents` and never
-    in more than `max_documents`. A document that loses lines is depleted if they held more than
-    `max_removed_share` of its characters, or if fewer than `min_chars_left` remain.
+    in more than `max_documents`. One of `long_line_chars` or more normalised characters does not
+    repeat by chance, so it may stand in `min_documents` only, however large the host.
+
+    A document that loses lines is depleted if they held more than `max_removed_share` of its
+    characters, or if fewer than `min_chars_left` remain.
     """
 
     max_share: float = 0.01
@@ -33,6 +36,7 @@ class LineLimits:
     max_documents: int = 10_000
     max_removed_share: float = 0.5
     min_chars_left: int = 200
+    long_line_chars: int = 30
 
 
 def apply_quality_rules(
@@ -105,20 +109,24 @@ def _boilerplate(docs: DataFrame, host: str, limits: LineLimits) -> DataFrame:
         F.split(whole_text(), "\n").alias("lines"),
     ).select("doc_id", "checksum", "host", F.posexplode_outer("lines").alias("number", "line"))
     letters = F.regexp_replace(F.lower("line"), r"[^\p{L}\p{N}]+", "")
-    hashed = split.where(F.col("line").rlike(WORD)).withColumns(
-        {"line": F.xxhash64(F.regexp_replace(letters, "[0-9]+", "0")), "chars": F.length("line")}
+    normalised = F.regexp_replace(letters, "[0-9]+", "0")
+    measured = split.where(F.col("line").rlike(WORD)).withColumns(
+        {"line": normalised, "chars": F.length("line")}
+    )
+    hashed = measured.withColumns(
+        {"line": F.xxhash64("line"), "is_long": F.length("line") >= limits.long_line_chars}
     )
     lines = stored(with_salt(hashed, "doc_id", "checksum"), "lines")
 
     host_sizes = lines.groupBy("host").agg(F.count_distinct("checksum").alias("host_documents"))
-    counted = lines.groupBy("host", "line").agg(
+    counted = lines.groupBy("host", "line", "is_long").agg(
         F.count_distinct("checksum").alias("documents"), salts().alias("line_salts")
     )
     shared = with_salt(counted.where(F.col("documents") > limits.min_documents), "line")
     limit = F.least(limits.max_share * F.col("host_documents"), F.lit(limits.max_documents))
     frequent = (
         salted_join(stored(shared, "shared-lines"), host_sizes, ["host"])
-        .where(F.col("documents") > limit)
+        .where(F.col("is_long") | (F.col("documents") > limit))
         .select("host", "line", F.col("line_salts").alias("salts"))
     )
     return (

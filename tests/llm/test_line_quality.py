@@ -74,3 +74,11 @@ def test_the_limit_grows_with_the_host_up_to_a_ceiling(spark):
 
     assert removed(LineLimits(max_share=0.5)) == 0
     assert removed(LineLimits(max_share=0.5, max_documents=8)) == 1
+
+
+def test_a_long_line_has_the_same_limit_on_a_large_host_as_on_a_small_one(spark):
+    template, quote = prose("template", 12), prose("quote", 12)
+    texts = [f"{prose(n, 9)}\n{template}\nThanks!\n{quote * (n < 3)}" for n in range(4)]
+    texts += [prose(n, 9) for n in range(4, 600)]
+    judged = records(apply_quality_rules(numbered(spark, texts)))
+    assert [row["clean_text"] for row in judged] == [t.replace(f"{template}\n", "") for t in texts]
