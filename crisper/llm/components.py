@@ -1,5 +1,7 @@
 """Connected components by random contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,21 +16,21 @@ LINKS = "node long, other long"
 def connected_components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
     """Each `node` of the undirected `links` with its `component`, named after one of its nodes.
 
-    In each step every node moves onto the lowest of itself and its neighbours in a fresh random
-    order, which shrinks the graph by a constant factor whatever its shape. Once at most
-    `links_per_task` links are left, one task finishes them. Links of a node to itself are ignored.
+    In each step every task reduces its own links to `stars`, at most `links_per_task` at a time,
+    and every node moves onto the lowest of itself and its neighbours, until no link is left. Steps
+    take turns between the nodes' own order, which folds a star at once, and a fresh random one,
+    which shrinks any graph by a constant factor. Links of a node to itself are ignored.
     """
-    links, steps = _simplified(links), []
-    while links.count() > links_per_task:
-        steps.append(moves := stored(_moves(links, seed=len(steps)), "moves"))
+    links, steps = _simplified(links, links_per_task), []
+    while not links.isEmpty():
+        steps.append(moves := stored(_moves(links, step=len(steps)), "moves"))
         for end in ("node", "other"):
             salted = with_salt(links, "node", "other")
             moved = salted_join(salted, moves.toDF(end, "target"), [end])
             links = stored(moved.withColumn(end, F.col("target")).select("node", "other"), "links")
-        links = _simplified(links)
+        links = _simplified(links, links_per_task)
 
-    labels = links.groupBy().applyInArrow(lambda rest: stars(*rest.columns), LINKS)
-    labels = labels.toDF("node", "component")
+    labels = (steps.pop() if steps else links).toDF("node", "component")
     for moves in reversed(steps):
         later = stored(labels, "components").toDF("target", "component")
         traced = salted_join(with_salt(moves, "node"), later, ["target"], "left")
@@ -50,13 +52,23 @@ def stars(left, right) -> pa.Table:
     return pa.table({"node": nodes, "other": nodes[lowest]})
 
 
-def _simplified(links: DataFrame) -> DataFrame:
+def _simplified(links: DataFrame, links_per_task: int) -> DataFrame:
+    def reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.empty((2, 0), np.int64)
+        for batch in batches:
+            held = np.hstack([held, [column.to_numpy() for column in batch.columns]])
+            while held.shape[1] > links_per_task:
+                yield from stars(*held[:, :links_per_task]).to_batches()
+                held = held[:, links_per_task:]
+        yield from stars(*held).to_batches()
+
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    return stored(links.where("node != other").select(*ends).distinct(), "links")
+    distinct = links.where("node != other").select(*ends).distinct()
+    return stored(distinct.mapInArrow(reduced, LINKS).where("node != other"), "links")
 
 
-def _moves(links: DataFrame, seed: int) -> DataFrame:
+def _moves(links: DataFrame, step: int) -> DataFrame:
     ends = F.explode(F.array("node", "other"))
     choices = links.withColumn("start", ends).withColumn("choice", ends)
-    lowest = F.min_by("choice", F.xxhash64(F.lit(seed), "choice"))
+    lowest = F.min_by("choice", F.xxhash64(F.lit(step), "choice") if step % 2 else "choice")
     return choices.groupBy(F.col("start").alias("node")).agg(lowest.alias("target"))

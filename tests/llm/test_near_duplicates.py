@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from crisper.llm import near_duplicates
+from crisper.llm import components, near_duplicates
 from crisper.llm.arrays import scramble
 from crisper.llm.components import LINKS, connected_components
 from crisper.llm.darts import dart_minhash
@@ -58,6 +58,23 @@ def test_contraction_finds_the_components_of_paths_and_stars(spark):
     assert len({(found[node], expected[node]) for node in found}) == len(set(found.values())) == 3
 
 
+def test_no_step_gathers_all_links_in_one_task(spark, monkeypatch, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    plans, store = [], components.stored
+
+    def noting(rows, label):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows, label)
+
+    monkeypatch.setattr(components, "stored", noting)
+    links = spark.createDataFrame([(1, 2), (2, 3), (3, 4), (8, 7), (9, 9)], LINKS)
+    found = dict(connected_components(links).collect())
+    classes = {frozenset(node for node in found if found[node] == name) for name in found.values()}
+    assert classes == {frozenset({1, 2, 3, 4}), frozenset({7, 8})}
+    assert not any("SinglePartition" in plan for plan in plans)
+    assert connected_components(links.where("node = other")).isEmpty()
+
+
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(bands=12, band_size=1)])
 def test_classes_equal_those_of_all_pairs(spark, monkeypatch, similarity):
     """With bands of one, unrelated texts crowd the buckets and leaders settle few of them."""
