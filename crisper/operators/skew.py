@@ -4,7 +4,7 @@ A sample only ever decides how work is divided. Results are exact whatever it fi
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,6 +22,9 @@ PROBE_HITS_PER_TASK = 100
 MAX_HOT_KEYS = 10_000
 # A join's output is spread further only where a task would otherwise emit more rows than this.
 MIN_PAIRS_PER_TASK = 250_000
+# About so many rows go to a task that has to sort them or hold them in a hash table.
+ROWS_PER_TASK = 1_000_000
+TASK = "_task"
 
 
 def probe(rows: DataFrame) -> DataFrame:
@@ -50,6 +53,36 @@ def hottest(frequent: DataFrame) -> pa.Table:
     return frequent.orderBy(F.desc("_hits")).limit(MAX_HOT_KEYS).toArrow()
 
 
+def group_sizes(rows: DataFrame, column: str) -> dict[str | None, int]:
+    """The rows of each value, as text, of a column with few values, such as a day or a month."""
+    return dict(rows.groupBy(column).count().selectExpr(f"string({column})", "count").collect())
+
+
+def deal_groups(
+    rows: DataFrame, column: str, sizes: Mapping[str | None, int], *together: Column | str
+) -> DataFrame:
+    """Shuffle rows into tasks by their `group_sizes`, and add each row's `TASK`.
+
+    A small group stays whole. A large one is cut, but not between rows that agree in `together`.
+    Spark's own rebalancing goes by compressed bytes, which puts no bound on repetitive rows.
+    """
+    spark = rows.sparkSession
+    share = min(ROWS_PER_TASK, sum(sizes.values()) / spark.sparkContext.defaultParallelism)
+    places, task, filled = [], 0, 0
+    for group in sorted(sizes, key=str):
+        pieces = math.ceil(sizes[group] / ROWS_PER_TASK)
+        places.append({"_group": group, "_first": task, "_pieces": pieces})
+        filled += sizes[group]
+        if filled >= share:
+            task, filled = task + pieces, 0
+    schema = pa.schema({"_group": pa.string(), "_first": pa.int32(), "_pieces": pa.int32()})
+    places = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(places, schema)))
+    is_member = F.col(column).eqNullSafe(F.col("_group").cast(rows.schema[column].dataType))
+    place = F.col("_first") + F.pmod(F.hash(*together), F.col("_pieces"))
+    placed = rows.join(places, is_member, "left").withColumn(TASK, F.coalesce(place, F.lit(0)))
+    return placed.drop(*schema.names).repartitionById(task + 1, TASK)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

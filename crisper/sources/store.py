@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crisper.operators.columns import union_tables
+from crisper.operators.skew import TASK, deal_groups, group_sizes
 from crisper.session import materialize, work_folder
 from crisper.sources import files
 
@@ -24,6 +25,8 @@ LOAD_ID = "load_id"
 MONTH = "month_no"
 
 _BEING_REPLACED = "being replaced"
+# Staged rows move in runs of 2**10 neighbours, which keeps their files as compact as they were.
+_RUN_BITS = 10
 
 Reshape = Callable[[DataFrame], DataFrame]
 
@@ -129,7 +132,7 @@ class Store:
         if is_new:
             self._overwrite_partitions(table, _clustered(rows, [column]), layout)
         elif values:
-            self.stage(table, _clustered(rows, [column]).sortWithinPartitions(column))
+            self.stage(table, rows)
             self.swap(table, values)
 
     def stage(self, table: str, rows: DataFrame) -> DataFrame:
@@ -167,8 +170,10 @@ class Store:
         schema, layout = self._description(table)
         column = layout[0]
         staged = self.spark.read.load(self._staging(table), self.file_format, schema)
-        self._overwrite_partitions(table, arrange(staged) if arrange else staged, layout)
-        filled = distinct_values(staged.select(F.col(column).cast("string")), column)
+        filled = group_sizes(staged, column)
+        run = F.shiftright(F.monotonically_increasing_id(), _RUN_BITS)
+        dealt = arrange(staged) if arrange else deal_groups(staged, column, filled, run).drop(TASK)
+        self._overwrite_partitions(table, dealt, layout)
         for value in set(values) - set(filled):
             if files.exists(self.spark, folder := self._partition_path(table, column, value)):
                 staged.drop(column).where(F.lit(False)).write.save(
