@@ -22,6 +22,10 @@ PROBE_HITS_PER_TASK = 100
 MAX_HOT_KEYS = 10_000
 # A join's output is spread further only where a task would otherwise emit more rows than this.
 MIN_PAIRS_PER_TASK = 250_000
+# A partitioned write sorts all that a task emits, so larger joins get more tasks, not larger ones.
+MAX_PAIRS_PER_TASK = 2_000_000
+# A hot key's cells are smaller than a task, because a hash may put several in the same one.
+GRID_CELLS_PER_TASK = 4
 # About so many rows go to a task that has to sort them or hold them in a hash table.
 ROWS_PER_TASK = 1_000_000
 TASK = "_task"
@@ -114,9 +118,11 @@ def inner_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     """A many-to-many inner join in which either side, or both, may have hot keys.
 
     The work is divided by the pairs that each key gives. If `right` fits the session's broadcast
-    limit, `left` is shuffled only where some key multiplies it greatly.
+    limit, `left` is shuffled only where some key multiplies it greatly, or the output is large.
     """
     sizes = _PairCounts(left, right, keys)
+    if sizes.is_large:
+        return sizes.join_on_grid()
     if sizes.right_bytes <= broadcast_limit(right.sparkSession):
         spread = left.repartition(sizes.tasks) if sizes.multiplies else left
         return spread.join(F.broadcast(right), list(keys))
@@ -157,11 +163,17 @@ class _PairCounts:
         )
         totals = Observation()
         counted = counted.dropna(subset=keys).observe(
-            totals, total("_hits").alias("work"), total("_bytes").alias("bytes")
+            totals,
+            total("_hits").alias("work"),
+            total("_bytes").alias("bytes"),
+            total(F.col("_lefts") * F.col("_rights")).alias("pairs"),
         )
         heaviest = hottest(counted)
         self.right_bytes, work = totals.get["bytes"], totals.get["work"]
-        self.per_task = max(MIN_PAIRS_PER_TASK, work / _all_cells(left.sparkSession))
+        cores = left.sparkSession.sparkContext.defaultParallelism
+        self.is_large = totals.get["pairs"] > MAX_PAIRS_PER_TASK * cores
+        even_share = work / _all_cells(left.sparkSession)
+        self.per_task = min(max(MIN_PAIRS_PER_TASK, even_share), MAX_PAIRS_PER_TASK)
         self.tasks = max(math.ceil(work / self.per_task), 1)
         self.hot = heaviest.filter(pc.field("_hits") > self.per_task)
         self.has_hot_keys = self.hot.num_rows > 0
@@ -173,7 +185,7 @@ class _PairCounts:
         Square cells repeat the fewest rows. The number of tasks is fixed, because Spark would put
         cells together by the size of their input.
         """
-        cells = F.ceil(F.col("_hits") / self.per_task)
+        cells = F.ceil(GRID_CELLS_PER_TASK * F.col("_hits") / self.per_task)
         square = F.ceil(F.sqrt(cells * F.col("_lefts") / F.greatest("_rights", F.lit(1))))
         left_pieces = F.greatest(F.least(square, cells), F.lit(1))
         grid = self.left.sparkSession.createDataFrame(self.hot).select(

@@ -3,6 +3,8 @@
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from crisper.operators import skew
 from crisper.sources.store import Store
@@ -22,3 +24,16 @@ def test_a_swap_cuts_large_partitions_by_rows_even_if_all_are_equal(spark, tmp_p
     assert _rows_per_file(tmp_path / "t" / "part=1") == [50]
     assert max(_rows_per_file(tmp_path / "t" / "part=2")) < 40_000
     assert_same(store.read("t"), rows)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_large_join_without_hot_keys_gets_more_tasks(
+    spark, settings, monkeypatch, broadcast_limit
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    monkeypatch.setattr(skew, "MAX_PAIRS_PER_TASK", 2000)
+    keys = 80 * spark.sparkContext.defaultParallelism
+    left = spark.range(0, 10 * keys, 1, 1).selectExpr("id div 10 AS key", "id AS a")
+    joined = skew.inner_join(left, left.toDF("key", "b"), ["key"])
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 100 * keys and max(sizes) < 4000
