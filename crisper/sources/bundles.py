@@ -1,7 +1,7 @@
 """JSON bundles, the form in which a star schema is handed from one system to another.
 
 Bundles from elsewhere are single JSON objects with one array per section. A bundle exported here
-can be of any size, so it is a folder with one subfolder of JSON lines per section.
+can be of any size, so it is a folder with one subfolder of gzipped JSON lines per section.
 """
 
 from collections.abc import Mapping
@@ -78,7 +78,8 @@ def write_bundle(
             rows = empty_table(spark, {name: kind for name, (_, kind) in fields.items()})
         keyed = [F.col(name).alias(fields[name][0]) for name in rows.columns if name in fields]
         counted = rows.select(keyed).observe(seen, F.count("*").alias("rows"))
-        counted.write.json(f"{path}/{section}", "overwrite", ignoreNullFields=False)
+        writer = counted.write.options(maxRecordsPerFile=files.MAX_ROWS_PER_FILE, **files.GZIP)
+        writer.json(f"{path}/{section}", "overwrite", ignoreNullFields=False)
         return seen.get["rows"]
 
     files.write_note(spark, f"{path}/status.json", {"status": "incomplete"})

@@ -23,7 +23,6 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-MAX_ROWS_PER_FILE = 1_000_000
 HEADER_NOTE = "_header.json"
 
 # The Spark type that holds each kind of column that `infer_kinds` can find.
@@ -34,7 +33,7 @@ def write_csv(
     rows: DataFrame,
     path: str,
     partition_by: str | None = None,
-    max_rows_per_file: int = MAX_ROWS_PER_FILE,
+    max_rows_per_file: int = files.MAX_ROWS_PER_FILE,
 ) -> None:
     """Write a folder of header CSV files, replacing what the folder held."""
     writer = rows.write.options(header=True, maxRecordsPerFile=max_rows_per_file, **DIALECT)

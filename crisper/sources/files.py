@@ -6,6 +6,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Writer options for text files. Any tool reads gzip; Snappy is faster, for files only Spark reads.
+GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+SNAPPY = {"compression": "snappy"}
+# A compressed file is read by one task.
+MAX_ROWS_PER_FILE = 1_000_000
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""

@@ -1,5 +1,7 @@
 """What keeps a task's rows and a job's files small as the inputs grow."""
 
+import gzip
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,8 +9,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from crisper.operators import skew
+from crisper.plans import handover
 from crisper.sources.store import Store
-from tests.support import assert_same, data_files
+from tests.support import assert_as_stated, assert_same, data_files, raw_folder, receipt, report
+
+
+@pytest.fixture
+def busy_day(tmp_path):
+    """A raw folder in which many stores report one product on one day."""
+    lines = [report("2024-06-01", f"S{number}", units_sold=number % 7) for number in range(2000)]
+    tables = {"store_inventory": lines, "product_receipts": [receipt("6/1/2024")] * 2}
+    return raw_folder(tmp_path / "raw", **tables)
+
+
+def _bytes(folder: Path, pattern: str) -> int:
+    sizes = [path.stat().st_size for path in folder.glob(pattern)]
+    assert sizes
+    return sum(sizes)
 
 
 def _rows_per_file(folder: Path) -> list[int]:
@@ -37,3 +54,12 @@ def test_a_large_join_without_hot_keys_gets_more_tasks(
     joined = skew.inner_join(left, left.toDF("key", "b"), ["key"])
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 100 * keys and max(sizes) < 4000
+
+
+def test_a_bundle_travels_as_gzipped_json(spark, busy_day, tmp_path):
+    loaded = handover.handover_round_trip_run(spark, busy_day, str(tmp_path / "bundle"))
+    assert_as_stated(loaded, "star_rows_with_copies", busy_day)
+    parts = "bundle/fact/part-*"
+    text = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob(parts))
+    assert [json.loads(line)["Product_ID"] for line in text.splitlines()] == ["P"] * 4000
+    assert _bytes(tmp_path, parts) < len(text) / 10
