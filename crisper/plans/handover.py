@@ -104,7 +104,7 @@ def export_result_bundle(
     spark: SparkSession, data_dir: str, bundle_dir: str | None = None, store_dir: str | None = None
 ) -> DataFrame:
     """Preprocess the raw inputs, then export them as a JSON bundle with `export_processed`."""
-    processed = ProcessedFolder(spark)
+    processed = ProcessedFolder(spark, codec=files.SNAPPY)
     write_transform_inputs(Inputs(spark, data_dir), processed)
     return export_processed(spark, processed.path, bundle_dir, store_dir)
 
@@ -191,7 +191,7 @@ def handover_round_trip_run(
     spark: SparkSession, data_dir: str, bundle_dir: str | None = None, store_dir: str | None = None
 ) -> DataFrame:
     """Preprocess the raw inputs, then take them to another store with `hand_over_processed`."""
-    processed = ProcessedFolder(spark)
+    processed = ProcessedFolder(spark, codec=files.SNAPPY)
     write_transform_inputs(Inputs(spark, data_dir), processed)
     return hand_over_processed(spark, processed.path, bundle_dir, store_dir)
 

@@ -33,6 +33,7 @@ from crisper.operators.reorders import REORDER_COLUMNS, recommend_reorders
 from crisper.plans.fact_table import FACTS, FactTable, dates_of
 from crisper.plans.preprocess import write_transform_inputs
 from crisper.session import materialize, run_together
+from crisper.sources import files
 from crisper.sources.processed import ProcessedFolder
 from crisper.sources.store import SAVE_MODES, Store
 
@@ -130,7 +131,7 @@ def build_star_schema(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, mode: str = "replace"
 ) -> DataFrame:
     """Preprocess the raw inputs, store their star schema and return the stored facts."""
-    processed = ProcessedFolder(spark)
+    processed = ProcessedFolder(spark, codec=files.SNAPPY)
     write_transform_inputs(Inputs(spark, data_dir), processed)
     return transform_processed(spark, processed.path, store_dir, mode)
 

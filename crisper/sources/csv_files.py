@@ -34,9 +34,11 @@ def write_csv(
     path: str,
     partition_by: str | None = None,
     max_rows_per_file: int = files.MAX_ROWS_PER_FILE,
+    codec: Mapping[str, str] | None = None,
 ) -> None:
     """Write a folder of header CSV files, replacing what the folder held."""
     writer = rows.write.options(header=True, maxRecordsPerFile=max_rows_per_file, **DIALECT)
+    writer = writer.options(**(codec or {}))
     writer.save(path, "csv", "overwrite", partition_by, partitionOverwriteMode="static")
     header = [name for name in rows.columns if name != partition_by]
     files.write_note(rows.sparkSession, f"{path}/{HEADER_NOTE}", header)

@@ -48,11 +48,17 @@ CHUNK_FILE_BYTES = 10 * 2**20
 
 
 class ProcessedFolder:
-    """Reads and writes one processed folder; without a path, a fresh one in the shared folder."""
+    """Reads and writes one processed folder; without a path, a fresh one in the shared folder.
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    A `codec`, such as `files.GZIP`, compresses the chunks that are written. Any kind is read.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str | None = None, codec: Mapping[str, str] | None = None
+    ):
         self.spark = spark
         self.path = path or work_folder(spark, "processed")
+        self.codec = codec
 
     def location(self, dataset: str) -> str:
         return f"{self.path}/{dataset}.csv"
@@ -182,7 +188,7 @@ class ProcessedFolder:
             rows = rows.sortWithinPartitions("chunk", F.hash(F.monotonically_increasing_id()))
         number = written["deliveries"]
         folder = f"{self.chunk_folder}/delivery_{number}" if number else self.chunk_folder
-        write_csv(rows.withColumnsRenamed(CHUNK_HEADERS), folder, "chunk", per_file)
+        write_csv(rows.withColumnsRenamed(CHUNK_HEADERS), folder, "chunk", per_file, self.codec)
         total = written["rows"] + sum(day.lines for day in days)
         note = {"names": names, "rows": total, "deliveries": number + 1}
         files.write_note(self.spark, self._chunk_note, note)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crisper.operators import skew
 from crisper.plans import handover
+from crisper.sources import processed
 from crisper.sources.store import Store
 from tests.support import assert_as_stated, assert_same, data_files, raw_folder, receipt, report
 
@@ -63,3 +64,9 @@ def test_a_bundle_travels_as_gzipped_json(spark, busy_day, tmp_path):
     text = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob(parts))
     assert [json.loads(line)["Product_ID"] for line in text.splitlines()] == ["P"] * 4000
     assert _bytes(tmp_path, parts) < len(text) / 10
+
+
+def test_an_export_compresses_the_chunks_that_it_works_from(spark, busy_day, tmp_path, monkeypatch):
+    monkeypatch.setattr(processed, "work_folder", lambda _, label: str(tmp_path / label))
+    assert_as_stated(handover.export_result_bundle(spark, busy_day), "bundle_totals", busy_day)
+    assert _bytes(tmp_path, "processed/inventory/*/part-*") < 2000 * 15
