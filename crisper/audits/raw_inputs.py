@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crisper.functions.dates import date_form, format_day, parse_day
 from crisper.inputs import Inputs
 from crisper.operators.columns import small_table, union_tables
-from crisper.operators.quality import Check, expect_none, require_passed, run_checks
+from crisper.operators.quality import expect_none, expect_unique, require_passed, run_checks
 from crisper.schemas import RAW_TABLES
 from crisper.session import run_together
 from crisper.sources.store import Store
@@ -23,10 +23,8 @@ def _unreadable(date_text: Column) -> Column:
     return parse_day(date_text).isNull()
 
 
-def _repeats(store: Column, product: Column, date_text: Column) -> Column:
-    day = parse_day(date_text)
-    keyed = store.isNotNull() & product.isNotNull() & day.isNotNull()
-    return F.count_if(keyed) - F.count_distinct(store, product, day)
+def _listing_day(store: Column, product: Column, date_text: Column) -> list[Column]:
+    return [store, product, parse_day(date_text)]
 
 
 RAW_CHECKS = {
@@ -43,7 +41,7 @@ RAW_CHECKS = {
         expect_none(
             "sold_above_level", lambda sold, level: sold > level, "units_sold", "inventory_level"
         ),
-        Check("key_repeated", ("store_id", "product_id", "inventory_date"), _repeats),
+        expect_unique("key_repeated", _listing_day, "store_id", "product_id", "inventory_date"),
     ],
     "weather": [
         expect_none("date_unreadable", _unreadable, "weather_date"),

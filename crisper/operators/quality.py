@@ -1,14 +1,16 @@
-"""Data quality checks. A whole suite costs one pass over its table."""
+"""Data quality checks. A whole suite costs one pass over its table, apart from unique keys."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crisper.functions.numbers import total
 from crisper.operators.columns import missing_to_null, select_available
+from crisper.operators.skew import distinct_keys
 
 
 class DataQualityError(ValueError):
@@ -17,11 +19,15 @@ class DataQualityError(ValueError):
 
 @dataclass(frozen=True)
 class Check:
-    """A named test. `count_failures` takes the needed columns and gives an aggregate."""
+    """A named test. `count_failures` takes the needed columns and gives an aggregate.
+
+    Where `spare_one_per` makes a key of the same columns, one row of each key does not count.
+    """
 
     name: str
     columns: tuple[str, ...]
     count_failures: Callable[..., Column]
+    spare_one_per: Callable[..., Sequence[Column]] | None = None
 
 
 def expect_none(name: str, fails: Callable[..., Column], *columns: str) -> Check:
@@ -29,6 +35,15 @@ def expect_none(name: str, fails: Callable[..., Column], *columns: str) -> Check
     return Check(name, columns, lambda *values: F.count_if(fails(*values)))
 
 
+def expect_unique(name: str, key: Callable[..., Sequence[Column]], *columns: str) -> Check:
+    """No row repeats the key of another. A key that holds a null repeats nothing."""
+
+    def count_keyed(*values: Column) -> Column:
+        return F.count_if(reduce(and_, map(F.isnotnull, key(*values))))
+
+    return Check(name, columns, count_keyed, key)
+
+
 def expect_column_exists(column: str) -> Check:
     """The table has the column, whatever its values."""
     return Check(f"{column}_exists", (column,), lambda _: F.lit(0))
@@ -46,13 +61,14 @@ def run_checks(rows: DataFrame, checks: Sequence[Check], suite: str | None = Non
     """
     present = set(rows.columns)
     runnable = {check.name: check for check in checks if present.issuperset(check.columns)}
-    counts = missing_to_null(rows).agg(
-        F.count("*").alias("rows_checked"),
-        *[
-            check.count_failures(*map(F.col, check.columns)).alias(name)
-            for name, check in runnable.items()
-        ],
-    )
+    rows = missing_to_null(rows)
+
+    def failures(check: Check) -> Column:
+        values = [F.col(name) for name in check.columns]
+        spared = distinct_keys(rows, check.spare_one_per(*values)) if check.spare_one_per else 0
+        return (check.count_failures(*values) - spared).alias(check.name)
+
+    counts = rows.agg(F.count("*").alias("rows_checked"), *map(failures, runnable.values()))
 
     def verdict(title: str, names: Sequence[str]) -> Column:
         failed = sum((F.col(name) for name in names if name in runnable), F.lit(0).cast("bigint"))

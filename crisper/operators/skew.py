@@ -57,6 +57,22 @@ def hottest(frequent: DataFrame) -> pa.Table:
     return frequent.orderBy(F.desc("_hits")).limit(MAX_HOT_KEYS).toArrow()
 
 
+def distinct_keys(rows: DataFrame, key: Sequence[Column]) -> int:
+    """The exact number of different keys that hold no null, where nearly every row has its own.
+
+    Spark would first gather the keys of a whole file split in one hash table. Here they are dealt
+    into tasks by their number. Hot keys are known to occur, so their rows skip the shuffle.
+    """
+    names = [f"_key_{number}" for number in range(len(key))]
+    keys, probed = (some.select(*key).toDF(*names).dropna() for some in (rows, probe(rows)))
+    hot = hottest(frequent_keys(probed, names)).select(names)
+    if hot.num_rows:
+        keys = keys.join(F.broadcast(rows.sparkSession.createDataFrame(hot)), names, "left_anti")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(rows.count() / ROWS_PER_TASK), cores)
+    return hot.num_rows + keys.repartition(tasks, *names).distinct().count()
+
+
 def group_sizes(rows: DataFrame, column: str) -> dict[str | None, int]:
     """The rows of each value, as text, of a column with few values, such as a day or a month."""
     return dict(rows.groupBy(column).count().selectExpr(f"string({column})", "count").collect())

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from crisper.audits import raw_inputs
 from crisper.operators import skew
 from crisper.plans import handover
 from crisper.sources import processed
@@ -70,3 +71,19 @@ def test_an_export_compresses_the_chunks_that_it_works_from(spark, busy_day, tmp
     monkeypatch.setattr(processed, "work_folder", lambda _, label: str(tmp_path / label))
     assert_as_stated(handover.export_result_bundle(spark, busy_day), "bundle_totals", busy_day)
     assert _bytes(tmp_path, "processed/inventory/*/part-*") < 2000 * 15
+
+
+def test_repeated_keys_are_counted_exactly_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(skew, "PROBE_HITS_PER_TASK", 2)
+    singles = [report("2024-06-01", f"S{number}") for number in range(998)]
+    repeats = [report("6/1/2024", "S0"), *[report("2024-06-02")] * 1001]
+    keyless = [report("never"), report("2024-06-02", "")] * 500
+    raw = raw_folder(tmp_path, store_inventory=[*singles, *repeats, *keyless])
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    checks = raw_inputs.validate_raw_inputs(spark, raw)
+    assert checks.where("check_name = 'key_repeated'").first().failed_rows == 1001
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) >= 3000 / 50
