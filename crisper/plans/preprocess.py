@@ -12,6 +12,7 @@ from crisper.operators.promotions import weekly_promotions
 from crisper.operators.quality import DataQualityError
 from crisper.operators.weather import with_row_no
 from crisper.session import run_together
+from crisper.sources import files
 from crisper.sources.csv_files import write_csv
 from crisper.sources.processed import CHUNK_PREFIX, ProcessedFolder
 
@@ -79,10 +80,18 @@ def scan_chunk_folder(
 
 
 def preprocess_all_inputs(
-    spark: SparkSession, data_dir: str, processed_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    processed_dir: str | None = None,
+    strict: bool = False,
+    plain_chunks: bool = False,
 ) -> DataFrame:
-    """Write the whole processed folder, and report each dataset's rows before and after."""
-    inputs, processed = Inputs(spark, data_dir), ProcessedFolder(spark, processed_dir)
+    """Write the whole processed folder, and report each dataset's rows before and after.
+
+    The files of the daily chunks are gzipped, unless `plain_chunks` is set.
+    """
+    inputs = Inputs(spark, data_dir)
+    processed = ProcessedFolder(spark, processed_dir, None if plain_chunks else files.GZIP)
     write_everything(inputs, processed, strict)
 
     def counts(dataset: str, raw: DataFrame, written: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crisper.audits import raw_inputs
 from crisper.operators import skew
-from crisper.plans import handover
+from crisper.plans import handover, preprocess, star_schema
 from crisper.sources import processed
 from crisper.sources.store import Store
 from tests.support import assert_as_stated, assert_same, data_files, raw_folder, receipt, report
@@ -87,3 +87,14 @@ def test_repeated_keys_are_counted_exactly_in_tasks_of_bounded_size(spark, tmp_p
     jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
     stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
     assert max(stage.numTasks for stage in stages if stage) >= 3000 / 50
+
+
+def test_preprocessed_chunks_are_gzipped_unless_asked_otherwise(spark, busy_day, tmp_path):
+    folder = tmp_path / "processed"
+    counts = preprocess.preprocess_all_inputs(spark, busy_day, str(folder))
+    assert_as_stated(counts, "processed_row_counts", busy_day)
+    assert_as_stated(star_schema.transform_processed(spark, str(folder)), "facts", busy_day)
+    (packed,) = [path.read_bytes() for path in folder.glob("inventory/*/part-*")]
+    preprocess.preprocess_all_inputs(spark, busy_day, str(folder), plain_chunks=True)
+    (plain,) = [path.read_bytes() for path in folder.glob("inventory/*/part-*")]
+    assert gzip.decompress(packed) == plain
