@@ -77,6 +77,13 @@ class Inputs:
             files.write_note(self.spark, note, source)
         return store.read(DAILY_ROWS)
 
+    @cached_property
+    def daily_by_day(self) -> DataFrame:
+        """The rows of `daily`, with those of one day in as few tasks as their number allows."""
+        if self.spark.conf.get(DAILY_ROWS_SETTING, None):
+            return self.daily.hint("rebalance", "day")
+        return inventory.daily_rows(self.lines, by_day=True)
+
     @cached_property
     def sales(self) -> DataFrame:
         """The perishable receipts, with their dates still text."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from crisper.functions.dates import parse_day
 from crisper.functions.risk import is_perishable
 from crisper.operators.columns import evaluated_once, missing_to_null
-from crisper.operators.skew import frequent_keys, hottest, probe
+from crisper.operators.skew import TASK, deal_groups, frequent_keys, group_sizes, hottest, probe
 from crisper.schemas import LISTING, LISTING_DAY
 
 # How often a probe may meet one listing and day by chance, as a repeat or a correction.
@@ -43,14 +43,19 @@ def keyed_lines(lines: DataFrame) -> DataFrame:
     return dated_lines(lines.dropna(subset=LISTING))
 
 
-def daily_rows(lines: DataFrame) -> DataFrame:
+def daily_rows(lines: DataFrame, by_day: bool = False) -> DataFrame:
     """One row per listing and day: its last line, since a later line corrects an earlier one.
 
     The one shuffle is by listing, so later windows and aggregates per listing need none. That is
     safe because a listing has one row per calendar day once masses of copies are thinned out.
+    With `by_day` it is by day instead, so that a table laid out by day needs no second one.
     """
     thinned = keyed_lines(flag_early_copies(lines)).where(~F.col("early_copy"))
-    next_day = F.lead("day").over(Window.partitionBy(*LISTING).orderBy("day", "line_no"))
+    timeline = Window.partitionBy(*LISTING).orderBy("day", "line_no")
+    if by_day:
+        thinned = deal_groups(thinned, "day", group_sizes(lines, "day"), *LISTING)
+        timeline = Window.partitionBy("day", TASK, *LISTING).orderBy("line_no")
+    next_day = F.lead("day").over(timeline)
     last_lines = thinned.withColumn("superseded", next_day.eqNullSafe(F.col("day")))
     return last_lines.where(~F.col("superseded")).select(lines.columns)
 

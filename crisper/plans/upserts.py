@@ -51,8 +51,8 @@ def upsert_inventory_corrections(
     """Merge the live feed into the stored daily inventory, which starts from the batch file."""
     inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
     if not store.has(DAILY_INVENTORY):
-        target = inputs.daily.select("day", *STOCK_REPORT, F.lit("kept").alias("outcome"))
-        store.write(DAILY_INVENTORY, target, partition_by="day")
+        target = inputs.daily_by_day.select("day", *STOCK_REPORT, F.lit("kept").alias("outcome"))
+        store.write_unshuffled(DAILY_INVENTORY, target, "replace", ["day"])
     merge_corrections(store, current_versions(feed_rows(inputs.raw("chunk_messages"))))
     return store.read(DAILY_INVENTORY).select(*LISTING_DAY, *COMPARED_VALUES, "outcome")
 

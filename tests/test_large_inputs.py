@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crisper.audits import raw_inputs
 from crisper.operators import skew
-from crisper.plans import handover, preprocess, star_schema
+from crisper.plans import handover, preprocess, star_schema, upserts
 from crisper.sources import processed
 from crisper.sources.store import Store
 from tests.support import assert_as_stated, assert_same, data_files, raw_folder, receipt, report
@@ -98,3 +99,17 @@ def test_preprocessed_chunks_are_gzipped_unless_asked_otherwise(spark, busy_day,
     preprocess.preprocess_all_inputs(spark, busy_day, str(folder), plain_chunks=True)
     (plain,) = [path.read_bytes() for path in folder.glob("inventory/*/part-*")]
     assert gzip.decompress(packed) == plain
+
+
+def test_the_daily_inventory_is_stored_with_one_shuffle(spark, odd_folder, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    write = Store.write_unshuffled
+
+    def explained(store, table, rows, *arguments):
+        rows.explain("formatted")
+        write(store, table, rows, *arguments)
+
+    monkeypatch.setattr(Store, "write_unshuffled", explained)
+    merged = upserts.upsert_inventory_corrections(spark, odd_folder)
+    assert len(re.findall(r"^\(\d+\) Exchange", capsys.readouterr().out, re.MULTILINE)) == 1
+    assert_as_stated(merged, "corrected_inventory", odd_folder)
