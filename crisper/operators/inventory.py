@@ -22,7 +22,7 @@ STALE_AFTER_DAYS = 7
 
 def inventory_lines(raw: DataFrame) -> DataFrame:
     """Every line of the inventory file, with nulls for missing values and its `day` parsed."""
-    return missing_to_null(raw.withColumn("day", parse_day(F.col("inventory_date"))))
+    return missing_to_null(_with_day(raw))
 
 
 def dated_lines(lines: DataFrame) -> DataFrame:
@@ -33,9 +33,10 @@ def dated_lines(lines: DataFrame) -> DataFrame:
 def perishable_lines(raw: DataFrame) -> DataFrame:
     """The dated lines of perishable goods, repeats and lines without ids included.
 
-    The category is tested before any cleaning, so that the test reaches the file scan.
+    The category is tested before any cleaning, so that the test reaches the file scan. Missing
+    values are cleaned last, which makes a scan of all columns several times faster.
     """
-    return dated_lines(inventory_lines(raw.where(is_perishable())))
+    return missing_to_null(dated_lines(_with_day(raw.where(is_perishable()))))
 
 
 def keyed_lines(lines: DataFrame) -> DataFrame:
@@ -134,3 +135,7 @@ def closing_stock() -> Column:
 def net_price() -> Column:
     """The price after the discount; no discount is assumed where none is given."""
     return F.col("price") * (1 - F.coalesce("discount", F.lit(0)) / 100)
+
+
+def _with_day(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("day", parse_day(F.col("inventory_date")))

@@ -92,7 +92,7 @@ def daily_full_run(
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, store_dir)
     stages = RunLog(store, inputs.fingerprint())
-    processed = ProcessedFolder(spark, f"{stages.folder}/processed")
+    processed = ProcessedFolder(spark, f"{stages.folder}/processed", files.SNAPPY)
     events, offsets = f"{stages.folder}/events", f"{stages.folder}/offsets"
 
     def ingest() -> None:
@@ -100,8 +100,13 @@ def daily_full_run(
         if (stored := store.read(INVENTORY).count()) != (written := processed.chunk_rows()):
             raise DataQualityError(f"{written} inventory rows were chunked, but {stored} ingested")
 
+    def publish() -> None:
+        # A compressed file cannot be split, so each event gets its own.
+        options = {"maxRecordsPerFile": "1", **files.SNAPPY}
+        publish_chunks(processed, events, f"{offsets}/publish", **options)
+
     def stream_inventory() -> None:
-        stages.run("publish", lambda: publish_chunks(processed, events, f"{offsets}/publish"))
+        stages.run("publish", publish)
         stages.run("ingest", ingest)
 
     def transform() -> None:

@@ -85,7 +85,7 @@ def typed(field: Column, kind: str) -> Column:
         return parse_day(field)
     if kind in ("int", "bigint"):
         without_fraction = F.regexp_replace(field, r"\.0*\z", "")
-        return F.coalesce(field.try_cast(kind), without_fraction.try_cast(kind))
+        return F.when(field.contains("."), without_fraction).otherwise(field).try_cast(kind)
     return field.try_cast(kind)
 
 

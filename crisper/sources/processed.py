@@ -45,6 +45,8 @@ DATASETS = {
 CHUNK_PREFIX = "inventory_chunk_"
 # A chunk file travels as one event, so it is kept to about this size.
 CHUNK_FILE_BYTES = 10 * 2**20
+# Enough runs of ordinary rows for the long rows between them to fall evenly into the files.
+RUNS_PER_FILE = 500
 
 
 class ProcessedFolder:
@@ -185,7 +187,7 @@ class ProcessedFolder:
         widest = max((day.size / day.lines for day in days), default=1)
         per_file = math.ceil(0.8 * file_bytes / widest)
         if any(day.lines > per_file for day in days):
-            rows = rows.sortWithinPartitions("chunk", F.hash(F.monotonically_increasing_id()))
+            rows = _long_rows_mixed_in(rows, per_file, file_bytes)
         number = written["deliveries"]
         folder = f"{self.chunk_folder}/delivery_{number}" if number else self.chunk_folder
         write_csv(rows.withColumnsRenamed(CHUNK_HEADERS), folder, "chunk", per_file, self.codec)
@@ -200,6 +202,16 @@ def chunk_file_name() -> Column:
     return F.concat(F.lit(CHUNK_PREFIX), rest)
 
 
+def _long_rows_mixed_in(rows: DataFrame, per_file: int, file_bytes: int) -> DataFrame:
+    """Sort by chunk and scatter the long rows. The others move in runs, which sort much faster."""
+    place = F.monotonically_increasing_id()
+    is_long = row_bytes(rows.drop("chunk", "day")) > file_bytes / per_file
+    run = F.floor(F.col("_place") / math.ceil(per_file / RUNS_PER_FILE))
+    key = F.when(is_long, F.hash("_place")).otherwise(F.hash(run))
+    keyed = rows.withColumn("_place", place).withColumn("_place", key)
+    return keyed.sortWithinPartitions("chunk", "_place").drop("_place")
+
+
 def _standard(lines: DataFrame) -> DataFrame:
     """Exactly the columns of a chunk; those that the lines lack are null."""
     absent = {name: kind for name, kind in CHUNK.items() if name not in lines.columns}

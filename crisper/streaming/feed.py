@@ -57,13 +57,14 @@ def split_lines(files: DataFrame, lines: Column) -> DataFrame:
     headed = evaluated_once(files, "lines", lines).select(
         "*", F.inline(F.array(_layout(F.get("lines", 0))))
     )
+    # Taken out once per file, which keeps the code for a line short enough for the JVM to compile.
+    headed = headed.withColumns(
+        {f"{name}_at": F.get("positions", number) for number, name in enumerate(CHUNK)}
+    )
     exploded = headed.select("*", F.posexplode_outer("lines").alias("line_pos", "raw_text")).where(
         F.isnull("line_pos") | ((F.col("line_pos") > 0) & (F.col("raw_text") != ""))
     )
-    texts = [
-        f"nullif(get(fields, get(positions, {number})), '') AS {name}_text"
-        for number, name in enumerate(CHUNK)
-    ]
+    texts = [f"nullif(get(fields, {name}_at), '') AS {name}_text" for name in CHUNK]
     return exploded.withColumn("fields", csv_fields(F.col("raw_text"))).selectExpr(
         *files.columns, "line_pos", "raw_text", "size(fields) = width AS fits_header", *texts
     )

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from crisper.audits import raw_inputs
 from crisper.operators import skew
-from crisper.plans import handover, preprocess, star_schema, upserts
+from crisper.plans import daily, handover, preprocess, star_schema, upserts
 from crisper.sources import processed
 from crisper.sources.store import Store
+from crisper.streaming import chunks
 from tests.support import assert_as_stated, assert_same, data_files, raw_folder, receipt, report
 
 
@@ -113,3 +114,17 @@ def test_the_daily_inventory_is_stored_with_one_shuffle(spark, odd_folder, monke
     merged = upserts.upsert_inventory_corrections(spark, odd_folder)
     assert len(re.findall(r"^\(\d+\) Exchange", capsys.readouterr().out, re.MULTILINE)) == 1
     assert_as_stated(merged, "corrected_inventory", odd_folder)
+
+
+def test_the_code_that_decodes_events_is_short_enough_to_be_compiled(spark, tmp_path, capsys):
+    chunks.decode_chunk_events(spark.read.text(str(tmp_path))).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM only interprets a method of more bytes than this.
+    assert max(map(int, sizes)) <= 8000
+
+
+def test_the_daily_run_compresses_its_chunks_and_events(spark, busy_day, tmp_path):
+    totals = daily.daily_full_run(spark, busy_day, str(tmp_path / "store"))
+    assert_as_stated(totals, "daily_run_totals", busy_day)
+    for parts in ("processed/inventory/*/part-*", "events/part-*"):
+        assert _bytes(tmp_path, f"store/_runs/1/{parts}") < 2000 * 15
